@@ -1,0 +1,65 @@
+"""The supplier table of the executive briefing, as Markdown."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quayside.functions.records import named
+from quayside.functions.text import fixed_point, phrase
+from quayside.sources.schemas import GREEN, RED, YELLOW
+from quayside.sources.versions import Versions
+
+BADGES = {GREEN: "🟢", YELLOW: "🟡", RED: "🔴"}
+HEADINGS = {
+    "supplier_cell": "Supplier",
+    "origin": "Origin",
+    "on_time": "On time",
+    "lead_time": "Lead time",
+    "landed_spend": "Landed spend",
+    "tariff_exposure": "Tariff exposure",
+    "defects": "Defects",
+    "risk_score": "Score",
+    "badge": "Tier",
+}
+
+
+def briefing_lines(ranked_scorecard: DataFrame) -> DataFrame:
+    """The formatted cells for each supplier of a scorecard that has been through ``rank_by_risk``."""
+
+    def one_decimal(name: str) -> Column:
+        return fixed_point(F.col(name), 1)
+
+    def percent(name: str) -> Column:
+        return phrase(fixed_point(100 * F.col(name), 1), "%")
+
+    # Rounding to 10,000 first keeps the conversion to millions exact.
+    millions = F.round("total_landed_spend", -4) * F.lit(Decimal("0.000001"))
+    tier = F.col("rag_status")
+    badge = F.coalesce(*[F.when(tier == name, symbol) for name, symbol in BADGES.items()])
+    cells = named(
+        supplier_cell=phrase("**", F.col("supplier_name"), "**"),
+        origin=phrase(F.col("country"), " (", F.col("region"), ")"),
+        on_time=percent("on_time_rate"),
+        lead_time=phrase(
+            one_decimal("avg_lead_time_days"), "d (±", one_decimal("lead_time_stdev_days"), ")"
+        ),
+        landed_spend=phrase("$", fixed_point(millions, 2), "M"),
+        tariff_exposure=percent("tariff_exposure_pct"),
+        defects=percent("defect_rate_pct"),
+        risk_score=phrase("**", one_decimal("composite_risk_score"), "**"),
+        badge=phrase(badge, " ", tier),
+    )
+    return ranked_scorecard.select("line_no", "supplier_id", *cells)
+
+
+def write_briefing(lines: DataFrame, folder: str) -> str:
+    """Publish the lines as one Markdown table, in text files to be read in name order."""
+    cells = [F.regexp_replace(F.translate(name, "\r\n", "  "), r"\|", r"\\|") for name in HEADINGS]
+    heading = f"| {' | '.join(HEADINGS.values())} |\n|{' --- |' * len(HEADINGS)}\n"
+    text = phrase(F.when(F.col("line_no") == 1, heading), "| ", F.concat_ws(" | ", *cells), " |")
+    with Versions(lines.sparkSession, folder).publish() as path:
+        lines.orderBy("line_no").select(text).write.text(path)
+    return path

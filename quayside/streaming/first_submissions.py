@@ -1,0 +1,83 @@
+"""Counting each order once, by its first submission, while submissions arrive in any order."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from quayside.functions.records import named
+from quayside.operators.joins import union_all
+from quayside.scoring.measures import contributions, summed_totals
+from quayside.sources.keyed_table import KeyedTable
+from quayside.sources.scratch import stage
+from quayside.streaming.job import StreamJob
+
+
+def new_first_submissions(submissions: DataFrame, payload: Sequence[Column | str]) -> DataFrame:
+    """For each batch of a stream, the orders whose lowest ``row_seq`` so far came in that batch.
+
+    ``current`` holds that submission's ``row_seq`` and ``payload``. ``opening`` is null for an
+    order that is new in the batch; for one seen before it holds the submission that counted at
+    first. The state is two rows per order, and repeats are folded before the shuffle.
+    """
+    # In a stream the current timestamp is that of the batch, and the same when it is repeated.
+    this_batch = F.current_timestamp()
+    rows = submissions.select("po_id", *named(batch=this_batch, row=F.struct("row_seq", *payload)))
+    orders = rows.groupBy("po_id").agg(
+        *named(lowest=F.min(F.struct("row", "batch")), earliest=F.min(F.struct("batch", "row")))
+    )
+    seen_before = F.col("earliest.batch") != F.col("lowest.batch")
+    return orders.where(F.col("lowest.batch") == this_batch).select(
+        "po_id",
+        *named(current=F.col("lowest.row"), opening=F.when(seen_before, F.col("earliest.row"))),
+    )
+
+
+class RunningTotals(StreamJob):
+    """A job that keeps totals over first submissions, and takes back any that is displaced.
+
+    A batch costs in proportion to its own rows: earlier orders are looked up in the stream's
+    state and never read again. Only submissions that displaced another are stored besides, in
+    case they are displaced in turn.
+    """
+
+    totals: Sequence[str]
+
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+        super().__init__(spark, folder, interval)
+        self.replacements = KeyedTable(spark, f"{folder}/replacements", ["po_id"])
+
+    @abstractmethod
+    def assign(self, changes: DataFrame) -> DataFrame:
+        """Give each signed contribution the key of every row of the table that it counts for."""
+
+    @abstractmethod
+    def finish(self, totals: DataFrame) -> DataFrame:
+        """Add the figures that follow from a row's totals."""
+
+    def _start_totals(self, orders: DataFrame, *groups: Column) -> StreamingQuery:
+        payload = [*groups, *named(**contributions(self.totals))]
+        return self._start(new_first_submissions(orders, payload))
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        orders = stage(batch, self.spark)
+        displacing = orders.where(F.col("opening").isNotNull())
+        if self.table.last_label() != label:
+            changes = self.assign(orders.select("current.*").unionByName(self._withdrawn(displacing)))
+            parts = [changes, self.table.rows_for(changes)] if self.table.exists() else [changes]
+            totals = union_all(parts).groupBy(*self.key).agg(*summed_totals(self.totals))
+            self.table.upsert(self.finish(totals), label)
+        if not displacing.isEmpty():
+            self.replacements.upsert(displacing.select("po_id", F.col("current").alias("counted")), label)
+
+    def _withdrawn(self, displacing: DataFrame) -> DataFrame:
+        """What these orders have contributed until now, with the sign reversed."""
+        counted = displacing.select("po_id", "opening")
+        if self.replacements.exists():
+            counted = counted.join(self.replacements.rows_for(counted), "po_id", "left")
+            counted = counted.withColumn("opening", F.coalesce("counted", "opening"))
+        return counted.select("opening.*").withColumns({name: -F.col(name) for name in self.totals})
