@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,57 +11,95 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import year_month
 from quayside.functions.numbers import or_zero, ratio
 from quayside.functions.records import named
-from quayside.operators.joins import lookup
 from quayside.orders.cleaning import is_delivered
 from quayside.sources.scratch import stage
 
+REFITS = 5
+# The share by which even a month with countless orders strays from the wave.
+MONTHLY_SCATTER = 0.03
+# A month this many standard errors off the wave keeps half its weight (the usual Cauchy tuning).
+HALF_WEIGHT_ERRORS = 2.385
+# The pull towards no season at all, in orders; it steadies origins with few of them.
+FLATNESS = 2.0
+
 
 def forecast_customs(orders_with_origin: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """Mean clearance days per origin for the months from ``cutoff``, beside what really happened.
 
-    The forecast is the origin's usual level times a factor for the time of year that all origins
-    share. Both are weighted medians of monthly means, so a one-off jam at one port is not taken
-    for a season.
+    Ports peak at different times of year, so each origin gets its own yearly wave, fitted to its
+    monthly means. Months far off the wave lose weight, so a one-off jam is not taken for a season.
     """
+    days = F.col("customs_clearance_days")
     settled = F.greatest("po_date", "actual_delivery_date") < cutoff
-    cells = stage(
+    monthly = stage(
         orders_with_origin.dropna(subset=["country", "po_date", "actual_delivery_date"])
-        .where(is_delivered() & (F.col("customs_clearance_days") >= 0))
+        .where(is_delivered() & (days >= 0))
         .groupBy("country", *named(month=F.trunc("po_date", "month"), settled=settled))
-        .agg(*named(orders=F.count("*"), days=F.sum("customs_clearance_days")))
-    )
-    past = cells.where("settled").withColumn("month_of_year", F.month("month"))
-    mean = ratio(F.col("days"), F.col("orders"))
-
-    origin = Window.partitionBy("country")
-    overall = ratio(F.sum("days").over(origin), F.sum("orders").over(origin))
-    seasons = stage(
-        past.withColumn("overall", overall)
-        .groupBy("month_of_year")
-        .agg(_median(F.try_divide(mean, "overall"), F.col("overall") * F.col("orders")).alias("season"))
-    )
-    levels = (
-        lookup(past, seasons, ["month_of_year"], "country")
-        .groupBy("country")
-        .agg(or_zero(_median(F.try_divide(mean, "season"), F.col("orders"))).alias("level"))
+        .agg(*named(orders=F.count("*"), mean_days=ratio(F.sum(days), F.count("*"))))
     )
     ahead = F.array(*[F.add_months(F.lit(cutoff.replace(day=1)), step) for step in range(months)])
-    wanted = levels.withColumn("month", F.explode(ahead)).withColumn("month_of_year", F.month("month"))
+    figures = named(
+        po_year_month=year_month(F.col("month")),
+        predicted_customs_days=F.round(F.greatest(_wave(), F.lit(0.0)), 6),
+        order_count=or_zero("orders"),
+        actual_customs_days=F.col("mean_days"),
+    )
     return (
-        lookup(wanted, seasons, ["month_of_year"], "country")
-        .join(cells.where(~F.col("settled")), ["country", "month"], "left")
-        .select(
-            "country",
-            *named(
-                po_year_month=year_month(F.col("month")),
-                predicted_customs_days=F.col("level") * F.coalesce("season", F.lit(1.0)),
-                order_count=or_zero("orders"),
-                actual_customs_days=mean,
-            ),
-        )
+        _robust_waves(monthly.where("settled"))
+        .withColumn("month", F.explode(ahead))
+        .join(monthly.where(~F.col("settled")), ["country", "month"], "left")
+        .select("country", *figures)
     )
 
 
-def _median(value: Column, evidence: Column) -> Column:
-    """A median weighted by the root of the evidence, so that no single origin decides it."""
-    return F.percentile(value, 0.5, F.ceil(F.sqrt(evidence)))
+def _time_of_year() -> tuple[Column, Column]:
+    angle = F.month("month") * math.tau / 12
+    return F.cos(angle), F.sin(angle)
+
+
+def _wave() -> Column:
+    cosine, sine = _time_of_year()
+    return F.col("level") + F.col("cosine_part") * cosine + F.col("sine_part") * sine
+
+
+def _origin_mean(value: Column, weight: Column) -> Column:
+    origin = Window.partitionBy("country")
+    return F.sum(weight * value).over(origin) / F.sum(weight).over(origin)
+
+
+def _robust_waves(monthly: DataFrame) -> DataFrame:
+    """Each origin's wave, by iteratively reweighted least squares over its months.
+
+    Clearance days are counts, so their variance is taken to equal their ``usual`` level.
+    """
+    orders, usual, evidence = F.col("orders"), F.col("usual"), F.col("evidence")
+    rows = monthly.withColumn("usual", _origin_mean(F.col("mean_days"), orders))
+    rows = rows.withColumn("evidence", orders / (1 + orders * usual * MONTHLY_SCATTER**2))
+    squared_errors = or_zero(F.try_divide(evidence * F.pow(F.col("mean_days") - _wave(), 2), usual))
+    rows = _fit_waves(rows, evidence)
+    for _ in range(REFITS):
+        rows = _fit_waves(rows, evidence / (1 + squared_errors / HALF_WEIGHT_ERRORS**2))
+    return rows.select("country", "level", "cosine_part", "sine_part").distinct()
+
+
+def _fit_waves(rows: DataFrame, weights: Column) -> DataFrame:
+    """Put the weighted least-squares wave of its origin on each month's row."""
+    weight = F.col("weight")
+    terms = dict(zip("csy", (*_time_of_year(), F.col("mean_days"))))
+    pairs = ("cc", "ss", "cs", "cy", "sy")
+    moments = {name: _origin_mean(value, weight) for name, value in terms.items()}
+    moments |= {a + b: _origin_mean(terms[a] * terms[b], weight) for a, b in pairs}
+    moments["ridge"] = FLATNESS / F.sum(weight).over(Window.partitionBy("country"))
+
+    # The covariances of cosine (c), sine (s) and days (y) form two equations in two unknowns.
+    cc, ss, cs, cy, sy = (F.col(a + b) - F.col(a) * F.col(b) for a, b in pairs)
+    cc, ss = cc + F.col("ridge"), ss + F.col("ridge")
+    cosine_part = (ss * cy - cs * sy) / (cc * ss - cs * cs)
+    sine_part = (cc * sy - cs * cy) / (cc * ss - cs * cs)
+    level = F.col("y") - F.col("cosine_part") * F.col("c") - F.col("sine_part") * F.col("s")
+    return (
+        rows.withColumn("weight", weights)
+        .withColumns(moments)
+        .withColumns({"cosine_part": cosine_part, "sine_part": sine_part})
+        .withColumn("level", level)
+    )

@@ -17,6 +17,8 @@ from quayside.operators.joins import lookup
 from quayside.sources.scratch import stage
 
 SMALLEST_CHANCE = 1e-6
+# A freak delay moves an effect no more than a delay of this many days would.
+LARGEST_PULL_DAYS = 21.0
 # Effects are rounded so that the order in which doubles were summed does not show in results.
 EFFECT_PLACES = 6
 
@@ -49,15 +51,18 @@ class EffectsModel:
     ) -> EffectsModel:
         """Fit the factors in turn, each to what those before it leave unexplained.
 
-        ``orders`` is read once per factor. Those with a null target are skipped.
+        The target is a number of days or, for ``chances``, 0 or 1; orders where it is null are
+        skipped. ``orders`` is read once per factor.
         """
         known = orders.withColumn("_target", target.cast("double")).dropna(subset="_target")
         link = _log_odds if chances else F.lit
         (baseline,) = known.agg(F.round(link(or_zero(F.avg("_target"))), EFFECT_PLACES)).first()
         model = cls(chances, baseline)
+
+        expected, miss = F.avg("_expected"), F.col("_target") - F.col("_expected")
+        surprise = F.sum(F.signum(miss) * F.least(F.abs(miss), F.lit(LARGEST_PULL_DAYS)))
         for factor in factors:
-            expected = F.avg("_expected")
-            pooled = (F.sum("_target") + factor.caution * expected) / (F.count("*") + factor.caution)
+            pooled = expected + surprise / (F.count("*") + factor.caution)
             effects = (
                 model.predict(known, "_expected")
                 .groupBy(factor.level().alias("_level"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.numbers import or_zero
+
 
 def cut_into_ranges(rows: DataFrame, position: str, parts: int) -> list[DataFrame]:
     """All rows, in ``parts`` equally wide, rising ranges of a whole-number column without nulls."""
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    if lowest is None:
-        return [rows]
+    lowest, highest = rows.agg(or_zero(F.min(position)), or_zero(F.max(position))).first()
     starts = [lowest + (highest - lowest + 1) * part // parts for part in range(parts + 1)]
     return [
         rows.where(F.col(position).between(start, next_start - 1))

@@ -60,16 +60,25 @@ def _titled(raw: Column, usual: Sequence[str]) -> Column:
     return F.when(raw.isin(*usual), raw).otherwise(title_case(strip(raw)))
 
 
-def standard_date(name: str, strict: bool = False) -> Column:
-    """The day in the raw date column ``name``. Malformed text is null, or an error if strict."""
-    text = strip(name)
-    if not strict:
-        return iso_date(text)
-    complaint = phrase("order ", F.col("po_id"), f" has a malformed {name}: ", text)
-    return F.coalesce(iso_date(text), F.when(text != "", F.raise_error(complaint)))
+def standard_date(name: str) -> Column:
+    """The day in the raw date column ``name``, or null if its text is blank or malformed."""
+    return iso_date(strip(name))
 
 
-def standardise(rows: DataFrame, strict_dates: bool = False) -> DataFrame:
+def refuse_malformed_dates(rows: DataFrame) -> DataFrame:
+    """Fail on an order or promised date that is neither blank nor a real day.
+
+    The check is a filter that lets every row through, so it also runs for a report that does not
+    read the date.
+    """
+    for name in STRICT_DATES:
+        malformed = (strip(name) != "") & standard_date(name).isNull()
+        complaint = phrase("order ", F.col("po_id"), f" has a malformed {name}: ", F.col(name))
+        rows = rows.where(F.when(malformed, F.raise_error(complaint)).otherwise(True))
+    return rows
+
+
+def standardise(rows: DataFrame) -> DataFrame:
     """Clean the text and dates of order rows, and add ``lead_time_days`` and ``on_time_flag``.
 
     A delivery without both dates has a lead time of 0 and counts as late. Numbers, ids and
@@ -78,7 +87,7 @@ def standardise(rows: DataFrame, strict_dates: bool = False) -> DataFrame:
     texts = ("product_category", "incoterm", "freight_mode", "defect_flag", "po_status")
     cleaned = rows.withColumns(
         {name: standard_text(name, F.col(name)) for name in texts}
-        | {name: standard_date(name, strict_dates and name in STRICT_DATES) for name in ORDER_DATES}
+        | {name: standard_date(name) for name in ORDER_DATES}
     )
     punctual = F.col("actual_delivery_date") <= F.col("promised_delivery_date")
     return cleaned.withColumns(
@@ -96,4 +105,5 @@ def first_submissions(submissions: DataFrame) -> DataFrame:
 
 def clean_orders(submissions: DataFrame, strict_dates: bool = False) -> DataFrame:
     """One standardised row per order. With ``strict_dates`` a bad order or promised date fails."""
-    return standardise(first_submissions(submissions), strict_dates)
+    firsts = first_submissions(submissions)
+    return standardise(refuse_malformed_dates(firsts) if strict_dates else firsts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def literal(path: str) -> str:
+    """A path that Spark's readers will take as it stands and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is already there."""
     system, location = _resolve(spark, path)
