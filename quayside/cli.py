@@ -25,7 +25,7 @@ from quayside.sources.csv_folder import read_csv_folder
 from quayside.sources.tables import Tables
 from quayside.sources.versions import Versions
 from quayside.streaming.defects import DefectMatches
-from quayside.streaming.job import arriving
+from quayside.streaming.job import arrived, arriving
 from quayside.streaming.lifecycle import OrderLifecycles
 from quayside.streaming.orders import DeliveryWindows, EnrichedOrders, IntakeAudit, LiveScorecard
 from quayside.streaming.snapshots import Watchlist
@@ -118,8 +118,11 @@ def stream(args: Namespace) -> None:
     if static and not args.tables:
         raise SystemExit(f"the {args.job} stream needs --tables")
     job = job_type(spark, args.output, args.interval)
-    streams = [arriving(spark, spec, f"{args.inbox}/{spec.name}") for spec in feeds]
-    job.start(*streams, *map(Tables(spark, args.tables).read, static)).awaitTermination()
+    inputs = [arriving(spark, spec, f"{args.inbox}/{spec.name}") for spec in feeds]
+    if static:
+        so_far = arrived(spark, feeds[0], f"{args.inbox}/{feeds[0].name}")
+        inputs += [*map(Tables(spark, args.tables).read, static), so_far]
+    job.start(*inputs).awaitTermination()
     _deliver(job.read(), args)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import or_zero
+from quayside.functions.numbers import exact, or_zero
+from quayside.functions.records import record
 from quayside.operators.top_rows import first_per_key
+from quayside.settings import RiskModel
 
 # The compared columns of a snapshot, by the stem of their names in a comparison.
 COMPARED = {
@@ -35,10 +37,12 @@ def figures(*more: str) -> Column:
 def with_changes(rows: DataFrame) -> DataFrame:
     """Compare each row with its ``prior`` struct: adds prior_X, current_X and X_delta.
 
-    A missing figure counts as 0. Deltas are exact, so one that lies on an alert limit meets it.
+    A missing figure counts as 0, and the comparison is then not ``complete``. Deltas are exact,
+    so one that lies on an alert limit meets it.
     """
     prior = F.col("prior")
     columns = {
+        "complete": sum(F.col(name) - prior[name] for name in COMPARED.values()).isNotNull(),
         "prior_rag": prior["rag_status"],
         "current_rag": F.col("rag_status"),
         "rag_changed": ~F.col("rag_status").eqNullSafe(prior["rag_status"]),
@@ -86,3 +90,29 @@ def changes_between_runs(history: DataFrame) -> DataFrame:
         .withColumn("prior_run_no", F.col("prior.run_no"))
     )
     return with_changes(paired)
+
+
+def explain_changes(changes: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
+    """Split each change of score into points per measure, and name the ``main_cause``.
+
+    Snapshots keep no lead-time deviation, so volatility gets what the stored rates leave over,
+    rounding included. The main cause is the measure that pushed hardest in the direction that
+    the score moved; an unchanged score has none.
+    """
+    weights = {name: 100 * exact(weight) for name, weight in model.weights.items()}
+    delta = F.col("risk_score_delta")
+    points = {
+        "on_time": -weights["on_time"] * F.col("on_time_rate_delta"),
+        "tariff_exposure": weights["tariff_exposure"] * F.col("tariff_exposure_delta"),
+        "defect_rate": weights["defect_rate"] * F.col("defect_rate_delta"),
+    }
+    points["lead_time_volatility"] = delta - sum(points.values())
+    pushes = [record(push=F.signum(delta) * value, cause=name) for name, value in points.items()]
+    return changes.select(
+        "run_no",
+        "snapshot_tag",
+        "supplier_id",
+        delta,
+        *[value.alias(f"{name}_points") for name, value in points.items()],
+        F.when(delta != 0, F.greatest(*pushes)["cause"]).alias("main_cause"),
+    )

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.numbers import as_doubles
 from quayside.history import periods, tiers
 from quayside.history.alerts import ALERT_COLUMNS, raise_alerts
-from quayside.history.changes import CHANGE_COLUMNS, changes_between_runs, changes_since_last_run
+from quayside.history.changes import (
+    CHANGE_COLUMNS,
+    changes_between_runs,
+    changes_since_last_run,
+    explain_changes,
+)
 from quayside.orders.pricing import priced_orders
 from quayside.scoring.scorecard import scorecard_of
 from quayside.settings import AlertLimits
@@ -63,3 +68,9 @@ def scorecard_backfill(
 def quarterly_sla_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier scored quarter by quarter, with flags for deterioration."""
     return periods.quarterly_review(priced_orders(Tables(spark, data_dir)))
+
+
+def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each score moved between two runs: delivery, volatility, tariffs or defects."""
+    changes = changes_between_runs(Tables(spark, data_dir).history)
+    return as_doubles(explain_changes(changes.where("complete")))

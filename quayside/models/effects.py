@@ -34,7 +34,7 @@ class Factor:
     caution: float
 
     def level(self) -> Column:
-        return F.xxhash64(*self.columns, *map(F.isnull, self.columns))
+        return F.xxhash64(*self.columns, *map(F.isnull, self.columns)).alias("_level")
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class EffectsModel:
             pooled = expected + surprise / (F.count("*") + factor.caution)
             effects = (
                 model.predict(known, "_expected")
-                .groupBy(factor.level().alias("_level"))
+                .groupBy(factor.level())
                 .agg(F.round(link(pooled) - link(expected), EFFECT_PLACES).alias("_effect"))
             )
             model = replace(model, effects=(*model.effects, (factor, stage(effects))))
@@ -75,7 +75,10 @@ class EffectsModel:
         """Add the prediction as column ``name``. A value never seen in training has no effect."""
         rows = orders.withColumn(name, F.lit(self.baseline))
         for factor, effects in self.effects:
-            found = lookup(rows.withColumn("_level", factor.level()), effects, ["_level"], "po_id")
+            level = factor.level()
+            found = lookup(
+                rows.select("*", level), effects, ["_level"], "po_id", like=orders.select(level)
+            )
             rows = found.withColumn(name, F.col(name) + or_zero("_effect")).drop("_level", "_effect")
         return rows.withColumn(name, 1 / (1 + F.exp(-F.col(name)))) if self.chances else rows
 

@@ -118,7 +118,7 @@ def _solve_with_joins(cells: DataFrame, lanes: DataFrame, penalty: float) -> Dat
     """
 
     def fitted(side: str, others: DataFrame, other_side: str) -> DataFrame:
-        given = lookup(cells, others, [other_side], side)
+        given = lookup(cells, others, [other_side], side, like=cells)
         return stage(given.groupBy(side).agg(_best_effect(penalty).alias("effect")))
 
     effects, change = lanes.select("lane", F.lit(0.0).alias("effect")), float("inf")

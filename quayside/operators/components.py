@@ -37,13 +37,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the higher neighbours of every node on to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, lowest, ["low"], spread_by="high")
+    moved = lookup(edges, lowest, ["low"], spread_by="high", like=edges)
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its lower neighbours to the lowest of them."""
-    moved = lookup(edges, _lowest_neighbours(edges), ["high"], spread_by="low")
+    moved = lookup(edges, _lowest_neighbours(edges), ["high"], spread_by="low", like=edges)
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return _downhill(moved.withColumn("node", node), "node", "lowest")
 

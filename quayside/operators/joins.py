@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+EVEN_PARTS = 16
+MAX_COMMON_KEYS = 1_000
+PARTS_PER_TASK = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -18,33 +22,56 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``table`` with one row per key, however common one key is.
 
-    The table is broadcast if its size allows, and the join is salted otherwise. ``spread_by``
-    names a column of the facts that varies within a key. ``how`` is any join type that returns
+    The table is broadcast if its size allows. Otherwise the facts of a key are dealt into parts
+    by ``spread_by``, a column that varies within the key. ``how`` is any join type that returns
     no unmatched rows of the table.
+
+    For a table that grows with the data, pass as ``like`` rows that are cheap to scan and have
+    the keys in about the facts' proportions: only common keys are then split, each as finely as
+    its share needs. Without it, every key is split into ``EVEN_PARTS``.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    return salted_join(facts, table, on, spread_by, how)
+    parts = F.lit(EVEN_PARTS) if like is None else _parts_by_share(like.select(*on))
+    return salted_join(facts, table, on, spread_by, how, parts)
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str
+    facts: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str, parts: Column
 ) -> DataFrame:
-    """Deal the facts of each key into ``SALTS`` parts, each joined to its own copy of the table.
+    """Deal the facts of each key into ``parts``, each joined to its own copy of the table's row.
 
     The salt is a hash and not a random number, so a retried task deals its rows the same way.
     No later step can reuse the salted partitioning, which leaves adaptive execution free to
     split any part that is still too large.
     """
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _parts_by_share(keys: DataFrame) -> Column:
+    """The number of parts for a key, from one pass of a fixed-size frequent-items sketch."""
+    fingerprint = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in keys.schema])
+    sizes = F.lit(MAX_COMMON_KEYS), F.lit(4 * MAX_COMMON_KEYS)
+    rows, common = keys.agg(F.count("*"), F.call_function("approx_top_k", fingerprint, *sizes)).first()
+    all_parts = PARTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = {key: math.ceil(all_parts * n / rows) for key, n in common if all_parts * n > rows}
+    if not split:
+        return F.lit(1)
+    parts = F.create_map(*map(F.lit, chain(*split.items())))
+    return F.when(fingerprint.isin(*split), parts[fingerprint]).otherwise(1)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

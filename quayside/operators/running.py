@@ -79,11 +79,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return running_sums(rows, [], order, {name: F.lit(1)}).drop(f"{name}_total")
 
 
-def _cumulative_counts(rows: DataFrame, by: Sequence[str], amount: str, weight: Column) -> DataFrame:
-    """Per group and distinct amount: its weight, the weight up to it and the group's weight."""
-    counts = (
-        rows.where(F.col(amount).isNotNull()).groupBy(*by, amount).agg(F.sum(weight).alias("_here"))
-    )
+def _cumulative_counts(
+    rows: DataFrame, by: Sequence[str], amount: str, weight: Column
+) -> DataFrame:
+    """Per non-null group and amount: its weight, the weight up to it and the group's weight."""
+    for name in (*by, amount):
+        rows = rows.where(F.col(name).isNotNull())
+    counts = rows.groupBy(*by, amount).agg(F.sum(weight).alias("_here"))
     block = F.floor(F.col(amount).cast("double") / AMOUNT_BLOCK_WIDTH)
     return running_sums(counts, by, [amount], {"_through": F.col("_here")}, block)
 
@@ -103,14 +105,15 @@ def with_ranks(
     """
     ranked = rows
     for name, amount in ranks.items():
-        ranked = lookup(ranked, amount_ranks(rows, by, amount, name), [*by, amount], spread_by)
+        places = amount_ranks(rows, by, amount, name)
+        ranked = lookup(ranked, places, [*by, amount], spread_by, like=rows)
     return ranked.select(*rows.columns, *ranks)
 
 
 def exact_medians(
     rows: DataFrame, by: Sequence[str], amount: str, name: str, weight: str | None = None
 ) -> DataFrame:
-    """The median of a decimal amount per group, with the middle two averaged.
+    """The median of a decimal amount per non-null group, with the middle two averaged.
 
     Spark's own ``median`` holds all distinct values of a group in one task's memory, which suits
     day counts but not prices. A row counts ``weight`` times if that column is named.

@@ -61,8 +61,11 @@ def _titled(raw: Column, usual: Sequence[str]) -> Column:
 
 
 def standard_date(name: str) -> Column:
-    """The day in the raw date column ``name``, or null if its text is blank or malformed."""
-    return iso_date(strip(name))
+    """The day in the raw date column ``name``, or null if its text is blank or malformed.
+
+    Stripping costs more than parsing, so only text that does not parse as it stands is stripped.
+    """
+    return F.coalesce(iso_date(F.col(name)), iso_date(strip(name)))
 
 
 def refuse_malformed_dates(rows: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def refuse_malformed_dates(rows: DataFrame) -> DataFrame:
     read the date.
     """
     for name in STRICT_DATES:
-        malformed = (strip(name) != "") & standard_date(name).isNull()
+        malformed = standard_date(name).isNull() & (strip(name) != "")
         complaint = phrase("order ", F.col("po_id"), f" has a malformed {name}: ", F.col(name))
         rows = rows.where(F.when(malformed, F.raise_error(complaint)).otherwise(True))
     return rows

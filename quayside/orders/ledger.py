@@ -51,7 +51,8 @@ def number_occurrences(submissions: DataFrame) -> DataFrame:
 
 def occurrence_ledger(submissions: DataFrame, suppliers: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Every raw row with its place among its order's submissions and its own tariff lookup."""
-    priced = price_orders(number_occurrences(submissions), suppliers, tariffs, spread_by="row_seq")
+    numbered = number_occurrences(submissions)
+    priced = price_orders(numbered, suppliers, tariffs, spread_by="row_seq", like=submissions)
     return priced.select(
         "row_seq",
         "po_id",

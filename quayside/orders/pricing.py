@@ -23,23 +23,32 @@ def rate_rows(tariffs: DataFrame) -> DataFrame:
     return first_per_key(tariffs.dropna(subset=RATE_KEY), RATE_KEY, ["row_seq"]).drop("row_seq")
 
 
-def with_origin(orders: DataFrame, suppliers: DataFrame, spread_by: str = "po_id") -> DataFrame:
-    """Add the supplier's ``country`` and ``region``, and whether it is a ``known_supplier``."""
+def with_origin(
+    orders: DataFrame, suppliers: DataFrame, spread_by: str = "po_id", like: DataFrame | None = None
+) -> DataFrame:
+    """Add the supplier's ``country`` and ``region``, and whether it is a ``known_supplier``.
+
+    ``spread_by`` and ``like``, usually the raw submissions, are those of ``lookup``.
+    """
     origins = suppliers.select("supplier_id", "country", "region", F.lit(True).alias("_known"))
-    found = lookup(orders.drop("country", "region"), origins, ["supplier_id"], spread_by)
+    found = lookup(orders.drop("country", "region"), origins, ["supplier_id"], spread_by, like=like)
     return found.withColumn("known_supplier", F.col("_known").isNotNull()).drop("_known")
 
 
 def price_orders(
-    orders: DataFrame, suppliers: DataFrame, tariffs: DataFrame, spread_by: str = "po_id"
+    orders: DataFrame,
+    suppliers: DataFrame,
+    tariffs: DataFrame,
+    spread_by: str = "po_id",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add origin, duty and the exact decimal ``AMOUNTS`` to order rows, losing and doubling none.
 
     ``listed_rate`` is null where the tariff sheet gives no rate; ``base_effective_rate``, which
-    the amounts use, is 0 there. ``spread_by`` names a column that identifies a row.
+    the amounts use, is 0 there.
     """
     rates = rate_rows(tariffs).select(*RATE_KEY, F.col("base_effective_rate").alias("listed_rate"))
-    rated = lookup(with_origin(orders, suppliers, spread_by), rates, RATE_KEY, spread_by)
+    rated = lookup(with_origin(orders, suppliers, spread_by, like), rates, RATE_KEY, spread_by)
     rate, cost = or_zero("listed_rate"), F.col("unit_cost_usd")
     base = cost * F.col("quantity")
     return rated.withColumns(
@@ -55,9 +64,10 @@ def price_orders(
 
 def priced_orders(tables: Tables) -> DataFrame:
     """The clean, priced orders of a folder of tables, from which most reports start."""
-    return price_orders(clean_orders(tables.submissions), tables.suppliers, tables.tariffs)
+    raw = tables.submissions
+    return price_orders(clean_orders(raw), tables.suppliers, tables.tariffs, like=raw)
 
 
 def orders_with_origin(tables: Tables) -> DataFrame:
     """The clean orders of a folder of tables with their origin, for reports that need no duty."""
-    return with_origin(clean_orders(tables.submissions), tables.suppliers)
+    return with_origin(clean_orders(tables.submissions), tables.suppliers, like=tables.submissions)

@@ -95,7 +95,8 @@ class StoredScorecard:
         if reflected == current:
             return
         touched = stage(self.book.suppliers_touched_after(reflected))
-        orders = lookup(self.book.read(), touched, ["supplier_id"], "po_id", "left_semi")
+        like = self.book.table.written_rows()
+        orders = lookup(self.book.read(), touched, ["supplier_id"], "po_id", "left_semi", like)
         scorecard = self._score(orders, self.suppliers.join(touched, "supplier_id", "left_semi"))
         before = self.table.rows_for(touched).select("supplier_id", *_as_prior())
         rows = scorecard.withColumn("rescored", F.lit(True)).join(before, "supplier_id", "left")
@@ -105,7 +106,8 @@ class StoredScorecard:
         return self.table.read()
 
     def _score(self, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-        priced = price_orders(orders, self.suppliers, self.tariffs)
+        like = self.book.table.written_rows()
+        priced = price_orders(orders, self.suppliers, self.tariffs, like=like)
         return score_suppliers(priced, suppliers, self.model)
 
 

@@ -39,7 +39,8 @@ def estimate_missing_costs(priced_orders: DataFrame) -> DataFrame:
     )
     medians = exact_medians(orders.where(donor), ["hs_code"], COST, "median_cost")
 
-    found = lookup(orders.where(pending), last_prices, day, "po_id")
+    unpriced = orders.where(pending)
+    found = lookup(unpriced, last_prices, day, "po_id", like=unpriced)
     found = lookup(found, medians, ["hs_code"], "po_id")
     estimate = F.coalesce(f"donor.{COST}", "median_cost")
     estimates = named(
@@ -65,7 +66,7 @@ def cost_outliers(orders: DataFrame, deviations: int = 6) -> DataFrame:
     medians = stage(exact_medians(priced, product, COST, "median_cost"))
     offset = F.col(COST) - F.col("median_cost")
     centred = lookup(priced, medians, product, "po_id").withColumn("distance", F.abs(offset))
-    spreads = exact_medians(centred, product, "distance", "median_abs_deviation")
+    spreads = stage(exact_medians(centred, product, "distance", "median_abs_deviation"))
 
     spread = F.col("median_abs_deviation")
     outliers = lookup(centred, spreads.where(spread > 0), product, "po_id", "inner").where(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.operators.components import component_roots
 from quayside.operators.joins import lookup
@@ -41,7 +40,7 @@ def rekeyed_orders(orders: DataFrame, max_gap_days: int = 3) -> DataFrame:
     )
     is_copy = F.col("po_id") != F.col("original.po_id")
     spend = F.col("quantity") * F.col("unit_cost_usd")
-    return lookup(live, grouped_days, day, "po_id", "inner").select(
+    return lookup(live, grouped_days, day, "po_id", "inner", like=live).select(
         "po_id",
         "supplier_id",
         F.col("original.po_id").alias("original_po_id"),
@@ -60,21 +59,17 @@ def duplicate_suppliers(suppliers: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.lower("supplier_name"), r"[^\p{L}\p{Nd}]", "")
     spelling = ["country", "plain_name"]
     everyone = suppliers.select("supplier_id", "country", plain.alias("plain_name"))
-    names = stage(
-        everyone.where(F.col("country").isNotNull() & (F.col("plain_name") != ""))
-        .groupBy(*spelling)
-        .agg(*named(node=F.min("supplier_id"), records=F.count("*")))
-    )
-    rooted = names.join(component_roots(_one_edit_links(names)), "node", "left").select(
-        *spelling, "records", F.coalesce("root", "node").alias("group_id")
-    )
-    sizes = rooted.groupBy("group_id").agg(F.sum("records").alias("group_size"))
-    shared = lookup(rooted, sizes.where(F.col("group_size") > 1), ["group_id"], "plain_name", "inner")
-    return lookup(everyone, shared, spelling, "supplier_id").select(
-        "supplier_id",
-        F.coalesce("group_id", "supplier_id").alias("group_id"),
-        F.greatest(or_zero("group_size"), F.lit(1)).alias("group_size"),
+    named_ones = everyone.where(F.col("country").isNotNull() & (F.col("plain_name") != ""))
+    names = stage(named_ones.groupBy(*spelling).agg(F.min("supplier_id").alias("node")))
+    rooted = names.join(component_roots(_one_edit_links(names)), "node", "left")
+    members = stage(
+        lookup(everyone, rooted, spelling, "supplier_id", like=everyone).select(
+            "supplier_id", F.coalesce("root", "node", "supplier_id").alias("group_id")
+        )
     )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sized = lookup(members, sizes, ["group_id"], "supplier_id", like=members)
+    return sized.select("supplier_id", "group_id", "group_size")
 
 
 def _one_edit_links(names: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,20 @@ from quayside.scoring.risk import with_score
 from quayside.settings import RiskModel
 
 DIMENSIONS = ("supplier_id", "country", "po_year_month", "product_category")
+MEASURES = (
+    "delivered_pos",
+    "total_base_spend",
+    "total_landed_spend",
+    "tariff_dollars",
+    "tariff_exposure_pct",
+    "on_time_rate",
+    "defect_rate_pct",
+    "avg_lead_time_days",
+    "lead_time_stdev_days",
+    "avg_customs_days",
+    "composite_risk_score",
+    "rag_status",
+)
 
 
 def headline_figures(priced_orders: DataFrame) -> DataFrame:
@@ -68,23 +84,19 @@ def measure_cube(priced_orders: DataFrame, model: RiskModel = RiskModel()) -> Da
         .cube(*others)
         .agg(*summed_totals(), F.concat_ws(",", *map(name_if_grouped, others)).alias("grouped_by"))
     )
-    cube = with_measures(with_score(union_all([by_supplier, across_suppliers]), model)).select(
-        "grouped_by",
-        *DIMENSIONS,
-        "delivered_pos",
-        "total_base_spend",
-        "total_landed_spend",
-        "tariff_dollars",
-        "tariff_exposure_pct",
-        "on_time_rate",
-        "defect_rate_pct",
-        "avg_lead_time_days",
-        "lead_time_stdev_days",
-        "avg_customs_days",
-        "composite_risk_score",
-        "rag_status",
-    )
-    return as_doubles(cube)
+    return _measured(union_all([by_supplier, across_suppliers]), ["grouped_by", *DIMENSIONS], model)
+
+
+def measures_by(
+    priced_orders: DataFrame, dimensions: Sequence[str], model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Measures, score and tier of the delivered orders, grouped by any of their columns."""
+    totals = priced_orders.where(is_delivered()).groupBy(*dimensions).agg(*order_totals())
+    return _measured(totals, dimensions, model)
+
+
+def _measured(totals: DataFrame, labels: Sequence[str], model: RiskModel) -> DataFrame:
+    return as_doubles(with_measures(with_score(totals, model)).select(*labels, *MEASURES))
 
 
 def quality_by_country(orders_with_origin: DataFrame) -> DataFrame:

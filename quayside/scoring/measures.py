@@ -54,7 +54,7 @@ def contributions(names: Iterable[str] = TOTALS) -> dict[str, Column]:
         "lead_days": F.col("lead_time_days"),
         "lead_days_squared": square(F.col("lead_time_days")),
         "customs_pos": F.col("customs_clearance_days").isNotNull().cast("int"),
-        "customs_days": F.col("customs_clearance_days"),
+        "customs_days": F.col("customs_clearance_days").cast("long"),
         "base_spend": F.col("base_spend_usd"),
         "duty": F.col("tariff_dollars"),
     }

@@ -96,3 +96,8 @@ def measures_any_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_quality_customs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect rate and customs clearance time by country of origin."""
     return dashboard.quality_by_country(orders_with_origin(Tables(spark, data_dir)))
+
+
+def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domestic, nearshore and offshore supply side by side on cost, delivery, quality and risk."""
+    return dashboard.measures_by(priced_orders(Tables(spark, data_dir)), ["region"])

@@ -54,10 +54,9 @@ class KeyedTable:
         if not self.exists():
             self.replace(rows, label)
             return
-        *change_sets, full_copy = self.versions_in_use()
         with self.versions.publish(CHANGES + label) as path:
-            rows.to(self.spark.read.parquet(full_copy.path).schema).write.parquet(path)
-        if len(change_sets) + 1 >= self.max_change_sets:
+            rows.to(self.written_rows().schema).write.parquet(path)
+        if len(self.versions_in_use()) > self.max_change_sets:
             self.replace(self.read(), label)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -84,6 +83,10 @@ class KeyedTable:
         keys = batch.select(*self.key).distinct()
         return join_null_safe(self.read(as_of), keys, self.key, "left_semi")
 
+    def written_rows(self) -> DataFrame:
+        """A plain scan of the files in use, replaced rows included: cheap, and fit for statistics."""
+        return self.spark.read.parquet(*[version.path for version in self.versions_in_use()])
+
     def keys_written_after(self, number: int) -> DataFrame:
         """The distinct keys that were upserted after version ``number``; there must be some."""
         later = [version for version in self.versions.newest_first() if version.number > number]

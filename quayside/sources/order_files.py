@@ -14,6 +14,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.quarantine import Sorted, publish_sorted
 from quayside.sources.schemas import ORDER_COLUMNS, PURCHASE_ORDERS
+from quayside.sources.scratch import stage
 
 # The header names of an order file; in lower case they are the table's columns.
 HEADER_NAMES = (
@@ -92,8 +93,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ),
     )
     split = (
-        lookup(lines.where(F.col("line_text") != ""), layouts, ["file_name"], "line_no", "inner")
-        .where(F.col("line_no") != F.col("header_line"))
+        lookup(lines, stage(layouts), ["file_name"], "line_no", "inner", like=lines)
+        .where((F.col("line_no") != F.col("header_line")) & (F.col("line_text") != ""))
         .withColumn("fields", raw_fields(F.col("line_text")))
     )
     texts = split.withColumns(

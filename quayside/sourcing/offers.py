@@ -56,7 +56,8 @@ def with_supplier_risk(
     products = stage(known.groupBy(*OFFER_KEY).agg(*aggregates, *order_totals()))
     scores = with_score(products.groupBy("supplier_id").agg(*summed_totals()), model)
     risks = scores.select("supplier_id", "composite_risk_score", "rag_status")
-    return lookup(products.dropna(subset="hs_code"), risks, ["supplier_id"], "hs_code", "inner")
+    coded = products.dropna(subset="hs_code")
+    return lookup(coded, risks, ["supplier_id"], "hs_code", "inner", like=coded)
 
 
 def rated_offers(priced_orders: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:

@@ -62,14 +62,17 @@ def reallocate(offers: DataFrame) -> DataFrame:
     ends = queues.groupBy("hs_code", end.alias("cut")).agg(
         *named(giver_ends=F.count_if(gives), taker_ends=F.count_if(~gives))
     )
-    counts = {"givers": F.col("giver_ends"), "takers": F.col("taker_ends")}
-    moves = running_sums(ends, ["hs_code"], ["cut"], counts)
-    for side, on_side in (("giver", gives), ("taker", ~gives)):
-        parties = queues.where(on_side).select(
-            "hs_code", "place", F.struct("supplier_id", "landed_price", "start").alias(side)
-        )
-        covering = moves.withColumn("place", F.col(f"{side}s") - F.col(f"{side}_ends") + 1)
-        moves = lookup(covering, parties, ["hs_code", "place"], "cut", "inner")
+    sides = {"giver": gives, "taker": ~gives}
+    ended = {f"{side}s_ended": F.col(f"{side}_ends") for side in sides}
+    covering = {f"{side}_place": F.col(f"{side}s_ended") - F.col(f"{side}_ends") + 1 for side in sides}
+    moves = cuts = stage(
+        running_sums(ends, ["hs_code"], ["cut"], ended).select("hs_code", "cut", *named(**covering))
+    )
+    for side, on_side in sides.items():
+        key = ["hs_code", f"{side}_place"]
+        party = F.struct("supplier_id", "landed_price", "start")
+        parties = queues.where(on_side).select("hs_code", "place", party).toDF(*key, side)
+        moves = lookup(moves, parties, key, "cut", "inner", like=cuts)
 
     units = F.col("cut") - F.greatest("giver.start", "taker.start")
     price_change = F.col("taker.landed_price") - F.col("giver.landed_price")

@@ -39,8 +39,9 @@ class DefectMatches(StreamJob):
         orders = entries.where(F.col("order").isNotNull()).select("po_id", "order")
         findings = entries.dropna(subset="defect_id").select("defect_id", "po_id", "finding.*")
         if self.table.exists():
-            affected = lookup(self.read(), orders.select("po_id"), ["po_id"], "defect_id", "left_semi")
-            findings = findings.unionByName(affected.select(*findings.columns)).distinct()
+            stored, like = self.read().select(*findings.columns), self.table.written_rows()
+            affected = lookup(stored, orders, ["po_id"], "defect_id", "left_semi", like)
+            findings = stage(findings.unionByName(affected).distinct())
 
         days = F.datediff("detected_date", "order.delivered")
         status = (
@@ -52,5 +53,5 @@ class DefectMatches(StreamJob):
         match = named(
             order_supplier_id=F.col("order.supplier_id"), days_after_delivery=days, match_status=status
         )
-        matched = lookup(findings, orders, ["po_id"], "defect_id")
+        matched = lookup(findings, orders, ["po_id"], "defect_id", like=findings)
         self.table.upsert(matched.select(*findings.columns, *match), label)

@@ -34,6 +34,11 @@ def arriving(
     return reader.parquet(inbox)
 
 
+def arrived(spark: SparkSession, spec: TableSpec, inbox: str) -> DataFrame:
+    """The files that are in ``inbox`` now, as a plain table."""
+    return spark.read.schema(spec.schema).parquet(inbox, recursiveFileLookup=True)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Within the block, set those of ``options`` that the session leaves open."""

@@ -93,6 +93,6 @@ class OrderLifecycles(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = stage(batch.distinct(), self.spark)
         self.log.upsert(arrived, label)
-        orders = arrived.select("po_id").distinct()
-        histories = lookup(self.log.read(), orders, ["po_id"], "update_id", "left_semi")
+        orders, like = arrived.select("po_id").distinct(), self.log.written_rows()
+        histories = lookup(self.log.read(), orders, ["po_id"], "update_id", "left_semi", like)
         self.table.upsert(summarise_lifecycles(histories), label)

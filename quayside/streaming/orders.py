@@ -1,4 +1,8 @@
-"""Streams over arriving order exports."""
+"""Streams over arriving order exports.
+
+Suppliers and tariffs are read as they are when a stream starts. Where the supplier master is too
+large to broadcast, pass earlier submissions as ``like`` (see ``lookup``).
+"""
 
 from __future__ import annotations
 
@@ -29,10 +33,16 @@ class EnrichedOrders(StreamJob):
 
     key = ("po_id",)
 
-    def start(self, submissions: DataFrame, suppliers: DataFrame, tariffs: DataFrame) -> StreamingQuery:
+    def start(
+        self,
+        submissions: DataFrame,
+        suppliers: DataFrame,
+        tariffs: DataFrame,
+        like: DataFrame | None = None,
+    ) -> StreamingQuery:
         content = [name for name in ORDER_COLUMNS if name != "po_id"]
         firsts = new_first_submissions(submissions, content).select("po_id", "current.*")
-        priced = price_orders(standardise(firsts), suppliers, tariffs)
+        priced = price_orders(standardise(firsts), suppliers, tariffs, like=like)
         return self._start(priced.select(*ENRICHED_COLUMNS))
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -50,10 +60,11 @@ class LiveScorecard(RunningTotals):
         submissions: DataFrame,
         suppliers: DataFrame,
         tariffs: DataFrame,
+        like: DataFrame | None = None,
         model: RiskModel = RiskModel(),
     ) -> StreamingQuery:
         self.suppliers, self.model = suppliers, model
-        priced = price_orders(standardise(submissions), suppliers, tariffs, spread_by="row_seq")
+        priced = price_orders(standardise(submissions), suppliers, tariffs, "row_seq", like)
         supplier = F.when(F.col("known_supplier"), F.col("supplier_id"))
         return self._start_totals(priced, supplier.alias("supplier_id"))
 
@@ -72,8 +83,10 @@ class DeliveryWindows(RunningTotals):
     key = ("country", "window_start")
     totals = ("delivered_pos", "on_time_pos", "defect_pos", "customs_pos", "customs_days")
 
-    def start(self, submissions: DataFrame, suppliers: DataFrame) -> StreamingQuery:
-        orders = with_origin(standardise(submissions), suppliers, spread_by="row_seq")
+    def start(
+        self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None = None
+    ) -> StreamingQuery:
+        orders = with_origin(standardise(submissions), suppliers, "row_seq", like)
         monday = F.when(is_delivered(), F.trunc("actual_delivery_date", "week"))
         return self._start_totals(orders, F.col("country"), monday.alias("week"))
 
@@ -107,10 +120,12 @@ class IntakeAudit(StreamJob):
 
     key = ("entry_date",)
 
-    def start(self, submissions: DataFrame, suppliers: DataFrame) -> StreamingQuery:
+    def start(
+        self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None = None
+    ) -> StreamingQuery:
         lag = F.col("lag_days")
         days = (
-            with_origin(submissions, suppliers, spread_by="row_seq")
+            with_origin(submissions, suppliers, "row_seq", like)
             .withColumn("entry_date", utc_date("entered_at"))
             .withColumn("lag_days", F.datediff("entry_date", standard_date("po_date")))
             .groupBy("entry_date")

@@ -42,3 +42,8 @@ def usmca_duty_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend where a supplier's free-trade qualification and the tariff sheet disagree."""
     tables = Tables(spark, data_dir)
     return reviews.preference_mismatches(priced_orders(tables), tables.suppliers, tables.tariffs)
+
+
+def prepaid_duty_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duty that landed cost counts twice, because the supplier's price already includes it."""
+    return reviews.duty_within_price(priced_orders(Tables(spark, data_dir)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import as_doubles, or_zero, total
+from quayside.functions.numbers import as_doubles, or_zero, share, total
 from quayside.functions.records import named
 from quayside.functions.text import strip_upper
 from quayside.operators.joins import lookup
@@ -22,6 +22,7 @@ COMPONENTS = {
     "section_122_dollars": "section_122_surcharge",
 }
 SPEND_COLUMNS = ("order_count", "base_spend", "tariff_dollars")
+DELIVERED_DUTY_PAID = "DDP"
 
 
 def _spend() -> list[Column]:
@@ -86,7 +87,7 @@ def preference_mismatches(
     )
     sums = priced_orders.where(is_delivered()).groupBy("supplier_id", *RATE_KEY).agg(*_spend())
     flagged = lookup(sums, rate_flags, RATE_KEY, "supplier_id", "inner")
-    flagged = lookup(flagged, supplier_flags, ["supplier_id"], "hs_code", "inner")
+    flagged = flagged.join(supplier_flags, "supplier_id")
 
     entitled = F.col("supplier_qualifies")
     finding = F.when(entitled & (F.col("base_effective_rate") > 0), "duty_despite_qualification").when(
@@ -94,3 +95,27 @@ def preference_mismatches(
     )
     found = flagged.select("supplier_id", "hs_code", "country", finding.alias("finding"), *SPEND_COLUMNS)
     return as_doubles(found.dropna(subset="finding"))
+
+
+def duty_within_price(priced_orders: DataFrame) -> DataFrame:
+    """Per supplier, the duty charged on deliveries whose trade term already includes it.
+
+    Under 'delivered duty paid' the seller bears the duty and the quoted price covers it, yet
+    landed cost adds duty to every order. This sizes the overstatement of spend and exposure.
+    """
+    prepaid = F.col("incoterm") == DELIVERED_DUTY_PAID
+    sums = (
+        priced_orders.where(is_delivered() & F.col("known_supplier"))
+        .groupBy("supplier_id", "country")
+        .agg(
+            *_spend(),
+            F.count_if(prepaid).alias("prepaid_orders"),
+            total(F.when(prepaid, F.col("tariff_dollars"))).alias("prepaid_duty"),
+        )
+    )
+    base, duty, doubled = F.col("base_spend"), F.col("tariff_dollars"), F.col("prepaid_duty")
+    exposures = {
+        "tariff_exposure": share(duty, base),
+        "exposure_without_prepaid": share(duty - doubled, base),
+    }
+    return as_doubles(sums.where(doubled != 0).withColumns(exposures))

@@ -51,18 +51,29 @@ def test_a_table_is_only_broadcast_within_the_limit(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, prices, how):
-    facts = price_frame(spark, [*prices, (999, None, None)])
+def test_a_salted_lookup_equals_a_plain_join_whatever_it_expects(spark, prices, how):
+    facts = price_frame(spark, [*prices, *[(number, None, None) for number in range(900, 999)]])
     table = spark.createDataFrame([("a", 1), ("c", 2), (None, 3)], "product string, found int")
-    assert tuples(lookup(facts, table, ["product"], "id", how)) == tuples(facts.join(table, "product", how))
+    expected = tuples(facts.join(table, "product", how))
+    for like in (None, facts, table, facts.limit(0)):
+        assert tuples(lookup(facts, table, ["product"], "id", how, like)) == expected
 
 
-def test_a_single_key_is_spread_over_tasks(spark):
-    facts = spark.range(20_000).withColumn("key", F.greatest(F.lit(7), F.col("id") - 19_990))
-    table = spark.range(50).select(F.col("id").alias("key"), F.hash("id").alias("found"))
-    joined = lookup(facts, table, ["key"], "id").where(F.col("found") != F.col("id"))
-    assert largest_partition(joined) < 10_000
-    sizes = in_blocks(facts, ["key", "id"]).groupBy(BLOCK).count()
+@pytest.fixture
+def lopsided(spark):
+    """20,000 rows, nearly all with the key 7."""
+    return spark.range(20_000).withColumn("key", F.greatest(F.lit(7), F.col("id") - 19_990))
+
+
+def test_a_lookup_spreads_a_single_key_over_tasks(spark, lopsided):
+    table = spark.range(50).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("found"))
+    for like in (None, lopsided):
+        joined = lookup(lopsided, table, ["key"], "id", "inner", like)
+        assert joined.count() == 20_000 and largest_partition(joined) < 10_000
+
+
+def test_blocks_spread_a_single_key_over_tasks(lopsided):
+    sizes = in_blocks(lopsided, ["key", "id"]).groupBy(BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 10_000
 
 

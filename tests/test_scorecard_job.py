@@ -13,6 +13,8 @@ from quayside.sources.tables import Tables
 from tests.support import stop_at_commit, tuples, write_csv_exports
 from tests.worked_example import EXAMPLE
 
+RUN_ID = "scheduled/2026-07-01T06:00:00+00:00"
+
 
 @pytest.fixture
 def data(tmp_path):
@@ -64,11 +66,11 @@ def test_a_stopped_or_retried_run_is_recorded_once(spark, data, output, example_
     history.start_from(Tables(spark, example_dir).history)
     snapshot_commit = 10
     with stop_at_commit(snapshot_commit):
-        run_scorecard(spark, data, str(output), "2026-07", run_id="july")
+        run_scorecard(spark, data, str(output), "2026-07", run_id=RUN_ID)
     assert len(list((output / "history").iterdir())) == 2 and history.extent().snapshots == 1
 
     for _ in range(2):
-        run = run_scorecard(spark, data, str(output), "2026-07", run_id="july")
+        run = run_scorecard(spark, data, str(output), "2026-07", run_id=RUN_ID)
         assert (run.snapshots, run.reports["alerts"].count()) == (2, 4)
     again = run_scorecard(spark, data, str(output), "2026-07")
     assert again.reports["alerts"].isEmpty()
