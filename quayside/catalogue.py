@@ -15,6 +15,7 @@ PACKAGES = (
     "scoring",
     "scenarios",
     "history",
+    "briefing",
     "tariffs",
     "sourcing",
     "delivery",

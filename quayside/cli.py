@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
@@ -21,8 +22,7 @@ from quayside.session import build_session
 from quayside.settings import Settings
 from quayside.sources import schemas
 from quayside.sources.csv_files import write_csv
-from quayside.sources.csv_folder import read_csv_folder
-from quayside.sources.tables import Tables
+from quayside.sources.tables import HISTORY, WAREHOUSE, Tables
 from quayside.sources.versions import Versions
 from quayside.streaming.defects import DefectMatches
 from quayside.streaming.job import arrived, arriving
@@ -53,8 +53,7 @@ def refresh(args: Namespace) -> None:
 
 
 def _run_job(job: Callable[..., scorecard_job.Run], args: Namespace) -> None:
-    values = json.loads(Path(args.settings).read_text(encoding="utf-8")) if args.settings else {}
-    settings = Settings.from_mapping(values)
+    settings = _settings(args)
     done = job(build_session(), args.data, args.output, args.tag, settings, args.run_id)
     differences, alerts = done.reports["differences"], done.reports["alerts"]
     print(f"Recorded snapshot {done.snapshot_tag}; the history now holds {done.snapshots}.")
@@ -63,28 +62,34 @@ def _run_job(job: Callable[..., scorecard_job.Run], args: Namespace) -> None:
     alerts.select("message").show(truncate=False)
 
 
+def _settings(args: Namespace) -> Settings:
+    if not args.settings:
+        return Settings()
+    return Settings.from_mapping(json.loads(Path(args.settings).read_text(encoding="utf-8")))
+
+
 def load(args: Namespace) -> None:
     """Replace the stored tables with a folder of five CSV exports, and show control totals."""
-    inputs = read_csv_folder(build_session(), args.data)
-    warehouse = Warehouse.load(inputs, f"{args.output}/{scorecard_job.WAREHOUSE}")
+    settings = _settings(args)
+    warehouse = scorecard_job.load_exports(build_session(), args.data, args.output, settings)
     control_totals(warehouse).show(truncate=False)
 
 
 def sql(args: Namespace) -> None:
     """Answer a SQL query over the stored tables and the view clean_purchase_orders."""
-    warehouse = Warehouse.open(build_session(), f"{args.output}/{scorecard_job.WAREHOUSE}")
+    warehouse = Warehouse.open(build_session(), f"{args.output}/{WAREHOUSE}")
     _deliver(warehouse.sql(args.query), args)
 
 
 def report(args: Namespace) -> None:
-    """Compute one report from a folder of Parquet tables."""
+    """Compute one report from an output folder or from a folder of Parquet tables."""
     function = reports()[args.name]
     options = dict(_option(function, text) for text in args.option)
     _deliver(function(build_session(), args.tables, **options), args)
 
 
 def _option(function: Callable[..., Any], text: str) -> tuple[str, Any]:
-    """Read NAME=VALUE in the type of the parameter's default; settings objects are given as JSON."""
+    """Read NAME=VALUE in the type of the parameter's default; all but text is given as JSON."""
     name, _, value = text.partition("=")
     _, _, *parameters = inspect.signature(function).parameters.values()
     defaults = {parameter.name: parameter.default for parameter in parameters}
@@ -92,8 +97,16 @@ def _option(function: Callable[..., Any], text: str) -> tuple[str, Any]:
         raise SystemExit(f"unknown option {name!r}; this report takes {sorted(defaults)}")
     if defaults[name] is None or isinstance(defaults[name], str):
         return name, value
-    parsed = json.loads(value)
-    return name, replace(defaults[name], **parsed) if is_dataclass(defaults[name]) else parsed
+    return name, _overlaid(defaults[name], json.loads(value))
+
+
+def _overlaid(default: Any, given: Any) -> Any:
+    """Settings, or a dict of them with a 'default' entry, changed by the given plain values."""
+    if is_dataclass(default):
+        return replace(default, **given)
+    if isinstance(default, dict):
+        return default | {name: _overlaid(default["default"], given[name]) for name in given}
+    return given
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -135,9 +148,12 @@ def merge_drop(args: Namespace) -> None:
 
 def import_history(args: Namespace) -> None:
     """Start an output folder's snapshot history from JSON documents."""
-    read = json_import.read_json_array_history if args.single_file else json_import.read_json_history
-    folder = f"{args.output}/{scorecard_job.HISTORY}"
-    stored = json_import.import_history(read(build_session(), args.source), folder)
+    spark, folder = build_session(), f"{args.output}/{HISTORY}"
+    if args.single_file:
+        records = json_import.read_json_array_history(spark, args.source)
+    else:
+        records = json_import.read_json_history(spark, args.source)
+    stored = json_import.import_history(records, folder)
     print(f"Imported {stored.count()} records into {folder}.")
 
 
@@ -147,6 +163,7 @@ def current(args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """All subcommands; each takes its help from the docstring of the function behind it."""
     parser = ArgumentParser("quayside", description="Supplier risk and tariff analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -158,13 +175,13 @@ def build_parser() -> ArgumentParser:
         return command
 
     data, output = "folder with the five CSV exports", "folder that results are published to"
-    tables = "folder with one NAME.parquet per table"
-    for name, action in (("run", run), ("refresh", refresh)):
+    tables = "an output folder, or a folder with one NAME.parquet per table"
+    for name, action in (("run", run), ("refresh", refresh), ("load", load)):
         job = add(name, action, data=data, output=output)
-        job.add_argument("--tag", help="name of the snapshot")
-        job.add_argument("--run-id", help="a run with this id is recorded only once")
         job.add_argument("--settings", help="JSON file with weights, tiers and alert limits")
-    add("load", load, data=data, output=output)
+        if action is not load:
+            job.add_argument("--tag", help="name of the snapshot")
+            job.add_argument("--run-id", help="a run with this id is recorded only once")
     query = add("sql", sql, output=output, query="SQL text")
 
     one = add("report", report)
@@ -177,7 +194,7 @@ def build_parser() -> ArgumentParser:
     live.add_argument("job", choices=STREAMS)
     live.add_argument("inbox", help="folder with one subfolder of arriving files per table")
     live.add_argument("output", help="folder for the job's checkpoint and tables")
-    live.add_argument("--tables", help=f"{tables}, for suppliers and tariffs")
+    live.add_argument("--tables", help=f"for suppliers and tariffs: {tables}")
     live.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
 
     for command in (query, one, live):
@@ -194,5 +211,8 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or else the one that the process was started with."""
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     args.action(args)

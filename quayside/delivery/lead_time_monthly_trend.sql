@@ -4,7 +4,8 @@ WITH months AS (
     SELECT supplier_id, last_day(po_date) AS month_end, count(*) AS n, sum(lead_time_days) AS waited
     FROM deliveries WHERE po_date IS NOT NULL GROUP BY ALL
 ), recent AS (
-    SELECT c.*, date_diff('month', p.month_end, c.month_end) AS age, p.n AS p_n, p.waited AS p_waited
+    SELECT c.*, date_diff('month', p.month_end, c.month_end) AS age,
+        p.n AS p_n, p.waited AS p_waited
     FROM months c JOIN months p USING (supplier_id)
     WHERE age BETWEEN 0 AND 2
 )

@@ -2,7 +2,8 @@
 -- uses: priced_orders
 SELECT
     supplier_id, po_status,
-    CASE WHEN overdue > 90 THEN 'over_90' WHEN overdue > 30 THEN '31-90' WHEN overdue > 7 THEN '8-30'
+    CASE WHEN overdue > 90 THEN 'over_90' WHEN overdue > 30 THEN '31-90'
+         WHEN overdue > 7 THEN '8-30'
          WHEN overdue > 0 THEN '1-7' WHEN overdue <= 0 THEN 'not_due' ELSE 'no_promise'
     END AS age_bucket,
     count(*) AS order_count,

@@ -53,14 +53,13 @@ def outstanding_by_day(priced_orders: DataFrame, first_day: date, last_day: date
     def booking(applies: Column, day: Column, sign: int) -> Column:
         """A booking that does not apply becomes a blank one, which still lists the country."""
         counts = applies & (day <= last_day)
-        return record(day=F.greatest(F.when(counts, day), F.lit(first_day)), sign=F.when(counts, sign))
+        booked_on = F.greatest(F.when(counts, day), F.lit(first_day))
+        return record(day=booked_on, sign=F.when(counts, sign))
 
+    bookings = one_row_each([booking(begins, placed, 1), booking(ends, received, -1)])
     amounts = (F.lit(1), F.col("base_spend_usd"), F.col("tariff_dollars"))
-    changes = (
-        priced_orders.select("*", one_row_each([booking(begins, placed, 1), booking(ends, received, -1)]))
-        .groupBy("country", "day")
-        .agg(*[total(F.col("sign") * amount).alias(name) for name, amount in zip(BALANCES, amounts)])
-    )
+    net = [total(F.col("sign") * amount).alias(name) for name, amount in zip(BALANCES, amounts)]
+    changes = priced_orders.select("*", bookings).groupBy("country", "day").agg(*net)
     by_day = Window.partitionBy("country").orderBy("day")
     stretches = changes.select(
         "country",

@@ -1,4 +1,4 @@
-"""Lead-time, open-order and stock reports over a folder of Parquet tables."""
+"""Lead-time, open-order and stock reports over a folder of tables."""
 
 from __future__ import annotations
 
@@ -7,29 +7,42 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.delivery import lead_times, open_orders, stock
-from quayside.orders.cleaning import clean_orders
+from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
 from quayside.sources.tables import Tables
 
 
 def lead_time_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's mean lead time by order month, with last month's and a three-month mean."""
+    """Each supplier's mean lead time by order month, with last month's and a three-month mean.
+
+    One row per supplier and month with deliveries. Every order weighs the same in each mean.
+    """
     tables = Tables(spark, data_dir)
-    return lead_times.monthly_trend(clean_orders(tables.submissions), tables.suppliers)
+    return lead_times.monthly_trend(orders_of(tables), tables.suppliers)
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst-case lead times per origin and freight mode, with subtotals."""
+    """Typical and worst-case lead times per origin and freight mode, with subtotals.
+
+    One row per route, per origin and overall, with the median and the 90th and 99th percentile.
+    """
     return lead_times.route_quantiles(orders_with_origin(Tables(spark, data_dir)))
 
 
 def lead_time_clipped_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's everyday lead-time volatility, once freak delays are set aside."""
-    return lead_times.clipped_volatility(clean_orders(Tables(spark, data_dir).submissions))
+    """Each supplier's everyday lead-time volatility, once freak delays are set aside.
+
+    One row per supplier. Lead times over three standard deviations from the mean are removed,
+    again and again until none is left.
+    """
+    return lead_times.clipped_volatility(orders_of(Tables(spark, data_dir)))
 
 
 def open_order_ageing(spark: SparkSession, data_dir: str, as_of: str = "2026-06-30") -> DataFrame:
-    """Open and in-transit orders by days overdue, with the spend and duty still to come."""
+    """Open and in-transit orders by days overdue, with the spend and duty still to come.
+
+    One row per supplier, status and age bucket on the day ``as_of``.
+    """
     orders = priced_orders(Tables(spark, data_dir))
     return open_orders.age_open_orders(orders, date.fromisoformat(as_of))
 
@@ -37,18 +50,28 @@ def open_order_ageing(spark: SparkSession, data_dir: str, as_of: str = "2026-06-
 def daily_outstanding_value(
     spark: SparkSession, data_dir: str, first_day: str = "2024-07-01", last_day: str = "2026-06-30"
 ) -> DataFrame:
-    """Day by day and per origin, the value under way that a sudden tariff change would hit."""
+    """Day by day and per origin, the value under way that a sudden tariff change would hit.
+
+    One row per origin and calendar day, quiet days included.
+    """
     days = map(date.fromisoformat, (first_day, last_day))
     return open_orders.outstanding_by_day(priced_orders(Tables(spark, data_dir)), *days)
 
 
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Safety stock and reorder point per supplier and product."""
-    return stock.reorder_levels(clean_orders(Tables(spark, data_dir).submissions))
+    """Safety stock and reorder point per supplier and product.
+
+    One row per supplier and tariff code, in units, from demand and the spread of lead times.
+    """
+    return stock.reorder_levels(orders_of(Tables(spark, data_dir)))
 
 
 def multi_echelon_safety_stock(
     spark: SparkSession, data_dir: str, network: stock.Network = stock.Network()
 ) -> DataFrame:
-    """Safety stock placed across supplier, hub and sites at least cost for a service target."""
+    """Safety stock placed across supplier, hub and sites at least cost for a service target.
+
+    Three rows per supplier and tariff code, one per level. The orders say nothing of hubs and
+    sites, so ``network`` describes them.
+    """
     return stock.place_safety_stock(priced_orders(Tables(spark, data_dir)), network)

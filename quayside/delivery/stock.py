@@ -51,7 +51,8 @@ def reorder_levels(orders: DataFrame, service_factor: float = 1.65) -> DataFrame
     ``d`` is daily demand, ``L`` and ``s`` are the mean and deviation of lead time, and ``z`` is
     the service factor; 1.65 avoids running out in about 95% of replenishments.
     """
-    demand, mean, spread = map(F.col, ("daily_demand", "avg_lead_time_days", "lead_time_stdev_days"))
+    demand = F.col("daily_demand")
+    mean, spread = F.col("avg_lead_time_days"), F.col("lead_time_stdev_days")
     safety_stock = service_factor * spread * F.sqrt(demand)
     levels = named(safety_stock=safety_stock, reorder_point=demand * mean + safety_stock)
     return supply_lines(orders).select(*SUPPLY_LINE, "order_count", demand, mean, spread, *levels)
@@ -82,7 +83,7 @@ class Network:
 
 @dataclass(frozen=True)
 class _Echelon:
-    """One level of the chain, with the mean and variance of the days that goods take to reach it."""
+    """One level of the chain, with the mean and variance of the days goods take to reach it."""
 
     name: str
     locations: int
@@ -105,15 +106,17 @@ def place_safety_stock(priced_orders: DataFrame, network: Network = Network()) -
     """
     quantity = F.col("quantity")
     priced = F.col("unit_cost_usd") > 0
+    priced_spend = F.sum(F.when(priced, F.col("base_spend_usd")))
     lines = supply_lines(
         priced_orders,
         *named(
             squared_units=F.sum((quantity.cast("long") * quantity).cast("decimal(20,0)")),
-            price=ratio(F.sum(F.when(priced, F.col("base_spend_usd"))), F.sum(F.when(priced, quantity))),
+            price=ratio(priced_spend, F.sum(F.when(priced, quantity))),
             duty_factor=F.greatest(1 + F.max("base_effective_rate").cast("double"), F.lit(0.0)),
         ),
     )
-    placements = [_placement(network, (*upstream, True)) for upstream in product((False, True), repeat=2)]
+    upstream_choices = product((False, True), repeat=2)
+    placements = [_placement(network, (*upstream, True)) for upstream in upstream_choices]
     cheapest = F.array_min(F.array(*placements))["levels"]
     return lines.select(*SUPPLY_LINE, "daily_demand", "price", F.inline(cheapest)).select(
         *SUPPLY_LINE,
@@ -134,7 +137,9 @@ def _echelons(network: Network) -> list[_Echelon]:
     made, shipped = network.production_share, 1 - network.production_share
     landed, last_leg = F.col("duty_factor"), F.lit(float(network.hub_to_site_days))
     return [
-        _Echelon("supplier", 1, made * days, made * variance, F.lit(1.0), network.supplier_holding_rate),
+        _Echelon(
+            "supplier", 1, made * days, made * variance, F.lit(1.0), network.supplier_holding_rate
+        ),
         _Echelon("hub", 1, shipped * days, shipped * variance, landed, network.hub_holding_rate),
         _Echelon("site", network.sites, last_leg, F.lit(0.0), landed, network.site_holding_rate),
     ]

@@ -14,9 +14,14 @@ RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null unless it is exactly one record."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), 1)
-    return F.when(line.rlike(RECORD), fields)
+    """The fields of a line with their quotes still on; null unless it is exactly one record.
+
+    Most lines hold no quote or line break, and those are simply cut at their commas.
+    """
+    needs_care = line.contains('"') | line.contains("\r") | line.contains("\n")
+    cut = F.split(line, ",")
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), 1)
+    return F.when(~needs_care, cut).when(line.rlike(RECORD), matched)
 
 
 def unquote(field: Column) -> Column:

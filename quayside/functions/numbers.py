@@ -50,10 +50,19 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     The quotient is cut off, without error, one place further. Rounding Spark's own six-place
     quotient instead would round twice and turn 0.12344996 into 0.1235.
     """
-    step = Decimal(10) ** -(places + 1)
     scaled = numerator * F.lit(Decimal(10 ** (places + 1)))
     steps = F.try_divide(scaled - F.try_mod(scaled, denominator), denominator)
-    return F.round(steps.cast("decimal(30,0)") * F.lit(step), places)
+    return _round_last_digit(steps.cast("decimal(30,0)"), places)
+
+
+def rounded_mean(values: Column, count: Column, places: int) -> Column:
+    """``rounded_ratio`` for a sum of whole numbers and their count, in cheaper arithmetic."""
+    steps = F.call_function("div", values * 10 ** (places + 1), F.when(count != 0, count))
+    return _round_last_digit(steps, places)
+
+
+def _round_last_digit(steps: Column, places: int) -> Column:
+    return F.round(steps * F.lit(Decimal(10) ** -(places + 1)), places)
 
 
 def rounded_share(part: Column, whole: Column, places: int) -> Column:

@@ -31,6 +31,11 @@ def title_case(text: Column | str) -> Column:
     return F.regexp_replace(F.initcap(spaced), r" (\p{L})", "$1")
 
 
+def strip_title(text: Column | str) -> Column:
+    """The standard form of statuses and modes: stripped and in ``title_case``."""
+    return title_case(strip(text))
+
+
 def fixed_point(number: Column, places: int) -> Column:
     """Print a number with ``places`` decimals, halves away from zero and no sign on a zero."""
     return F.round(number, places).cast(f"decimal(38,{places})").cast("string")

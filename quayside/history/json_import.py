@@ -9,13 +9,13 @@ from pyspark.sql.types import ArrayType
 from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.history.changes import COMPARED
-from quayside.history.store import STORED, SnapshotHistory
+from quayside.history.store import SnapshotHistory
 from quayside.sources import files
-from quayside.sources.schemas import struct_of
+from quayside.sources.schemas import STORED_HISTORY, struct_of
 from quayside.sources.tables import no_rows
 
 RUN_FIELDS = ("run_no", "snapshot_tag", "recorded_at")
-RECORD_FIELDS = [name for name in STORED.columns if name not in RUN_FIELDS]
+RECORD_FIELDS = [name for name in STORED_HISTORY.columns if name not in RUN_FIELDS]
 # The keys of a record in a single-file history; in lower case they are the table's columns.
 TITLED_FIELDS = (
     "Supplier_ID",
@@ -31,8 +31,8 @@ TITLED_FIELDS = (
 def _read_documents(
     spark: SparkSession, path: str, record_fields: list[str], multi_line: bool
 ) -> DataFrame:
-    record = struct_of({name: STORED.columns[name.lower()] for name in record_fields})
-    run = {name: STORED.columns[name] for name in RUN_FIELDS}
+    record = struct_of({name: STORED_HISTORY.columns[name.lower()] for name in record_fields})
+    run = {name: STORED_HISTORY.columns[name] for name in RUN_FIELDS}
     schema = struct_of({**run, "scorecard": ArrayType(record)})
     if not files.exists(spark, path):
         return no_rows(spark, schema)
@@ -56,7 +56,7 @@ def read_json_array_history(spark: SparkSession, file: str) -> DataFrame:
     This is the form that desktop tools keep. It has no numbers for runs or entries, so they are
     numbered by position; such a file cannot be split and is read by one task.
     """
-    if len(files.list_paths(spark, file)) > 1:
+    if len(files.list_sizes(spark, file)) > 1:
         raise ValueError(f"{file} is not a single file")
     documents = _read_documents(spark, file, list(TITLED_FIELDS), multi_line=True)
     return (
@@ -77,7 +77,7 @@ def flatten(records: DataFrame) -> DataFrame:
     """
 
     def given(name: str) -> Column:
-        return F.coalesce(name, F.raise_error(F.lit(f"a history record has no {name}"))).alias(name)
+        return F.coalesce(name, F.raise_error(f"a history record has no {name}")).alias(name)
 
     key = ("run_no", "supplier_id")
     rest = F.struct(*[name for name in records.columns if name not in key])

@@ -1,4 +1,4 @@
-"""Scorecards of past periods, rebuilt from the orders."""
+"""Month-end scorecards of the past, rebuilt from the orders."""
 
 from __future__ import annotations
 
@@ -7,15 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import year_month, year_quarter
+from quayside.functions.dates import year_month
 from quayside.functions.numbers import as_doubles, or_zero
-from quayside.history import alerts
-from quayside.history.changes import figures, with_changes
 from quayside.operators.joins import union_all
 from quayside.orders.cleaning import is_delivered
 from quayside.scoring.measures import TOTALS, order_totals, with_rounded_measures
 from quayside.scoring.risk import with_score
-from quayside.settings import AlertLimits, RiskModel
+from quayside.settings import RiskModel
 from quayside.sources.schemas import DOUBLE, LONG, TEXT, struct_of
 from quayside.sources.tables import no_rows
 from quayside.sources.versions import Versions
@@ -34,12 +32,6 @@ MONTH_END_SCHEMA = struct_of(
         "rag_status": TEXT,
     }
 )
-QUARTER_FLAGS = {
-    "tier_changed": alerts.TIER_MIGRATION,
-    "score_surge": alerts.SCORE_SURGE,
-    "delivery_drop": alerts.DELIVERY_DROP,
-    "quality_warning": alerts.QUALITY_WARNING,
-}
 
 
 def month_end_scorecards(
@@ -76,7 +68,8 @@ def month_end_scorecards(
         .withColumns({name: or_zero(F.sum(name).over(to_date)) for name in TOTALS})
         .where(F.col("snapshot_tag").isNotNull())
     )
-    return as_doubles(with_rounded_measures(with_score(totals, model)).select(MONTH_END_SCHEMA.names))
+    scorecards = with_rounded_measures(with_score(totals, model))
+    return as_doubles(scorecards.select(MONTH_END_SCHEMA.names))
 
 
 def rebuild_month_ends(
@@ -97,35 +90,7 @@ def read_month_ends(spark: SparkSession, folder: str) -> DataFrame:
     """The stored snapshots, each month from the latest rebuild that covered it."""
     parts, rebuilt_since = [no_rows(spark, MONTH_END_SCHEMA)], F.lit(False)
     for version in Versions(spark, folder).newest_first():
-        parts.append(spark.read.schema(MONTH_END_SCHEMA).parquet(version.path).where(~rebuilt_since))
+        stored = spark.read.schema(MONTH_END_SCHEMA).parquet(version.path)
+        parts.append(stored.where(~rebuilt_since))
         rebuilt_since |= F.col("snapshot_tag").between(*version.label.split("_"))
     return union_all(parts)
-
-
-def quarterly_review(
-    priced_orders: DataFrame, model: RiskModel = RiskModel(), limits: AlertLimits = AlertLimits()
-) -> DataFrame:
-    """Score each supplier on each quarter's orders alone, and flag changes from the one before."""
-    quarter = F.col("quarter")
-    totals = (
-        priced_orders.where(is_delivered() & F.col("known_supplier") & F.col("po_date").isNotNull())
-        .groupBy("supplier_id", F.trunc("po_date", "quarter").alias("quarter"))
-        .agg(*order_totals())
-    )
-    by_quarter = Window.partitionBy("supplier_id").orderBy(quarter)
-    follows = F.add_months(F.lag(quarter).over(by_quarter), 3).eqNullSafe(quarter)
-    scored = with_rounded_measures(with_score(totals, model)).withColumns(
-        {"prior": F.lag(figures()).over(by_quarter), "follows": follows}
-    )
-    review = with_changes(scored).select(
-        "supplier_id",
-        year_quarter(quarter).alias("po_quarter"),
-        "delivered_pos",
-        "on_time_rate",
-        "defect_rate_pct",
-        "composite_risk_score",
-        "rag_status",
-        F.when(F.col("follows"), F.col("prior_risk_score")).alias("prior_risk_score"),
-        *[(F.col("follows") & rule.fires(limits)).alias(flag) for flag, rule in QUARTER_FLAGS.items()],
-    )
-    return as_doubles(review)

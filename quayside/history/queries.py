@@ -1,11 +1,11 @@
-"""Reports on how suppliers change over time, over a folder of Parquet tables."""
+"""Reports on how suppliers change over time, over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.numbers import as_doubles
-from quayside.history import periods, tiers
+from quayside.history import periods, quarters, tiers
 from quayside.history.alerts import ALERT_COLUMNS, raise_alerts
 from quayside.history.changes import (
     CHANGE_COLUMNS,
@@ -15,20 +15,27 @@ from quayside.history.changes import (
 )
 from quayside.orders.pricing import priced_orders
 from quayside.scoring.scorecard import scorecard_of
-from quayside.settings import AlertLimits
+from quayside.settings import AlertLimits, RiskModel
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import Tables
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's scorecard against the last stored snapshot, supplier by supplier."""
+    """Today's scorecard against the last stored snapshot, supplier by supplier.
+
+    One row per supplier that is in both. The last snapshot is the one with the highest run number,
+    whatever its tag.
+    """
     tables = Tables(spark, data_dir)
     changes = changes_since_last_run(scorecard_of(tables), tables.history)
     return as_doubles(changes.select("supplier_id", "supplier_name", *CHANGE_COLUMNS))
 
 
 def history_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every supplier's changes from each stored run to the next."""
+    """Every supplier's changes from each stored run to the next.
+
+    One row per run and supplier that was also in the run just before.
+    """
     changes = changes_between_runs(Tables(spark, data_dir).history)
     key = ("run_no", "prior_run_no", "snapshot_tag", "supplier_id")
     return as_doubles(changes.select(*key, *CHANGE_COLUMNS, "tariff_exposure_delta"))
@@ -37,19 +44,29 @@ def history_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_alerts(
     spark: SparkSession, data_dir: str, limits: AlertLimits = AlertLimits()
 ) -> DataFrame:
-    """All five alert rules replayed over the whole history."""
+    """All five alert rules replayed over the whole history.
+
+    One row per run, supplier and rule met. Run it with other ``limits`` to see how many alerts
+    they would have raised.
+    """
     changes = changes_between_runs(Tables(spark, data_dir).history)
     return as_doubles(raise_alerts(changes, limits).select(*ALERT_COLUMNS))
 
 
 def rag_tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each supplier stayed in each tier, to tell lasting problems from passing ones."""
+    """How long each supplier stayed in each tier, to tell lasting problems from passing ones.
+
+    One row per supplier and unbroken stretch of runs in one tier.
+    """
     return tiers.tier_spells(Tables(spark, data_dir).history)
 
 
-def rag_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How suppliers are expected to move between tiers over the next twelve refreshes."""
-    return tiers.tier_outlook(Tables(spark, data_dir).history)
+def rag_tier_outlook(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """How suppliers are expected to move between tiers over the coming refreshes.
+
+    One row per pair of tiers and number of runs ahead, from the moves seen so far.
+    """
+    return tiers.tier_outlook(Tables(spark, data_dir).history, horizon)
 
 
 def scorecard_backfill(
@@ -59,18 +76,46 @@ def scorecard_backfill(
     first_month: str = "2024-07",
     last_month: str = "2026-06",
 ) -> DataFrame:
-    """Rebuild and store month-end scorecards, each on the deliveries made by then."""
+    """Rebuild and store month-end scorecards, each on the deliveries made by then.
+
+    One row per month and onboarded supplier, at today's rates. Months in ``folder`` outside the
+    given range stay as they are, and are returned too.
+    """
     tables, folder = Tables(spark, data_dir), folder or scratch_folder(spark)
-    periods.rebuild_month_ends(priced_orders(tables), tables.suppliers, folder, first_month, last_month)
+    orders = priced_orders(tables)
+    periods.rebuild_month_ends(orders, tables.suppliers, folder, first_month, last_month)
     return periods.read_month_ends(spark, folder)
 
 
-def quarterly_sla_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier scored quarter by quarter, with flags for deterioration."""
-    return periods.quarterly_review(priced_orders(Tables(spark, data_dir)))
+def quarterly_sla_review(
+    spark: SparkSession,
+    data_dir: str,
+    model: RiskModel = RiskModel(),
+    limits: AlertLimits = AlertLimits(),
+) -> DataFrame:
+    """Each supplier scored quarter by quarter, with flags for deterioration.
+
+    One row per supplier and order quarter with deliveries. The flags are the alert rules, applied
+    to the quarter just before.
+    """
+    return quarters.quarterly_review(priced_orders(Tables(spark, data_dir)), model, limits)
+
+
+def risk_tier_backtest(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Whether a quarter's tiers foretold the next quarter's punctuality and defects.
+
+    One row per quarter and tier of the quarter before. Run it with another ``model`` to test new
+    weights before adopting them.
+    """
+    return quarters.backtest_tiers(priced_orders(Tables(spark, data_dir)), model)
 
 
 def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each score moved between two runs: delivery, volatility, tariffs or defects."""
+    """Why each score moved between two runs: delivery, volatility, tariffs or defects.
+
+    One row per run and supplier whose figures are complete in that run and the one before.
+    """
     changes = changes_between_runs(Tables(spark, data_dir).history)
     return as_doubles(explain_changes(changes.where("complete")))

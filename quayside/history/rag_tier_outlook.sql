@@ -5,12 +5,14 @@ WITH RECURSIVE tiers (tier) AS (
 ), moves AS (
     SELECT
         a.tier AS from_rag, b.tier AS to_rag,
-        (SELECT count(*) FROM history_diffs WHERE prior_rag = a.tier AND current_rag = b.tier) AS seen
+        (SELECT count(*) FROM history_diffs
+         WHERE prior_rag = a.tier AND current_rag = b.tier) AS seen
     FROM tiers a, tiers b
 ), steps AS (
     SELECT
         *,
-        coalesce(seen / nullif(sum(seen) OVER (PARTITION BY from_rag), 0), if(from_rag = to_rag, 1, 0))
+        coalesce(seen / nullif(sum(seen) OVER (PARTITION BY from_rag), 0),
+                 if(from_rag = to_rag, 1, 0))
             AS chance
     FROM moves
 ), ahead AS (

@@ -11,7 +11,7 @@ from quayside.sources.schemas import TIERS
 
 
 def _with_previous_record(history: DataFrame) -> DataFrame:
-    """Add the supplier's ``previous_tier``, and whether that record is from the ``adjacent`` run."""
+    """Add the supplier's ``previous_tier``, and whether that is from the ``adjacent`` run."""
     by_run = Window.partitionBy("supplier_id").orderBy("run_no")
     return records_in_sequence(history).withColumns(
         {
@@ -80,13 +80,16 @@ def tier_outlook(history: DataFrame, horizon: int = 12) -> DataFrame:
 
 
 def _frequencies(moves: Column, origin: Column) -> Column:
+    """One row of the transition matrix, from the moves counted out of the tier ``origin``."""
     seen = sum(moves[index] for index in range(len(TIERS)))
-    return F.transform(
-        moves,
-        lambda count, target: F.coalesce(F.try_divide(count, seen), (target == origin).cast("double")),
-    )
+
+    def chance(count: Column, target: Column) -> Column:
+        return F.coalesce(F.try_divide(count, seen), (target == origin).cast("double"))
+
+    return F.transform(moves, chance)
 
 
 def _advance(chances: Column, step: Column) -> Column:
+    """The chances of each tier one run later: a vector times the transition matrix."""
     tiers = range(len(TIERS))
     return F.array(*[sum(chances[a] * step[a][b] for a in tiers) for b in tiers])

@@ -43,4 +43,5 @@ def _is_among_slowest(scored: DataFrame, percent: int) -> Column:
         return F.lit(False)
     ranked = number_rows(scored.where(excess >= floor), [excess.desc(), "po_id"], "place")
     last = ranked.where(F.col("place") == wanted).first()
-    return (excess > last.excess_days) | ((excess == last.excess_days) & (F.col("po_id") <= last.po_id))
+    wins_tie = (excess == last.excess_days) & (F.col("po_id") <= last.po_id)
+    return (excess > last.excess_days) | wins_tie

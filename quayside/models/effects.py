@@ -34,6 +34,7 @@ class Factor:
     caution: float
 
     def level(self) -> Column:
+        """One number for the combined value, which keeps the tables of effects narrow."""
         return F.xxhash64(*self.columns, *map(F.isnull, self.columns)).alias("_level")
 
 
@@ -79,7 +80,8 @@ class EffectsModel:
             found = lookup(
                 rows.select("*", level), effects, ["_level"], "po_id", like=orders.select(level)
             )
-            rows = found.withColumn(name, F.col(name) + or_zero("_effect")).drop("_level", "_effect")
+            moved = found.withColumn(name, F.col(name) + or_zero("_effect"))
+            rows = moved.drop("_level", "_effect")
         return rows.withColumn(name, 1 / (1 + F.exp(-F.col(name)))) if self.chances else rows
 
 

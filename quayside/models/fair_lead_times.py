@@ -37,7 +37,8 @@ def adjusted_lead_times(
         orders.where(is_delivered() & F.col("supplier_id").isNotNull() & (known_lead_time() >= 0))
         .groupBy("supplier_id", "hs_code", "freight_mode")
         .agg(*named(orders=F.count("*"), days=F.sum("lead_time_days")))
-        .select("supplier_id", F.to_json(F.struct("hs_code", "freight_mode")).alias("lane"), "orders", "days")
+        .withColumn("lane", F.to_json(F.struct("hs_code", "freight_mode")))
+        .select("supplier_id", "lane", "orders", "days")
     )
     (mean,) = cells.agg(or_zero(ratio(F.sum("days"), F.sum("orders")))).first()
     cells = cells.withColumn("excess", F.col("days") - mean * F.col("orders"))
@@ -78,7 +79,8 @@ def _solve_in_memory(cells: DataFrame, lanes: DataFrame, penalty: float) -> Data
     def left_to_lanes(days: Callable[[Column], Column]) -> np.ndarray:
         """Sum the cells' ``days`` per lane, after each supplier has explained what it can."""
         own = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + days(cell))
-        shares = suppliers.withColumn("own", own / F.col("weight")).withColumn("cell", F.explode("cells"))
+        explained = suppliers.withColumn("own", own / F.col("weight"))
+        shares = explained.withColumn("cell", F.explode("cells"))
         rest = days(F.col("cell")) - F.col("cell.orders") * F.col("own")
         sums = shares.groupBy("cell.slot").agg(F.sum(rest).alias("rest"))
         return sums.toArrow().sort_by("slot")["rest"].to_numpy()
@@ -87,7 +89,8 @@ def _solve_in_memory(cells: DataFrame, lanes: DataFrame, penalty: float) -> Data
         effects = _constant_array(vector)
         return left_to_lanes(lambda cell: cell["orders"] * effects[cell["slot"]]) + penalty * vector
 
-    solution = _conjugate_gradients(normal_matrix_times, left_to_lanes(lambda cell: cell["excess"]), weights)
+    target = left_to_lanes(lambda cell: cell["excess"])
+    solution = _conjugate_gradients(normal_matrix_times, target, weights)
     return numbered.select("lane", _constant_array(solution)[F.col("slot")].alias("effect"))
 
 

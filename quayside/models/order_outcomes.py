@@ -8,12 +8,14 @@ beside the predictions but never used for them.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named
 from quayside.models.effects import EffectsModel, Factor
+from quayside.operators.together import run_together
 from quayside.orders.cleaning import is_delivered, known_lead_time
 from quayside.sources.scratch import stage
 
@@ -67,8 +69,11 @@ def forecast_lead_times(orders: DataFrame, cutoff: date) -> DataFrame:
     actual = F.when(is_delivered() & (known_lead_time() >= 0), F.col("lead_time_days"))
     past, new = _split(orders, actual, cutoff)
     promised = F.when(F.col("promised_days") >= 0, F.col("promised_days"))
-    slips = EffectsModel.fit(past, F.col("outcome") - promised, SLIP_FACTORS)
-    usual = EffectsModel.fit(past, F.col("outcome"), LEAD_TIME_FACTORS)
+    fits = [
+        partial(EffectsModel.fit, past, F.col("outcome") - promised, SLIP_FACTORS),
+        partial(EffectsModel.fit, past, F.col("outcome"), LEAD_TIME_FACTORS),
+    ]
+    slips, usual = run_together(orders.sparkSession, fits)
     predicted = F.greatest(F.coalesce(promised + F.col("slip"), "usual"), F.lit(0.0))
     return usual.predict(slips.predict(new, "slip"), "usual").select(
         "po_id", *named(actual_lead_time_days=F.col("outcome"), predicted_lead_time_days=predicted)
@@ -76,7 +81,7 @@ def forecast_lead_times(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def lateness_risk(orders: DataFrame, cutoff: date) -> DataFrame:
-    """The chance of missing the promised date, from season, order size and the supplier's record."""
+    """The chance of missing the promise, from season, order size and the supplier's record."""
     late = F.col("actual_delivery_date") > F.col("promised_delivery_date")
     past, new = _split(orders, F.when(is_delivered(), late.cast("int")), cutoff)
     model = EffectsModel.fit(past, F.col("outcome"), LATENESS_FACTORS, chances=True)

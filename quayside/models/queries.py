@@ -1,4 +1,4 @@
-"""Forecasts and estimates over a folder of Parquet tables."""
+"""Forecasts and estimates over a folder of tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from quayside.models.customs import forecast_customs
 from quayside.models.fair_lead_times import adjusted_lead_times
 from quayside.models.score_intervals import score_intervals
 from quayside.models.segments import segment_suppliers
-from quayside.orders.cleaning import clean_orders
+from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
 from quayside.scoring.scorecard import scorecard_of
 from quayside.sources.tables import Tables
@@ -22,43 +22,69 @@ CUTOFF = "2026-01-01"
 
 
 def lead_time_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Each new order's predicted lead time, from promise, supplier, product, route and season."""
+    """Each new order's predicted lead time, from promise, supplier, product, route and season.
+
+    One row per order placed from ``cutoff`` on, beside its real lead time once that is known.
+    """
     orders = orders_with_origin(Tables(spark, data_dir))
     return order_outcomes.forecast_lead_times(orders, date.fromisoformat(cutoff))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Each new order's chance of missing its promised date."""
+    """Each new order's chance of missing its promised date.
+
+    One row per order placed from ``cutoff`` on, beside the outcome once that is known.
+    """
     orders = orders_with_origin(Tables(spark, data_dir))
     return order_outcomes.lateness_risk(orders, date.fromisoformat(cutoff))
 
 
 def defect_risk(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Each new order's chance of a defect, to direct incoming inspection."""
+    """Each new order's chance of a defect, to direct incoming inspection.
+
+    One row per order placed from ``cutoff`` on, beside the outcome once that is known.
+    """
     orders = orders_with_origin(Tables(spark, data_dir))
     return order_outcomes.defect_chances(orders, date.fromisoformat(cutoff))
 
 
 def customs_delay_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Customs clearance time per origin for the six months from the cutoff."""
+    """Customs clearance time per origin for the six months from the cutoff.
+
+    One row per origin and month, beside the real mean of the orders delivered so far.
+    """
     return forecast_customs(orders_with_origin(Tables(spark, data_dir)), date.fromisoformat(cutoff))
 
 
 def lead_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries with their expected lead time, the 1% that exceeded it most being flagged."""
+    """Deliveries with their expected lead time, the 1% that exceeded it most being flagged.
+
+    One row per delivery with plausible dates. What is expected depends on supplier, product, route
+    and season.
+    """
     return flag_slow_deliveries(orders_with_origin(Tables(spark, data_dir)))
 
 
 def supplier_adjusted_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers' lead times with the effect of their products and freight modes taken out."""
-    return adjusted_lead_times(clean_orders(Tables(spark, data_dir).submissions))
+    """Suppliers' lead times with the effect of their products and freight modes taken out.
+
+    One row per supplier, so that one who ships by sea can be compared with one who flies.
+    """
+    return adjusted_lead_times(orders_of(Tables(spark, data_dir)))
 
 
 def score_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sure each risk score and Red tier is, given the number of orders behind it."""
+    """How sure each risk score and Red tier is, given the number of orders behind it.
+
+    One row per supplier with deliveries: a 90% interval and the chance of being Red, from
+    resampling its orders. Suppliers with fewer than 20 get neither.
+    """
     return score_intervals(priced_orders(Tables(spark, data_dir)))
 
 
 def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of suppliers with a like pattern of risk, which equal scores can hide."""
+    """Five groups of suppliers with a like pattern of risk, which equal scores can hide.
+
+    One row per supplier with at least five deliveries.
+    """
     return segment_suppliers(scorecard_of(Tables(spark, data_dir)))

@@ -36,15 +36,17 @@ def score_intervals(priced_orders: DataFrame, model: RiskModel = RiskModel()) ->
     """
     bucket = F.pmod(F.xxhash64("po_id"), F.lit(BUCKETS)).alias("bucket")
     sums = F.array(*[F.col(name).cast("double") for name in RESAMPLED])
+    listed = F.flatten(F.sort_array(F.collect_list(sums)))
     suppliers = (
         priced_orders.where(is_delivered() & F.col("known_supplier"))
         .groupBy("supplier_id", bucket)
         .agg(*order_totals(RESAMPLED))
         .groupBy("supplier_id")
-        .agg(*summed_totals(RESAMPLED), F.flatten(F.sort_array(F.collect_list(sums))).alias("buckets"))
+        .agg(*summed_totals(RESAMPLED), listed.alias("buckets"))
     )
     buckets = F.when(F.col("delivered_pos") >= MIN_DELIVERIES, F.col("buckets"))
-    return suppliers.withColumn("interval", _bootstrap(buckets, F.xxhash64("supplier_id"), model)).select(
+    interval = _bootstrap(buckets, F.xxhash64("supplier_id"), model)
+    return suppliers.withColumn("interval", interval).select(
         "supplier_id",
         "delivered_pos",
         risk_score(model).cast("double").alias("composite_risk_score"),
@@ -53,7 +55,7 @@ def score_intervals(priced_orders: DataFrame, model: RiskModel = RiskModel()) ->
 
 
 def _bootstrap(buckets: Column, seed: Column, model: RiskModel) -> Column:
-    """Resample one supplier's buckets. It closes over plain values, so executors need only NumPy."""
+    """Resample a supplier's buckets. It closes over plain values, so executors need only NumPy."""
     weights, cap = list(model.weights.values()), model.volatility_cap_days
     lowest_red, width, resamples = model.red_from - 0.05, len(RESAMPLED), RESAMPLES
     fields = ("score_low", "score_high", "red_probability")

@@ -55,7 +55,8 @@ def _k_means(points: DataFrame, segments: int) -> DataFrame:
 def _with_distances(points: DataFrame) -> DataFrame:
     axes = range(len(FEATURES))
     point, centre = F.col("point"), F.col("centre")
-    centres = points.groupBy("segment").agg(F.array(*[F.avg(point[i]) for i in axes]).alias("centre"))
+    mean_point = F.array(*[F.avg(point[i]) for i in axes])
+    centres = points.groupBy("segment").agg(mean_point.alias("centre"))
     distance = F.sqrt(sum(F.pow(point[i] - centre[i], 2) for i in axes))
     return lookup(points, centres, ["segment"], "supplier_id").withColumn("distance", distance)
 

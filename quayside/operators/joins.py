@@ -63,7 +63,8 @@ def _parts_by_share(keys: DataFrame) -> Column:
     """The number of parts for a key, from one pass of a fixed-size frequent-items sketch."""
     fingerprint = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in keys.schema])
     sizes = F.lit(MAX_COMMON_KEYS), F.lit(4 * MAX_COMMON_KEYS)
-    rows, common = keys.agg(F.count("*"), F.call_function("approx_top_k", fingerprint, *sizes)).first()
+    most_common = F.call_function("approx_top_k", fingerprint, *sizes)
+    rows, common = keys.agg(F.count("*"), most_common).first()
     all_parts = PARTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split = {key: math.ceil(all_parts * n / rows) for key, n in common if all_parts * n > rows}
     if not split:

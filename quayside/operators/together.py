@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,10 @@ MAX_THREADS = 16
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions at once, so that small writes use the cores that a large one leaves idle.
 
-    Each keeps the caller's job group and scheduler pool. The first error is raised when all
-    have ended.
+    Each keeps the caller's job group, scheduler pool and scratch scope. The first error is
+    raised when all have ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import iso_date
+from quayside.functions.dates import standard_date
 from quayside.functions.numbers import or_zero
-from quayside.functions.text import phrase, strip, strip_upper, title_case
+from quayside.functions.text import phrase, strip, strip_title, strip_upper
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.schemas import (
     DELIVERED,
@@ -19,23 +17,34 @@ from quayside.sources.schemas import (
     ORDER_DATES,
     STATUSES,
 )
-
-# The usual freight modes, in their standard spelling.
-FREIGHT_MODES = ("Truck", "Rail", "Air", "Ocean", "Sea-Air", "Parcel Express")
+from quayside.sources.tables import Tables
+
+# How each text column is cleaned, and its most usual values, which are already in standard form.
+# Nearly all rows hold one of those, and recognising it is far cheaper than cleaning it.
+TEXT_RULES = {
+    "product_category": (strip, ()),
+    "incoterm": (strip_upper, ("FOB", "CIF", "FCA", "DAP", "DDP", "EXW", "CPT")),
+    "freight_mode": (strip_title, ("Truck", "Rail", "Air", "Ocean", "Sea-Air", "Parcel Express")),
+    "defect_flag": (strip_upper, ("N", "Y")),
+    "po_status": (strip_title, STATUSES),
+}
 STRICT_DATES = ("po_date", "promised_delivery_date")
 STANDARD_COLUMNS = (*ORDER_COLUMNS, "lead_time_days", "on_time_flag")
 CLEAN_COLUMNS = (*STANDARD_COLUMNS, "row_seq")
 
 
 def is_delivered() -> Column:
+    """Whether a clean order has arrived; only those count for the risk score."""
     return F.col("po_status") == DELIVERED
 
 
 def is_on_order() -> Column:
+    """Whether a clean order is still expected."""
     return F.col("po_status").isin(OPEN, IN_TRANSIT)
 
 
 def is_defective() -> Column:
+    """Whether a clean order is flagged as defective, whatever the inspection log says."""
     return F.col("defect_flag") == "Y"
 
 
@@ -46,26 +55,8 @@ def known_lead_time() -> Column:
 
 def standard_text(name: str, raw: Column) -> Column:
     """The cleaned form of a value of the text column ``name``."""
-    if name in ("incoterm", "defect_flag"):
-        return strip_upper(raw)
-    if name == "freight_mode":
-        return _titled(raw, FREIGHT_MODES)
-    if name == "po_status":
-        return _titled(raw, STATUSES)
-    return strip(raw)
-
-
-def _titled(raw: Column, usual: Sequence[str]) -> Column:
-    """Strip and title-case, sparing the regular expressions where a value is already standard."""
-    return F.when(raw.isin(*usual), raw).otherwise(title_case(strip(raw)))
-
-
-def standard_date(name: str) -> Column:
-    """The day in the raw date column ``name``, or null if its text is blank or malformed.
-
-    Stripping costs more than parsing, so only text that does not parse as it stands is stripped.
-    """
-    return F.coalesce(iso_date(F.col(name)), iso_date(strip(name)))
+    clean, usual = TEXT_RULES[name]
+    return F.when(raw.isin(*usual), raw).otherwise(clean(raw)) if usual else clean(raw)
 
 
 def refuse_malformed_dates(rows: DataFrame) -> DataFrame:
@@ -87,9 +78,8 @@ def standardise(rows: DataFrame) -> DataFrame:
     A delivery without both dates has a lead time of 0 and counts as late. Numbers, ids and
     codes stay as they are, valid or not: finding those is the work of ``quayside.quality``.
     """
-    texts = ("product_category", "incoterm", "freight_mode", "defect_flag", "po_status")
     cleaned = rows.withColumns(
-        {name: standard_text(name, F.col(name)) for name in texts}
+        {name: standard_text(name, F.col(name)) for name in TEXT_RULES}
         | {name: standard_date(name) for name in ORDER_DATES}
     )
     punctual = F.col("actual_delivery_date") <= F.col("promised_delivery_date")
@@ -107,6 +97,17 @@ def first_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def clean_orders(submissions: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """One standardised row per order. With ``strict_dates`` a bad order or promised date fails."""
-    firsts = first_submissions(submissions)
-    return standardise(refuse_malformed_dates(firsts) if strict_dates else firsts)
+    """One standardised row per order. With ``strict_dates`` a bad order or promised date fails.
+
+    Rows are normally cleaned before the shuffle, which then carries numbers in place of date
+    text. The strict check needs that text, and must not see discarded submissions.
+    """
+    if strict_dates:
+        return standardise(refuse_malformed_dates(first_submissions(submissions)))
+    return first_submissions(standardise(submissions))
+
+
+def orders_of(tables: Tables) -> DataFrame:
+    """The clean orders of a folder of tables, without a shuffle if a load has stored them."""
+    stored = tables.stored_clean_orders
+    return clean_orders(tables.submissions) if stored is None else stored

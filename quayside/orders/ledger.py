@@ -24,11 +24,13 @@ def number_occurrences(submissions: DataFrame) -> DataFrame:
     """
     key = ["po_id", "_block"]
     rows = submissions.withColumn("_block", F.shiftright("row_seq", BLOCK_BITS))
-    before = Window.partitionBy("po_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    by_block = Window.partitionBy("po_id").orderBy("_block")
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = named(_rows=F.sum("_rows").over(before), _first=F.min("_first").over(before))
     later_blocks = (
         rows.groupBy(*key)
         .agg(*named(_rows=F.count("*"), _first=F.min("row_seq")))
-        .select(*key, *named(_rows=F.sum("_rows").over(before), _first=F.min("_first").over(before)))
+        .select(*key, *carried_over)
         .where(F.col("_rows").isNotNull())
     )
     within = (
@@ -49,7 +51,9 @@ def number_occurrences(submissions: DataFrame) -> DataFrame:
     )
 
 
-def occurrence_ledger(submissions: DataFrame, suppliers: DataFrame, tariffs: DataFrame) -> DataFrame:
+def occurrence_ledger(
+    submissions: DataFrame, suppliers: DataFrame, tariffs: DataFrame
+) -> DataFrame:
     """Every raw row with its place among its order's submissions and its own tariff lookup."""
     numbered = number_occurrences(submissions)
     priced = price_orders(numbered, suppliers, tariffs, spread_by="row_seq", like=submissions)
@@ -69,7 +73,7 @@ def occurrence_ledger(submissions: DataFrame, suppliers: DataFrame, tariffs: Dat
 
 
 def arrival_log(records: DataFrame) -> DataFrame:
-    """Order records fresh from ``read_csv_folder``, numbered from 1 and marked if they came first."""
+    """Order records from ``read_csv_folder``, numbered from 1 and marked if they came first."""
     return number_occurrences(number_arrivals(records)).select(
         F.col("row_seq").alias("arrival_no"), "is_first_occurrence", *ORDER_COLUMNS
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import or_zero
 from quayside.operators.joins import lookup
 from quayside.operators.top_rows import first_per_key
-from quayside.orders.cleaning import CLEAN_COLUMNS, clean_orders
+from quayside.orders.cleaning import CLEAN_COLUMNS, orders_of
 from quayside.sources.tables import Tables
 
 RATE_KEY = ("country", "hs_code")
@@ -64,10 +64,10 @@ def price_orders(
 
 def priced_orders(tables: Tables) -> DataFrame:
     """The clean, priced orders of a folder of tables, from which most reports start."""
-    raw = tables.submissions
-    return price_orders(clean_orders(raw), tables.suppliers, tables.tariffs, like=raw)
+    orders = orders_of(tables)
+    return price_orders(orders, tables.suppliers, tables.tariffs, like=tables.submissions)
 
 
 def orders_with_origin(tables: Tables) -> DataFrame:
     """The clean orders of a folder of tables with their origin, for reports that need no duty."""
-    return with_origin(clean_orders(tables.submissions), tables.suppliers, like=tables.submissions)
+    return with_origin(orders_of(tables), tables.suppliers, like=tables.submissions)

@@ -1,4 +1,4 @@
-"""Order-level reports over a folder of Parquet tables."""
+"""Order-level reports over a folder of tables."""
 
 from __future__ import annotations
 
@@ -14,24 +14,38 @@ from quayside.sources.tables import Tables
 
 
 def po_clean(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
-    """The first submission of each order, standardised, with lead time and punctuality."""
+    """The first submission of each order, standardised, with lead time and punctuality.
+
+    One row per order. A date that is not a real day written yyyy-MM-dd becomes null, or with
+    ``strict_dates`` fails the report if it is the order date or the promised date.
+    """
     return clean_orders(Tables(spark, data_dir).submissions, strict_dates).select(*CLEAN_COLUMNS)
 
 
 def po_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean order with its origin, tariff rate, base spend, landed cost and duty."""
+    """Every clean order with its origin, tariff rate, base spend, landed cost and duty.
+
+    One row per order, of any status. An order whose origin and code have no listed rate gets a
+    rate of 0, and one without a price has no amounts.
+    """
     orders = priced_orders(Tables(spark, data_dir))
     return as_doubles(orders.select(*ENRICHED_COLUMNS), keep=SOURCE_DECIMALS)
 
 
 def po_occurrence_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order row, marked as first or repeated and shown with its tariff lookup."""
+    """Every raw order row, marked as first or repeated and shown with its tariff lookup.
+
+    One row per submission. This is the trail by which an auditor sees what was set aside.
+    """
     tables = Tables(spark, data_dir)
     return occurrence_ledger(tables.submissions, tables.suppliers, tables.tariffs)
 
 
 def bi_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the flat order file for dashboards and return it as they will read it."""
+    """Write the flat order file for dashboards and return it as they will read it.
+
+    One row per order, as CSV with a header. A new export takes the place of the one before.
+    """
     folder = folder or scratch_folder(spark)
     write_dashboard_export(priced_orders(Tables(spark, data_dir)), folder)
     return read_dashboard_export(spark, folder)

@@ -24,7 +24,8 @@ class ActivitySketches:
         """Summarise whole months of raw rows, in place of any stored summaries of those months."""
         month = F.trunc(utc_date("entered_at"), "month").alias("month")
         sketches = [_sketch(F.col(column)).alias(name) for name, column in COUNTED.items()]
-        self.table.upsert(submissions.groupBy(month).agg(F.count("*").alias("row_count"), *sketches))
+        months = submissions.groupBy(month).agg(F.count("*").alias("row_count"), *sketches)
+        self.table.upsert(months)
 
     def rollup(self) -> DataFrame:
         """Estimates per month, per quarter and overall, from the stored summaries alone."""

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
-from quayside.orders.cleaning import CLEAN_COLUMNS, clean_orders
+from quayside.orders.cleaning import CLEAN_COLUMNS, standardise
 from quayside.sources.keyed_table import KeyedTable
 
 
 class DroppedOrders:
     """A stored table with the first submission of every order seen in any drop so far.
 
-    A submission belongs to one drop, but drops may be merged in any order and any number of
+    A submission stands once in one drop, but drops may be merged in any order and any number of
     times: each stored order remembers the drops that it has already been counted from.
     """
 
@@ -23,13 +23,13 @@ class DroppedOrders:
 
     def merge(self, submissions: DataFrame, drop_no: int) -> None:
         """Merge one drop of raw rows. Only its orders are written, and all of them or none."""
-        counts = submissions.groupBy("po_id").agg(F.count_distinct("row_seq").alias("submissions"))
         image = F.struct(*[name for name in CLEAN_COLUMNS if name != "po_id"])
-        arrived = (
-            clean_orders(submissions)
-            .select("po_id", *named(image=image, drops=F.array(F.lit(drop_no))))
-            .join(counts, "po_id")
+        summary = named(
+            image=F.min_by(image, "row_seq"),
+            drops=F.array(F.lit(drop_no)),
+            submissions=F.count("*"),
         )
+        arrived = standardise(submissions).groupBy("po_id").agg(*summary)
         if self.table.exists():
             arrived = _added_to(self.table.rows_for(submissions), arrived, drop_no)
         self.table.upsert(arrived, f"drop-{drop_no}")

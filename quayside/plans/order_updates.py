@@ -35,7 +35,8 @@ class OrderBook:
             update_id=F.lit(None).cast("long"),
             changed_at=F.lit(None).cast("timestamp"),
         )
-        self.table.replace(clean_orders(submissions).select(*STANDARD_COLUMNS, *untouched), "export")
+        orders = clean_orders(submissions).select(*STANDARD_COLUMNS, *untouched)
+        self.table.replace(orders, "export")
 
     def apply(self, updates: DataFrame) -> None:
         """Upsert a batch of whole order images. Only the orders that it changes are written."""
@@ -53,6 +54,7 @@ class OrderBook:
         self.table.upsert(standardise(newer), "updates")
 
     def read(self) -> DataFrame:
+        """All orders; ``change_type`` says whether the feed inserted, updated or left each."""
         return self.table.read()
 
     def version(self) -> int:
@@ -103,6 +105,7 @@ class StoredScorecard:
         self.table.upsert(rows, str(current))
 
     def read(self) -> DataFrame:
+        """The scorecard as of the last ``rebuild`` or ``catch_up``."""
         return self.table.read()
 
     def _score(self, orders: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that store their results, started from a folder of Parquet tables.
+"""Jobs that store their results, started from a folder of tables.
 
 Each writes below ``folder``, or to a scratch folder if none is given, and returns what it stored.
 """
@@ -27,7 +27,10 @@ def warehouse_load(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard's delivery figures against those of the uncleaned SQL view, per supplier."""
+    """The scorecard's delivery figures against those of the uncleaned SQL view, per supplier.
+
+    One row per supplier. It explains why a figure queried in SQL differs from the scorecard's.
+    """
     tables = Tables(spark, data_dir)
     warehouse = Warehouse({"purchase_orders": tables.submissions, "suppliers": tables.suppliers})
     return reconcile_deliveries(warehouse)
@@ -36,7 +39,10 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def po_status_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Store the clean orders and work off the change feed in batches, in order of sending."""
+    """Store the clean orders and work off the change feed in batches, in order of sending.
+
+    One row per order, as of its latest change. Running it again changes nothing.
+    """
     tables = Tables(spark, data_dir)
     book = OrderBook(spark, folder or scratch_folder(spark))
     if not book.table.exists():
@@ -49,7 +55,10 @@ def po_status_upsert(
 def scorecard_incremental_update(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the scorecard, apply the change feed and rescore only the suppliers it touches."""
+    """Store the scorecard, apply the change feed and rescore only the suppliers it touches.
+
+    One row per supplier, with its score and tier from before the changes.
+    """
     tables, folder = Tables(spark, data_dir), folder or scratch_folder(spark)
     book = OrderBook(spark, f"{folder}/orders")
     scorecard = StoredScorecard(book, tables.suppliers, tables.tariffs, f"{folder}/scorecard")
@@ -81,7 +90,10 @@ def scorecard_incremental_update(
 def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store monthly sketches and estimate distinct orders and suppliers per period from them."""
+    """Store monthly sketches and estimate distinct orders and suppliers per period from them.
+
+    One row per month, per quarter and overall. An id seen in several months counts once.
+    """
     sketches = ActivitySketches(spark, folder or scratch_folder(spark))
     sketches.store_months(Tables(spark, data_dir).submissions)
     return sketches.rollup()

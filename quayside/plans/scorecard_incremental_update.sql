@@ -12,7 +12,8 @@ WITH touched AS (
         coalesce(stddev_pop(lead_time_days), 0) AS deviation,
         avg(if(defect_flag = 'Y', 1, 0)) AS defective,
         sum(unit_cost_usd::DECIMAL(24, 2) * quantity) AS base_sum,
-        sum(unit_cost_usd::DECIMAL(24, 2) * quantity * coalesce(base_effective_rate, 0)) AS duty_sum,
+        sum(unit_cost_usd::DECIMAL(24, 2) * quantity * coalesce(base_effective_rate, 0))
+            AS duty_sum,
         if(base_sum > 0, duty_sum / base_sum, 0) AS exposure,
         round((30 * (1 - on_time) + least(deviation, 20) + 25 * (exposure + defective))
               ::DECIMAL(38, 10), 1) AS score

@@ -7,7 +7,8 @@ WITH totals (object_name, row_count, key_count, control_total) AS (
     UNION ALL SELECT 'clean_purchase_orders', count(*), count(DISTINCT po_id), sum(unit_cost_usd)
     FROM po_clean
     UNION ALL
-    SELECT 'tariff_reference', count(*), count(DISTINCT [country, hs_code]), sum(base_effective_rate)
+    SELECT 'tariff_reference', count(*), count(DISTINCT [country, hs_code]),
+        sum(base_effective_rate)
     FROM tariff_reference
     UNION ALL
     SELECT 'tariff_scenarios', count(*), count(DISTINCT scenario_name), sum(adjustment_value)

@@ -15,8 +15,9 @@ from quayside.sources.scratch import stage
 def rekeyed_orders(orders: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Groups of clean orders for the same purchase, each within a few days of another.
 
-    Orders are never paired. They are counted per purchase and day, and a group is a stretch of
-    such days without a longer gap, so the work for a purchase is bounded by the calendar.
+    Orders are never paired. The few purchases that occur more than once are counted per day, and
+    a group is a stretch of such days without a longer gap, so the work for a purchase is bounded
+    by the calendar.
     """
     purchase = ["supplier_id", "hs_code", "quantity", "unit_cost_usd"]
     day = [*purchase, "po_date"]
@@ -25,10 +26,12 @@ def rekeyed_orders(orders: DataFrame, max_gap_days: int = 3) -> DataFrame:
         .where(~F.col("po_status").eqNullSafe(CANCELLED))
         .select("po_id", "row_seq", *day)
     )
+    repeated = live.groupBy(*purchase).count().where(F.col("count") > 1).select(*purchase)
+    suspects = stage(lookup(live, stage(repeated), purchase, "po_id", "left_semi", like=live))
     by_date = Window.partitionBy(*purchase).orderBy("po_date")
     stretch = Window.partitionBy(*purchase, "stretch_no")
     grouped_days = (
-        live.groupBy(*day)
+        suspects.groupBy(*day)
         .agg(*named(orders=F.count("*"), first=F.min(F.struct("po_date", "row_seq", "po_id"))))
         .withColumn("gap", F.datediff("po_date", F.lag("po_date").over(by_date)))
         .withColumn("stretch_no", F.count_if(F.col("gap") > max_gap_days).over(by_date))
@@ -40,7 +43,7 @@ def rekeyed_orders(orders: DataFrame, max_gap_days: int = 3) -> DataFrame:
     )
     is_copy = F.col("po_id") != F.col("original.po_id")
     spend = F.col("quantity") * F.col("unit_cost_usd")
-    return lookup(live, grouped_days, day, "po_id", "inner", like=live).select(
+    return lookup(suspects, grouped_days, day, "po_id", "inner", like=suspects).select(
         "po_id",
         "supplier_id",
         F.col("original.po_id").alias("original_po_id"),

@@ -1,11 +1,11 @@
-"""Data-quality reports over a folder of Parquet tables."""
+"""Data-quality reports over a folder of tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.orders.cleaning import clean_orders
+from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import priced_orders
 from quayside.quality import audit, costs, defects, duplicates, keys, rules, sampling
 from quayside.sources.scratch import scratch_folder
@@ -15,77 +15,120 @@ from quayside.sources.tables import Tables
 def po_validation_quarantine(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Split raw orders into a valid table and a quarantine, and list every broken rule."""
+    """Split raw orders into a valid table and a quarantine, and list every broken rule.
+
+    One row per raw row and failing column. The two stored tables together are the input.
+    """
     submissions = Tables(spark, data_dir).submissions
     stored = rules.validate_orders(submissions, folder or scratch_folder(spark))
     return stored.quarantined.select("row_seq", "po_id", F.inline("violations"))
 
 
 def reference_data_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row rules broken by suppliers, tariff rates, scenarios and the inspection log."""
+    """The row rules broken by suppliers, tariff rates, scenarios and the inspection log.
+
+    One row per record and failing column. Values are checked as they are, without cleaning.
+    """
     tables = Tables(spark, data_dir)
     return rules.list_violations(
-        [
-            (tables.suppliers, rules.SUPPLIER_RULES),
-            (tables.tariffs, rules.TARIFF_RULES),
-            (tables.scenarios, rules.SCENARIO_RULES),
-            (tables.defects, rules.DEFECT_RULES),
-        ]
+        {
+            "suppliers": tables.suppliers,
+            "tariff_reference": tables.tariffs,
+            "tariff_scenarios": tables.scenarios,
+            "quality_defects": tables.defects,
+        }
     )
 
 
 def key_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated primary keys, and references to suppliers or orders that do not exist."""
+    """Repeated primary keys, and references to suppliers or orders that do not exist.
+
+    One row per check and key, with the number of rows that a join would double or lose.
+    """
     return keys.key_problems(Tables(spark, data_dir).inputs())
 
 
 def dq_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's quality log: repeats, missing costs, orders in transit and odd case."""
+    """The export's quality log: repeats, missing costs, orders in transit and odd case.
+
+    One row of counts, which is also published with every run of the scorecard job.
+    """
     return audit.audit_counts(Tables(spark, data_dir).submissions)
 
 
 def dq_duplicate_pos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders submitted more than once, and whether the discarded submissions disagree."""
+    """Orders submitted more than once, and whether the discarded submissions disagree.
+
+    One row per such order. ``cost_only_in_repeat`` marks a price that the scorecard misses because
+    it came with a later submission.
+    """
     return audit.repeated_orders(Tables(spark, data_dir).submissions)
 
 
 def dq_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of trade term, freight mode and category, with its cleaned form."""
+    """Every spelling of trade term, freight mode and category, with its cleaned form.
+
+    One row per column and raw value, with the number of rows that use it.
+    """
     return audit.spellings(Tables(spark, data_dir).submissions)
 
 
 def defect_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose defect flag, supplier, quantity or date disagrees with the inspection log."""
+    """Orders whose defect flag, supplier, quantity or date disagrees with the inspection log.
+
+    One row per order and issue. The risk score trusts the flag, so these can distort it.
+    """
     tables = Tables(spark, data_dir)
-    return defects.log_disagreements(clean_orders(tables.submissions), tables.defects)
+    return defects.log_disagreements(orders_of(tables), tables.defects)
 
 
 def defect_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspection log valued at landed cost, by defect type and resolution."""
+    """The inspection log valued at landed cost, by defect type and resolution.
+
+    One row per pair, whatever their case, with the mean days from delivery to detection.
+    """
     tables = Tables(spark, data_dir)
     return defects.defect_costs(priced_orders(tables), tables.defects)
 
 
 def missing_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely costs of orders whose invoice is pending: the spend that the scorecard misses."""
+    """Likely costs of orders whose invoice is pending: the spend that the scorecard misses.
+
+    One row per order without a cost; ``basis`` says what its estimate rests on.
+    """
     return costs.estimate_missing_costs(priced_orders(Tables(spark, data_dir)))
 
 
 def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit costs so far from the product's usual price that they are probably entry errors."""
-    return costs.cost_outliers(clean_orders(Tables(spark, data_dir).submissions))
+    """Unit costs so far from the product's usual price that they are probably entry errors.
+
+    One row per order that lies over six median absolute deviations from its code's median.
+    """
+    return costs.cost_outliers(orders_of(Tables(spark, data_dir)))
 
 
 def rekeyed_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders keyed in again under a new number, with the spend that they count twice."""
-    return duplicates.rekeyed_orders(clean_orders(Tables(spark, data_dir).submissions))
+    """Orders keyed in again under a new number, with the spend that they count twice.
+
+    One row per order in a group with the same supplier, code, quantity and cost, and no more than
+    three days from one order to the next.
+    """
+    return duplicates.rekeyed_orders(orders_of(Tables(spark, data_dir)))
 
 
 def supplier_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supplier records that are one firm, whose spend and risk the scorecard splits."""
+    """Supplier records that are one firm, whose spend and risk the scorecard splits.
+
+    One row per supplier record, with the lowest id of its firm and the firm's number of records.
+    """
     return duplicates.duplicate_suppliers(Tables(spark, data_dir).suppliers)
 
 
-def spend_weighted_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """About 1,000 delivered orders for audit, drawn with chances in proportion to their spend."""
-    return sampling.sample_by_spend(priced_orders(Tables(spark, data_dir)), seed=seed)
+def spend_weighted_audit_sample(
+    spark: SparkSession, data_dir: str, seed: int = 0, size: int = 1_000
+) -> DataFrame:
+    """Delivered orders for an invoice audit, drawn with chances in proportion to their spend.
+
+    One row per drawn order, about ``size`` in all. The same data and ``seed`` draw the same ones.
+    """
+    return sampling.sample_by_spend(priced_orders(Tables(spark, data_dir)), size, seed)

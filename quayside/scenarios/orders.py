@@ -10,7 +10,7 @@ from quayside.functions.numbers import as_doubles, or_zero, ratio
 from quayside.functions.records import named, one_row_each, record
 from quayside.orders.cleaning import is_delivered, is_on_order
 from quayside.scenarios.rule import PARAMETERS, adjusted, under_each, with_blended_outcome
-from quayside.scoring.measures import order_totals, summed_totals
+from quayside.scoring.measures import MONEY_TOTALS, order_totals, summed_totals
 from quayside.settings import DOMESTIC_COUNTRY
 
 SLICES = ("country", "product_category", "po_year_month")
@@ -24,11 +24,10 @@ def blended_measures(
     This is what a dashboard shows for a selection. A group is only exempt if all its orders are
     domestic, so the groups need not add up to the whole.
     """
-    spends = ("base_spend", "duty")
     cells = (
         priced_orders.withColumn("po_year_month", year_month(F.col("po_date")))
         .groupBy(*SLICES)
-        .agg(*order_totals(spends))
+        .agg(*order_totals(MONEY_TOTALS))
     )
     slices = [record(grouped_by=name, group_value=F.col(name)) for name in SLICES]
     everything = record(grouped_by="all", group_value=F.lit(None).cast("string"))
@@ -36,7 +35,7 @@ def blended_measures(
         cells.select("*", one_row_each([*slices, everything]))
         .groupBy("grouped_by", "group_value")
         .agg(
-            *summed_totals(spends),
+            *summed_totals(MONEY_TOTALS),
             F.every(F.col("country").eqNullSafe(domestic_country)).alias("domestic"),
         )
     )

@@ -5,7 +5,8 @@ WITH priced AS (
         false AS is_total, supplier_id, supplier_name, country,
         base_sum::DOUBLE AS base_spend,
         exposure AS current_effective_rate,
-        if(country = 'United States', 0, coalesce(greatest(kept * exposure + added, lowest), exposure))
+        if(country = 'United States', 0,
+            coalesce(greatest(kept * exposure + added, lowest), exposure))
             AS scenario_new_rate,
         base_spend * (1 + scenario_new_rate) AS scenario_landed_spend,
         base_spend * (scenario_new_rate - exposure) AS delta_vs_current

@@ -1,4 +1,5 @@
--- Each scenario as terms of one formula: a foreign rate E becomes greatest(kept * E + added, lowest).
+-- Each scenario as terms of one formula:
+-- a foreign rate E becomes greatest(kept * E + added, lowest).
 SELECT
     *,
     if(adjustment_type = 'Absolute' AND adjustment_value IS NOT NULL, 0, 1) AS kept,

@@ -20,6 +20,7 @@ from quayside.functions.numbers import (
     or_zero,
     population_stdev,
     ratio,
+    rounded_mean,
     rounded_ratio,
     square,
 )
@@ -60,7 +61,7 @@ def _lead_time_stdev() -> Column:
 
 def _lead_time_figures() -> list[Column]:
     return named(
-        avg_lead_time_days=rounded_ratio(F.col("days"), F.col("timed_pos"), 1),
+        avg_lead_time_days=rounded_mean(F.col("days"), F.col("timed_pos"), 1),
         lead_time_stdev_days=F.round(_lead_time_stdev(), 1),
     )
 
@@ -80,7 +81,8 @@ def on_time_report(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
 def lead_time_report(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Mean and standard deviation of lead time by supplier name, the most volatile first."""
     sums = _sum_deliveries(orders, suppliers, ["supplier_name"], **_lead_time_terms())
-    report = sums.select("supplier_name", F.col("delivered_pos").alias("n_pos"), *_lead_time_figures())
+    deliveries = F.col("delivered_pos").alias("n_pos")
+    report = sums.select("supplier_name", deliveries, *_lead_time_figures())
     return as_doubles(report).orderBy(F.desc("lead_time_stdev_days"), "supplier_name")
 
 

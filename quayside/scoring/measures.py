@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import (
     or_zero,
     population_stdev,
+    rounded_mean,
     rounded_share,
     share,
     square,
@@ -23,6 +24,7 @@ from quayside.functions.numbers import (
 from quayside.orders.cleaning import is_defective, is_delivered
 from quayside.sources.schemas import IN_TRANSIT
 
+MONEY_TOTALS = ("base_spend", "duty")
 TOTALS = (
     "delivered_pos",
     "in_transit_pos",
@@ -32,8 +34,7 @@ TOTALS = (
     "lead_days_squared",
     "customs_pos",
     "customs_days",
-    "base_spend",
-    "duty",
+    *MONEY_TOTALS,
 )
 # Measures that are one total over another: the two totals and the decimals shown on a scorecard.
 QUOTIENTS = {
@@ -46,7 +47,7 @@ QUOTIENTS = {
 
 
 def contributions(names: Iterable[str] = TOTALS) -> dict[str, Column]:
-    """What one order adds to each of the named totals. Only the last two need it to be priced."""
+    """What one order adds to each of the named totals. Only the money needs it to be priced."""
     if_delivered = {
         "delivered_pos": F.lit(1),
         "on_time_pos": F.col("on_time_flag"),
@@ -89,7 +90,9 @@ def quotient(name: str) -> Column:
 def rounded_quotient(name: str) -> Column:
     """One of the ``QUOTIENTS`` as the exact decimal that a scorecard shows."""
     part, whole, places = QUOTIENTS[name]
-    return rounded_share(F.col(part), F.col(whole), places)
+    if whole in MONEY_TOTALS:
+        return rounded_share(F.col(part), F.col(whole), places)
+    return or_zero(rounded_mean(F.col(part), F.col(whole), places))
 
 
 def _spends() -> dict[str, Column]:

@@ -1,4 +1,4 @@
-"""Scorecard, KPI and dashboard reports over a folder of Parquet tables."""
+"""Scorecard, KPI and dashboard reports over a folder of tables."""
 
 from __future__ import annotations
 
@@ -7,97 +7,157 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.numbers import as_doubles
-from quayside.orders.cleaning import clean_orders
+from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
-from quayside.scoring import briefing, dashboard, kpis, scorecard
+from quayside.quality.duplicates import duplicate_suppliers
+from quayside.scoring import dashboard, kpis, scorecard
+from quayside.scoring.firms import score_firms
 from quayside.scoring.scorecard import scorecard_of, totals_of
 from quayside.settings import RiskModel
-from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import Tables
 
 
 def supplier_scorecard(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
-    """Every supplier's measures, risk score and tier, from the lowest risk to the highest."""
+    """Every supplier's measures, risk score and tier, from the lowest risk to the highest.
+
+    One row per supplier in the master, measured on its delivered orders. A supplier without
+    deliveries stays, with zeros; as it has never been on time, the usual weights make it Red.
+    """
     rows = as_doubles(scorecard_of(Tables(spark, data_dir), model))
     return rows.orderBy(*scorecard.BY_RISING_RISK)
 
 
-def scorecard_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard as a worksheet: unrounded measures and one blended total row."""
-    return scorecard.sheet_with_total(totals_of(Tables(spark, data_dir)))
+def scorecard_with_total(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """The scorecard as a worksheet: unrounded measures and one blended total row.
+
+    The total's rates are recomputed from the summed counts and spends, and it has no score.
+    """
+    return scorecard.sheet_with_total(totals_of(Tables(spark, data_dir)), model)
+
 
+def risk_components(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Each supplier's score split into its four weighted causes.
 
-def risk_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's score split into its four weighted causes."""
-    return scorecard.score_components(totals_of(Tables(spark, data_dir)))
+    Four rows per supplier, whose ``points`` add up to the score before it is rounded.
+    """
+    return scorecard.score_components(totals_of(Tables(spark, data_dir)), model)
 
 
 def scorecard_weight_sensitivity(
     spark: SparkSession, data_dir: str, profiles: Mapping[str, RiskModel] = scorecard.PROFILES
 ) -> DataFrame:
-    """Scores under other weights and thresholds, to show whose rating depends on the settings."""
+    """Scores under other weights and thresholds, to show whose rating depends on the settings.
+
+    One row per supplier and profile, with its rank there. Tiers are compared with those under
+    the profile named 'default'.
+    """
     return scorecard.score_under_profiles(totals_of(Tables(spark, data_dir)), profiles)
 
 
-def landed_spend_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers by landed spend, split into base and duty, with running shares of the total."""
-    return scorecard.spend_shares(scorecard_of(Tables(spark, data_dir)))
+def firm_scorecard(spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()) -> DataFrame:
+    """Scores for whole firms, after merging the supplier records that are one firm.
+
+    One row per firm. A firm entered under several ids can look Green under one and Red under
+    another; ``misjudged`` marks those with a record whose tier is not the firm's.
+    """
+    tables = Tables(spark, data_dir)
+    return as_doubles(score_firms(totals_of(tables), duplicate_suppliers(tables.suppliers), model))
 
 
-def executive_briefing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the briefing's supplier table, lowest risk first, and return its formatted cells."""
-    lines = briefing.briefing_lines(scorecard.rank_by_risk(scorecard_of(Tables(spark, data_dir))))
-    briefing.write_briefing(lines, folder or scratch_folder(spark))
-    return lines.orderBy("line_no")
+def landed_spend_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers by landed spend, split into base and duty, with running shares of the total.
+
+    One row per supplier. The running share shows how few suppliers make up most of the spend.
+    """
+    return scorecard.spend_shares(scorecard_of(Tables(spark, data_dir)))
 
 
 def kpi_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time delivery by supplier name, country and region."""
+    """On-time delivery by supplier name, country and region, the most punctual first.
+
+    A delivery that lacks its actual or promised date counts as late.
+    """
     tables = Tables(spark, data_dir)
-    return kpis.on_time_report(clean_orders(tables.submissions), tables.suppliers)
+    return kpis.on_time_report(orders_of(tables), tables.suppliers)
 
 
 def kpi_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average lead time and its volatility by supplier name."""
+    """Average lead time and its volatility by supplier name, the most volatile first.
+
+    Unlike the scorecard, it leaves deliveries with a missing date out of both figures.
+    """
     tables = Tables(spark, data_dir)
-    return kpis.lead_time_report(clean_orders(tables.submissions), tables.suppliers)
+    return kpis.lead_time_report(orders_of(tables), tables.suppliers)
 
 
 def kpi_landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quoted against landed cost by supplier name, where price and tariff are both known."""
+    """Quoted against landed cost by supplier name, where price and tariff are both known.
+
+    Orders that only got the default rate of 0 are left out, so that they dilute no average.
+    """
     tables = Tables(spark, data_dir)
     return kpis.landed_cost_report(priced_orders(tables), tables.suppliers)
 
 
 def kpi_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect rate and defective units by supplier name, each order counting once."""
+    """Defect rate and defective units by supplier name, the worst first.
+
+    An order counts once for the rate, however many findings the inspection log has for it.
+    """
     tables = Tables(spark, data_dir)
-    return kpis.defect_report(clean_orders(tables.submissions), tables.suppliers, tables.defects)
+    return kpis.defect_report(orders_of(tables), tables.suppliers, tables.defects)
 
 
-def kpi_composite_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk scores from only those deliveries whose price and tariff are both known."""
+def kpi_composite_priced(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Risk scores from only those deliveries whose price and tariff are both known.
+
+    One row per supplier with such deliveries. No measure defaults to 0, so this shows how much
+    of a scorecard's verdict rests on missing data.
+    """
     tables = Tables(spark, data_dir)
-    return kpis.priced_score_report(priced_orders(tables), tables.suppliers)
+    return kpis.priced_score_report(priced_orders(tables), tables.suppliers, model)
 
 
 def portfolio_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's headline figures for all purchasing."""
+    """The dashboard's headline figures for all purchasing.
+
+    One row, over all delivered orders, those of unknown suppliers included.
+    """
     return dashboard.headline_figures(priced_orders(Tables(spark, data_dir)))
 
 
-def measures_any_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All measures for every combination of supplier, country, month and category filters."""
-    return dashboard.measure_cube(priced_orders(Tables(spark, data_dir)))
+def measures_any_grouping(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """All measures for every combination of supplier, country, month and category filters.
+
+    ``grouped_by`` names a row's dimensions. Rates and scores cannot be added up, so a dashboard
+    looks up the row for its current filters instead.
+    """
+    return dashboard.measure_cube(priced_orders(Tables(spark, data_dir)), model)
 
 
 def country_quality_customs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect rate and customs clearance time by country of origin."""
+    """Defect rate and customs clearance time by country of origin.
+
+    One row per country. Deliveries of unknown origin share the row without one.
+    """
     return dashboard.quality_by_country(orders_with_origin(Tables(spark, data_dir)))
 
 
-def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domestic, nearshore and offshore supply side by side on cost, delivery, quality and risk."""
-    return dashboard.measures_by(priced_orders(Tables(spark, data_dir)), ["region"])
+def region_comparison(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Domestic, nearshore and offshore supply side by side on cost, delivery, quality and risk.
+
+    One row per region as the master spells it, scored as if it were a single supplier.
+    """
+    return dashboard.measures_by(priced_orders(Tables(spark, data_dir)), ["region"], model)

@@ -149,7 +149,7 @@ def score_components(totals: DataFrame, model: RiskModel = RiskModel()) -> DataF
 def score_under_profiles(
     totals: DataFrame, profiles: Mapping[str, RiskModel] = PROFILES, baseline: str = "default"
 ) -> DataFrame:
-    """Score and rank every supplier under each profile, and compare its tier with the baseline's."""
+    """Score and rank every supplier under each profile, and compare tiers with the baseline."""
     usual_tier = risk_tier(risk_score(profiles[baseline]), profiles[baseline])
     outcomes = []
     for name, model in profiles.items():

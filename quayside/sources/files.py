@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -16,20 +18,27 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def list_paths(spark: SparkSession, path: str) -> list[str]:
-    """A folder's entries in name order, less those Spark treats as hidden. A file lists itself."""
+def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """A folder's entries in name order with their bytes, less those Spark treats as hidden.
+
+    A file lists itself, and a missing path nothing.
+    """
     system, location = _resolve(spark, path)
     if not system.exists(location):
-        return []
-    paths = (status.getPath().toString() for status in system.listStatus(location))
-    return sorted(entry for entry in paths if not base_name(entry).startswith(("_", ".")))
+        return {}
+    entries = ((item.getPath().toString(), item.getLen()) for item in system.listStatus(location))
+    return {
+        entry: size for entry, size in sorted(entries) if not base_name(entry).startswith(HIDDEN)
+    }
 
 
 def base_name(path: str) -> str:
+    """The last part of a path or URL."""
     return path.rpartition("/")[2]
 
 
@@ -55,6 +64,7 @@ class TemporaryFolder:
         self._system.deleteOnExit(self._location)
 
     def discard(self) -> None:
+        """Remove the folder that this object created, with all that was written to it."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
 

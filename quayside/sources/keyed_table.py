@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.joins import join_null_safe, union_all
 from quayside.operators.top_rows import first_per_key
@@ -35,8 +37,10 @@ class KeyedTable:
         self.versions = Versions(spark, folder)
         self.key = list(key)
         self.max_change_sets = max_change_sets
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
+        """Whether anything has been stored yet."""
         return self.versions.latest() is not None
 
     def last_label(self) -> str | None:
@@ -44,54 +48,54 @@ class KeyedTable:
         latest = self.versions.latest()
         return latest.label.partition(".")[2] if latest else None
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
         with self.versions.publish(FULL + label) as path:
             rows.write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._schema = stored.schema
+        return stored
 
-    def upsert(self, rows: DataFrame, label: str = "rows") -> None:
-        """Add ``rows``, one per key, in place of any stored rows with those keys."""
+    def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Add ``rows``, one per key, in place of any with those keys; return them as stored."""
         if not self.exists():
-            self.replace(rows, label)
-            return
+            return self.replace(rows, label)
         with self.versions.publish(CHANGES + label) as path:
-            rows.to(self.written_rows().schema).write.parquet(path)
-        if len(self.versions_in_use()) > self.max_change_sets:
+            rows.to(self._stored_schema()).write.parquet(path)
+        in_use = self.versions_in_use()
+        if len(in_use) > self.max_change_sets:
             self.replace(self.read(), label)
+        return self._scan(in_use[:1])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was at version number ``as_of``."""
         *change_sets, full_copy = self.versions_in_use(as_of)
-        rows = self.spark.read.parquet(full_copy.path)
+        rows = self._scan([full_copy])
         if not change_sets:
             return rows
-        reader = self.spark.read.schema(rows.schema)
-        changes = union_all(
-            reader.parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in change_sets
-        )
-        untouched = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
-        newest = first_per_key(changes, self.key, [F.desc("_version")]).drop("_version")
-        return untouched.unionByName(newest)
+        changed_keys = self._scan(change_sets).select(*self.key)
+        untouched = join_null_safe(rows, changed_keys, self.key, "left_anti")
+        return untouched.unionByName(self._newest(self._numbered(change_sets)))
 
     def rows_for(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored rows with the keys found in ``batch``.
 
-        Spark applies this to each stored part on its own, and without shuffling the table as
-        long as the keys are few enough to broadcast.
+        The stored files are narrowed down to those keys first, which takes no shuffle of the
+        table as long as the keys are few enough to broadcast.
         """
         keys = batch.select(*self.key).distinct()
-        return join_null_safe(self.read(as_of), keys, self.key, "left_semi")
+        stored = self._numbered(self.versions_in_use(as_of))
+        return self._newest(join_null_safe(stored, keys, self.key, "left_semi"))
 
     def written_rows(self) -> DataFrame:
-        """A plain scan of the files in use, replaced rows included: cheap, and fit for statistics."""
-        return self.spark.read.parquet(*[version.path for version in self.versions_in_use()])
+        """A plain scan of the files in use, replaced rows included: cheap, and fit for counts."""
+        return self._scan(self.versions_in_use())
 
     def keys_written_after(self, number: int) -> DataFrame:
         """The distinct keys that were upserted after version ``number``; there must be some."""
-        later = [version for version in self.versions.newest_first() if version.number > number]
-        paths = [version.path for version in later if version.label.startswith(CHANGES)]
-        return self.spark.read.parquet(*paths).select(*self.key).distinct()
+        later = takewhile(lambda version: version.number > number, self.versions.newest_first())
+        change_sets = [version for version in later if version.label.startswith(CHANGES)]
+        return self._scan(change_sets).select(*self.key).distinct()
 
     def versions_in_use(self, as_of: int | None = None) -> list[Version]:
         """The versions that a reader needs, newest first. Older ones may be left to expire."""
@@ -102,3 +106,21 @@ class KeyedTable:
                 if version.label.startswith(FULL):
                     return needed
         raise FileNotFoundError(f"no table has been published in {self.versions.folder}")
+
+    def _stored_schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self.versions.current_path()).schema
+        return self._schema
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
+
+    def _numbered(self, versions: Sequence[Version]) -> DataFrame:
+        return union_all(
+            self._scan([version]).withColumn("_version", F.lit(version.number))
+            for version in versions
+        )
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")

@@ -1,4 +1,4 @@
-"""Reports on incoming order files, over a folder of Parquet tables."""
+"""Reports on incoming order files, over a folder of tables."""
 
 from __future__ import annotations
 
@@ -11,11 +11,18 @@ from quayside.sources.tables import Tables
 
 
 def po_csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each order file's header has the required columns, before any row is loaded."""
+    """Whether each order file's header has the required columns, before any row is loaded.
+
+    One row per file, listing the names that are missing or surplus.
+    """
     return check_headers(Tables(spark, data_dir).order_lines)
 
 
 def po_csv_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the order files into a typed table and a quarantine; return every line's outcome."""
+    """Load the order files into a typed table and a quarantine; return every line's outcome.
+
+    One row per data line. A line is quarantined if its file's header was refused, if it is not one
+    CSV record of the header's width, or if a number field holds something else.
+    """
     stored = ingest_lines(Tables(spark, data_dir).order_lines, folder or scratch_folder(spark))
     return union_all([stored.accepted, stored.quarantined.drop("line_text")])

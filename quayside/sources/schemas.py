@@ -46,6 +46,7 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
+        """The columns as a Spark schema."""
         return struct_of(self.columns)
 
     def check(self, present: Iterable[str], origin: str = "the input") -> None:
@@ -164,6 +165,16 @@ HISTORY = TableSpec(
     },
     required=("entry_no", "run_no", "snapshot_tag", "recorded_at", "supplier_id"),
 )
+# The history as this library stores it. Exposure, and with it the score, has no upper bound, so
+# the decimals are given more room.
+STORED_HISTORY = TableSpec(
+    HISTORY.name,
+    {
+        name: T.DecimalType(18, kind.scale) if isinstance(kind, T.DecimalType) else kind
+        for name, kind in HISTORY.columns.items()
+    },
+    HISTORY.required,
+)
 UPDATES = TableSpec("po_updates", {"update_id": LONG, **ORDER_COLUMNS, "changed_at": MOMENT})
 REVISIONS = TableSpec(
     "tariff_revisions",

@@ -1,7 +1,8 @@
-"""Reading the input tables from a folder of Parquet files."""
+"""Reading the input tables from a folder."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources import schemas
+from quayside.sources import files, schemas
+from quayside.sources.versions import Version, Versions
+
+# Where an output folder keeps the loaded tables and the snapshots.
+WAREHOUSE = "warehouse"
+HISTORY = "history"
+# The table that the scorecard job stores beside the five that it loads.
+CLEAN_ORDERS = "clean_orders"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -18,19 +26,55 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def table_path(folder: str, name: str) -> str:
+    """The Parquet file, or folder of files, that holds the table ``name``."""
+    return f"{folder}/{name}.parquet"
+
+
+def read_snapshots(spark: SparkSession, versions: Iterable[Version]) -> DataFrame:
+    """The records in versions of a stored history. A damaged file fails, whatever the session."""
+    schema, paths = schemas.STORED_HISTORY.schema, [version.path for version in versions]
+    if not paths:
+        return no_rows(spark, schema)
+    strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    return strict.schema(schema).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one ``NAME.parquet`` file or folder per table, each opened on first use."""
+    """The tables that reports start from, each opened on first use.
+
+    ``folder`` holds one ``NAME.parquet`` per table. It may also be an output folder of the
+    scorecard job, and then stands for that job's last load and its snapshot history.
+    """
 
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _last_load(self) -> Version | None:
+        return Versions(self.spark, f"{self.folder}/{WAREHOUSE}").latest()
+
+    def _path(self, name: str) -> str:
+        return table_path(self._last_load.path if self._last_load else self.folder, name)
+
     def read(self, spec: schemas.TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        """A table in its declared schema."""
+        return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
 
     def inputs(self) -> dict[str, DataFrame]:
-        """The five inputs of the scorecard job."""
-        return {name: self.read(spec) for name, spec in schemas.INPUTS.items()}
+        """The five inputs of the scorecard job; raises if one lacks a required column."""
+        return {
+            name: spec.conform(self.spark.read.parquet(self._path(spec.name)))
+            for name, spec in schemas.INPUTS.items()
+        }
+
+    @cached_property
+    def stored_clean_orders(self) -> DataFrame | None:
+        """The clean orders, if they were published together with the raw ones."""
+        if self._last_load and files.exists(self.spark, self._path(CLEAN_ORDERS)):
+            return self.spark.read.parquet(self._path(CLEAN_ORDERS))
+        return None
 
     @cached_property
     def submissions(self) -> DataFrame:
@@ -60,7 +104,10 @@ class Tables:
     @cached_property
     def history(self) -> DataFrame:
         """Earlier scorecards: one row per run and supplier, with some repeats."""
-        return self.read(schemas.HISTORY)
+        if self._last_load is None:
+            return self.read(schemas.HISTORY)
+        versions = Versions(self.spark, f"{self.folder}/{HISTORY}")
+        return read_snapshots(self.spark, versions.newest_first())
 
     @cached_property
     def updates(self) -> DataFrame:

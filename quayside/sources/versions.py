@@ -41,12 +41,13 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """The published versions. Foreign content is an error, never an empty result."""
-        found = [self._parse(path) for path in files.list_paths(self.spark, self.folder)]
+        found = [self._parse(path) for path in files.list_sizes(self.spark, self.folder)]
         for version in sorted(found, key=lambda version: -version.number):
             if files.exists(self.spark, f"{version.path}/{MARKER}"):
                 yield version
 
     def latest(self) -> Version | None:
+        """The version published last, if there is any."""
         return next(self.newest_first(), None)
 
     def current_path(self) -> str:
@@ -57,6 +58,7 @@ class Versions:
         return latest.path
 
     def labelled(self, label: str) -> Version | None:
+        """The latest version published under ``label``, if there is any."""
         return next((version for version in self.newest_first() if version.label == label), None)
 
     @contextmanager

@@ -1,7 +1,8 @@
 -- Offers ranked by landed spend per usable unit.
 -- uses: purchases, distinct_findings
 WITH rejects AS (
-    SELECT po_id, sum(defect_qty) AS rejected FROM distinct_findings WHERE defect_qty > 0 GROUP BY po_id
+    SELECT po_id, sum(defect_qty) AS rejected
+    FROM distinct_findings WHERE defect_qty > 0 GROUP BY po_id
 ), costs AS (
     SELECT
         hs_code, supplier_id,
@@ -16,5 +17,6 @@ WITH rejects AS (
 SELECT
     *,
     if(units > defective_units,
-       rank() OVER (PARTITION BY hs_code ORDER BY cost_per_good_unit NULLS LAST), NULL) AS value_rank
+       rank() OVER (PARTITION BY hs_code ORDER BY cost_per_good_unit NULLS LAST), NULL)
+           AS value_rank
 FROM costs

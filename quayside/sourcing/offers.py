@@ -79,6 +79,7 @@ def good_unit_costs(priced_orders: DataFrame, defects: DataFrame) -> DataFrame:
     """Rank each product's offers by landed spend per unit that passed inspection."""
     defective = F.least(or_zero("positive_defect_units"), F.col("quantity"))
     good_units = F.col("units") - F.col("defective_units")
+    unit_cost = rounded_ratio(F.col("landed_spend"), good_units, PRICE_PLACES)
     offers = stage(
         priced_orders.where(is_purchase())
         .join(findings_per_order(defects), "po_id", "left")
@@ -90,14 +91,20 @@ def good_unit_costs(priced_orders: DataFrame, defects: DataFrame) -> DataFrame:
                 landed_spend=F.sum("landed_spend_usd"),
             )
         )
-        .withColumn("cost_per_good_unit", rounded_ratio(F.col("landed_spend"), good_units, PRICE_PLACES))
+        .withColumn("cost_per_good_unit", unit_cost)
     )
     ranks = {"value_rank": "cost_per_good_unit"}
     return as_doubles(with_ranks(offers, ["hs_code"], ranks, "supplier_id"))
 
 
-def breakeven_rates(priced_orders: DataFrame, domestic_country: str = DOMESTIC_COUNTRY) -> DataFrame:
-    """Per product and foreign origin, the tariff rate at which it costs as much as domestic supply."""
+def breakeven_rates(
+    priced_orders: DataFrame, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
+    """Per product and foreign origin, the tariff rate at which it costs what home supply does.
+
+    The rate is the domestic price over the quoted one, less 1. It is worked out on the sums behind
+    the two prices, so that it is exact until it is rounded.
+    """
     domestic = F.col("country") == domestic_country
 
     def at_home(name: str) -> Column:
@@ -116,7 +123,8 @@ def breakeven_rates(priced_orders: DataFrame, domestic_country: str = DOMESTIC_C
         .withColumns({"home_units": at_home("units"), "home_landed": at_home("landed")})
         .where(~domestic)
     )
-    base, units, home_landed, home_units = map(F.col, ("base", "units", "home_landed", "home_units"))
+    base, units = F.col("base"), F.col("units")
+    home_landed, home_units = F.col("home_landed"), F.col("home_units")
     quoted_price, domestic_price = ratio(base, units), ratio(home_landed, home_units)
     size = F.greatest(F.abs(home_landed).cast("double") * units, base.cast("double") * home_units)
     breakeven = F.when(

@@ -1,4 +1,4 @@
-"""Sourcing reports over a folder of Parquet tables."""
+"""Sourcing reports over a folder of tables."""
 
 from __future__ import annotations
 
@@ -11,31 +11,51 @@ from quayside.sourcing.concentration import concentration
 
 
 def quoted_vs_landed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's suppliers ranked by quoted and by landed price."""
+    """Each product's suppliers ranked by quoted and by landed price.
+
+    One row per tariff code and supplier. A ``false_bargain`` is cheapest only before duty.
+    """
     return offers.price_ranks(priced_orders(Tables(spark, data_dir)))
 
 
 def cost_per_good_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's suppliers ranked by the cost of a usable unit, after duty and defects."""
+    """Each product's suppliers ranked by the cost of a usable unit, after duty and defects.
+
+    One row per tariff code and supplier; one whose units all failed has no cost and no rank.
+    """
     tables = Tables(spark, data_dir)
     return offers.good_unit_costs(priced_orders(tables), tables.defects)
 
 
 def breakeven_tariff_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tariff rate at which each foreign origin stops being cheaper than domestic supply."""
+    """The tariff rate at which each foreign origin stops being cheaper than domestic supply.
+
+    One row per tariff code and foreign origin. The rate is negative where the origin is dearer
+    even without duty.
+    """
     return offers.breakeven_rates(priced_orders(Tables(spark, data_dir)))
 
 
 def sourcing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each product depends on one supplier, one country or Red suppliers."""
+    """How much each product depends on one supplier, one country or Red suppliers.
+
+    One row per tariff code, with shares of landed spend; an index of 1 means a single source.
+    """
     return concentration(priced_orders(Tables(spark, data_dir)))
 
 
 def alternate_supplier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three Green suppliers from other countries for each product bought from a Red one."""
+    """Up to three Green suppliers from other countries for each product bought from a Red one.
+
+    One row per Red offer and choice, cheapest first, or a single row with choice 0 if there is no
+    alternative.
+    """
     return switching.shortlist(offers.rated_offers(priced_orders(Tables(spark, data_dir))))
 
 
 def volume_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plan that moves Red suppliers' volume to the cheapest Green ones with room for it."""
+    """A plan that moves Red suppliers' volume to the cheapest Green ones with room for it.
+
+    One row per product, giver and taker. Units that nobody can take have a row without a taker.
+    """
     return switching.reallocate(offers.rated_offers(priced_orders(Tables(spark, data_dir))))

@@ -34,7 +34,8 @@ def shortlist(offers: DataFrame, choices: int = 3) -> DataFrame:
     )
     red = lookup(offers.where(F.col("rag_status") == RED), finalists, ["hs_code"], "supplier_id")
     abroad = F.filter("finalists", lambda other: ~other["country"].eqNullSafe(F.col("country")))
-    listed = red.select("*", F.posexplode_outer(F.slice(abroad, 1, choices)).alias("place", "other"))
+    chosen = F.slice(abroad, 1, choices)
+    listed = red.select("*", F.posexplode_outer(chosen).alias("place", "other"))
     proposals = named(
         choice_no=or_zero(F.col("place") + 1),
         landed_price=F.col("landed_price"),
@@ -58,17 +59,8 @@ def reallocate(offers: DataFrame) -> DataFrame:
     from the giver that covers it to the taker that covers it.
     """
     queues = _queues(offers)
-    gives, end = F.col("gives"), F.col("end")
-    ends = queues.groupBy("hs_code", end.alias("cut")).agg(
-        *named(giver_ends=F.count_if(gives), taker_ends=F.count_if(~gives))
-    )
-    sides = {"giver": gives, "taker": ~gives}
-    ended = {f"{side}s_ended": F.col(f"{side}_ends") for side in sides}
-    covering = {f"{side}_place": F.col(f"{side}s_ended") - F.col(f"{side}_ends") + 1 for side in sides}
-    moves = cuts = stage(
-        running_sums(ends, ["hs_code"], ["cut"], ended).select("hs_code", "cut", *named(**covering))
-    )
-    for side, on_side in sides.items():
+    moves = cuts = _cuts(queues)
+    for side, on_side in (("giver", F.col("gives")), ("taker", ~F.col("gives"))):
         key = ["hs_code", f"{side}_place"]
         party = F.struct("supplier_id", "landed_price", "start")
         parties = queues.where(on_side).select("hs_code", "place", party).toDF(*key, side)
@@ -114,3 +106,17 @@ def _queues(offers: DataFrame) -> DataFrame:
     return stage(
         lined_up.select("hs_code", "gives", "place", "supplier_id", "landed_price", start, "end")
     )
+
+
+def _cuts(queues: DataFrame) -> DataFrame:
+    """Each point at which a party ends, with the places of the giver and taker just before it."""
+    gives, giver_ends, taker_ends = F.col("gives"), F.col("giver_ends"), F.col("taker_ends")
+    ends = queues.groupBy("hs_code", F.col("end").alias("cut")).agg(
+        *named(giver_ends=F.count_if(gives), taker_ends=F.count_if(~gives))
+    )
+    ended = {"givers_ended": giver_ends, "takers_ended": taker_ends}
+    places = named(
+        giver_place=F.col("givers_ended") - giver_ends + 1,
+        taker_place=F.col("takers_ended") - taker_ends + 1,
+    )
+    return stage(running_sums(ends, ["hs_code"], ["cut"], ended).select("hs_code", "cut", *places))

@@ -17,7 +17,8 @@ WITH givers AS (
     UNION ALL
     SELECT
         hs_code, supplier_id, NULL,
-        least(units, up_to - (SELECT coalesce(sum(room), 0) FROM takers t WHERE t.hs_code = g.hs_code)),
+        least(units,
+            up_to - (SELECT coalesce(sum(room), 0) FROM takers t WHERE t.hs_code = g.hs_code)),
         NULL
     FROM givers g
 )

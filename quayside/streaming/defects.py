@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.dates import standard_date
 from quayside.functions.records import named, one_row_each, record
 from quayside.operators.joins import lookup, union_all
-from quayside.orders.cleaning import standard_date
 from quayside.sources.scratch import stage
 from quayside.streaming.job import StreamJob
 
@@ -26,15 +26,19 @@ class DefectMatches(StreamJob):
     key = ("defect_id",)
 
     def start(self, submissions: DataFrame, defects: DataFrame) -> StreamingQuery:
+        """Start or resume matching a stream of findings to a stream of raw order rows."""
         delivered = standard_date("actual_delivery_date").alias("delivered")
-        orders = submissions.select("po_id", F.struct("row_seq", "supplier_id", delivered).alias("order"))
-        finding = record(defect_id=F.col("defect_id"), finding=F.struct("defect_qty", "detected_date"))
+        order = F.struct("row_seq", "supplier_id", delivered).alias("order")
+        details = F.struct("defect_qty", "detected_date")
+        finding = record(defect_id=F.col("defect_id"), finding=details)
         touch = record(defect_id=None, finding=None)
-        entries = union_all([orders, defects.select("po_id", one_row_each([finding, touch]))])
+        findings = defects.select("po_id", one_row_each([finding, touch]))
+        entries = union_all([submissions.select("po_id", order), findings])
         firsts = named(order=F.min("order"), finding=F.min("finding"))
         return self._start(entries.groupBy("po_id", "defect_id").agg(*firsts))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Match the new findings, and once more the stored ones whose order is in the batch."""
         entries = stage(batch, self.spark)
         orders = entries.where(F.col("order").isNotNull()).select("po_id", "order")
         findings = entries.dropna(subset="defect_id").select("defect_id", "po_id", "finding.*")
@@ -42,16 +46,17 @@ class DefectMatches(StreamJob):
             stored, like = self.read().select(*findings.columns), self.table.written_rows()
             affected = lookup(stored, orders, ["po_id"], "defect_id", "left_semi", like)
             findings = stage(findings.unionByName(affected).distinct())
-
-        days = F.datediff("detected_date", "order.delivered")
-        status = (
-            F.when(F.col("order").isNull(), "no_order")
-            .when(days.isNull(), "undated")
-            .when(days.between(0, CLAIM_WINDOW_DAYS), "in_window")
-            .otherwise("out_of_window")
-        )
-        match = named(
-            order_supplier_id=F.col("order.supplier_id"), days_after_delivery=days, match_status=status
-        )
         matched = lookup(findings, orders, ["po_id"], "defect_id", like=findings)
-        self.table.upsert(matched.select(*findings.columns, *match), label)
+        self.table.upsert(matched.select(*findings.columns, *_match_columns()), label)
+
+
+def _match_columns() -> list[Column]:
+    days = F.datediff("detected_date", "order.delivered")
+    status = (
+        F.when(F.col("order").isNull(), "no_order")
+        .when(days.isNull(), "undated")
+        .when(days.between(0, CLAIM_WINDOW_DAYS), "in_window")
+        .otherwise("out_of_window")
+    )
+    supplier = F.col("order.supplier_id")
+    return named(order_supplier_id=supplier, days_after_delivery=days, match_status=status)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +37,7 @@ def new_first_submissions(submissions: DataFrame, payload: Sequence[Column | str
     )
 
 
-class RunningTotals(StreamJob):
+class RunningTotals(StreamJob, ABC):
     """A job that keeps totals over first submissions, and takes back any that is displaced.
 
     A batch costs in proportion to its own rows: earlier orders are looked up in the stream's
@@ -64,15 +64,21 @@ class RunningTotals(StreamJob):
         return self._start(new_first_submissions(orders, payload))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Add the batch to the totals, unless its label shows that this was done before a stop.
+
+        Replacements are recorded last, because taking back needs those from before the batch.
+        """
         orders = stage(batch, self.spark)
         displacing = orders.where(F.col("opening").isNotNull())
         if self.table.last_label() != label:
-            changes = self.assign(orders.select("current.*").unionByName(self._withdrawn(displacing)))
+            signed = orders.select("current.*").unionByName(self._withdrawn(displacing))
+            changes = self.assign(signed)
             parts = [changes, self.table.rows_for(changes)] if self.table.exists() else [changes]
             totals = union_all(parts).groupBy(*self.key).agg(*summed_totals(self.totals))
             self.table.upsert(self.finish(totals), label)
         if not displacing.isEmpty():
-            self.replacements.upsert(displacing.select("po_id", F.col("current").alias("counted")), label)
+            counted = displacing.select("po_id", F.col("current").alias("counted"))
+            self.replacements.upsert(counted, label)
 
     def _withdrawn(self, displacing: DataFrame) -> DataFrame:
         """What these orders have contributed until now, with the sign reversed."""

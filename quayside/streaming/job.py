@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -52,7 +51,7 @@ def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterato
             spark.conf.unset(name)
 
 
-class StreamJob(ABC):
+class StreamJob:
     """A stream that keeps one table current. Its checkpoint and tables share one folder.
 
     With an ``interval`` such as '5 minutes' it runs until stopped; without one it works off the
@@ -66,9 +65,9 @@ class StreamJob(ABC):
         self.spark, self.folder, self.interval = spark, folder, interval
         self.table = KeyedTable(spark, f"{folder}/table", self.key)
 
-    @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Write one batch, which ``label`` identifies, to the job's tables."""
+        """Store one batch, which ``label`` identifies; by default its rows are upserted."""
+        self.table.upsert(batch, label)
 
     def read(self) -> DataFrame:
         """The job's table as of the last finished batch."""

@@ -14,7 +14,6 @@ from quayside.operators.running import BLOCK, in_blocks
 from quayside.orders.cleaning import standardise
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.schemas import DELIVERED, IN_TRANSIT
-from quayside.sources.scratch import stage
 from quayside.streaming.job import StreamJob
 
 SEQUENCE = ("changed_at", "update_id")
@@ -88,11 +87,12 @@ class OrderLifecycles(StreamJob):
         self.log = KeyedTable(spark, f"{folder}/updates", ["po_id", "update_id"])
 
     def start(self, updates: DataFrame) -> StreamingQuery:
+        """Start or resume following a stream of raw order updates."""
         return self._start(standardise(updates).select("po_id", *STATE))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        arrived = stage(batch.distinct(), self.spark)
-        self.log.upsert(arrived, label)
+        """Log the updates, and summarise the orders that they name from all their updates."""
+        arrived = self.log.upsert(batch.distinct(), label)
         orders, like = arrived.select("po_id").distinct(), self.log.written_rows()
         histories = lookup(self.log.read(), orders, ["po_id"], "update_id", "left_semi", like)
         self.table.upsert(summarise_lifecycles(histories), label)

@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.dates import utc_date
+from quayside.functions.dates import standard_date, utc_date
 from quayside.functions.numbers import ratio
 from quayside.functions.records import named
-from quayside.orders.cleaning import is_delivered, standard_date, standardise
+from quayside.orders.cleaning import CLEAN_COLUMNS, is_delivered, standardise
 from quayside.orders.pricing import ENRICHED_COLUMNS, price_orders, with_origin
 from quayside.quality.audit import has_inconsistent_incoterm
 from quayside.scoring.measures import TOTALS, quotient, summed_totals, with_rounded_measures
 from quayside.scoring.risk import with_score
 from quayside.scoring.scorecard import for_every_supplier
 from quayside.settings import RiskModel
-from quayside.sources.schemas import ORDER_COLUMNS
-from quayside.streaming.first_submissions import RunningTotals, new_first_submissions
+from quayside.streaming.first_submissions import RunningTotals
 from quayside.streaming.job import StreamJob
 
 WINDOW_WEEKS = 4
@@ -29,7 +28,11 @@ LATE_AFTER_DAYS = 7
 
 
 class EnrichedOrders(StreamJob):
-    """Keeps the dashboard's table of clean, priced orders. A batch writes only its own orders."""
+    """Keeps the dashboard's table of clean, priced orders.
+
+    The stream's state holds each order's first submission so far, and a batch writes only the
+    orders that it names.
+    """
 
     key = ("po_id",)
 
@@ -40,14 +43,13 @@ class EnrichedOrders(StreamJob):
         tariffs: DataFrame,
         like: DataFrame | None = None,
     ) -> StreamingQuery:
-        content = [name for name in ORDER_COLUMNS if name != "po_id"]
-        firsts = new_first_submissions(submissions, content).select("po_id", "current.*")
-        priced = price_orders(standardise(firsts), suppliers, tariffs, like=like)
+        """Start or resume cleaning and pricing a stream of raw order rows."""
+        image = F.struct(*[name for name in CLEAN_COLUMNS if name != "po_id"])
+        firsts = standardise(submissions).groupBy("po_id").agg(F.min_by(image, "row_seq"))
+        orders = firsts.toDF("po_id", "image").select("po_id", "image.*")
+        priced = price_orders(orders, suppliers, tariffs, like=like)
         return self._start(priced.select(*ENRICHED_COLUMNS))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
-
 
 class LiveScorecard(RunningTotals):
     """Keeps every supplier's totals, measures, score and tier. It has no median lead time."""
@@ -63,15 +65,18 @@ class LiveScorecard(RunningTotals):
         like: DataFrame | None = None,
         model: RiskModel = RiskModel(),
     ) -> StreamingQuery:
+        """Start or resume scoring from a stream of raw order rows."""
         self.suppliers, self.model = suppliers, model
         priced = price_orders(standardise(submissions), suppliers, tariffs, "row_seq", like)
         supplier = F.when(F.col("known_supplier"), F.col("supplier_id"))
         return self._start_totals(priced, supplier.alias("supplier_id"))
 
     def assign(self, changes: DataFrame) -> DataFrame:
+        """An order counts for its supplier, if that is in the master."""
         return changes.dropna(subset="supplier_id")
 
     def finish(self, totals: DataFrame) -> DataFrame:
+        """Score the changed suppliers; the first batch also lists those without orders."""
         if not self.table.exists():
             totals = for_every_supplier(totals, self.suppliers).select(*totals.columns)
         return with_rounded_measures(with_score(totals, self.model))
@@ -86,16 +91,19 @@ class DeliveryWindows(RunningTotals):
     def start(
         self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None = None
     ) -> StreamingQuery:
+        """Start or resume summing deliveries from a stream of raw order rows."""
         orders = with_origin(standardise(submissions), suppliers, "row_seq", like)
         monday = F.when(is_delivered(), F.trunc("actual_delivery_date", "week"))
         return self._start_totals(orders, F.col("country"), monday.alias("week"))
 
     def assign(self, changes: DataFrame) -> DataFrame:
+        """Sum the deliveries per week, and count each week for the windows that hold it."""
         weeks = changes.dropna(subset="week").groupBy("country", "week")
         starts = F.array(*[F.date_sub("week", 7 * back) for back in range(WINDOW_WEEKS)])
         return weeks.agg(*summed_totals(self.totals)).withColumn("window_start", F.explode(starts))
 
     def finish(self, totals: DataFrame) -> DataFrame:
+        """Add each window's exclusive end and its rates."""
         return totals.withColumns(
             {
                 "window_end": F.date_add("window_start", 7 * WINDOW_WEEKS),
@@ -123,6 +131,7 @@ class IntakeAudit(StreamJob):
     def start(
         self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None = None
     ) -> StreamingQuery:
+        """Start or resume counting a stream of raw order rows by their UTC day of entry."""
         lag = F.col("lag_days")
         days = (
             with_origin(submissions, suppliers, "row_seq", like)
@@ -140,6 +149,3 @@ class IntakeAudit(StreamJob):
             max_lag_days=F.max(lag),
         )
         return self._start(days.agg(*counts))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)

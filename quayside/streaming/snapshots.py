@@ -34,16 +34,18 @@ class Watchlist(StreamJob):
         self.alert_log = KeyedTable(spark, f"{folder}/alerts", ["run_no", "supplier_id", "rule_no"])
 
     def start(self, snapshots: DataFrame, limits: AlertLimits = AlertLimits()) -> StreamingQuery:
+        """Start or resume watching a stream of snapshot records."""
         self.limits = limits
         return self._start(snapshots)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Log the batch's alerts, then count them; a batch that was counted is skipped."""
         if self.table.last_label() == label:
             return
         records = stage(winning_records(batch), self.spark)
         changes = changes_between_runs(self._after_last_run(records))
-        alerts = stage(raise_alerts(changes, self.limits).select(*ALERT_COLUMNS))
-        self.alert_log.upsert(alerts, label)
+        raised = raise_alerts(changes, self.limits).select(*ALERT_COLUMNS)
+        alerts = self.alert_log.upsert(raised, label)
 
         sighting = named(record=F.struct(*records.columns), runs_seen=1)
         alarm = named(
@@ -71,10 +73,11 @@ class Watchlist(StreamJob):
         known = self.table.read().select("record.*")
         (closed,) = known.agg(F.max("run_no")).first()
         if not records.where(F.col("run_no") <= F.lit(closed)).isEmpty():
-            raise ValueError(f"records arrived for run {closed} or an earlier one, which are closed")
+            raise ValueError(f"records arrived for runs up to {closed}, which are closed")
         return records.unionByName(known.where(F.col("run_no") == F.lit(closed)))
 
     def read(self) -> DataFrame:
+        """One row per supplier ever seen, with its latest tier and score and its alert counts."""
         latest = named(
             last_run_no=F.col("record.run_no"),
             latest_rag=F.col("record.rag_status"),

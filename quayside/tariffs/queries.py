@@ -1,7 +1,9 @@
-"""Tariff reports over a folder of Parquet tables."""
+"""Tariff reports over a folder of tables."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.orders.pricing import priced_orders
@@ -13,37 +15,70 @@ from quayside.tariffs import reviews, schedule
 def tariff_schedule_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Merge the published revisions into the baseline and return the stored, dated schedule."""
+    """Merge the published revisions into the baseline and return the stored, dated schedule.
+
+    One row per origin, code and period with one rate. Periods neither overlap nor leave gaps.
+    """
     tables, folder = Tables(spark, data_dir), folder or scratch_folder(spark)
     schedule.merge_revisions(tables.tariffs, tables.revisions, folder)
     return schedule.read_schedule(spark, folder)
 
 
 def landed_cost_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered order repriced at the tariff in force on its delivery day."""
+    """Every delivered order repriced at the tariff in force on its delivery day.
+
+    One row per order, with the difference from the duty at the undated baseline rate.
+    """
     tables = Tables(spark, data_dir)
     periods = schedule.dated_schedule(tables.tariffs, tables.revisions)
     return schedule.reprice_at_delivery(priced_orders(tables), periods)
 
 
+def upcoming_duty_changes(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-06-30"
+) -> DataFrame:
+    """Orders under way that a scheduled rate change will reach before they arrive.
+
+    One row per open or in-transit order whose rate on its promised day differs from the rate on
+    the day ``as_of``, with the duty at stake and whether to expedite or hold it.
+    """
+    tables, day = Tables(spark, data_dir), date.fromisoformat(as_of)
+    periods = schedule.dated_schedule(tables.tariffs, tables.revisions)
+    return schedule.changes_before_arrival(priced_orders(tables), periods, day)
+
+
 def tariff_component_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duty split into standard rate, penalty and surcharge, and spend once the surcharge lapses."""
+    """Duty split into standard rate, penalty and surcharge, and spend once the surcharge lapses.
+
+    One row per origin and code. ``unexplained_dollars`` shows rates that are not the sum of their
+    parts.
+    """
     tables = Tables(spark, data_dir)
     return reviews.duty_by_component(priced_orders(tables), tables.tariffs)
 
 
 def tariff_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spend whose tariff silently defaulted to zero or rests on conflicting rates, and why."""
+    """The spend whose tariff silently defaulted to zero or rests on conflicting rates, and why.
+
+    One row per reason, origin and code: the list of what to mend in the tariff sheet.
+    """
     tables = Tables(spark, data_dir)
     return reviews.coverage_gaps(priced_orders(tables), tables.tariffs)
 
 
 def usmca_duty_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend where a supplier's free-trade qualification and the tariff sheet disagree."""
+    """Spend where a supplier's free-trade qualification and the tariff sheet disagree.
+
+    One row per supplier and code, for duty that may be refundable or a preference that may not be
+    due.
+    """
     tables = Tables(spark, data_dir)
     return reviews.preference_mismatches(priced_orders(tables), tables.suppliers, tables.tariffs)
 
 
 def prepaid_duty_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duty that landed cost counts twice, because the supplier's price already includes it."""
+    """Duty that landed cost counts twice, because the supplier's price already includes it.
+
+    One row per supplier with duty on orders under the trade term DDP.
+    """
     return reviews.duty_within_price(priced_orders(Tables(spark, data_dir)))

@@ -50,7 +50,8 @@ def duty_by_component(priced_orders: DataFrame, tariffs: DataFrame) -> DataFrame
 
 def coverage_gaps(priced_orders: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The spend whose rate defaulted to 0 or is listed in conflicting ways, by the first reason."""
-    listings = tariffs.groupBy(*RATE_KEY).agg(F.count_distinct("base_effective_rate").alias("rates"))
+    distinct_rates = F.count_distinct("base_effective_rate").alias("rates")
+    listings = tariffs.groupBy(*RATE_KEY).agg(distinct_rates)
     sums = priced_orders.groupBy("supplier_id", "known_supplier", *RATE_KEY, "listed_rate")
     reason = (
         F.when(~F.col("known_supplier"), "unknown_supplier")
@@ -89,11 +90,13 @@ def preference_mismatches(
     flagged = lookup(sums, rate_flags, RATE_KEY, "supplier_id", "inner")
     flagged = flagged.join(supplier_flags, "supplier_id")
 
-    entitled = F.col("supplier_qualifies")
-    finding = F.when(entitled & (F.col("base_effective_rate") > 0), "duty_despite_qualification").when(
-        ~entitled & F.col("rate_qualifies"), "preference_without_qualification"
+    entitled, paid_duty = F.col("supplier_qualifies"), F.col("base_effective_rate") > 0
+    finding = (
+        F.when(entitled & paid_duty, "duty_despite_qualification")
+        .when(~entitled & F.col("rate_qualifies"), "preference_without_qualification")
+        .alias("finding")
     )
-    found = flagged.select("supplier_id", "hs_code", "country", finding.alias("finding"), *SPEND_COLUMNS)
+    found = flagged.select("supplier_id", "hs_code", "country", finding, *SPEND_COLUMNS)
     return as_doubles(found.dropna(subset="finding"))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named
 from quayside.operators.joins import lookup, union_all
 from quayside.operators.top_rows import first_per_key
-from quayside.orders.cleaning import is_delivered
+from quayside.orders.cleaning import is_delivered, is_on_order
 from quayside.orders.pricing import RATE_KEY, rate_rows
 from quayside.sources.schemas import REVISIONS
 from quayside.sources.versions import Versions
@@ -58,34 +60,62 @@ def merge_revisions(tariffs: DataFrame, revisions: DataFrame, folder: str) -> No
         revisions = revisions.unionByName(reader.parquet(f"{stored.path}/revisions"))
     with versions.publish() as path:
         binding_revisions(revisions).write.parquet(f"{path}/revisions")
-        dated_schedule(tariffs, reader.parquet(f"{path}/revisions")).write.parquet(f"{path}/schedule")
+        merged = reader.parquet(f"{path}/revisions")
+        dated_schedule(tariffs, merged).write.parquet(f"{path}/schedule")
 
 
 def read_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """The schedule as ``merge_revisions`` last stored it."""
     return spark.read.parquet(f"{Versions(spark, folder).current_path()}/schedule")
 
 
-def reprice_at_delivery(priced_orders: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Every delivered order at the rate of its delivery day, or at its baseline rate without one.
+def _with_periods(orders: DataFrame, schedule: DataFrame, **days: Column) -> DataFrame:
+    """Add, under each keyword, the order's period in force on that day; null if there is none.
 
     Each order looks up the short list of its pair's periods by key, which avoids a range join.
     """
+
+    def in_force(day: Column) -> Column:
+        begun = F.filter("periods", lambda period: F.coalesce(period["valid_from"], day) <= day)
+        return F.array_max(begun)
+
     entry = F.struct("valid_from", F.col(RATE).alias("rate"), "revision_id")
     periods = schedule.groupBy(*RATE_KEY).agg(F.collect_list(entry).alias("periods"))
-    day = F.col("actual_delivery_date")
-    begun = F.filter("periods", lambda period: F.coalesce(period["valid_from"], day) <= day)
-    orders = lookup(priced_orders.where(is_delivered()), periods, RATE_KEY, "po_id")
+    listed = lookup(orders, periods, RATE_KEY, "po_id")
+    return listed.withColumns({name: in_force(day) for name, day in days.items()}).drop("periods")
+
 
+def reprice_at_delivery(priced_orders: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Every delivered order at the rate of its delivery day, or else at its baseline rate."""
+    day = F.col("actual_delivery_date")
     base, dated_rate = F.col("base_spend_usd"), F.coalesce("period.rate", RATE)
-    return orders.withColumn("period", F.array_max(begun)).select(
-        "po_id",
-        "supplier_id",
-        day,
-        *named(
-            baseline_rate=F.col(RATE),
-            dated_rate=dated_rate,
-            revision_id=F.col("period.revision_id"),
-            dated_landed_spend_usd=(base * (1 + dated_rate)).cast("double"),
-            duty_change_usd=(base * (dated_rate - F.col(RATE))).cast("double"),
-        ),
+    repriced = named(
+        baseline_rate=F.col(RATE),
+        dated_rate=dated_rate,
+        revision_id=F.col("period.revision_id"),
+        dated_landed_spend_usd=(base * (1 + dated_rate)).cast("double"),
+        duty_change_usd=(base * (dated_rate - F.col(RATE))).cast("double"),
+    )
+    orders = _with_periods(priced_orders.where(is_delivered()), schedule, period=day)
+    return orders.select("po_id", "supplier_id", day, *repriced)
+
+
+def changes_before_arrival(priced_orders: DataFrame, schedule: DataFrame, as_of: date) -> DataFrame:
+    """The orders under way whose rate on the promised day is not the one in force ``as_of``.
+
+    Duty is owed at the rate of the day of arrival, so it pays to 'expedite' an order ahead of a
+    rise, and to 'hold' one until a cut has taken effect on ``change_date``.
+    """
+    promised = F.col("promised_delivery_date")
+    under_way = priced_orders.where(is_on_order() & (promised > as_of))
+    orders = _with_periods(under_way, schedule, now=F.lit(as_of), arrival=promised)
+    current_rate, arrival_rate = F.coalesce("now.rate", RATE), F.coalesce("arrival.rate", RATE)
+    change = named(
+        current_rate=current_rate,
+        arrival_rate=arrival_rate,
+        change_date=F.col("arrival.valid_from"),
+        duty_change_usd=(F.col("base_spend_usd") * (arrival_rate - current_rate)).cast("double"),
+        advice=F.when(arrival_rate > current_rate, "expedite").otherwise("hold"),
     )
+    reached = orders.select("po_id", "supplier_id", *RATE_KEY, promised, *change)
+    return reached.where(F.col("arrival_rate") != F.col("current_rate"))

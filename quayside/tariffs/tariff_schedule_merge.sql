@@ -8,11 +8,13 @@ WITH entries AS (
         PARTITION BY country, hs_code, effective_date ORDER BY published_at DESC, revision_id DESC
     ) = 1
     UNION ALL BY NAME
-    SELECT country, hs_code, base_effective_rate FROM rate_rows WHERE base_effective_rate IS NOT NULL
+    SELECT country, hs_code, base_effective_rate
+    FROM rate_rows WHERE base_effective_rate IS NOT NULL
 ), changes AS (
     SELECT * FROM entries
     QUALIFY base_effective_rate IS DISTINCT FROM
-        lag(base_effective_rate) OVER (PARTITION BY country, hs_code ORDER BY valid_from NULLS FIRST)
+        lag(base_effective_rate)
+            OVER (PARTITION BY country, hs_code ORDER BY valid_from NULLS FIRST)
 )
 SELECT
     country, hs_code, (row_number() OVER by_date)::INTEGER AS version_no,

@@ -103,7 +103,9 @@ class _Maker(random.Random):
                 "section_301_rate": self.amount("0", "0.2", "1.5"),
                 "section_122_surcharge": self.amount("0", "0.1", None),
                 "usmca_qualifying": self.one("Y", "y ", "N", "N/A", None),
-                "base_effective_rate": self.amount("0", "0.25", "0.35", "0.0333", "-0.03", "1.25", None),
+                "base_effective_rate": self.amount(
+                    "0", "0.25", "0.35", "0.0333", "-0.03", "1.25", None
+                ),
             }
             for number in range(40)
         ]
@@ -122,12 +124,16 @@ class _Maker(random.Random):
                 self.amount("10", "12.50", "11.01"), None, self.amount("0", "-5", "0.01", "9999.99")
             ),
             "incoterm": self.mostly("FOB", " fob ", f"{NO_BREAK}DDP", "é", "", None),
-            "freight_mode": self.mostly("Ocean", "sea-AIR", "AÉREO", "ro/ro  4x4 o'neil", " ", None),
+            "freight_mode": self.mostly(
+                "Ocean", "sea-AIR", "AÉREO", "ro/ro  4x4 o'neil", " ", None
+            ),
             "promised_delivery_date": self.day_text(placed + timedelta(14)),
             "actual_delivery_date": self.day_text(placed + timedelta(waited)),
             "customs_clearance_days": self.mostly(self.randrange(5), -1, None),
             "defect_flag": self.mostly("N", "Y", "Y", " y", "maybe", None),
-            "po_status": self.mostly(self.mostly("Delivered", f"dELIVERED{NO_BREAK}"), *ODD_STATUSES),
+            "po_status": self.mostly(
+                self.mostly("Delivered", f"dELIVERED{NO_BREAK}"), *ODD_STATUSES
+            ),
         }
 
     def submissions(self):

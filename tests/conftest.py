@@ -13,7 +13,8 @@ from tests.worked_example import EXAMPLE
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

@@ -104,6 +104,12 @@ def write_csv_exports(folder, rows_by_table, skip=None):
     return str(folder)
 
 
+def published_lines(folder):
+    """The lines of the text files in a result folder with a single version, in name order."""
+    parts = sorted(folder.glob("*/part-*"))
+    return "".join(part.read_text(encoding="utf-8") for part in parts).splitlines()
+
+
 def dicts(rows):
     return rows.toArrow().to_pylist()
 
@@ -161,7 +167,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_commit(number):
-    """Expect the block to die when it has written its ``number``-th version but not published it."""
+    """Expect the block to die with its ``number``-th version written but not yet published."""
     commits, commit = count(1), Versions.commit
 
     def commit_or_stop(versions, path):

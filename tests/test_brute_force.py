@@ -32,7 +32,9 @@ def deliveries(spark, folder):
 
 
 def timed(rows):
-    return [row for row in rows if row["supplier_id"] and row["po_date"] and row["actual_delivery_date"]]
+    return [
+        row for row in rows if row["supplier_id"] and row["po_date"] and row["actual_delivery_date"]
+    ]
 
 
 def grouped(rows, *key):
@@ -57,7 +59,8 @@ def test_clipping_repeats_until_no_outlier_is_left(spark, awkward, tmp_path):
             before, kept = kept, [days for days in kept if (days - mean) ** 2 <= 9 * variance]
             if kept == before:
                 break
-        figures = (len(raw), statistics.pstdev(raw), len(kept), float(mean), math.sqrt(variance), passes)
+        left = (len(kept), float(mean), math.sqrt(variance), passes)
+        figures = (len(raw), statistics.pstdev(raw), *left)
         expected[name] = pytest.approx(figures)
     found = {row[0]: row[1:] for row in tuples(lead_time_clipped_volatility(spark, folder))}
     assert found == expected
@@ -82,7 +85,9 @@ def test_duplicate_suppliers_miss_no_link(spark):
         for n, name in enumerate(names)
     ]
     plain = {
-        row["supplier_id"]: "".join(c for c in (row["supplier_name"] or "").lower() if c.isalpha() or c.isdecimal())
+        row["supplier_id"]: "".join(
+            c for c in (row["supplier_name"] or "").lower() if c.isalpha() or c.isdecimal()
+        )
         for row in rows
     }
     groups = {name: {name} for name in plain}
@@ -103,26 +108,35 @@ def test_adjusted_lead_times_solve_the_ridge_regression(spark, awkward_dir, lane
     levels = list(dict.fromkeys(level for pair in labels for level in pair))
     design = np.array([[level in pair for level in levels] for pair in labels], dtype=float)
     days = np.array([row["lead_time_days"] for row in rows])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (days - days.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + 10 * np.eye(len(levels)), design.T @ (days - days.mean())
+    )
     expected = {name: days.mean() + effects[levels.index(name)] for name, _ in labels}
 
     found = adjusted_lead_times(po_clean(spark, awkward_dir), max_lanes_in_memory=lanes_in_memory)
-    assert dict(tuples(found, "supplier_id", "adjusted_lead_time_days")) == pytest.approx(expected, abs=1e-6)
+    adjusted = dict(tuples(found, "supplier_id", "adjusted_lead_time_days"))
+    assert adjusted == pytest.approx(expected, abs=1e-6)
     assert dict(tuples(found, "supplier_id", "order_count")) == Counter(name for name, _ in labels)
 
 
 def resampled_scores(rows, times, generator):
     columns = ("on_time_flag", "lead_time_days", "base_spend_usd", "tariff_dollars")
-    values = np.array([[row[name] or 0 for name in columns] + [row["defect_flag"] == "Y"] for row in rows])
-    on_time, days, base, duty, defective = values.T[:, generator.integers(len(rows), size=(times, len(rows)))]
+    values = np.array(
+        [[row[name] or 0 for name in columns] + [row["defect_flag"] == "Y"] for row in rows]
+    )
+    draws = generator.integers(len(rows), size=(times, len(rows)))
+    on_time, days, base, duty, defective = values.T[:, draws]
     exposure = np.divide(duty.sum(1), base.sum(1), out=np.zeros(times), where=base.sum(1) > 0)
-    return 30 * (1 - on_time.mean(1)) + np.minimum(days.std(1), 20) + 25 * (exposure + defective.mean(1))
+    return 30 * (1 - on_time.mean(1)) + np.minimum(days.std(1), 20) + 25 * (
+        exposure + defective.mean(1)
+    )
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_score_intervals_agree_with_a_plain_bootstrap(spark, request, tables):
     folder, generator = request.getfixturevalue(tables), np.random.default_rng(0)
-    orders, found = grouped(deliveries(spark, folder), "supplier_id"), score_confidence_intervals(spark, folder)
+    orders = grouped(deliveries(spark, folder), "supplier_id")
+    found = score_confidence_intervals(spark, folder)
     scored = supplier_scorecard(spark, folder).where("delivered_pos > 0")
     assert tuples(found, *found.columns[:3]) == tuples(scored, *found.columns[:3])
     assert tuples(found) == tuples(score_confidence_intervals(spark, folder))
@@ -134,7 +148,9 @@ def test_score_intervals_agree_with_a_plain_bootstrap(spark, request, tables):
             continue
         scores = resampled_scores(orders[(name,)], 2_000, generator)
         a, b, c, d = np.quantile(scores, [0.01, 0.12, 0.88, 0.99])
-        close.append(a <= low <= b and c <= high <= d and abs(red - np.mean(scores >= 29.95)) <= 0.12)
+        close.append(
+            a <= low <= b and c <= high <= d and abs(red - np.mean(scores >= 29.95)) <= 0.12
+        )
     assert np.mean(close) >= 0.97
 
 
@@ -164,7 +180,10 @@ def test_the_audit_sample_represents_all_spend(spark, sample_dir):
     drawn = {row["po_id"]: row for row in dicts(spend_weighted_audit_sample(spark, sample_dir))}
 
     assert {po_id for po_id, chance in chances.items() if chance == 1} <= set(drawn)
-    assert all(row["inclusion_probability"] == pytest.approx(chances[po_id]) for po_id, row in drawn.items())
+    assert all(
+        row["inclusion_probability"] == pytest.approx(chances[po_id])
+        for po_id, row in drawn.items()
+    )
     assert sum(row["represented_spend"] for row in drawn.values()) == pytest.approx(whole, rel=0.16)
     for group in [rows, *grouped(rows, "country").values()]:
         mean = sum(chances[row["po_id"]] for row in group)
@@ -179,7 +198,11 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_row_order(spark, awkwar
 
 
 @pytest.mark.parametrize(
-    "network", [Network(), Network(sites=40, hub_holding_rate=0.05), Network(supplier_holding_rate=0.01)]
+    "network", [
+        Network(),
+        Network(sites=40, hub_holding_rate=0.05),
+        Network(supplier_holding_rate=0.01),
+    ]
 )
 def test_no_split_of_the_lead_time_is_cheaper_than_the_chosen_stock(spark, tmp_path, network):
     lines = [(20, 5), (30, 9), (46, 1), (24, 30)]
@@ -195,7 +218,9 @@ def test_no_split_of_the_lead_time_is_cheaper_than_the_chosen_stock(spark, tmp_p
 
     def stock(share, extra_days=0, locations=1):
         days = share * statistics.mean(waits) + extra_days
-        spread = locations * days * demand_variance + demand**2 * share * statistics.pvariance(waits)
+        spread = locations * days * demand_variance + demand**2 * share * statistics.pvariance(
+            waits
+        )
         return factor * math.sqrt(spread)
 
     costs = []
@@ -209,7 +234,8 @@ def test_no_split_of_the_lead_time_is_cheaper_than_the_chosen_stock(spark, tmp_p
         )
     found = grouped(dicts(multi_echelon_safety_stock(spark, folder, network)), "supplier_id")
     assert set(found) == {("S1",), ("NO PRICE",)}
-    assert sum(row["annual_holding_cost_usd"] for row in found[("S1",)]) == pytest.approx(min(costs))
+    chosen = sum(row["annual_holding_cost_usd"] for row in found[("S1",)])
+    assert chosen == pytest.approx(min(costs))
     assert [row["echelon"] for row in found[("S1",)]] == ["supplier", "hub", "site"]
     site = found[("NO PRICE",)][-1]
     assert site["safety_stock"] > 0 and site["stock_value_usd"] is None

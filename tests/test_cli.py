@@ -33,30 +33,47 @@ def test_import_refresh_and_find_the_export(command, tmp_path):
     (tmp_path / "old.json").write_text(json.dumps([run]))
     (tmp_path / "settings.json").write_text(json.dumps({"risk": {"yellow_from": 1}}))
 
-    assert "Imported 1 records" in command("import-history", tmp_path / "old.json", output, "--single-file")
-    printed = command("refresh", data, output, "--tag", "2026-07", "--settings", tmp_path / "settings.json")
+    assert "Imported 1 records" in command(
+        "import-history", tmp_path / "old.json", output, "--single-file"
+    )
+    printed = command(
+        "refresh", data, output, "--tag", "2026-07", "--settings", tmp_path / "settings.json"
+    )
     assert "2026-07; the history now holds 2" in printed and "Green -> Yellow" in printed
     (export,) = (output / "dashboard_export").iterdir()
     assert command("current", output / "dashboard_export").strip().endswith(str(export))
 
 
 def test_load_and_query(command, tmp_path):
-    assert "clean_purchase_orders" in command("load", write_csv_exports(tmp_path / "data", EXAMPLE), tmp_path)
+    assert "clean_purchase_orders" in command(
+        "load", write_csv_exports(tmp_path / "data", EXAMPLE), tmp_path
+    )
     assert "|N/A|" in command("sql", tmp_path, "SELECT min(USMCA_Qualifying) AS q FROM suppliers")
 
 
 def test_reports_take_options(command, spark, example_dir, tmp_path):
-    command("report", "supplier_scorecard", example_dir, "--option", 'model={"red_from": 70}', "--parquet", tmp_path / "out")
+    options = ["--option", 'model={"red_from": 70}', "--parquet", tmp_path / "out"]
+    command("report", "supplier_scorecard", example_dir, *options)
     assert ("Red",) not in tuples(spark.read.parquet(str(tmp_path / "out")), "rag_status")
-    assert "37100.0" in command("report", "scenario_selected", example_dir, "--option", "scenario_name=Ten more")
+    assert "37100.0" in command(
+        "report", "scenario_selected", example_dir, "--option", "scenario_name=Ten more"
+    )
     with pytest.raises(SystemExit, match="unknown option"):
         command("report", "dq_audit", example_dir, "--option", "colour=red")
 
 
+def test_a_profile_can_be_added_to_the_sensitivity_report(command, example_dir):
+    lenient = 'profiles={"default": {"red_from": 70}, "lenient": {"yellow_from": 25}}'
+    printed = command("report", "scorecard_weight_sensitivity", example_dir, "--option", lenient)
+    assert "lenient" in printed
+
+
 def test_stream_and_merge_a_drop(command, spark, example_dir, tmp_path):
     inbox = tmp_path / "inbox" / "purchase_orders"
     inbox.mkdir(parents=True)
     shutil.copy(f"{example_dir}/purchase_orders.parquet", inbox)
-    assert "61.3" in command("stream", "scorecard", inbox.parent, tmp_path / "live", "--tables", example_dir)
+    assert "61.3" in command(
+        "stream", "scorecard", inbox.parent, tmp_path / "live", "--tables", example_dir
+    )
     command("merge-drop", inbox, tmp_path / "orders", 1)
     assert DroppedOrders(spark, str(tmp_path / "orders")).read().count() == 7

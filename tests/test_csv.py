@@ -3,10 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.orders.ledger import arrival_log
 from quayside.orders.queries import bi_export
 from quayside.quality.rules import validate_orders
+from quayside.sources import csv_folder
 from quayside.sources.csv_files import publish_csv, read_published_csv
 from quayside.sources.csv_folder import read_csv_folder
 from quayside.sources.order_files import ingest_lines
@@ -33,20 +35,29 @@ def order_lines(*ids, end="\n"):
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = ["N/A", "007", " a ", "\t", 'q"q', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r", "\n"]
-    texts += ["\\", 'x\\"', "#no comment", "null", "電装 🟢", "\0", "\N{LINE SEPARATOR}", "x" * 50_000, None]
-    rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string")
+    texts = ["N/A", "007", " a ", "\t", 'q"q', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\r"]
+    texts += ["\n", "\\", 'x\\"', "#no comment", "null", "電装 🟢", "\0", "\N{LINE SEPARATOR}"]
+    texts += ["x" * 50_000, None]
+    rows = spark.createDataFrame(
+        [(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string"
+    )
     publish_csv(rows, str(tmp_path))
     assert tuples(read_published_csv(spark, str(tmp_path), rows.schema)) == tuples(rows)
 
 
 def test_arrival_order_follows_file_names_whatever_their_form(spark, exports):
     orders = exports / "purchase_orders.csv"
-    (orders / "b+1 é%20.csv").write_text(order_lines("B", "A", *map(str, range(500))), encoding="utf-8")
-    (orders / "a [1].csv").write_bytes(order_lines("A", '"two\nlines"', end="\r\n").encode("utf-8-sig"))
+    (orders / "b+1 é%20.csv").write_text(
+        order_lines("B", "A", *map(str, range(500))), encoding="utf-8"
+    )
+    (orders / "a [1].csv").write_bytes(
+        order_lines("A", '"two\nlines"', end="\r\n").encode("utf-8-sig")
+    )
     (orders / "b.csv").write_text(order_lines())
     (orders / "c.csv.gz").write_bytes(gzip.compress(order_lines("C").encode()))
-    (orders / "d.csv").write_text(f'defect_flag,Buyer.Note,{REST},"PO_ID",PO_Status\nY,hi,{CELLS},B,Open\n')
+    (orders / "d.csv").write_text(
+        f'defect_flag,Buyer.Note,{REST},"PO_ID",PO_Status\nY,hi,{CELLS},B,Open\n'
+    )
 
     with session_options(spark, {"spark.sql.files.minPartitionNum": "1"}):
         records = read_csv_folder(spark, str(exports))["purchase_orders"]
@@ -54,7 +65,34 @@ def test_arrival_order_follows_file_names_whatever_their_form(spark, exports):
     ids = ["A", "two\nlines", "B", "A", *map(str, range(500)), "C", "B"]
     assert found == [(n + 1, po_id, int(po_id not in ids[:n])) for n, po_id in enumerate(ids)]
     kinds = records.select("product_category", "hs_code", "incoterm", "defect_flag", "`buyer.note`")
-    assert tuples(kinds.distinct()) == [("N/A", "0046.30", None, "N", None), ("N/A", "0046.30", None, "Y", "hi")]
+    assert tuples(kinds.distinct()) == [
+        ("N/A", "0046.30", None, "N", None),
+        ("N/A", "0046.30", None, "Y", "hi"),
+    ]
+
+
+@pytest.mark.parametrize("split_bits", [csv_folder.SPLIT_BITS, 8])
+def test_arrival_order_survives_splitting_large_files(spark, exports, monkeypatch, split_bits):
+    monkeypatch.setattr(csv_folder, "SPLIT_BITS", split_bits)
+    ids = [str(number * 7 % 1_500) for number in range(2_000)]
+    for name, part in (("a", ids[:900]), ("b", ids[900:910]), ("c", ids[910:])):
+        (exports / "purchase_orders.csv" / f"{name}.csv").write_text(order_lines(*part))
+
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "9000",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with session_options(spark, small_splits):
+        records = read_csv_folder(spark, str(exports), line_breaks=False)["purchase_orders"]
+        assert records.select(F.spark_partition_id()).distinct().count() > 10
+        found = tuples(arrival_log(records), "arrival_no", "po_id", "is_first_occurrence")
+    assert found == [(n + 1, po_id, int(n < 1_500)) for n, po_id in enumerate(ids)]
+
+
+def test_a_line_break_that_was_ruled_out_fails(spark, exports):
+    (exports / "purchase_orders.csv" / "1.csv").write_text(order_lines('"two\nlines"'))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv_folder(spark, str(exports), line_breaks=False)["purchase_orders"].collect()
 
 
 def test_missing_inputs_are_named(spark, exports):
@@ -84,11 +122,16 @@ def test_valid_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, tm
     submissions = Tables(spark, awkward_dir).submissions
     stored = validate_orders(submissions, str(tmp_path))
     assert not stored.accepted.isEmpty() and not stored.quarantined.isEmpty()
-    assert tuples(stored.accepted.union(stored.quarantined.drop("violations"))) == tuples(submissions)
+    both = stored.accepted.union(stored.quarantined.drop("violations"))
+    assert tuples(both) == tuples(submissions)
 
 
 def test_quarantined_lines_keep_their_text(spark, awkward_dir, tmp_path):
     lines = Tables(spark, awkward_dir).order_lines
     quarantined = ingest_lines(lines, str(tmp_path)).quarantined
     assert set(tuples(quarantined, *lines.columns)) < set(tuples(lines))
-    assert set(tuples(quarantined, "outcome")) == {("bad_number",), ("file_rejected",), ("malformed",)}
+    assert set(tuples(quarantined, "outcome")) == {
+        ("bad_number",),
+        ("file_rejected",),
+        ("malformed",),
+    }

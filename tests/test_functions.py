@@ -2,17 +2,19 @@
 
 import csv
 import random
+import re
 import statistics
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import raw_fields, unquote
-from quayside.functions.dates import iso_date, utc_date, year_month, year_quarter
-from quayside.functions.numbers import population_stdev, rounded_ratio, square
+from quayside.functions.dates import iso_date, standard_date, utc_date, year_month, year_quarter
+from quayside.functions.numbers import population_stdev, rounded_mean, rounded_ratio, square
 from quayside.functions.text import WHITE_SPACE, fixed_point, strip, title_case
 from tests.support import session_options, utc
 
@@ -30,21 +32,45 @@ def test_strip_removes_all_unicode_white_space_at_the_ends_only(spark):
 
 
 def test_title_case_agrees_with_python(spark):
-    values = ["sea-AIR", "ro/ro ferry", "AÉREO", "o'neil  4x4", " a b ", "in\ttransit", "", "ßeta", "x_y"]
+    values = ["sea-AIR", "ro/ro ferry", "AÉREO", "o'neil  4x4", " a b ", "in\ttransit"]
+    values += ["", "ßeta", "x_y"]
     assert apply(spark, title_case, values) == [value.title() for value in values]
 
 
 def test_only_real_days_in_iso_form_are_dates(spark):
-    bad = ["2025-02-29", "2025-1-05", "2025", "2025-01-05\n", "0000-01-01", "2025-01-05 x", "", None]
+    bad = ["2025-02-29", "2025-1-05", "2025", "2025-01-05\n", "0000-01-01", "2025-01-05 x"]
+    bad += ["", None]
     good = ["2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"]
-    assert apply(spark, iso_date, good + bad) == [*map(date.fromisoformat, good), *[None] * len(bad)]
+    expected = [*map(date.fromisoformat, good), *[None] * len(bad)]
+    assert apply(spark, iso_date, good + bad) == expected
+
+
+def parse_day(text):
+    text = text.strip(WHITE_SPACE)
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def test_no_two_wrong_characters_slip_past_the_quick_date_check(spark):
+    # Every text is made up for the test, by overwriting two characters of a real date.
+    texts = ["0000-01-01", "0001-01-01", " 2024-02-29\t", "2024-1-2é", "2024-01-é", ""]
+    for i, j in combinations(range(10), 2):
+        for a, b in product("09-+ T:/\t\0\x7f٣", repeat=2):
+            day = "2024-02-19"
+            texts.append(day[:i] + a + day[i + 1 : j] + b + day[j + 1 :])
+    assert apply(spark, lambda _: standard_date("c0"), texts) == list(map(parse_day, texts))
 
 
 def test_calendar_keys_ignore_the_session_time_zone(spark):
     moments = [utc(2025, 9, 30, 23, 59), utc(1969, 12, 31, 23, 59, 59, 500_000)]
     with session_options(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert apply(spark, lambda at: year_month(utc_date(at)), moments) == ["2025-09", "1969-12"]
-        assert apply(spark, lambda at: year_quarter(utc_date(at)), moments) == ["2025-Q3", "1969-Q4"]
+        quarters = apply(spark, lambda at: year_quarter(utc_date(at)), moments)
+        assert quarters == ["2025-Q3", "1969-Q4"]
 
 
 @pytest.mark.parametrize("places", [1, 2, 4])
@@ -58,6 +84,16 @@ def test_quotients_are_rounded_once_and_exactly(spark, places):
     assert apply(spark, lambda a, b: rounded_ratio(a, b, places), *columns) == [*expected, None]
 
 
+@pytest.mark.parametrize("places", [1, 4])
+def test_means_of_whole_numbers_are_rounded_once_and_exactly(spark, places):
+    pairs = [(12344996, 10**8), (12345, 10**5), (-12345, 10**5), (10**13 - 1, 2 * 10**14)]
+    pairs += product(range(-40, 41), (1, 3, 4, 20, 32, 160))
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        expected = [round(Decimal(values) / count, places) for values, count in pairs]
+    found = apply(spark, lambda a, b: rounded_mean(a, b, places), *zip(*pairs, (0, 0)))
+    assert found == [*expected, None]
+
+
 def test_printed_numbers_round_away_from_zero_and_have_no_negative_zero(spark):
     values = [Decimal(text) for text in ("84.25", "-84.25", "-0.04", "1234567.00")]
     printed = apply(spark, lambda number: fixed_point(number, 1), values)

@@ -34,12 +34,28 @@ def test_changes_exactly_on_a_limit_raise_alerts(spark, tmp_path, limits, rules)
 
 
 def test_a_run_may_span_documents_and_refreshes_go_on_from_it(spark, tmp_path, example_dir):
-    newer = {"entry_no": 9, "supplier_id": "S1", "supplier_name": 'A "b"\nc', "on_time_rate": 0.1234}
+    newer = {
+        "entry_no": 9,
+        "supplier_id": "S1",
+        "supplier_name": 'A "b"\nc',
+        "on_time_rate": 0.1234,
+    }
     older = {"entry_no": 4, "supplier_id": "S1", "composite_risk_score": 50, "rag_status": "Red"}
     source = tmp_path / "history.jsonl"
-    source.write_text("\n".join(json.dumps(RUN | {"scorecard": some}) for some in ([newer], [], [older])))
-    stored = json_import.import_history(json_import.read_json_history(spark, str(source)), str(tmp_path / "flat"))
-    columns = ("recorded_at", "supplier_name", "composite_risk_score", "rag_status", "on_time_rate", "superseded")
+    source.write_text(
+        "\n".join(json.dumps(RUN | {"scorecard": some}) for some in ([newer], [], [older]))
+    )
+    stored = json_import.import_history(
+        json_import.read_json_history(spark, str(source)), str(tmp_path / "flat")
+    )
+    columns = (
+        "recorded_at",
+        "supplier_name",
+        "composite_risk_score",
+        "rag_status",
+        "on_time_rate",
+        "superseded",
+    )
     assert tuples(stored, *columns) == [
         (utc(2026, 3, 1, 6, 0, 0, 7), 'A "b"\nc', 0, None, Decimal("0.1234"), 1)
     ]
@@ -52,8 +68,14 @@ def test_a_run_may_span_documents_and_refreshes_go_on_from_it(spark, tmp_path, e
 
 def test_a_single_file_history_is_numbered_by_position(spark, tmp_path):
     def run(tag, *scores):
-        records = [{"Supplier_ID": "S1", "Composite_Risk_Score": score, "Region": "x"} for score in scores]
-        return {"snapshot_tag": tag, "recorded_at": "2026-07-01T08:30:00.250000", "scorecard": records}
+        records = [
+            {"Supplier_ID": "S1", "Composite_Risk_Score": score, "Region": "x"} for score in scores
+        ]
+        return {
+            "snapshot_tag": tag,
+            "recorded_at": "2026-07-01T08:30:00.250000",
+            "scorecard": records,
+        }
 
     source = tmp_path / "history.json"
     source.write_text(json.dumps([run("z", 1.5, 2.5), run("a", 3.5)], indent=2))

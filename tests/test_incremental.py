@@ -26,7 +26,8 @@ def test_drops_can_come_in_any_order_twice_or_empty(spark, awkward_dir, tmp_path
     for number in (3, 0, 2, 1, 0):
         stored.merge(drops[number], number)
     assert tuples(stored.read(), *CLEAN_COLUMNS) == tuples(po_clean(spark, awkward_dir))
-    assert tuples(stored.read(), "po_id", "submissions") == tuples(submissions.groupBy("po_id").count())
+    counts = submissions.groupBy("po_id").count()
+    assert tuples(stored.read(), "po_id", "submissions") == tuples(counts)
 
 
 def test_updates_can_come_in_any_order_or_twice(spark, awkward_dir, tmp_path):
@@ -79,18 +80,22 @@ def assert_estimates_close(estimates, submissions):
     assert sorted(row.period for row in found) == sorted(periods)
     for row in found:
         assert row.row_count == len(periods[row.period])
-        for estimate, column in ((row.approx_orders, "po_id"), (row.approx_suppliers, "supplier_id")):
+        by_column = {"po_id": row.approx_orders, "supplier_id": row.approx_suppliers}
+        for column, estimate in by_column.items():
             true = len({raw[column] for raw in periods[row.period]} - {None})
             assert abs(estimate - true) <= max(2, 0.05 * true)
 
 
 def test_distinct_counts_are_close_on_realistic_tables(spark, sample_dir):
     submissions = run_sql("SELECT po_id, supplier_id, entered_at FROM purchase_orders", sample_dir)
-    assert_estimates_close(queries.approx_distinct_rollup(spark, sample_dir), submissions.to_pylist())
+    assert_estimates_close(
+        queries.approx_distinct_rollup(spark, sample_dir), submissions.to_pylist()
+    )
 
 
 def test_later_months_can_be_added_to_the_sketches(spark, awkward, awkward_dir, tmp_path):
-    submissions, sketches = Tables(spark, awkward_dir).submissions, ActivitySketches(spark, str(tmp_path))
+    submissions = Tables(spark, awkward_dir).submissions
+    sketches = ActivitySketches(spark, str(tmp_path))
     recent = F.col("entered_at") >= utc(2026, 5, 1)
     for months in (~recent, recent, recent):
         sketches.store_months(submissions.where(months))

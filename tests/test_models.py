@@ -111,7 +111,9 @@ def test_outcomes_of_new_orders_change_no_prediction(spark, awkward, awkward_dir
     outcome = {"actual_delivery_date": "2025-06-01", "customs_clearance_days": 99}
     outcome |= {"defect_flag": "Y", "po_status": "Delivered"}
     altered = [
-        row | outcome if "2026-" in (row["po_date"] or "") else row for row in awkward["purchase_orders"]
+        row | outcome if "2026-" in (
+            row["po_date"] or ""
+        ) else row for row in awkward["purchase_orders"]
     ]
     before = tuples(report(spark, awkward_dir), *PREDICTIONS[report])
     after = report(spark, write_tables(tmp_path, awkward | {"purchase_orders": altered}))
@@ -167,7 +169,9 @@ def test_segments_are_compact_and_settled(spark, request, tables):
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_there_are_fewer_segments_only_for_fewer_distinct_suppliers(spark, distinct):
     rates = [0] * 300 + list(range(1, distinct))
-    rows = [(f"S{n}", 9, Decimal(rate**4) / 1000, *[Decimal("0.1")] * 3) for n, rate in enumerate(rates)]
+    rows = [
+        (f"S{n}", 9, Decimal(rate**4) / 1000, *[Decimal("0.1")] * 3) for n, rate in enumerate(rates)
+    ]
     measures = ("on_time_rate", "lead_time_stdev_days", "tariff_exposure_pct", "defect_rate_pct")
     scorecard = spark.createDataFrame(rows, ["supplier_id", "delivered_pos", *measures])
     pairs = set(tuples(segment_suppliers(scorecard), "on_time_rate", "segment"))

@@ -66,7 +66,9 @@ def lopsided(spark):
 
 
 def test_a_lookup_spreads_a_single_key_over_tasks(spark, lopsided):
-    table = spark.range(50).select(F.col("id").cast("int").alias("key"), F.hash("id").alias("found"))
+    table = spark.range(50).select(
+        F.col("id").cast("int").alias("key"), F.hash("id").alias("found")
+    )
     for like in (None, lopsided):
         joined = lookup(lopsided, table, ["key"], "id", "inner", like)
         assert joined.count() == 20_000 and largest_partition(joined) < 10_000
@@ -86,12 +88,18 @@ def test_repeats_are_dropped_before_the_shuffle(spark, prices, capsys):
 
 
 def test_running_sums_cross_blocks_and_keep_null_groups(spark, prices):
-    rows = [(number, None if key == "b" else key, price or Decimal(0)) for number, key, price in prices]
-    found = running_sums(price_frame(spark, rows), ["product"], [F.desc("id")], {"sum": F.col("price")})
+    rows = [
+        (number, None if key == "b" else key, price or Decimal(0)) for number, key, price in prices
+    ]
+    found = running_sums(
+        price_frame(spark, rows), ["product"], [F.desc("id")], {"sum": F.col("price")}
+    )
     expected = []
     for key in ("a", None):
         ids, _, amounts = zip(*[row for row in reversed(rows) if row[1] == key])
-        expected += [(number, so_far, sum(amounts)) for number, so_far in zip(ids, accumulate(amounts))]
+        expected += [
+            (number, so_far, sum(amounts)) for number, so_far in zip(ids, accumulate(amounts))
+        ]
     assert tuples(found, "id", "sum", "sum_total") == sorted(expected)
 
 
@@ -106,22 +114,31 @@ def test_ties_share_a_rank_and_nulls_have_none(spark, prices):
         return len(lower) + 1
 
     found = with_ranks(price_frame(spark, prices), ["product"], {"rank": "price"}, "id")
-    expected = [(number, None if price is None else rank(key, price)) for number, key, price in prices]
+    expected = [
+        (number, None if price is None else rank(key, price)) for number, key, price in prices
+    ]
     assert tuples(found, "id", "rank") == expected
 
 
 def test_medians_are_exact(spark, prices):
-    rows = [*prices, (400, "even", Decimal("0.01")), (401, "even", Decimal(90)), (402, "one", Decimal(5))]
+    rows = [
+        *prices,
+        (400, "even", Decimal("0.01")),
+        (401, "even", Decimal(90)),
+        (402, "one", Decimal(5)),
+    ]
     expected = [
         (key, statistics.median(row[2] for row in rows if row[1] == key and row[2] is not None))
         for key in ("a", "b", "even", "one")
     ]
-    assert tuples(exact_medians(price_frame(spark, rows), ["product"], "price", "median")) == expected
+    medians = exact_medians(price_frame(spark, rows), ["product"], "price", "median")
+    assert tuples(medians) == expected
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = random.Random(5).sample(range(100, 220), 120)
-    links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(40, 50)], (1, 2), (2, 3), (3, 1), (9, 9)]
+    star, cycle = [(50, leaf) for leaf in range(40, 50)], [(1, 2), (2, 3), (3, 1)]
+    links = [*zip(chain, chain[1:]), *star, *cycle, (9, 9)]
     expected = [(2, 1), (3, 1)] + [(node, 40) for node in range(41, 51)]
     expected += [(node, 100) for node in range(101, 220)]
     assert tuples(component_roots(spark.createDataFrame(links, "a int, b int"))) == expected

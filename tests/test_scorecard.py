@@ -1,7 +1,6 @@
 """Cleaning, scoring and scenarios against figures worked out by hand."""
 
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,22 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from quayside import AlertLimits, RiskModel, Settings
 from quayside.orders.cleaning import clean_orders
 from quayside.orders.queries import po_enriched
-from quayside.quality.queries import dq_audit
+from quayside.quality.queries import dq_audit, supplier_duplicate_groups
 from quayside.scenarios import queries as scenarios
 from quayside.scenarios import rule
-from quayside.scenarios.suppliers import wide_matrix
 from quayside.scoring import queries as scoring
 from quayside.sources.schemas import PURCHASE_ORDERS
-from tests.support import (
-    LIKE_A_CLUSTER,
-    frame,
-    order,
-    session_options,
-    supplier,
-    tariff,
-    tuples,
-    write_tables,
-)
+from tests.support import frame, order, supplier, tariff, tuples, write_tables
 
 
 def test_audit_of_the_example(spark, example_dir):
@@ -42,7 +31,7 @@ def test_scorecard_of_the_example(spark, example_dir):
 
 
 def test_scenario_matrix_of_the_example_in_wide_form(spark, example_dir):
-    wide = wide_matrix(scenarios.scenario_matrix(spark, example_dir), ["Firm NEAR", "Firm FAR", "A.B"])
+    wide = scenarios.scenario_matrix(spark, example_dir, ["Firm NEAR", "Firm FAR", "A.B"])
     assert wide.columns[1:] == ["A.B", "Firm FAR", "Firm NEAR", "total_procurement_spend_usd"]
     assert tuples(wide) == [
         ("Flat half", None, 12_000, 7_500, 39_500),
@@ -113,7 +102,12 @@ def test_other_weights_change_the_score(spark, example_dir):
 
 @pytest.mark.parametrize(
     "values",
-    [{"on_time_weight": 0.5}, {"tariff_weight": float("nan")}, {"volatility_cap_days": 0}, {"red_from": 5}],
+    [
+        {"on_time_weight": 0.5},
+        {"tariff_weight": float("nan")},
+        {"volatility_cap_days": 0},
+        {"red_from": 5},
+    ],
 )
 def test_unsound_risk_settings_are_refused(values):
     with pytest.raises(ValueError):
@@ -122,7 +116,9 @@ def test_unsound_risk_settings_are_refused(values):
 
 def test_settings_from_plain_values_keep_the_other_defaults():
     settings = Settings.from_mapping({"risk": {"red_from": 40}, "alerts": {"score_rise": 1}})
-    assert settings == Settings(RiskModel(red_from=40), AlertLimits(score_rise=1, exposure_rise=None))
+    assert settings == Settings(
+        RiskModel(red_from=40), AlertLimits(score_rise=1, exposure_rise=None)
+    )
 
 
 @pytest.mark.parametrize(
@@ -137,22 +133,53 @@ def test_settings_from_plain_values_keep_the_other_defaults():
     ],
 )
 def test_reports_come_sorted(spark, awkward_dir, report, column, falling):
-    values = [row[column] for row in report(spark, awkward_dir).collect() if row[column] is not None]
+    values = [
+        row[column] for row in report(spark, awkward_dir).collect() if row[column] is not None
+    ]
     assert len(values) > 5 and values == sorted(values, reverse=falling)
 
 
-def test_briefing_files_form_one_table_in_name_order(spark, awkward, awkward_dir, tmp_path):
-    with session_options(spark, LIKE_A_CLUSTER):
-        scoring.executive_briefing(spark, awkward_dir, str(tmp_path))
-    parts = sorted(Path(tmp_path).glob("*/part-*"))
-    heading, _, *lines = "".join(part.read_text(encoding="utf-8") for part in parts).splitlines()
-    scores = [float(line.split(" | ")[-2].strip("*")) for line in lines]
-    assert len(parts) > 1 and heading.startswith("| Supplier |")
-    assert len(scores) == len(awkward["supplier_master"]) and scores == sorted(scores)
+def test_a_firm_is_scored_as_if_it_had_one_id(spark, awkward, awkward_dir, tmp_path):
+    firm_of = dict(tuples(supplier_duplicate_groups(spark, awkward_dir), "supplier_id", "group_id"))
+    merged = {
+        "supplier_master": [
+            row for row in awkward["supplier_master"] if row["supplier_id"] in firm_of.values()
+        ],
+        "purchase_orders": [
+            row | {"supplier_id": firm_of.get(row["supplier_id"])}
+            for row in awkward["purchase_orders"]
+        ],
+    }
+    expected = scoring.supplier_scorecard(spark, write_tables(tmp_path, awkward | merged))
+    firms = scoring.firm_scorecard(spark, awkward_dir)
+    shared = [name for name in firms.columns if name in expected.columns]
+    assert len(merged["supplier_master"]) < len(firm_of) and len(shared) == 6
+    assert tuples(firms, "firm_id", *shared) == tuples(expected, "supplier_id", *shared)
+
+
+def test_a_firm_is_misjudged_if_an_active_record_has_another_tier(spark, tmp_path):
+    names = {"A1": "Acme Ltd", "A2": "ACME Ltd.", "B1": "Bolt Works", "B2": "Bolt Work"}
+    tables = {
+        "supplier_master": [supplier(key, supplier_name=name) for key, name in names.items()],
+        "purchase_orders": [
+            order(1, supplier_id="A1"),
+            order(2, supplier_id="A2", promised_delivery_date="2025-01-02"),
+            order(3, supplier_id="B1"),
+        ],
+    }
+    firms = scoring.firm_scorecard(spark, write_tables(tmp_path, tables))
+    assert tuples(firms.drop("supplier_name", "country", "total_landed_spend")) == [
+        ("A1", 2, 2, 15.0, "Yellow", 0.0, 30.0, True),
+        ("B1", 2, 1, 0.0, "Green", 0.0, 0.0, False),
+    ]
 
 
-def test_the_scorecard_scans_the_orders_once_and_only_the_columns_it_needs(spark, example_dir, capsys):
+def test_the_scorecard_scans_the_orders_once_and_only_the_columns_it_needs(
+    spark, example_dir, capsys
+):
     scoring.supplier_scorecard(spark, example_dir).explain("formatted")
-    schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    schemas = [
+        line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")
+    ]
     (orders,) = [schema for schema in schemas if "po_id" in schema]
     assert not [name for name in ("product_category", "incoterm", "entered_at") if name in orders]

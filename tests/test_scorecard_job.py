@@ -2,15 +2,24 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside import AlertLimits, Settings
+from quayside.catalogue import reports
 from quayside.history.store import SnapshotHistory, run_summaries
-from quayside.plans.scorecard_job import refresh_month, run_scorecard
+from quayside.plans.scorecard_job import load_exports, refresh_month, run_scorecard
 from quayside.plans.warehouse import Warehouse
 from quayside.sources.schemas import MissingColumns
 from quayside.sources.tables import Tables
-from tests.support import stop_at_commit, tuples, write_csv_exports
+from tests.support import (
+    order,
+    published_lines,
+    stop_at_commit,
+    tuples,
+    write_csv_exports,
+    write_tables,
+)
 from tests.worked_example import EXAMPLE
 
 RUN_ID = "scheduled/2026-07-01T06:00:00+00:00"
@@ -34,16 +43,46 @@ def test_a_first_run_publishes_everything_and_raises_no_alert(spark, data, outpu
         "scenario_results": 12,
         "scenario_matrix": 12,
         "audit": 1,
+        "violations": 12,
         "differences": 0,
         "alerts": 0,
     }
     published = {path.parent.parent.name for path in output.glob("*/*/_PUBLISHED")}
     assert published == {*run.reports, "warehouse", "history", "dashboard_export", "briefing"}
-    question = "SELECT count(*) FROM clean_purchase_orders JOIN suppliers USING (supplier_id) WHERE region = :region"
+    question = """
+        SELECT count(*) FROM clean_purchase_orders JOIN suppliers USING (supplier_id)
+        WHERE region = :region
+    """
     reopened = Warehouse.open(spark, str(output / "warehouse"))
     assert tuples(reopened.sql(question, region="Domestic")) == [(3,)]
 
 
+def test_reports_on_an_output_folder_start_from_its_clean_orders(
+    spark, data, output, example_dir, capsys
+):
+    run = run_scorecard(spark, data, str(output), "July")
+    for name in ("po_enriched", "supplier_scorecard", "kpi_defects", "scenario_results"):
+        found, expected = (reports()[name](spark, folder) for folder in (str(output), example_dir))
+        assert tuples(found.drop("row_seq")) == tuples(expected.drop("row_seq"))
+    reports()["supplier_scorecard"](spark, str(output)).explain()
+    assert "hashpartitioning(po_id" not in capsys.readouterr().out
+
+    unchanged = tuples(reports()["snapshot_diff"](spark, str(output)), "risk_score_delta")
+    assert unchanged == [(0.0,)] * 4
+    assert ("supplier_master", "city", "required", 4) in tuples(run.reports["violations"])
+    briefing = published_lines(output / "briefing")
+    assert briefing[0].endswith(", July") and briefing[-1].startswith("| **Firm FAR** |")
+
+
+def test_a_load_that_fails_on_a_date_leaves_the_last_one_in_place(spark, data, output, tmp_path):
+    strict = Settings(strict_dates=True, line_breaks_in_csv=False)
+    load_exports(spark, data, str(output), strict)
+    malformed = EXAMPLE | {"purchase_orders": [order(1, po_date="01/02/2025")]}
+    with pytest.raises(Exception, match="PO-1 has a malformed po_date"):
+        load_exports(spark, write_csv_exports(tmp_path / "next", malformed), str(output), strict)
+    assert Tables(spark, str(output)).submissions.count() == 8
+
+
 def test_a_refresh_words_its_alerts(spark, data, output, example_dir):
     SnapshotHistory(spark, str(output / "history")).start_from(Tables(spark, example_dir).history)
     run = refresh_month(spark, data, str(output), settings=Settings(alerts=AlertLimits()))
@@ -64,7 +103,8 @@ def test_a_refresh_words_its_alerts(spark, data, output, example_dir):
 def test_a_stopped_or_retried_run_is_recorded_once(spark, data, output, example_dir):
     history = SnapshotHistory(spark, str(output / "history"))
     history.start_from(Tables(spark, example_dir).history)
-    snapshot_commit = 10
+    # The tables, the export, the briefing and seven reports are published before the snapshot.
+    snapshot_commit = 11
     with stop_at_commit(snapshot_commit):
         run_scorecard(spark, data, str(output), "2026-07", run_id=RUN_ID)
     assert len(list((output / "history").iterdir())) == 2 and history.extent().snapshots == 1
@@ -98,6 +138,14 @@ def test_a_missing_column_stops_a_load_before_any_write(spark, example_dir, outp
     assert not output.exists()
 
 
+def test_a_parquet_table_without_a_required_column_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, EXAMPLE)
+    file = f"{folder}/supplier_master.parquet"
+    pq.write_table(pq.read_table(file).drop_columns("country"), file)
+    with pytest.raises(MissingColumns, match="supplier_master.*country"):
+        reports()["warehouse_load"](spark, folder)
+
+
 def test_an_unreadable_history_stops_the_job_and_stays_as_it_is(spark, data, output, example_dir):
     SnapshotHistory(spark, str(output / "history")).start_from(Tables(spark, example_dir).history)
     # The file is ruined on purpose for this test.

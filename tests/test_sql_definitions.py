@@ -31,7 +31,8 @@ def test_awkward_tables_without_broadcasts(spark, awkward_dir, name, capsys):
     assert not [step for step in (*UNSCALABLE_STEPS, "BroadcastExchange") if step in plan]
 
 
-@pytest.mark.parametrize("name", REPORTS)
+# An empty briefing still has its headings, and is tested with the other briefings.
+@pytest.mark.parametrize("name", [name for name in REPORTS if name != "briefing_document"])
 def test_empty_tables(spark, empty_dir, name):
     if name in DEFINITIONS:
         check(spark, name, empty_dir)

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from quayside.operators.together import run_together
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from quayside.sources.versions import Versions
@@ -42,7 +43,8 @@ def test_a_folder_with_other_content_is_left_alone(spark, tmp_path):
 
 
 def test_a_label_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(ValueError, match="may only hold"), Versions(spark, tmp_path).publish("../x"):
+    versions = Versions(spark, tmp_path)
+    with pytest.raises(ValueError, match="may only hold"), versions.publish("../x"):
         pass
 
 
@@ -57,7 +59,8 @@ def test_upserts_replace_by_key_through_compaction(spark, tmp_path):
         assert len(table.versions_in_use()) <= 2
     assert tuples(table.read(as_of=2)) == [(None, 1), ("a", 1), ("b", 2)]
     assert tuples(table.keys_written_after(4)) == [(None,), ("c",)]
-    assert tuples(table.rows_for(pairs(spark, (None, 0), ("a", 0), ("a", 1)))) == [(None, 4), ("a", 3)]
+    wanted = pairs(spark, (None, 0), ("a", 0), ("a", 1))
+    assert tuples(table.rows_for(wanted)) == [(None, 4), ("a", 3)]
 
 
 def test_a_stopped_upsert_leaves_the_last_state(spark, tmp_path):
@@ -86,3 +89,10 @@ def test_a_scope_discards_only_its_own_scratch(spark):
         assert inside.exists()
     after = Path(scratch_folder(spark))
     assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
+
+
+def test_a_scope_covers_actions_that_run_side_by_side(spark):
+    with scratch_scope():
+        folders = run_together(spark, [lambda: Path(scratch_folder(spark))] * 2)
+        assert all(folder.exists() for folder in folders)
+    assert not any(folder.exists() for folder in folders)

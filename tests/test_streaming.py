@@ -96,7 +96,9 @@ def tables(spark, awkward_dir):
 
 
 def test_enriched_orders(spark, tmp_path, awkward, tables):
-    feed = Feed(spark, tmp_path, EnrichedOrders, [PURCHASE_ORDERS], tables.suppliers, tables.tariffs)
+    feed = Feed(
+        spark, tmp_path, EnrichedOrders, [PURCHASE_ORDERS], tables.suppliers, tables.tariffs
+    )
     stored = feed.deliver_roughly(*thirds(awkward["purchase_orders"]))
     assert tuples(as_doubles(stored, SOURCE_DECIMALS)) == tuples(po_enriched(spark, tables.folder))
 
@@ -160,7 +162,8 @@ def test_defect_matches(spark, tmp_path, awkward, tables):
         dates = finding["detected_date"], found.get("actual_delivery_date")
         days = (dates[0] - dates[1]).days if all(dates) else None
         expected.add((finding["defect_id"], found.get("supplier_id"), days))
-    assert tuples(stored, "defect_id", "order_supplier_id", "days_after_delivery") == sorted(expected)
+    found = tuples(stored, "defect_id", "order_supplier_id", "days_after_delivery")
+    assert found == sorted(expected)
 
 
 def test_order_lifecycles(spark, tmp_path, awkward, tables):
