@@ -1,7 +1,9 @@
 """Each command, started the way a user would."""
 
 import json
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -77,3 +79,8 @@ def test_stream_and_merge_a_drop(command, spark, example_dir, tmp_path):
     )
     command("merge-drop", inbox, tmp_path / "orders", 1)
     assert DroppedOrders(spark, str(tmp_path / "orders")).read().count() == 7
+
+
+def test_every_report_is_described_in_the_documentation():
+    text = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`\*\*", text, re.MULTILINE) == list(reports())
