@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import population_stdev, ratio, square
-from quayside.functions.records import named, record
+from quayside.functions.records import named, one_row_each, record
 from quayside.orders.cleaning import is_delivered, known_lead_time
 from quayside.sources.scratch import stage
 
@@ -115,19 +115,15 @@ def place_safety_stock(priced_orders: DataFrame, network: Network = Network()) -
             duty_factor=F.greatest(1 + F.max("base_effective_rate").cast("double"), F.lit(0.0)),
         ),
     )
-    upstream_choices = product((False, True), repeat=2)
-    placements = [_placement(network, (*upstream, True)) for upstream in upstream_choices]
-    cheapest = F.array_min(F.array(*placements))["levels"]
-    return lines.select(*SUPPLY_LINE, "daily_demand", "price", F.inline(cheapest)).select(
-        *SUPPLY_LINE,
-        "echelon",
-        "daily_demand",
-        "covered_days",
-        "safety_stock",
-        *named(
-            stock_value_usd=F.col("price") * F.col("relative_value"),
-            annual_holding_cost_usd=F.col("price") * F.col("relative_cost"),
-        ),
+    choices = product((False, True), repeat=2)
+    cheapest = F.least(*[_placement(network, *choice) for choice in choices])
+    levels = _levels(network, F.col("cheapest.at_supplier"), F.col("cheapest.at_hub"))
+    value = F.col("safety_stock") * F.col("unit_value") * F.col("price")
+    costs = named(stock_value_usd=value, annual_holding_cost_usd=value * F.col("holding_rate"))
+    return (
+        lines.withColumn("cheapest", cheapest)
+        .select("*", one_row_each(levels))
+        .select(*SUPPLY_LINE, "echelon", "daily_demand", "covered_days", "safety_stock", *costs)
     )
 
 
@@ -145,28 +141,32 @@ def _echelons(network: Network) -> list[_Echelon]:
     ]
 
 
-def _placement(network: Network, holds_stock: tuple[bool, ...]) -> Column:
-    """The cost and the levels of one placement, as a struct that sorts by cost."""
+def _placement(network: Network, at_supplier: bool, at_hub: bool) -> Column:
+    """One choice of the upstream levels that hold stock, as a struct that sorts by its cost."""
+    cost = sum(
+        level["safety_stock"] * level["unit_value"] * level["holding_rate"]
+        for level in _levels(network, F.lit(at_supplier), F.lit(at_hub))
+    )
+    return record(cost=cost, at_supplier=at_supplier, at_hub=at_hub)
+
+
+def _levels(network: Network, at_supplier: Column, at_hub: Column) -> list[Column]:
+    """The stock at each level. One that holds none passes its days on to the next."""
     factor = NormalDist().inv_cdf(network.service_level)
     demand_variance = ratio(F.col("squared_units"), F.col("span_days"))
-    days = variance = cost = zero = F.lit(0.0)
+    days = variance = F.lit(0.0)
     levels = []
-    for echelon, holds in zip(_echelons(network), holds_stock):
+    for echelon, holds in zip(_echelons(network), (at_supplier, at_hub, F.lit(True))):
         days, variance = days + echelon.days, variance + echelon.variance
-        covered = stock = zero
-        if holds:
-            need = echelon.locations * days * demand_variance + F.pow("daily_demand", 2) * variance
-            covered, stock = days, factor * F.sqrt(need)
-            days = variance = zero
-        value = stock * echelon.unit_value
-        cost += value * echelon.holding_rate
+        need = echelon.locations * days * demand_variance + F.pow("daily_demand", 2) * variance
         levels.append(
             record(
                 echelon=echelon.name,
-                covered_days=covered,
-                safety_stock=stock,
-                relative_value=value,
-                relative_cost=value * echelon.holding_rate,
+                covered_days=F.when(holds, days).otherwise(0.0),
+                safety_stock=F.when(holds, factor * F.sqrt(need)).otherwise(0.0),
+                unit_value=echelon.unit_value,
+                holding_rate=float(echelon.holding_rate),
             )
         )
-    return record(cost=cost, levels=F.array(*levels))
+        days, variance = (F.when(holds, 0.0).otherwise(left) for left in (days, variance))
+    return levels

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,12 @@ def penalties(
 def risk_score(
     model: RiskModel, exposure: Column | None = None, stdev: Column | None = None
 ) -> Column:
-    """The weighted sum of the unrounded penalties, as a decimal with one place."""
-    parts = penalties(model, exposure, stdev)
+    """The score of a group's totals; the further arguments are those of ``penalties``."""
+    return weighted_score(penalties(model, exposure, stdev), model)
+
+
+def weighted_score(parts: Mapping[str, Column], model: RiskModel) -> Column:
+    """The weighted sum of four unrounded penalties, as a decimal with one place."""
     points = sum(weight * parts[name] for name, weight in model.weights.items())
     return F.round(points.cast(f"decimal(38,{NOISE_FREE_PLACES})"), 1)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import as_doubles, or_zero, share
@@ -150,16 +150,15 @@ def score_under_profiles(
     totals: DataFrame, profiles: Mapping[str, RiskModel] = PROFILES, baseline: str = "default"
 ) -> DataFrame:
     """Score and rank every supplier under each profile, and compare tiers with the baseline."""
-    usual_tier = risk_tier(risk_score(profiles[baseline]), profiles[baseline])
-    outcomes = []
-    for name, model in profiles.items():
-        score = risk_score(model)
-        outcomes.append(record(profile=name, risk_score=score, rag_status=risk_tier(score, model)))
-    scores = stage(
-        totals.withColumn("usual_tier", usual_tier).select(
-            "supplier_id", "usual_tier", one_row_each(outcomes)
-        )
-    )
+    columns = {name: f"score_{position}" for position, name in enumerate(profiles)}
+    scored = totals.withColumns({columns[name]: risk_score(profiles[name]) for name in profiles})
+
+    def outcome(name: str) -> Column:
+        score = F.col(columns[name])
+        return record(profile=name, risk_score=score, rag_status=risk_tier(score, profiles[name]))
+
+    usual_tier = outcome(baseline)["rag_status"].alias("usual_tier")
+    scores = stage(scored.select("supplier_id", usual_tier, one_row_each(map(outcome, profiles))))
     return with_ranks(scores, ["profile"], {"risk_rank": "risk_score"}, "supplier_id").select(
         "profile",
         "supplier_id",
