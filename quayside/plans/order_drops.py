@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import or_zero
-from quayside.functions.records import named
+from quayside.functions.records import named, record
 from quayside.orders.cleaning import CLEAN_COLUMNS, standardise
 from quayside.sources.keyed_table import KeyedTable
 
@@ -15,40 +14,33 @@ class DroppedOrders:
     """A stored table with the first submission of every order seen in any drop so far.
 
     A submission stands once in one drop, but drops may be merged in any order and any number of
-    times: each stored order remembers the drops that it has already been counted from.
+    times: an order keeps one tally per drop, and a tally that comes again is the same one.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, ["po_id"])
+        self.table = KeyedTable(spark, folder, ["po_id"], _across_drops)
 
     def merge(self, submissions: DataFrame, drop_no: int) -> None:
-        """Merge one drop of raw rows. Only its orders are written, and all of them or none."""
+        """Merge one drop of raw rows, whole or not at all, without reading earlier drops."""
         image = F.struct(*[name for name in CLEAN_COLUMNS if name != "po_id"])
-        summary = named(
-            image=F.min_by(image, "row_seq"),
-            drops=F.array(F.lit(drop_no)),
-            submissions=F.count("*"),
-        )
-        arrived = standardise(submissions).groupBy("po_id").agg(*summary)
-        if self.table.exists():
-            arrived = _added_to(self.table.rows_for(submissions), arrived, drop_no)
-        self.table.upsert(arrived, f"drop-{drop_no}")
+        tally = record(drop_no=drop_no, submissions=F.count("*"))
+        summary = named(image=F.min_by(image, "row_seq"), tallies=F.array(tally))
+        orders = standardise(submissions).groupBy("po_id").agg(*summary)
+        self.table.upsert(orders, f"drop-{drop_no}")
 
     def read(self) -> DataFrame:
         """The clean orders, with the first and last drop that held each and its submissions."""
-        drops = named(first_drop=F.array_min("drops"), last_drop=F.array_max("drops"))
-        return self.table.read().select("po_id", "image.*", *drops, "submissions")
-
-
-def _added_to(stored: DataFrame, arrived: DataFrame, drop_no: int) -> DataFrame:
-    """The new state of the arrived orders, less those that have been counted from this drop."""
-    before = stored.select("po_id", F.struct("image", "drops", "submissions").alias("stored"))
-    earlier_drops = F.coalesce("stored.drops", F.array())
-    stays = F.col("stored.image.row_seq") < F.col("image.row_seq")
-    merged = named(
-        image=F.when(stays, F.col("stored.image")).otherwise(F.col("image")),
-        drops=F.array_union(earlier_drops, "drops"),
-        submissions=F.col("submissions") + or_zero("stored.submissions"),
-    )
-    joined = arrived.join(before, "po_id", "left")
-    return joined.where(~F.array_contains(earlier_drops, drop_no)).select("po_id", *merged)
+        none = F.lit(0).cast("long")
+        arrivals = named(
+            first_drop=F.array_min("tallies.drop_no"),
+            last_drop=F.array_max("tallies.drop_no"),
+            submissions=F.aggregate("tallies.submissions", none, lambda so_far, n: so_far + n),
+        )
+        return self.table.read().select("po_id", "image.*", *arrivals)
+
+
+def _across_drops(orders: DataFrame) -> DataFrame:
+    """Each order's earliest submission in any drop, and its tally from each of them."""
+    tallies = F.array_distinct(F.flatten(F.collect_list("tallies")))
+    combined = named(image=F.min_by("image", "image.row_seq"), tallies=tallies)
+    return orders.groupBy("po_id").agg(*combined)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named
@@ -15,6 +15,9 @@ from quayside.settings import RiskModel
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import stage
 
+# An update's place among those of its order. Rows from the export have nulls, which sort first.
+SEQUENCE = ("changed_at", "update_id")
+
 
 class OrderBook:
     """A stored table with the latest image of every order.
@@ -24,41 +27,53 @@ class OrderBook:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, ["po_id"])
+        self.table = KeyedTable(spark, folder, ["po_id"], _latest_images)
 
     def load_export(self, submissions: DataFrame) -> None:
         """Fill an empty book with the clean orders of an export."""
         if self.table.exists():
             raise ValueError(f"{self.table.versions.folder} already holds orders")
-        untouched = named(
-            change_type="unchanged",
-            update_id=F.lit(None).cast("long"),
+        origin = named(
             changed_at=F.lit(None).cast("timestamp"),
+            update_id=F.lit(None).cast("long"),
+            exported=True,
         )
-        orders = clean_orders(submissions).select(*STANDARD_COLUMNS, *untouched)
-        self.table.replace(orders, "export")
+        self.table.replace(clean_orders(submissions).select(*STANDARD_COLUMNS, *origin), "export")
 
     def apply(self, updates: DataFrame) -> None:
-        """Upsert a batch of whole order images. Only the orders that it changes are written."""
-        latest = first_per_key(updates, ["po_id"], [F.desc("changed_at"), F.desc("update_id")])
-        version = F.struct("changed_at", "update_id")
-        stored = self.table.rows_for(updates).select(
-            "po_id", *named(stored_type=F.col("change_type"), stored_version=version)
+        """Upsert a batch of whole order images. Only the orders that it changes are written.
+
+        A stored row can only beat an update if it changed no earlier than the batch's oldest, so
+        the batch is compared with those recent rows and not with the whole book.
+        """
+        sequence, stored = F.struct(*SEQUENCE), F.col("stored")
+        oldest = updates.agg(F.min("changed_at")).scalar()
+        rivals = (
+            self.table.written_rows()
+            .where(F.col("changed_at") >= oldest)
+            .groupBy("po_id")
+            .agg(F.max(sequence).alias("stored"))
         )
-        from_export = F.col("stored_type").isin("unchanged", "updated")
         newer = (
-            latest.join(stored, "po_id", "left")
-            .where(F.col("stored_version.update_id").isNull() | (version > F.col("stored_version")))
-            .withColumn("change_type", F.when(from_export, "updated").otherwise("inserted"))
+            first_per_key(updates, ["po_id"], [F.desc(name) for name in SEQUENCE])
+            .join(rivals, "po_id", "left")
+            .where(stored.isNull() | (sequence > stored))
         )
-        self.table.upsert(standardise(newer), "updates")
+        images = standardise(newer).select(*STANDARD_COLUMNS, *SEQUENCE, *named(exported=False))
+        self.table.upsert(images, "updates")
 
     def read(self) -> DataFrame:
         """All orders; ``change_type`` says whether the feed inserted, updated or left each."""
-        return self.table.read()
+        change_type = (
+            F.when(F.col("update_id").isNull(), "unchanged")
+            .when(F.col("exported"), "updated")
+            .otherwise("inserted")
+            .alias("change_type")
+        )
+        return self.table.read().select(*STANDARD_COLUMNS, change_type, "update_id", "changed_at")
 
     def version(self) -> int:
-        """A number that rises with every change to the book."""
+        """A number that rises with every write to the book."""
         return self.table.versions_in_use()[0].number
 
     def suppliers_touched_after(self, version: int) -> DataFrame:
@@ -68,6 +83,15 @@ class OrderBook:
         return then.unionByName(now).select("supplier_id").distinct()
 
 
+def _latest_images(images: DataFrame) -> DataFrame:
+    """Each order's latest image, marked as ``exported`` if any of them is.
+
+    An order has at most one image per stored version, so its window is always small.
+    """
+    marked = images.withColumn("exported", F.max("exported").over(Window.partitionBy("po_id")))
+    return first_per_key(marked, ["po_id"], [F.desc(name) for name in SEQUENCE])
+
+
 class StoredScorecard:
     """A stored scorecard that knows which version of an order book it reflects."""
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.joins import join_null_safe, union_all
+from quayside.operators.joins import fits_broadcast, join_null_safe, union_all
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.versions import Version, Versions
 
@@ -21,9 +21,12 @@ MAX_CHANGE_SETS = 32
 class KeyedTable:
     """The last full copy of a table and the change sets published since.
 
-    An upsert writes its own rows only, so its cost follows the batch and not the table. Readers
-    lay the change sets over the full copy; after ``max_change_sets`` of them a new full copy is
-    written, which keeps reading cheap.
+    An upsert writes its own rows and reads no others, so its cost follows the batch and not the
+    table. Readers lay the change sets over the full copy; after ``max_change_sets`` of them a new
+    full copy is written, which keeps reading cheap.
+
+    Of several rows with one key, the one written last counts. Where the order of writing must not
+    matter, pass a ``combine`` that reduces such rows to one per key, with the same columns.
     """
 
     def __init__(
@@ -31,11 +34,13 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.key = list(key)
+        self.combine = combine
         self.max_change_sets = max_change_sets
         self._schema: StructType | None = None
 
@@ -57,7 +62,7 @@ class KeyedTable:
         return stored
 
     def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
-        """Add ``rows``, one per key, in place of any with those keys; return them as stored."""
+        """Add ``rows``, which hold each key once, and return them as stored."""
         if not self.exists():
             return self.replace(rows, label)
         with self.versions.publish(CHANGES + label) as path:
@@ -69,13 +74,17 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table now, or as it was at version number ``as_of``."""
-        *change_sets, full_copy = self.versions_in_use(as_of)
-        rows = self._scan([full_copy])
+        *change_sets, full_copy = in_use = self.versions_in_use(as_of)
         if not change_sets:
-            return rows
+            return self._scan([full_copy])
         changed_keys = self._scan(change_sets).select(*self.key)
-        untouched = join_null_safe(rows, changed_keys, self.key, "left_anti")
-        return untouched.unionByName(self._newest(self._numbered(change_sets)))
+        if not fits_broadcast(changed_keys):
+            return self._one_per_key(self._numbered(in_use))
+        # Few keys have changed, so all other rows can pass without a shuffle.
+        untouched = join_null_safe(self._scan([full_copy]), changed_keys, self.key, "left_anti")
+        if self.combine is None:
+            return untouched.unionByName(self._one_per_key(self._numbered(change_sets)))
+        return untouched.unionByName(self.rows_for(changed_keys, as_of))
 
     def rows_for(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored rows with the keys found in ``batch``.
@@ -85,7 +94,7 @@ class KeyedTable:
         """
         keys = batch.select(*self.key).distinct()
         stored = self._numbered(self.versions_in_use(as_of))
-        return self._newest(join_null_safe(stored, keys, self.key, "left_semi"))
+        return self._one_per_key(join_null_safe(stored, keys, self.key, "left_semi"))
 
     def written_rows(self) -> DataFrame:
         """A plain scan of the files in use, replaced rows included: cheap, and fit for counts."""
@@ -122,5 +131,7 @@ class KeyedTable:
             for version in versions
         )
 
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")
+    def _one_per_key(self, numbered: DataFrame) -> DataFrame:
+        if self.combine is None:
+            return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")
+        return self.combine(numbered.drop("_version"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,12 @@ class StreamJob:
     """
 
     key: Sequence[str]
+    # How the table settles rows with one key; without it, the later batch wins.
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self.spark, self.folder, self.interval = spark, folder, interval
-        self.table = KeyedTable(spark, f"{folder}/table", self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.combine)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store one batch, which ``label`` identifies; by default its rows are upserted."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import standard_date, utc_date
 from quayside.functions.numbers import ratio
 from quayside.functions.records import named
-from quayside.orders.cleaning import CLEAN_COLUMNS, is_delivered, standardise
+from quayside.orders.cleaning import first_submissions, is_delivered, standardise
 from quayside.orders.pricing import ENRICHED_COLUMNS, price_orders, with_origin
 from quayside.quality.audit import has_inconsistent_incoterm
 from quayside.scoring.measures import TOTALS, quotient, summed_totals, with_rounded_measures
@@ -30,11 +30,12 @@ LATE_AFTER_DAYS = 7
 class EnrichedOrders(StreamJob):
     """Keeps the dashboard's table of clean, priced orders.
 
-    The stream's state holds each order's first submission so far, and a batch writes only the
-    orders that it names.
+    The stream has no state and a batch reads no earlier order. Each stores its own first
+    submissions, and the table keeps the earliest of any that name the same order.
     """
 
     key = ("po_id",)
+    combine = staticmethod(first_submissions)
 
     def start(
         self,
@@ -44,12 +45,13 @@ class EnrichedOrders(StreamJob):
         like: DataFrame | None = None,
     ) -> StreamingQuery:
         """Start or resume cleaning and pricing a stream of raw order rows."""
-        image = F.struct(*[name for name in CLEAN_COLUMNS if name != "po_id"])
-        firsts = standardise(submissions).groupBy("po_id").agg(F.min_by(image, "row_seq"))
-        orders = firsts.toDF("po_id", "image").select("po_id", "image.*")
-        priced = price_orders(orders, suppliers, tariffs, like=like)
+        priced = price_orders(standardise(submissions), suppliers, tariffs, "row_seq", like)
         return self._start(priced.select(*ENRICHED_COLUMNS))
 
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store the batch's first submission of each order."""
+        self.table.upsert(first_submissions(batch), label)
+
 
 class LiveScorecard(RunningTotals):
     """Keeps every supplier's totals, measures, score and tier. It has no median lead time."""

@@ -1,15 +1,17 @@
 """Published folders, keyed tables and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators.together import run_together
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from quayside.sources.versions import Versions
-from tests.support import Stopped, stop_at_commit, tuples
+from tests.support import LIKE_A_CLUSTER, Stopped, session_options, stop_at_commit, tuples
 
 
 def pairs(spark, *rows):
@@ -63,6 +65,29 @@ def test_upserts_replace_by_key_through_compaction(spark, tmp_path):
     assert tuples(table.rows_for(wanted)) == [(None, 4), ("a", 3)]
 
 
+@pytest.mark.parametrize("options", [{}, LIKE_A_CLUSTER])
+def test_a_combining_table_ignores_the_order_of_writing(spark, tmp_path, options):
+    def lowest(rows):
+        return rows.groupBy("key").agg(F.min("value").alias("value"))
+
+    table = KeyedTable(spark, tmp_path, ["key"], lowest, max_change_sets=2)
+    expected = {}
+    with session_options(spark, options):
+        for batch in ({"a": 2, None: 1}, {"a": 3, "b": 5}, {"b": 4, None: 7}, {"a": 1}, {"b": 6}):
+            table.upsert(pairs(spark, *batch.items()))
+            expected |= {key: min(value, expected.get(key, value)) for key, value in batch.items()}
+            assert Counter(tuples(table.read())) == Counter(expected.items())
+
+
+def test_an_upsert_reads_no_stored_rows(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], lambda rows: rows.distinct())
+    table.upsert(pairs(spark, ("a", 1)))
+    # The stored files are ruined on purpose for this test, so that reading them would fail.
+    for part in tmp_path.glob("*/part-*"):
+        part.write_bytes(b"not Parquet at all")
+    assert tuples(table.upsert(pairs(spark, ("a", 2)))) == [("a", 2)]
+
+
 def test_a_stopped_upsert_leaves_the_last_state(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(pairs(spark, ("a", 1)), "one")
