@@ -21,7 +21,8 @@ from quayside.plans.warehouse import Warehouse, control_totals
 from quayside.session import build_session
 from quayside.settings import Settings
 from quayside.sources import schemas
-from quayside.sources.csv_files import write_csv
+from quayside.sources.csv_files import publish_csv, write_csv
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.tables import HISTORY, WAREHOUSE, Tables
 from quayside.sources.versions import Versions
 from quayside.streaming.defects import DefectMatches
@@ -78,6 +79,8 @@ def load(args: Namespace) -> None:
 def sql(args: Namespace) -> None:
     """Answer a SQL query over the stored tables and the view clean_purchase_orders."""
     warehouse = Warehouse.open(build_session(), f"{args.output}/{WAREHOUSE}")
+    for name in args.view:
+        reports()[name](warehouse.spark, args.output).createOrReplaceTempView(name)
     _deliver(warehouse.sql(args.query), args)
 
 
@@ -88,6 +91,14 @@ def report(args: Namespace) -> None:
     _deliver(function(build_session(), args.tables, **options), args)
 
 
+def publish(args: Namespace) -> None:
+    """Compute reports from an output folder and publish each as CSV in OUTPUT/reports/NAME."""
+    spark = build_session()
+    for name in args.names:
+        with scratch_scope():
+            print(publish_csv(reports()[name](spark, args.output), f"{args.output}/reports/{name}"))
+
+
 def _option(function: Callable[..., Any], text: str) -> tuple[str, Any]:
     """Read NAME=VALUE in the type of the parameter's default; all but text is given as JSON."""
     name, _, value = text.partition("=")
@@ -183,11 +194,14 @@ def build_parser() -> ArgumentParser:
             job.add_argument("--tag", help="name of the snapshot")
             job.add_argument("--run-id", help="a run with this id is recorded only once")
     query = add("sql", sql, output=output, query="SQL text")
+    by_name = {"choices": reports(), "metavar": "NAME"}
+    query.add_argument("--view", action="append", default=[], help="a report to query", **by_name)
 
     one = add("report", report)
-    one.add_argument("name", choices=reports(), metavar="name", help="see the list command")
+    one.add_argument("name", help="see the list command", **by_name)
     one.add_argument("tables", help=tables)
     one.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    add("publish", publish, output=output).add_argument("names", nargs="+", **by_name)
     add("list", list_reports)
 
     live = add("stream", stream)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.delivery import lead_times, open_orders, stock
+from quayside.delivery import lead_times, open_orders, shifts, stock
 from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
 from quayside.sources.tables import Tables
@@ -38,6 +38,15 @@ def lead_time_clipped_volatility(spark: SparkSession, data_dir: str) -> DataFram
     return lead_times.clipped_volatility(orders_of(Tables(spark, data_dir)))
 
 
+def on_time_shifts(spark: SparkSession, data_dir: str, min_z: float = 3.5) -> DataFrame:
+    """Suppliers whose punctuality changed for good, and the month in which it did.
+
+    One row per such supplier. A scorecard averages over all orders, so a long good record can
+    keep a supplier that has started to fail from ever raising an alert.
+    """
+    return shifts.punctuality_shifts(orders_of(Tables(spark, data_dir)), min_z)
+
+
 def open_order_ageing(spark: SparkSession, data_dir: str, as_of: str = "2026-06-30") -> DataFrame:
     """Open and in-transit orders by days overdue, with the spend and duty still to come.
 

@@ -9,16 +9,6 @@ from quayside.functions.text import strip
 
 # Spark's cast also takes '2025-1-5', '2025' and the year 0, so the shape is checked first.
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Ten bytes, with both hyphens in place and a digit at each end. If Spark's cast takes such text
-# it also matches ISO_DAY, and this check costs a third as much.
-PLAIN_DAY = """
-    octet_length({0}) = 10
-    AND {0} >= '0001'
-    AND substr(binary({0}), 5, 1) = binary('-')
-    AND substr(binary({0}), 8, 1) = binary('-')
-    AND substr(binary({0}), 10, 1) >= binary('0')
-    AND substr(binary({0}), 10, 1) <= binary('9')
-"""
 SECONDS_PER_DAY = 86_400
 
 
@@ -28,9 +18,11 @@ def iso_date(text: Column) -> Column:
 
 
 def standard_date(name: str) -> Column:
-    """``iso_date`` of the text column ``name``, with white space around the text ignored."""
-    plain = F.expr(PLAIN_DAY.format(name))
-    return F.when(plain, F.col(name).try_cast("date")).otherwise(iso_date(strip(name)))
+    """``iso_date`` of the text column ``name``, with white space around the text ignored.
+
+    Stripping costs more than parsing, so only text that does not parse as it stands is stripped.
+    """
+    return F.coalesce(iso_date(F.col(name)), iso_date(strip(name)))
 
 
 def utc_date(moment: Column | str) -> Column:

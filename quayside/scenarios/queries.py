@@ -11,22 +11,30 @@ from quayside.orders.pricing import priced_orders
 from quayside.scenarios import orders, suppliers
 from quayside.scenarios.spend_at_risk import spend_at_risk
 from quayside.scoring.scorecard import scorecard_of, totals_of
-from quayside.settings import RiskModel
+from quayside.settings import DOMESTIC_COUNTRY, RiskModel
 from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
 
 
-def scenario_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_results(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """Every supplier's delivered spend under every scenario, with the change from today.
 
     One row per scenario and supplier. A scenario adds to the supplier's tariff exposure or
     replaces it; domestic suppliers pay no duty under any.
     """
     tables = Tables(spark, data_dir)
-    return as_doubles(suppliers.price_scenarios(scorecard_of(tables), tables.scenarios))
+    results = suppliers.price_scenarios(scorecard_of(tables), tables.scenarios, domestic_country)
+    return as_doubles(results)
 
 
-def scenario_matrix(spark: SparkSession, data_dir: str, names: Sequence[str] = ()) -> DataFrame:
+def scenario_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (),
+    domestic_country: str = DOMESTIC_COUNTRY,
+) -> DataFrame:
     """Landed spend by scenario and supplier name, with each scenario's total.
 
     One row per scenario and name. Given ``names``, it is turned into a sheet with one row per
@@ -34,64 +42,80 @@ def scenario_matrix(spark: SparkSession, data_dir: str, names: Sequence[str] = (
     """
     tables = Tables(spark, data_dir)
     scorecard = stage(scorecard_of(tables).select(*suppliers.SCORECARD_INPUTS))
-    matrix = suppliers.spend_matrix(suppliers.price_scenarios(scorecard, tables.scenarios))
+    results = suppliers.price_scenarios(scorecard, tables.scenarios, domestic_country)
+    matrix = suppliers.spend_matrix(results)
     return suppliers.wide_matrix(matrix, names) if names else as_doubles(matrix)
 
 
-def scenario_portfolio_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_portfolio_impact(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """What each scenario does to total cost, and which supplier it hits hardest.
 
     One row per scenario, summed over suppliers and so not from one blended rate.
     """
     tables = Tables(spark, data_dir)
-    results = suppliers.price_scenarios(scorecard_of(tables), tables.scenarios)
+    results = suppliers.price_scenarios(scorecard_of(tables), tables.scenarios, domestic_country)
     return as_doubles(suppliers.portfolio_impact(results))
 
 
 def scenario_selected(
-    spark: SparkSession, data_dir: str, scenario_name: str = "Trade freeze"
+    spark: SparkSession,
+    data_dir: str,
+    scenario_name: str = "Trade freeze",
+    domestic_country: str = DOMESTIC_COUNTRY,
 ) -> DataFrame:
     """Landed spend under one chosen scenario, per supplier and in total.
 
     It starts from unrounded figures, so a rate that stays gives a change of exactly 0.
     """
     tables = Tables(spark, data_dir)
-    return suppliers.one_scenario(totals_of(tables), tables.scenarios, scenario_name)
+    totals = totals_of(tables)
+    return suppliers.one_scenario(totals, tables.scenarios, scenario_name, domestic_country)
 
 
 def scenario_tier_shifts(
-    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+    spark: SparkSession,
+    data_dir: str,
+    model: RiskModel = RiskModel(),
+    domestic_country: str = DOMESTIC_COUNTRY,
 ) -> DataFrame:
     """The suppliers whose risk tier would change under each scenario.
 
     One row per scenario and supplier that it moves, for better or worse.
     """
     tables = Tables(spark, data_dir)
-    return suppliers.tier_shifts(totals_of(tables), tables.scenarios, model)
+    return suppliers.tier_shifts(totals_of(tables), tables.scenarios, model, domestic_country)
 
 
-def scenario_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_measures(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """The dashboard's scenario measures by country, category and month, and overall.
 
     One row per scenario and group, with the scenario applied to the group's blended exposure.
     """
     tables = Tables(spark, data_dir)
-    return orders.blended_measures(priced_orders(tables), tables.scenarios)
+    return orders.blended_measures(priced_orders(tables), tables.scenarios, domestic_country)
 
 
-def scenario_order_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_order_level(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """Each scenario applied to every order's own rate, for delivered and for open orders.
 
     One row per scenario, book ('delivered' or 'on_order'), origin and tariff code.
     """
     tables = Tables(spark, data_dir)
-    return orders.reprice_books(priced_orders(tables), tables.scenarios)
+    return orders.reprice_books(priced_orders(tables), tables.scenarios, domestic_country)
 
 
-def tariff_spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def tariff_spend_at_risk(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """The range of spend per category if each country may fall under any scenario.
 
     One row per supplier category, with the expected and worst spend and three quantiles.
     """
     tables = Tables(spark, data_dir)
-    return spend_at_risk(scorecard_of(tables), tables.scenarios)
+    return spend_at_risk(scorecard_of(tables), tables.scenarios, domestic_country)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.orders.pricing import priced_orders
+from quayside.settings import DOMESTIC_COUNTRY
 from quayside.sources.tables import Tables
 from quayside.sourcing import offers, switching
 from quayside.sourcing.concentration import concentration
+from quayside.sourcing.spend_bridge import spend_bridge
 
 
 def quoted_vs_landed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,13 +29,24 @@ def cost_per_good_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.good_unit_costs(priced_orders(tables), tables.defects)
 
 
-def breakeven_tariff_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakeven_tariff_rate(
+    spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
+) -> DataFrame:
     """The tariff rate at which each foreign origin stops being cheaper than domestic supply.
 
     One row per tariff code and foreign origin. The rate is negative where the origin is dearer
     even without duty.
     """
-    return offers.breakeven_rates(priced_orders(Tables(spark, data_dir)))
+    return offers.breakeven_rates(priced_orders(Tables(spark, data_dir)), domestic_country)
+
+
+def landed_spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's quarterly change in landed spend, split into volume, price, mix and duty.
+
+    One row per tariff code and order quarter that follows a quarter with purchases. It shows
+    whether a move to cheaper suppliers was eaten up by their duty.
+    """
+    return spend_bridge(priced_orders(Tables(spark, data_dir)))
 
 
 def sourcing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_load_and_query(command, tmp_path):
     assert "|N/A|" in command("sql", tmp_path, "SELECT min(USMCA_Qualifying) AS q FROM suppliers")
 
 
+def test_reports_can_be_queried_and_published_after_a_load(command, spark, tmp_path):
+    output = tmp_path / "output"
+    command("load", write_csv_exports(tmp_path / "data", EXAMPLE), output)
+    question = "SELECT max(composite_risk_score) FROM supplier_scorecard"
+    assert "61.3" in command("sql", output, question, "--view", "supplier_scorecard")
+    paths = command("publish", output, "kpi_on_time", "scorecard_with_total").split()
+    assert [spark.read.csv(path, header=True).count() for path in paths] == [3, 5]
+
+
 def test_reports_take_options(command, spark, example_dir, tmp_path):
     options = ["--option", 'model={"red_from": 70}', "--parquet", tmp_path / "out"]
     command("report", "supplier_scorecard", example_dir, *options)

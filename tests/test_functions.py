@@ -55,7 +55,7 @@ def parse_day(text):
         return None
 
 
-def test_no_two_wrong_characters_slip_past_the_quick_date_check(spark):
+def test_no_two_wrong_characters_slip_past_the_date_check(spark):
     # Every text is made up for the test, by overwriting two characters of a real date.
     texts = ["0000-01-01", "0001-01-01", " 2024-02-29\t", "2024-1-2é", "2024-01-é", ""]
     for i, j in combinations(range(10), 2):

@@ -46,6 +46,12 @@ def test_a_chosen_scenario_totals_exactly(spark, example_dir, name, delta):
     assert tuples(rows, "base_spend", "delta_vs_current") == [(33_000, delta)]
 
 
+def test_another_country_can_be_the_domestic_one(spark, example_dir):
+    rows = scenarios.scenario_selected(spark, example_dir, "Flat half", domestic_country="Farland")
+    rates = dict(tuples(rows, "supplier_id", "scenario_new_rate"))
+    assert (rates["HOME"], rates["FAR"]) == (0.5, 0)
+
+
 def test_a_long_scenario_list_gives_the_same_rows(spark, awkward_dir, monkeypatch):
     inline = tuples(scenarios.scenario_results(spark, awkward_dir))
     monkeypatch.setattr(rule, "MAX_INLINE_SCENARIOS", 2)
