@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -61,15 +61,15 @@ class Settings:
 
     The exposure alert is off by default: one change of tariff law would raise it for every
     supplier of a country at once. ``strict_dates`` makes a malformed order or promised date
-    stop the job instead of becoming null. Turn ``line_breaks_in_csv`` off if no exported field
-    holds a line break: large files can then be split among tasks.
+    stop the job instead of becoming null. ``single_line_exports`` names the inputs in which no
+    field holds a line break, so that their files can be split among tasks.
     """
 
     risk: RiskModel = RiskModel()
     alerts: AlertLimits = AlertLimits(exposure_rise=None)
     domestic_country: str = DOMESTIC_COUNTRY
     strict_dates: bool = False
-    line_breaks_in_csv: bool = True
+    single_line_exports: Collection[str] = ()
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

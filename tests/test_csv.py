@@ -83,7 +83,7 @@ def test_arrival_order_survives_splitting_large_files(spark, exports, monkeypatc
         "spark.sql.files.openCostInBytes": "1",
     }
     with session_options(spark, small_splits):
-        records = read_csv_folder(spark, str(exports), line_breaks=False)["purchase_orders"]
+        records = read_csv_folder(spark, str(exports), ["purchase_orders"])["purchase_orders"]
         assert records.select(F.spark_partition_id()).distinct().count() > 10
         found = tuples(arrival_log(records), "arrival_no", "po_id", "is_first_occurrence")
     assert found == [(n + 1, po_id, int(n < 1_500)) for n, po_id in enumerate(ids)]
@@ -92,10 +92,12 @@ def test_arrival_order_survives_splitting_large_files(spark, exports, monkeypatc
 def test_a_line_break_that_was_ruled_out_fails(spark, exports):
     (exports / "purchase_orders.csv" / "1.csv").write_text(order_lines('"two\nlines"'))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_csv_folder(spark, str(exports), line_breaks=False)["purchase_orders"].collect()
+        read_csv_folder(spark, str(exports), ["purchase_orders"])["purchase_orders"].collect()
 
 
 def test_missing_inputs_are_named(spark, exports):
+    with pytest.raises(ValueError, match="'invoices'"):
+        read_csv_folder(spark, str(exports), single_line=["invoices"])
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_csv_folder(spark, str(exports / "nowhere"))
     with pytest.raises(FileNotFoundError, match="purchase_orders.csv"):

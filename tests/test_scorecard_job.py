@@ -75,7 +75,7 @@ def test_reports_on_an_output_folder_start_from_its_clean_orders(
 
 
 def test_a_load_that_fails_on_a_date_leaves_the_last_one_in_place(spark, data, output, tmp_path):
-    strict = Settings(strict_dates=True, line_breaks_in_csv=False)
+    strict = Settings(strict_dates=True, single_line_exports=["purchase_orders"])
     load_exports(spark, data, str(output), strict)
     malformed = EXAMPLE | {"purchase_orders": [order(1, po_date="01/02/2025")]}
     with pytest.raises(Exception, match="PO-1 has a malformed po_date"):
