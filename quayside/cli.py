@@ -22,6 +22,7 @@ from quayside.session import build_session
 from quayside.settings import Settings
 from quayside.sources import schemas
 from quayside.sources.csv_files import publish_csv, write_csv
+from quayside.sources.order_files import ingest_lines, read_lines
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.tables import HISTORY, WAREHOUSE, Tables
 from quayside.sources.versions import Versions
@@ -39,7 +40,7 @@ STREAMS = {
     "windows": (DeliveryWindows, [schemas.PURCHASE_ORDERS], [schemas.SUPPLIERS]),
     "defects": (DefectMatches, [schemas.PURCHASE_ORDERS, schemas.DEFECTS], []),
     "lifecycle": (OrderLifecycles, [schemas.UPDATES], []),
-    "watchlist": (Watchlist, [schemas.HISTORY], []),
+    "watchlist": (Watchlist, [schemas.STORED_HISTORY], []),
 }
 
 
@@ -150,6 +151,13 @@ def stream(args: Namespace) -> None:
     _deliver(job.read(), args)
 
 
+def ingest(args: Namespace) -> None:
+    """Load order files with differing headers, and quarantine the lines that cannot be loaded."""
+    stored = ingest_lines(read_lines(build_session(), args.files), args.output)
+    print(f"Loaded {stored.accepted.count()} lines. Quarantined:")
+    stored.quarantined.groupBy("outcome").count().show()
+
+
 def merge_drop(args: Namespace) -> None:
     """Merge one Parquet drop of raw order rows into a stored table of clean orders."""
     spark = build_session()
@@ -216,6 +224,7 @@ def build_parser() -> ArgumentParser:
         target.add_argument("--csv", metavar="NEW_FOLDER", help="write all rows, not a preview")
         target.add_argument("--parquet", metavar="NEW_FOLDER", help="write all rows, not a preview")
 
+    add("ingest", ingest, files="folder with CSV order files", output=output)
     drop = add("merge-drop", merge_drop, drop="Parquet file or folder", output=output)
     drop.add_argument("number", type=int, help="the drop's number; merging it again does nothing")
     imported = add("import-history", import_history, source="JSON file or folder", output=output)

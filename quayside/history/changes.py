@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import exact, or_zero
 from quayside.functions.records import record
+from quayside.operators.joins import lookup
+from quayside.operators.running import number_rows
 from quayside.operators.top_rows import first_per_key
 from quayside.settings import RiskModel
+from quayside.sources.scratch import stage
 
 # The compared columns of a snapshot, by the stem of their names in a comparison.
 COMPARED = {
@@ -27,6 +30,7 @@ CHANGE_COLUMNS = (
     "on_time_rate_delta",
     "defect_rate_delta",
 )
+MAX_INLINE_RUNS = 1_000
 
 
 def figures(*more: str) -> Column:
@@ -67,11 +71,19 @@ def last_run(history: DataFrame) -> DataFrame:
 def records_in_sequence(history: DataFrame) -> DataFrame:
     """The winning records with ``runs_ago``: 0 in the last run, 1 in the one before, and so on.
 
-    A supplier has at most one such record per run, so a window over them is always small.
+    A supplier has at most one such record per run, so a window over them is always small. Up to
+    ``MAX_INLINE_RUNS`` run numbers go into the plan as a constant, and more are joined.
     """
-    newest_first = history.agg(F.sort_array(F.collect_set("run_no"), asc=False)).scalar()
-    runs_ago = F.array_position(newest_first, F.col("run_no")) - 1
-    return winning_records(history).withColumn("runs_ago", runs_ago)
+    records, runs = winning_records(history), history.select("run_no").distinct()
+    newest_first = [F.desc("run_no")]
+    listed = [run_no for (run_no,) in runs.orderBy(newest_first).take(MAX_INLINE_RUNS + 1)]
+    if len(listed) > MAX_INLINE_RUNS:
+        places = stage(number_rows(runs, newest_first, "place"))
+        placed = lookup(records, places, ["run_no"], "supplier_id")
+    else:
+        place = F.array_position(F.lit(listed).cast("array<long>"), F.col("run_no"))
+        placed = records.withColumn("place", place)
+    return placed.withColumn("runs_ago", F.col("place") - 1).drop("place")
 
 
 def changes_since_last_run(scorecard: DataFrame, history: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 HIDDEN = ("_", ".")
 
@@ -42,6 +43,14 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def scanned_file_name() -> Column:
+    """In a scan of files, the name of the one that a row is from.
+
+    Spark reports it URL-encoded, but with plus signs that do not stand for blanks.
+    """
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def literal(path: str) -> str:
     """A path that Spark's readers will take as it stands and not as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -79,12 +79,12 @@ class KeyedTable:
             return self._scan([full_copy])
         changed_keys = self._scan(change_sets).select(*self.key)
         if not fits_broadcast(changed_keys):
-            return self._one_per_key(self._numbered(in_use))
+            return self._one_per_key(in_use)
         # Few keys have changed, so all other rows can pass without a shuffle.
         untouched = join_null_safe(self._scan([full_copy]), changed_keys, self.key, "left_anti")
         if self.combine is None:
-            return untouched.unionByName(self._one_per_key(self._numbered(change_sets)))
-        return untouched.unionByName(self.rows_for(changed_keys, as_of))
+            return untouched.unionByName(self._one_per_key(change_sets))
+        return untouched.unionByName(self._one_per_key(in_use, changed_keys))
 
     def rows_for(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored rows with the keys found in ``batch``.
@@ -92,9 +92,7 @@ class KeyedTable:
         The stored files are narrowed down to those keys first, which takes no shuffle of the
         table as long as the keys are few enough to broadcast.
         """
-        keys = batch.select(*self.key).distinct()
-        stored = self._numbered(self.versions_in_use(as_of))
-        return self._one_per_key(join_null_safe(stored, keys, self.key, "left_semi"))
+        return self._one_per_key(self.versions_in_use(as_of), batch.select(*self.key).distinct())
 
     def written_rows(self) -> DataFrame:
         """A plain scan of the files in use, replaced rows included: cheap, and fit for counts."""
@@ -125,13 +123,16 @@ class KeyedTable:
         paths = [version.path for version in versions]
         return self.spark.read.schema(self._stored_schema()).parquet(*paths)
 
-    def _numbered(self, versions: Sequence[Version]) -> DataFrame:
-        return union_all(
-            self._scan([version]).withColumn("_version", F.lit(version.number))
-            for version in versions
-        )
+    def _one_per_key(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        """The row that counts among these versions, for every key or only for the given ones."""
 
-    def _one_per_key(self, numbered: DataFrame) -> DataFrame:
-        if self.combine is None:
-            return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")
-        return self.combine(numbered.drop("_version"))
+        def scan(some: Sequence[Version]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
+
+        if self.combine is not None:
+            return self.combine(scan(versions))
+        numbered = union_all(
+            scan([version]).withColumn("_version", F.lit(version.number)) for version in versions
+        )
+        return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")

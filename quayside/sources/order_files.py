@@ -1,17 +1,19 @@
 """Loading branch sites' order files, whose headers differ and whose lines may be damaged.
 
-The input has one row per line: ``file_name``, ``line_no`` and ``line_text``.
+The files are worked on as a table with one row per line: ``file_name``, ``line_no`` and
+``line_text``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import raw_fields, unquote
 from quayside.functions.records import named
 from quayside.operators.joins import lookup
 from quayside.operators.top_rows import first_per_key
+from quayside.sources import files
 from quayside.sources.quarantine import Sorted, publish_sorted
 from quayside.sources.schemas import ORDER_COLUMNS, PURCHASE_ORDERS
 from quayside.sources.scratch import stage
@@ -45,6 +47,30 @@ NUMBER_SHAPES = {
 LOADED = "loaded"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder, numbered from 1 within each file.
+
+    A large file is read in splits. Only their line counts are brought together, to shift the
+    numbers that each task gave its own lines.
+    """
+    split = ["file_name", "split_start"]
+    found = named(
+        file_name=files.scanned_file_name(),
+        split_start=F.col("_metadata.file_block_start"),
+        position=F.monotonically_increasing_id(),
+        line_text=F.col("value"),
+    )
+    lines = stage(spark.read.text(files.literal(folder)).select(*found))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = stage(
+        lines.groupBy(*split)
+        .agg(*named(size=F.count("*"), last=F.max("position")))
+        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return lookup(lines, shifts, split, "position").select("file_name", line_no, "line_text")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line with its ``names``, and whether they make the file ``accepted``."""
     text = F.regexp_replace("line_text", r"\A\x{FEFF}", "")

@@ -20,8 +20,8 @@ from quayside.scoring.measures import TOTALS, quotient, summed_totals, with_roun
 from quayside.scoring.risk import with_score
 from quayside.scoring.scorecard import for_every_supplier
 from quayside.settings import RiskModel
-from quayside.streaming.first_submissions import RunningTotals
 from quayside.streaming.job import StreamJob
+from quayside.streaming.running_totals import RunningTotals
 
 WINDOW_WEEKS = 4
 LATE_AFTER_DAYS = 7

@@ -127,9 +127,8 @@ def resampled_scores(rows, times, generator):
     draws = generator.integers(len(rows), size=(times, len(rows)))
     on_time, days, base, duty, defective = values.T[:, draws]
     exposure = np.divide(duty.sum(1), base.sum(1), out=np.zeros(times), where=base.sum(1) > 0)
-    return 30 * (1 - on_time.mean(1)) + np.minimum(days.std(1), 20) + 25 * (
-        exposure + defective.mean(1)
-    )
+    delivery_points = 30 * (1 - on_time.mean(1)) + np.minimum(days.std(1), 20)
+    return delivery_points + 25 * (exposure + defective.mean(1))
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
@@ -198,11 +197,12 @@ def test_the_audit_sample_depends_on_the_seed_but_not_on_row_order(spark, awkwar
 
 
 @pytest.mark.parametrize(
-    "network", [
+    "network",
+    [
         Network(),
         Network(sites=40, hub_holding_rate=0.05),
         Network(supplier_holding_rate=0.01),
-    ]
+    ],
 )
 def test_no_split_of_the_lead_time_is_cheaper_than_the_chosen_stock(spark, tmp_path, network):
     lines = [(20, 5), (30, 9), (46, 1), (24, 30)]
@@ -218,9 +218,8 @@ def test_no_split_of_the_lead_time_is_cheaper_than_the_chosen_stock(spark, tmp_p
 
     def stock(share, extra_days=0, locations=1):
         days = share * statistics.mean(waits) + extra_days
-        spread = locations * days * demand_variance + demand**2 * share * statistics.pvariance(
-            waits
-        )
+        time_variance = share * statistics.pvariance(waits)
+        spread = locations * days * demand_variance + demand**2 * time_variance
         return factor * math.sqrt(spread)
 
     costs = []

@@ -9,7 +9,10 @@ import pytest
 
 from quayside.catalogue import reports
 from quayside.cli import main
+from quayside.history.store import SnapshotHistory, record_snapshot
 from quayside.plans.order_drops import DroppedOrders
+from quayside.sources.order_files import HEADER_NAMES
+from quayside.sources.tables import Tables
 from tests.support import tuples, write_csv_exports
 from tests.worked_example import EXAMPLE
 
@@ -35,9 +38,8 @@ def test_import_refresh_and_find_the_export(command, tmp_path):
     (tmp_path / "old.json").write_text(json.dumps([run]))
     (tmp_path / "settings.json").write_text(json.dumps({"risk": {"yellow_from": 1}}))
 
-    assert "Imported 1 records" in command(
-        "import-history", tmp_path / "old.json", output, "--single-file"
-    )
+    printed = command("import-history", tmp_path / "old.json", output, "--single-file")
+    assert "Imported 1 records" in printed
     printed = command(
         "refresh", data, output, "--tag", "2026-07", "--settings", tmp_path / "settings.json"
     )
@@ -47,9 +49,8 @@ def test_import_refresh_and_find_the_export(command, tmp_path):
 
 
 def test_load_and_query(command, tmp_path):
-    assert "clean_purchase_orders" in command(
-        "load", write_csv_exports(tmp_path / "data", EXAMPLE), tmp_path
-    )
+    data = write_csv_exports(tmp_path / "data", EXAMPLE)
+    assert "clean_purchase_orders" in command("load", data, tmp_path)
     assert "|N/A|" in command("sql", tmp_path, "SELECT min(USMCA_Qualifying) AS q FROM suppliers")
 
 
@@ -66,9 +67,8 @@ def test_reports_take_options(command, spark, example_dir, tmp_path):
     options = ["--option", 'model={"red_from": 70}', "--parquet", tmp_path / "out"]
     command("report", "supplier_scorecard", example_dir, *options)
     assert ("Red",) not in tuples(spark.read.parquet(str(tmp_path / "out")), "rag_status")
-    assert "37100.0" in command(
-        "report", "scenario_selected", example_dir, "--option", "scenario_name=Ten more"
-    )
+    chosen = "scenario_name=Ten more"
+    assert "37100.0" in command("report", "scenario_selected", example_dir, "--option", chosen)
     with pytest.raises(SystemExit, match="unknown option"):
         command("report", "dq_audit", example_dir, "--option", "colour=red")
 
@@ -83,13 +83,32 @@ def test_stream_and_merge_a_drop(command, spark, example_dir, tmp_path):
     inbox = tmp_path / "inbox" / "purchase_orders"
     inbox.mkdir(parents=True)
     shutil.copy(f"{example_dir}/purchase_orders.parquet", inbox)
-    assert "61.3" in command(
-        "stream", "scorecard", inbox.parent, tmp_path / "live", "--tables", example_dir
-    )
+    live = tmp_path / "live"
+    assert "61.3" in command("stream", "scorecard", inbox.parent, live, "--tables", example_dir)
     command("merge-drop", inbox, tmp_path / "orders", 1)
     assert DroppedOrders(spark, str(tmp_path / "orders")).read().count() == 7
 
 
+def test_order_files_are_ingested_with_a_quarantine(command, tmp_path):
+    # The last line is cut short on purpose for this test.
+    lines = [",".join(HEADER_NAMES), *[",".join("7" * len(HEADER_NAMES))] * 2, "7,7"]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "site.csv").write_text("\n".join(lines))
+    printed = command("ingest", tmp_path / "files", tmp_path / "out")
+    assert "Loaded 2 lines" in printed and "|malformed|1|" in printed.replace(" ", "")
+
+
+def test_the_watchlist_reads_old_and_newly_stored_snapshots(command, spark, example_dir, tmp_path):
+    tables, history = Tables(spark, example_dir), SnapshotHistory(spark, str(tmp_path / "history"))
+    history.start_from(tables.history)
+    record_snapshot(tables, history, "2026-07")
+    inbox = tmp_path / "inbox" / "scorecard_history"
+    shutil.copytree(max((tmp_path / "history").iterdir()), inbox / "2026-07")
+    shutil.copy(f"{example_dir}/scorecard_history.parquet", inbox)
+    printed = command("stream", "watchlist", inbox.parent, tmp_path / "live")
+    assert "|FAR|7|Red|61.3|2|5|1|7|" in printed.replace(" ", "")
+
+
 def test_every_report_is_described_in_the_documentation():
     text = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
     assert re.findall(r"^- \*\*`(\w+)`\*\*", text, re.MULTILINE) == list(reports())

@@ -11,7 +11,7 @@ from quayside.quality.rules import validate_orders
 from quayside.sources import csv_folder
 from quayside.sources.csv_files import publish_csv, read_published_csv
 from quayside.sources.csv_folder import read_csv_folder
-from quayside.sources.order_files import ingest_lines
+from quayside.sources.order_files import ingest_lines, read_lines
 from quayside.sources.schemas import MissingColumns
 from quayside.sources.tables import Tables
 from tests.support import session_options, tuples, write_csv_exports
@@ -137,3 +137,16 @@ def test_quarantined_lines_keep_their_text(spark, awkward_dir, tmp_path):
         ("file_rejected",),
         ("malformed",),
     }
+
+
+def test_lines_of_split_files_get_their_true_numbers(spark, tmp_path):
+    texts = {"site 1+2.csv": order_lines(*map(str, range(700))), "b.csv": "x\r\n\r\ny"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = tuples(read_lines(spark, str(tmp_path)))
+    assert found == sorted(
+        (name, number, line)
+        for name, text in texts.items()
+        for number, line in enumerate(text.splitlines(), start=1)
+    )

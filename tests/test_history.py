@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 
 from quayside import AlertLimits
-from quayside.history import json_import
-from quayside.history.queries import history_alerts, scorecard_backfill
+from quayside.history import changes, json_import
+from quayside.history.queries import history_alerts, history_diffs, scorecard_backfill
 from quayside.history.store import SnapshotHistory, record_snapshot
 from quayside.sources.tables import Tables
 from tests.support import tuples, utc, write_tables
@@ -33,6 +33,12 @@ def test_changes_exactly_on_a_limit_raise_alerts(spark, tmp_path, limits, rules)
     assert [number for (number,) in tuples(alerts, "rule_no")] == rules
 
 
+def test_a_long_history_gives_the_same_changes(spark, awkward_dir, monkeypatch):
+    inline = tuples(history_diffs(spark, awkward_dir))
+    monkeypatch.setattr(changes, "MAX_INLINE_RUNS", 2)
+    assert inline and tuples(history_diffs(spark, awkward_dir)) == inline
+
+
 def test_a_run_may_span_documents_and_refreshes_go_on_from_it(spark, tmp_path, example_dir):
     newer = {
         "entry_no": 9,
