@@ -10,17 +10,13 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.sizes import fits_broadcast
+
 EVEN_PARTS = 16
 MAX_COMMON_KEYS = 1_000
 PARTS_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,

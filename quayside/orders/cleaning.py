@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import standard_date
 from quayside.functions.numbers import or_zero
 from quayside.functions.text import phrase, strip, strip_title, strip_upper
+from quayside.operators.sizes import fills_cluster
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.schemas import (
     DELIVERED,
@@ -99,12 +100,13 @@ def first_submissions(submissions: DataFrame) -> DataFrame:
 def clean_orders(submissions: DataFrame, strict_dates: bool = False) -> DataFrame:
     """One standardised row per order. With ``strict_dates`` a bad order or promised date fails.
 
-    Rows are normally cleaned before the shuffle, which then carries numbers in place of date
-    text. The strict check needs that text, and must not see discarded submissions.
+    A large export is cleaned before the shuffle, which then carries numbers in place of date
+    text. A small one is read by only a few tasks, so it is cleaned afterwards, on all cores.
     """
-    if strict_dates:
-        return standardise(refuse_malformed_dates(first_submissions(submissions)))
-    return first_submissions(standardise(submissions))
+    if fills_cluster(submissions) and not strict_dates:
+        return first_submissions(standardise(submissions))
+    firsts = first_submissions(submissions)
+    return standardise(refuse_malformed_dates(firsts) if strict_dates else firsts)
 
 
 def orders_of(tables: Tables) -> DataFrame:

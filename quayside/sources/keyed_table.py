@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.joins import fits_broadcast, join_null_safe, union_all
+from quayside.operators.joins import join_null_safe, union_all
+from quayside.operators.sizes import fits_broadcast
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.versions import Version, Versions
 

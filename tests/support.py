@@ -25,8 +25,10 @@ ALL_TABLES = (
     schemas.REVISIONS,
     schemas.ORDER_LINES,
 )
-# Makes tiny tables take the paths of huge ones: nothing is broadcast and no partitions merge.
+# Makes tiny tables take the paths of huge ones: every file is split, nothing is broadcast and no
+# partitions merge.
 LIKE_A_CLUSTER = {
+    "spark.sql.files.openCostInBytes": "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",

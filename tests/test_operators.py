@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.batches import cut_into_ranges
 from quayside.operators.components import component_roots
-from quayside.operators.joins import fits_broadcast, lookup
+from quayside.operators.joins import lookup
 from quayside.operators.running import (
     BLOCK,
     exact_medians,
@@ -19,6 +19,7 @@ from quayside.operators.running import (
     running_sums,
     with_ranks,
 )
+from quayside.operators.sizes import fits_broadcast
 from quayside.operators.top_rows import first_per_key
 from tests.support import LIKE_A_CLUSTER, session_options, tuples
 

@@ -7,13 +7,22 @@ from pyspark.errors import SparkRuntimeException
 
 from quayside import AlertLimits, RiskModel, Settings
 from quayside.orders.cleaning import clean_orders
-from quayside.orders.queries import po_enriched
+from quayside.orders.queries import po_clean, po_enriched
 from quayside.quality.queries import dq_audit, supplier_duplicate_groups
 from quayside.scenarios import queries as scenarios
 from quayside.scenarios import rule
 from quayside.scoring import queries as scoring
 from quayside.sources.schemas import PURCHASE_ORDERS
-from tests.support import frame, order, supplier, tariff, tuples, write_tables
+from tests.support import (
+    LIKE_A_CLUSTER,
+    frame,
+    order,
+    session_options,
+    supplier,
+    tariff,
+    tuples,
+    write_tables,
+)
 
 
 def test_audit_of_the_example(spark, example_dir):
@@ -189,3 +198,13 @@ def test_the_scorecard_scans_the_orders_once_and_only_the_columns_it_needs(
     ]
     (orders,) = [schema for schema in schemas if "po_id" in schema]
     assert not [name for name in ("product_category", "incoterm", "entered_at") if name in orders]
+
+
+@pytest.mark.parametrize(("options", "early"), [({}, False), (LIKE_A_CLUSTER, True)])
+def test_only_a_large_export_is_cleaned_before_the_shuffle(
+    spark, example_dir, capsys, options, early
+):
+    with session_options(spark, options):
+        po_clean(spark, example_dir).explain()
+    _, below_shuffle = capsys.readouterr().out.split("Exchange")
+    assert ("lead_time_days" in below_shuffle) == early
