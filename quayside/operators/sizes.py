@@ -10,6 +10,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def allows_broadcast(rows: DataFrame) -> bool:
+    """Whether broadcast joins are not turned off in the session of ``rows``."""
+    return _settings(rows).autoBroadcastJoinThreshold() >= 0
+
+
 def fills_cluster(rows: DataFrame) -> bool:
     """Whether files of this size are read in at least one split for every core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

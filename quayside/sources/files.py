@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +56,17 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it is already there."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URL that names its file system."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    return system.makeQualified(location).toString()
+
+
+def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fail if it is already there."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
 
 
 class TemporaryFolder:

@@ -76,7 +76,7 @@ class Versions:
 
     def commit(self, path: str) -> None:
         """The single step that makes a written version visible."""
-        files.touch(self.spark, f"{path}/{MARKER}")
+        files.create(self.spark, f"{path}/{MARKER}")
 
     def _parse(self, path: str) -> Version:
         name = FOLDER_NAME.fullmatch(files.base_name(path))

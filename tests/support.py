@@ -148,21 +148,6 @@ def assert_same_table(actual, expected):
             assert same, f"{name}: {a!r} != {b!r} in {ours}"
 
 
-@contextmanager
-def session_options(spark, options):
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from quayside.orders.ledger import arrival_log
 from quayside.orders.queries import bi_export
 from quayside.quality.rules import validate_orders
+from quayside.session import session_options
 from quayside.sources import csv_folder
 from quayside.sources.csv_files import publish_csv, read_published_csv
 from quayside.sources.csv_folder import read_csv_folder
 from quayside.sources.order_files import ingest_lines, read_lines
 from quayside.sources.schemas import MissingColumns
 from quayside.sources.tables import Tables
-from tests.support import session_options, tuples, write_csv_exports
+from tests.support import tuples, write_csv_exports
 from tests.worked_example import EXAMPLE
 
 REST = "Supplier_ID,Product_Category,HS_Code,PO_Date,Quantity,Unit_Cost_USD,Promised_Delivery_Date"

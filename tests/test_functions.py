@@ -16,7 +16,8 @@ from quayside.functions.csv_text import raw_fields, unquote
 from quayside.functions.dates import iso_date, standard_date, utc_date, year_month, year_quarter
 from quayside.functions.numbers import population_stdev, rounded_mean, rounded_ratio, square
 from quayside.functions.text import WHITE_SPACE, fixed_point, strip, title_case
-from tests.support import session_options, utc
+from quayside.session import session_options
+from tests.support import utc
 
 
 def apply(spark, function, *columns):

@@ -21,7 +21,8 @@ from quayside.operators.running import (
 )
 from quayside.operators.sizes import fits_broadcast
 from quayside.operators.top_rows import first_per_key
-from tests.support import LIKE_A_CLUSTER, session_options, tuples
+from quayside.session import session_options
+from tests.support import LIKE_A_CLUSTER, tuples
 
 
 @pytest.fixture(autouse=True)

@@ -8,10 +8,11 @@ from quayside.operators.running import number_rows
 from quayside.orders.cleaning import clean_orders
 from quayside.orders.pricing import price_orders
 from quayside.scoring.scorecard import score_suppliers, scorecard_of
+from quayside.session import session_options
 from quayside.sources.csv_files import publish_csv, read_published_csv
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.tables import Tables
-from tests.support import LIKE_A_CLUSTER, session_options, tuples
+from tests.support import LIKE_A_CLUSTER, tuples
 
 
 @pytest.fixture(autouse=True)

@@ -12,12 +12,12 @@ from quayside.quality.queries import dq_audit, supplier_duplicate_groups
 from quayside.scenarios import queries as scenarios
 from quayside.scenarios import rule
 from quayside.scoring import queries as scoring
+from quayside.session import session_options
 from quayside.sources.schemas import PURCHASE_ORDERS
 from tests.support import (
     LIKE_A_CLUSTER,
     frame,
     order,
-    session_options,
     supplier,
     tariff,
     tuples,

@@ -4,7 +4,8 @@ import pytest
 
 from quayside.catalogue import reports
 from quayside.definitions import read_definitions, standalone_sql
-from tests.support import LIKE_A_CLUSTER, assert_same_table, run_sql, session_options
+from quayside.session import session_options
+from tests.support import LIKE_A_CLUSTER, assert_same_table, run_sql
 
 REPORTS = reports()
 DEFINITIONS = read_definitions()

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.together import run_together
+from quayside.session import session_options
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from quayside.sources.versions import Versions
-from tests.support import LIKE_A_CLUSTER, Stopped, session_options, stop_at_commit, tuples
+from tests.support import LIKE_A_CLUSTER, Stopped, stop_at_commit, tuples
 
 
 def pairs(spark, *rows):
