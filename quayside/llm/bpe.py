@@ -29,8 +29,6 @@ from quayside.llm.words import byte_classes
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut text into pieces, which merges never cross.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The bytes with which no white space begins in UTF-8.
-STARTS_NO_SPACE = byte_classes(rb"[^\x00-\x20\xc2\xe1-\xe3]")
 MEMO_ENTRIES = 600_000
 MEMO_KEY_BYTES = 40
 
@@ -45,7 +43,10 @@ def default_path() -> str:
 
 
 class _Memo(dict):
-    """A table of bounded size that fills itself from a function."""
+    """A table of bounded size that fills itself from a function.
+
+    When it is full the newest entries go, since the frequent keys were among the first to come.
+    """
 
     def __init__(self, function: Callable, worth_keeping: Callable = lambda key: True) -> None:
         super().__init__()
@@ -55,7 +56,8 @@ class _Memo(dict):
         value = self.function(key)
         if self.worth_keeping(key):
             if len(self) >= MEMO_ENTRIES:
-                self.clear()
+                for _ in range(MEMO_ENTRIES // 4):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -149,13 +151,10 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Null is empty, and a special token's text becomes its id.
 
-        Texts are first cut into chunks of about a word, before every blank that must start a
-        piece. Each distinct chunk is encoded once.
+        Texts are first cut into chunks of about a word, and each distinct chunk is encoded once.
         """
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        solid = np.frombuffer(data[1:].tobytes().translate(self._joins_blank), bool)
-        is_cut[: len(solid)] = (data[:-1] == ord(" ")) & solid
+        is_cut = self._sure_borders(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_array(data, cuts).dictionary_encode()
@@ -176,16 +175,27 @@ class Tokenizer:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
+    def _sure_borders(self, data: np.ndarray) -> np.ndarray:
+        """Places where two bytes show that a piece starts, whatever stands around them."""
+        content, reserved = data.tobytes(), list(b"".join(self.special))
+
+        def matching(pattern: bytes, outside_special: bool = True) -> np.ndarray:
+            table = np.frombuffer(byte_classes(pattern), bool).copy()
+            table[reserved] &= not outside_special
+            return np.frombuffer(content.translate(table.tobytes()), bool)
+
+        is_cut = np.zeros(len(data) + 1, bool)
+        # A blank before a byte with which no white space begins in UTF-8.
+        is_cut[:-2] = (data[:-1] == ord(" ")) & matching(rb"[^\x00-\x20\xc2\xe1-\xe3]")[1:]
+        # An ASCII letter before any other ASCII character.
+        letters = matching(rb"[A-Za-z]", outside_special=False)
+        is_cut[1:-1] |= letters[:-1] & matching(rb"[^A-Za-z\x80-\xff]")[1:]
+        return is_cut
+
     @cached_property
     def _backtracker(self) -> Backtracker:
         return Backtracker(self.table.to_pylist(), self.merges)
 
-    @cached_property
-    def _joins_blank(self) -> bytes:
-        """For each byte, whether it surely starts a piece together with a blank before it."""
-        openers = {spelling[0] for spelling in self.special}
-        return bytes(sure and value not in openers for value, sure in enumerate(STARTS_NO_SPACE))
-
     @cached_property
     def _known(self) -> _Memo:
         return _Memo(self._encode_chunk, lambda chunk: len(chunk) <= MEMO_KEY_BYTES)
