@@ -5,7 +5,7 @@ bucket's hub alone, which connects most of a family of near copies in linear wor
 those pairs of a bucket are tried that are still in different components. The components are the
 same as if every pair of every bucket had been tried, and no bucket is ever cut short.
 
-``may_match`` is a cheap test on the ``facts`` of two members that no similar pair fails. It runs
+``may_match`` is a cheap test on two members' struct ``facts`` that no similar pair fails. It runs
 inside the join, so the pairs that it rules out never become rows.
 """
 
@@ -24,16 +24,19 @@ PairTest = Callable[[Column, Column], Column]
 TILE_MEMBERS = 1_024
 
 
-def hub_pairs(members: DataFrame, may_match: PairTest | None = None) -> DataFrame:
-    """Distinct pairs of a ``node`` and ``other``, the lowest-ranking member of a bucket of its."""
+def hub_pairs(members: DataFrame, may_match: PairTest | None = None) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs of a ``node`` and ``other``, the lowest-ranking member of a bucket of its.
+
+    Also returns the members that have a pair left to try then, which no hub has.
+    """
     hub = F.min(F.struct("rank", "node", *(["facts"] if may_match else []))).alias("hub")
     hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("members"))
     hubs = hubs.where(F.col("members") > 1)
     placed = lookup(members, hubs, ["bucket"], "node", "inner", like=members)
-    pairs = placed.where(F.col("node") != F.col("hub.node"))
-    if may_match:
-        pairs = pairs.where(may_match(F.col("facts"), F.col("hub.facts")))
-    return settle(pairs.select("node", F.col("hub.node").alias("other")).distinct())
+    placed = settle(placed.where(F.col("node") != F.col("hub.node")))
+    hopeful = placed.where(may_match(F.col("facts"), F.col("hub.facts"))) if may_match else placed
+    pairs = settle(hopeful.select("node", F.col("hub.node").alias("other")).distinct())
+    return pairs, placed.where(F.col("members") > 2).drop("hub", "members")
 
 
 def open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -67,25 +70,30 @@ def crossing_pairs(
     A bucket's outsiders meet its members in tiles of bounded size, which spreads a large bucket
     over as many tasks as it needs.
     """
+    facts = members.select("facts.*").columns
+    # Plain columns, because the join reads them for every pair of a tile.
+    flat = members.select("*", "facts.*")
 
-    def tiled(rows: DataFrame, own: str, opposite: str, name: str) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, opposite: str, end: str) -> DataFrame:
         own_tiles, opposite_tiles = (F.ceil(F.col(side) / tile_members) for side in (own, opposite))
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("node"), own_tiles).alias(f"tile_of_{own}"),
             F.explode(F.sequence(F.lit(0), opposite_tiles - 1)).alias(f"tile_of_{opposite}"),
-            F.struct("node", "root", "outsider", "facts").alias(name),
+            *[F.col(name).alias(f"{end}_{name}") for name in ("node", "root", "outsider", *facts)],
         )
 
-    outsiders = tiled(members.where("outsider"), "outsiders", "members", "one")
-    everyone = tiled(members, "members", "outsiders", "two")
-    one, two = F.col("one"), F.col("two")
+    def facts_of(end: str) -> Column:
+        return F.struct(*[F.col(f"{end}_{name}").alias(name) for name in facts])
+
+    outsiders = tiled(flat.where("outsider"), "outsiders", "members", "one")
+    everyone = tiled(flat, "members", "outsiders", "two")
+    ends = F.col("one_node"), F.col("two_node")
     pairs = outsiders.join(everyone, ["bucket", "tile_of_outsiders", "tile_of_members"]).where(
-        (one["root"] != two["root"])
-        & (~two["outsider"] | (one["node"] < two["node"]))
-        & may_match(one["facts"], two["facts"])
+        (F.col("one_root") != F.col("two_root"))
+        & (~F.col("two_outsider") | (ends[0] < ends[1]))
+        & may_match(facts_of("one"), facts_of("two"))
     )
-    ends = one["node"], two["node"]
     ordered = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     return settle(ordered.distinct())
 

@@ -95,8 +95,9 @@ def similar_pairs(
 def _classes(docs: DataFrame, words: int, threshold: float, shard_text_bytes: int) -> DataFrame:
     """For each row: ``doc``, ``size`` and ``first``, the lowest ``doc`` of its component."""
     join = _Join(docs, words, threshold, shard_text_bytes)
-    roots = find_roots(join.verify(hub_pairs(join.postings, join.may_match)).drop("similarity"))
-    rest = crossing_pairs(open_members(join.postings, roots), join.may_match)
+    pairs, untried = hub_pairs(join.postings, join.may_match)
+    roots = find_roots(join.verify(pairs).drop("similarity"))
+    rest = crossing_pairs(open_members(untried, roots), join.may_match)
     roots = unite(roots, join.verify(rest).drop("similarity"))
 
     has_words = F.col("size") > 0

@@ -25,7 +25,7 @@ from quayside.operators.joins import lookup
 # Lines are shingled as UTF-32, where a character is found without walking up to it.
 CHARACTER_BYTES = 4
 SHINGLES_PER_ROW = 16
-PARITY_WORDS = 16
+PARITY_WORDS = [f"parity_{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,19 @@ class LineSimilarity:
         if min(self.characters, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("counts must be positive, and the threshold must be in (0, 1]")
 
+    @property
+    def _exact(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def reached_by(self, common: Column, union: Column) -> Column:
-        """Whether a ratio of whole numbers reaches the threshold, without rounding."""
-        exact = Fraction(self.threshold).limit_denominator(10**6)
-        return common.cast("long") * exact.denominator >= union.cast("long") * exact.numerator
+        """Whether two sets link, given the sizes of their intersection and their union."""
+        part, whole = self._exact.as_integer_ratio()
+        return common.cast("long") * whole >= union.cast("long") * part
+
+    def tolerates(self, differing: Column, sizes: Column) -> Column:
+        """The same, given how many shingles are in only one of them and their summed sizes."""
+        share = (1 - self._exact) / (1 + self._exact)
+        return differing.cast("long") * share.denominator <= sizes.cast("long") * share.numerator
 
 
 def dedup_lines(
@@ -149,33 +158,46 @@ def _shingles(line: Column, similarity: LineSimilarity) -> Column:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line, its ``copies`` and the ``buckets`` of its MinHash bands.
 
-    Shingles are generated and folded inside one compiled loop, several to a row, so that only a
-    row per line and task is shuffled. Each shingle is hashed once. The permutations flip
-    different leading bits of that hash, so that they favour different shingles.
+    This is one-permutation MinHash: a shingle's hash picks one of the signature's bins, and each
+    bin keeps its lowest hash. Shingles are generated and folded inside one compiled loop, several
+    to a row, so that only a row per line and task is shuffled.
     """
+    bins = similarity.bands * similarity.rows
+    rank_bits = 63 - bins.bit_length()
+    empty = 1 << rank_bits
+
+    def binned_hash(place: int) -> Column:
+        start = F.least(F.col("start") + CHARACTER_BYTES * place, "last")
+        shingle = _shingle(F.col("encoded"), start, similarity)
+        return F.shiftrightunsigned(shingle, 64 - rank_bits) * bins
+
+    hashes = {f"hash_{place}": binned_hash(place) for place in range(SHINGLES_PER_ROW)}
+
+    def lowest(number: int) -> Column:
+        # Only the hashes of this bin fall below ``empty`` when its number is taken out of them.
+        ranks = ", ".join(f"{name} ^ {number * empty}L" for name in hashes)
+        return F.expr(f"nullif(min(least({empty}L, {ranks})), {empty}L) + {number * empty}L")
+
+    def entry(number: int) -> Column:
+        # An empty bin borrows from the first filled one, in a random order of its own.
+        placed = f"struct(hash(shiftright(found, {rank_bits}), {number}) AS place, found AS found)"
+        borrowed = f"array_min(transform(array_compact(minima), found -> {placed})).found"
+        return F.expr(f"coalesce(minima[{number}], {borrowed})")
+
     encoded = lines.select("node", F.encode("line", "UTF-32").alias("encoded"))
-    encoded = encoded.withColumn("last", _last_start(F.col("encoded"), similarity))
     starts = F.sequence(F.lit(1), "last", F.lit(CHARACTER_BYTES * SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{place}": _shingle(
-            F.col("encoded"), F.least(F.col("start") + CHARACTER_BYTES * place, "last"), similarity
-        )
-        for place in range(SHINGLES_PER_ROW)
-    }
-    count = similarity.bands * similarity.rows
-    masks = [(2**63 - 1) * number // count for number in range(count)]
-    minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks
-    ]
+    copies = F.count_if(F.col("start") == 1).alias("copies")
     bands = [
-        F.xxhash64(F.lit(band), *minima[band :: similarity.bands])
+        F.xxhash64(F.lit(band), *map(entry, range(band, bins, similarity.bands)))
         for band in range(similarity.bands)
     ]
     return (
-        encoded.withColumn("start", F.explode(starts))
+        encoded.withColumn("last", _last_start(F.col("encoded"), similarity))
+        .withColumn("start", F.explode(starts))
         .withColumns(hashes)
         .groupBy("node")
-        .agg(F.count_if(F.col("start") == 1).alias("copies"), F.array(*bands).alias("buckets"))
+        .agg(copies, F.array(*map(lowest, range(bins))).alias("minima"))
+        .select("node", "copies", F.array(*bands).alias("buckets"))
     )
 
 
@@ -189,15 +211,15 @@ def _sharing_a_bucket(signatures: DataFrame) -> DataFrame:
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The roots of the lines, as if all pairs in each bucket had been compared."""
-    roots = find_roots(_verify(hub_pairs(members), texts, similarity))
-    remaining = open_members(members, roots)
+    pairs, untried = hub_pairs(members)
+    roots = find_roots(_verify(pairs, texts, similarity))
+    remaining = open_members(untried, roots)
     parities = _parities(texts.join(remaining, "node", "left_semi"), similarity)
     described = settle(remaining.join(parities, "node"))
 
     def may_match(one: Column, two: Column) -> Column:
-        flipped = (one["parity"][n].bitwiseXOR(two["parity"][n]) for n in range(PARITY_WORDS))
-        differing, sizes = sum(map(F.bit_count, flipped)), one["size"] + two["size"]
-        return similarity.reached_by(sizes - differing, sizes + differing)
+        differing = sum(F.bit_count(one[word].bitwiseXOR(two[word])) for word in PARITY_WORDS)
+        return similarity.tolerates(differing, one["size"] + two["size"])
 
     return unite(roots, _verify(crossing_pairs(described, may_match), texts, similarity))
 
@@ -209,11 +231,16 @@ def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     distinct = F.array_distinct(_shingles(F.col("line"), similarity))
     flips = texts.select("node", F.explode_outer(distinct).alias("shingle")).selectExpr(
-        "node", f"pmod(shingle >> 6, {PARITY_WORDS}) AS word", "1L << int(shingle & 63) AS flip"
+        "node",
+        f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word",
+        "1L << int(shingle & 63) AS flip",
     )
-    words = [F.expr(f"bit_xor(if(word = {word}, flip, 0))") for word in range(PARITY_WORDS)]
-    facts = F.struct(F.count("*").alias("size"), F.array(*words).alias("parity"))
-    return flips.groupBy("node").agg(facts.alias("facts"))
+    words = [
+        F.expr(f"bit_xor(if(word = {number}, flip, 0)) AS {name}")
+        for number, name in enumerate(PARITY_WORDS)
+    ]
+    folded = flips.groupBy("node").agg(F.count("*").alias("size"), *words)
+    return folded.select("node", F.struct("size", *PARITY_WORDS).alias("facts"))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -221,6 +248,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> D
     ends = ("one", "two")
     shingles = {end: _shingles(F.col(end)["line"], similarity) for end in ends}
     sets = with_both_ends(pairs, texts).withColumns(shingles)
-    similar = similarity.reached_by(F.size(F.array_intersect(*ends)), F.size(F.array_union(*ends)))
+    sets = sets.withColumn("common", F.size(F.array_intersect(*ends)))
+    common = F.col("common")
+    # Counting repeats can only lower the similarity, so most links need no count without them.
+    similar = similarity.reached_by(common, sum(map(F.size, ends)) - common)
+    similar |= similarity.reached_by(common, F.size(F.array_union(*ends)))
     measured = settle(sets.select("node", "other", similar.alias("similar")))
     return measured.where("similar").drop("similar")

@@ -43,12 +43,14 @@ def test_a_bucket_pairs_members_with_its_hub_and_then_only_across_components(spa
     members = spark.range(30).select(
         F.lit(0).alias("bucket"), F.col("id").alias("node"), F.abs(F.col("id") - 7).alias("rank")
     )
-    assert tuples(hub_pairs(members)) == [(node, 7) for node in range(30) if node != 7]
+    pairs, untried = hub_pairs(members)
+    assert tuples(pairs) == [(node, 7) for node in range(30) if node != 7]
+    assert tuples(untried, "node") == tuples(pairs, "node")
 
     root_of = {node: 0 for node in range(20)} | {node: 20 for node in range(20, 25)}
     roots = spark.createDataFrame(list(root_of.items()), "node long, root long")
-    described = open_members(members, roots).withColumn("facts", F.lit(True))
-    pairs = crossing_pairs(described, lambda one, two: one & two, tile_members=4)
+    described = open_members(members, roots).withColumn("facts", F.struct("bucket"))
+    pairs = crossing_pairs(described, lambda one, two: one == two, tile_members=4)
     assert tuples(pairs, "other", "node") == [
         (low, high)
         for low, high in combinations(range(30), 2)
