@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import year_month
@@ -11,18 +11,22 @@ from quayside.functions.records import named
 from quayside.operators.top_rows import first_per_key
 from quayside.orders.cleaning import is_delivered
 
-# Deliveries needed on each side of a shift, below which the normal approximation is poor.
-MIN_DELIVERIES = 20
+# How many of a supplier's first and last months with deliveries show where it began and ended.
+EDGE_MONTHS = 3
 Z_PLACES = 6
 
 
 def punctuality_shifts(orders: DataFrame, min_z: float = 3.5) -> DataFrame:
     """Per supplier, the order month that best divides its deliveries by their on-time rate.
 
-    Every month is tried as the divide, with a two-proportion z-test of all orders before it
-    against all from it on. The clearest divide is reported if it reaches ``min_z``, which is set
-    high because many months are tried. Orders are summed per month first, so a supplier's window
-    is no longer than the calendar.
+    Every month of every supplier is tried as the divide, with a likelihood-ratio test of all
+    orders before it against all from it on. Unlike the usual z-test, that does not overrate a few
+    deliveries, so no supplier is too small for it. The clearest divide is reported if its signed
+    root reaches ``min_z``, which is set high because many months are tried.
+
+    The change must also have lasted: the supplier's first months must be nearer to the old rate,
+    and its latest nearer to the new one. Neither end of a dip that passed is reported. Orders are
+    summed per month first, so a supplier's window is no longer than the calendar.
     """
     months = (
         orders.where(is_delivered())
@@ -31,26 +35,50 @@ def punctuality_shifts(orders: DataFrame, min_z: float = 3.5) -> DataFrame:
         .agg(*named(orders=F.count("*"), on_time=F.sum("on_time_flag")))
     )
     supplier = Window.partitionBy("supplier_id")
-    earlier = supplier.orderBy("shift_month").rowsBetween(Window.unboundedPreceding, -1)
-    sides = {}
-    for name in ("orders", "on_time"):
-        before = F.sum(name).over(earlier)
-        sides |= {f"{name}_before": before, f"{name}_after": F.sum(name).over(supplier) - before}
-
-    n_before, n_after = F.col("orders_before"), F.col("orders_after")
-    hits_before, hits_after = F.col("on_time_before"), F.col("on_time_after")
-    rate_before, rate_after = ratio(hits_before, n_before), ratio(hits_after, n_after)
-    pooled = ratio(hits_before + hits_after, n_before + n_after)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / n_before + 1 / n_after))
-    test = named(
-        on_time_rate_before=rate_before,
-        on_time_rate_after=rate_after,
-        z_score=F.round(F.try_divide(rate_after - rate_before, standard_error), Z_PLACES),
-    )
+    forwards, backwards = supplier.orderBy("shift_month"), supplier.orderBy(F.desc("shift_month"))
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edges = {
+        "is_first": F.row_number().over(forwards) <= EDGE_MONTHS,
+        "is_latest": F.row_number().over(backwards) <= EDGE_MONTHS,
+    }
+    stretches = {
+        "before": (earlier, F.lit(True)),
+        "after": (later, F.lit(True)),
+        "first": (earlier, F.col("is_first")),
+        "latest": (later, F.col("is_latest")),
+    }
+    sums = {
+        f"{name}_{stretch}": F.sum(F.when(counts, F.col(name))).over(window)
+        for stretch, (window, counts) in stretches.items()
+        for name in ("orders", "on_time")
+    }
+
+    before, after, first, latest = map(_rate, stretches)
+    direction, halfway = F.signum(after - before), (before + after) / 2
+    margin = F.least(direction * (halfway - first), direction * (latest - halfway))
+    z_score = F.round(direction * F.sqrt(F.abs(_likelihood_ratio())), Z_PLACES)
+    test = named(on_time_rate_before=before, on_time_rate_after=after, z_score=z_score)
     divides = (
-        months.withColumns(sides)
-        .where(F.least(n_before, n_after) >= MIN_DELIVERIES)
-        .select("supplier_id", "shift_month", n_before, n_after, *test)
+        months.withColumns(edges)
+        .withColumns(sums)
+        .where(F.round(margin, Z_PLACES) > 0)
+        .select("supplier_id", "shift_month", "orders_before", "orders_after", *test)
         .where(F.abs("z_score") >= min_z)
     )
     return first_per_key(divides, ["supplier_id"], [F.abs("z_score").desc(), "shift_month"])
+
+
+def _rate(stretch: str) -> Column:
+    return ratio(F.col(f"on_time_{stretch}"), F.col(f"orders_{stretch}"))
+
+
+def _likelihood_ratio() -> Column:
+    """The G statistic of punctual and late deliveries, before and after a divide."""
+
+    def fit(on_time: Column, orders: Column) -> Column:
+        counts = on_time, orders - on_time
+        return sum(F.when(n > 0, n * F.log(ratio(n, orders))).otherwise(0) for n in counts)
+
+    sides = [(F.col(f"on_time_{side}"), F.col(f"orders_{side}")) for side in ("before", "after")]
+    return 2 * (fit(*sides[0]) + fit(*sides[1]) - fit(*map(sum, zip(*sides))))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from decimal import Decimal
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -70,6 +72,30 @@ def rounded_share(part: Column, whole: Column, places: int) -> Column:
     return F.when(whole > 0, rounded_ratio(part, whole, places)).otherwise(0)
 
 
+def relative_change(new: tuple[Column, Column], old: tuple[Column, Column], places: int) -> Column:
+    """One quotient over another, less 1, exactly and then rounded, halves away from zero.
+
+    The cross products of two sums can exceed a decimal's 38 digits, so this is worked out in
+    Python's unbounded fractions and is meant for aggregated rows. It is null where a term is null
+    or a divisor is 0.
+    """
+
+    def one(new_top, new_bottom, old_top, old_bottom) -> Decimal | None:
+        if new_top is None or not (new_bottom and old_top and old_bottom):
+            return None
+        quotient = Fraction(new_top) / Fraction(new_bottom) / Fraction(old_top)
+        steps = (quotient * Fraction(old_bottom) - 1) * 10**places
+        whole = int(abs(steps) + Fraction(1, 2))
+        return Decimal(f"{whole if steps > 0 else -whole}e-{places}")
+
+    @F.arrow_udf(DecimalType(30, places))
+    def each(*terms: pa.Array) -> pa.Array:
+        changes = map(one, *[term.to_pylist() for term in terms])
+        return pa.array(list(changes), pa.decimal128(30, places))
+
+    return each(*new, *old)
+
+
 def square(days: Column) -> Column:
     """The square of a day count, in a type whose sum survives placeholder dates like 9999-12-31."""
     return (days.cast("long") * days).cast("decimal(18,0)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import year_quarter
@@ -15,6 +15,7 @@ from quayside.scoring.measures import order_totals, summed_totals, with_rounded_
 from quayside.scoring.risk import with_score
 from quayside.settings import AlertLimits, RiskModel
 from quayside.sources.schemas import RED
+from quayside.sources.scratch import stage
 
 QUARTER_FLAGS = {
     "tier_changed": alerts.TIER_MIGRATION,
@@ -24,18 +25,19 @@ QUARTER_FLAGS = {
 }
 
 
+def _quarterly_totals(priced_orders: DataFrame, *further_keys: Column) -> DataFrame:
+    dated = is_delivered() & F.col("known_supplier") & F.col("po_date").isNotNull()
+    keys = "supplier_id", F.trunc("po_date", "quarter").alias("quarter"), *further_keys
+    return priced_orders.where(dated).groupBy(*keys).agg(*order_totals())
+
+
 def _scored_quarters(priced_orders: DataFrame, model: RiskModel) -> DataFrame:
     """A scorecard row per known supplier and order quarter with deliveries.
 
     ``prior`` holds the figures of the supplier's previous row, and ``follows`` says whether that
     is of the quarter just before.
     """
-    quarter = F.col("quarter")
-    totals = (
-        priced_orders.where(is_delivered() & F.col("known_supplier") & F.col("po_date").isNotNull())
-        .groupBy("supplier_id", F.trunc("po_date", "quarter").alias("quarter"))
-        .agg(*order_totals())
-    )
+    quarter, totals = F.col("quarter"), _quarterly_totals(priced_orders)
     by_quarter = Window.partitionBy("supplier_id").orderBy(quarter)
     return with_rounded_measures(with_score(totals, model)).withColumns(
         {
@@ -69,18 +71,25 @@ def backtest_tiers(priced_orders: DataFrame, model: RiskModel = RiskModel()) ->
     """Per quarter, how the suppliers of each of the previous quarter's tiers then performed.
 
     If the tiers have any foresight, last quarter's Red suppliers are late and faulty more often
-    than its Green ones. Rates are pooled over the orders of suppliers active in both quarters.
+    than its Green ones. A tier rests only on those of a quarter's orders that had arrived by its
+    end, since nobody could have known more then. Rates are pooled over the next quarter's orders.
     """
-    tier, prior_tier = F.col("rag_status"), F.col("prior.rag_status")
+    ended = F.add_months(F.trunc("po_date", "quarter"), 3)
+    in_time = (F.col("actual_delivery_date") < ended).alias("in_time")
+    totals = stage(_quarterly_totals(priced_orders, in_time))
+    tier, prior_tier = F.col("rag_status"), F.col("prior_rag")
+    foretold = with_score(totals.where("in_time"), model).select(
+        "supplier_id", *named(quarter=F.add_months("quarter", 3), prior_rag=tier)
+    )
     outcomes = named(
         suppliers=F.count("*"),
         same_tier_suppliers=F.count_if(tier == prior_tier),
         red_suppliers=F.count_if(tier == RED),
     )
     cohorts = (
-        _scored_quarters(priced_orders, model)
-        .where("follows")
-        .groupBy("po_quarter", prior_tier.alias("prior_rag"))
+        with_score(totals.groupBy("supplier_id", "quarter").agg(*summed_totals()), model)
+        .join(foretold, ["supplier_id", "quarter"])
+        .groupBy(year_quarter(F.col("quarter")).alias("po_quarter"), prior_tier)
         .agg(*outcomes, *summed_totals())
     )
     results = with_rounded_measures(cohorts).select(

@@ -17,5 +17,13 @@ SELECT
         AS composite_risk_score,
     CASE WHEN composite_risk_score < 15 THEN 'Green'
          WHEN composite_risk_score < 30 THEN 'Yellow' ELSE 'Red' END AS rag_status
-FROM deliveries
+FROM (
+    SELECT * REPLACE (
+        array_to_string(list_transform(
+            regexp_extract_all(
+                regexp_replace(region, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g'),
+                '\p{L}+|\P{L}+'),
+            lambda run: upper(run[1]) || lower(run[2:])), '') AS region)
+    FROM deliveries
+)
 GROUP BY region

@@ -35,3 +35,15 @@ SELECT
     (base_sum + duty_sum)::DOUBLE AS landed_spend
 FROM paired JOIN repriced USING (hs_code, period)
 WHERE supplier_id IS NULL
+UNION ALL
+SELECT
+    hs_code, concat(period // 4, '-Q', period % 4 + 1), coalesce(was, 0)::DOUBLE,
+    coalesce(now, -was)::DOUBLE, 0, 0, 0, coalesce(now, 0)::DOUBLE
+FROM (SELECT hs_code, period, base_sum + duty_sum AS now FROM sums WHERE supplier_id IS NULL)
+FULL JOIN (
+    SELECT hs_code, period + 1 AS period, base_sum + duty_sum AS was
+    FROM sums WHERE supplier_id IS NULL
+) USING (hs_code, period)
+JOIN (SELECT hs_code, min(period) AS first_period FROM sums GROUP BY hs_code) USING (hs_code)
+WHERE (was IS NULL OR now IS NULL)
+    AND period > first_period AND period <= (SELECT max(period) FROM sums)

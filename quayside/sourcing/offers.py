@@ -5,24 +5,24 @@ An offer is the sum of one known supplier's deliveries of one tariff code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import as_doubles, or_zero, ratio, rounded_ratio
+from quayside.functions.numbers import as_doubles, or_zero, ratio, relative_change, rounded_ratio
 from quayside.functions.records import named
 from quayside.operators.joins import lookup
 from quayside.operators.running import with_ranks
 from quayside.orders.cleaning import is_delivered
 from quayside.quality.defects import findings_per_order
-from quayside.scoring.measures import order_totals, summed_totals
+from quayside.scoring.measures import order_totals, summed_totals, with_rounded_measures
 from quayside.scoring.risk import with_score
 from quayside.settings import DOMESTIC_COUNTRY, RiskModel
 from quayside.sources.scratch import stage
 
 OFFER_KEY = ("hs_code", "supplier_id", "country")
 PRICE_PLACES = 4
-# Products of a spend and a quantity beyond this leave too few of a decimal's 38 digits to divide.
-LARGEST_EXACT_PRODUCT = 1e26
 
 
 def is_purchase() -> Column:
@@ -46,16 +46,19 @@ def offer_terms() -> list[Column]:
 
 
 def with_supplier_risk(
-    priced_orders: DataFrame, aggregates: list[Column], model: RiskModel = RiskModel()
+    priced_orders: DataFrame,
+    aggregates: list[Column],
+    model: RiskModel = RiskModel(),
+    figures: Sequence[str] = ("composite_risk_score", "rag_status"),
 ) -> DataFrame:
-    """``aggregates`` per product and known supplier, beside the supplier's overall score and tier.
+    """``aggregates`` per product and known supplier, beside ``figures`` from its scorecard row.
 
     The orders are read once: the supplier's totals are added up from those of its products.
     """
     known = priced_orders.where("known_supplier")
     products = stage(known.groupBy(*OFFER_KEY).agg(*aggregates, *order_totals()))
     scores = with_score(products.groupBy("supplier_id").agg(*summed_totals()), model)
-    risks = scores.select("supplier_id", "composite_risk_score", "rag_status")
+    risks = with_rounded_measures(scores).select("supplier_id", *figures)
     coded = products.dropna(subset="hs_code")
     return lookup(coded, risks, ["supplier_id"], "hs_code", "inner", like=coded)
 
@@ -126,11 +129,7 @@ def breakeven_rates(
     base, units = F.col("base"), F.col("units")
     home_landed, home_units = F.col("home_landed"), F.col("home_units")
     quoted_price, domestic_price = ratio(base, units), ratio(home_landed, home_units)
-    size = F.greatest(F.abs(home_landed).cast("double") * units, base.cast("double") * home_units)
-    breakeven = F.when(
-        size < LARGEST_EXACT_PRODUCT,
-        rounded_ratio(home_landed * units - base * home_units, base * home_units, PRICE_PLACES),
-    ).otherwise((domestic_price / quoted_price - 1).cast(f"decimal(30,{PRICE_PLACES})"))
+    breakeven = relative_change((home_landed, home_units), (base, units), PRICE_PLACES)
     figures = origins.select(
         "hs_code",
         "country",

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import year_quarter
-from quayside.functions.numbers import as_doubles, rounded_ratio, total
+from quayside.functions.numbers import as_doubles, or_zero, rounded_ratio, total
 from quayside.functions.records import named
+from quayside.operators.joins import union_all
+from quayside.sources.scratch import stage
 from quayside.sourcing.offers import is_purchase
 
 SUMS = ("units", "base", "duty")
@@ -21,6 +23,9 @@ def spend_bridge(priced_orders: DataFrame) -> DataFrame:
     Volume is buying more or less at last quarter's mean cost. Price is what suppliers of both
     quarters charged above their own earlier mean. Mix is the rest of the change in the mean
     quoted price, which comes from buying elsewhere, and duty is the change in duty per unit.
+
+    A quarter in which buying stops or starts again books the whole change as volume, so a
+    product's effects lead from its first quarter's spend to that of the last quarter on record.
     """
     base, duty = F.col("base"), F.col("duty")
     amounts = map(F.sum, ("quantity", "base_spend_usd", "tariff_dollars"))
@@ -29,7 +34,7 @@ def spend_bridge(priced_orders: DataFrame) -> DataFrame:
         .groupBy("hs_code", "supplier_id", F.trunc("po_date", "quarter").alias("quarter"))
         .agg(*named(**dict(zip(SUMS, amounts))))
     )
-    products = (
+    products = stage(
         _with_prior_quarter(offers, ["hs_code", "supplier_id"])
         .groupBy("hs_code", "quarter")
         .agg(
@@ -37,18 +42,29 @@ def spend_bridge(priced_orders: DataFrame) -> DataFrame:
             total(base - _at_prior_mean("base")).alias("price_effect"),
         )
     )
-    prior_spend = F.col("prior.base") + F.col("prior.duty")
+    quarter, spend = F.col("quarter"), base + duty
+    by_quarter = Window.partitionBy("hs_code").orderBy(quarter)
+    linked = _with_prior_quarter(products, ["hs_code"]).withColumns(
+        {"last": F.lag(quarter).over(by_quarter), "next": F.lead(quarter).over(by_quarter)}
+    )
+    prior_spend = or_zero(F.col("prior.base") + F.col("prior.duty"))
+    old_base, old_duty = (F.coalesce(_at_prior_mean(name), name) for name in ("base", "duty"))
     bridge = named(
-        po_quarter=year_quarter(F.col("quarter")),
+        po_quarter=year_quarter(quarter),
         prior_landed_spend=prior_spend,
-        volume_effect=_at_prior_mean("base") + _at_prior_mean("duty") - prior_spend,
+        volume_effect=old_base + old_duty - prior_spend,
         price_effect=F.col("price_effect"),
-        mix_effect=base - _at_prior_mean("base") - F.col("price_effect"),
-        duty_effect=duty - _at_prior_mean("duty"),
-        landed_spend=base + duty,
+        mix_effect=base - old_base - F.col("price_effect"),
+        duty_effect=duty - old_duty,
+        landed_spend=spend,
     )
-    compared = _with_prior_quarter(products, ["hs_code"]).dropna(subset="prior")
-    return as_doubles(compared.select("hs_code", *bridge))
+    bought = linked.dropna(subset="last").select("hs_code", *bridge)
+
+    following = F.add_months(quarter, 3)
+    on_record = following <= products.agg(F.max(quarter)).scalar()
+    stop = named(po_quarter=year_quarter(following), prior_landed_spend=spend, volume_effect=-spend)
+    stopped = linked.where(on_record & ~F.col("next").eqNullSafe(following))
+    return union_all(map(as_doubles, [bought, stopped.select("hs_code", *stop)])).fillna(0)
 
 
 def _with_prior_quarter(rows: DataFrame, by: Sequence[str]) -> DataFrame:

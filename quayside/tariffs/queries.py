@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.functions.dates import utc_date
 from quayside.orders.pricing import priced_orders
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import Tables
@@ -39,11 +40,13 @@ def upcoming_duty_changes(
 ) -> DataFrame:
     """Orders under way that a scheduled rate change will reach before they arrive.
 
-    One row per open or in-transit order whose rate on its promised day differs from the rate on
-    the day ``as_of``, with the duty at stake and whether to expedite or hold it.
+    One row per open or in-transit order whose rate on arrival differs from the rate on the day
+    ``as_of``, with the duty at stake and whether to expedite or hold it. Only revisions published
+    by that day count. Overdue and undated orders are marked, and set against their next change.
     """
     tables, day = Tables(spark, data_dir), date.fromisoformat(as_of)
-    periods = schedule.dated_schedule(tables.tariffs, tables.revisions)
+    published = tables.revisions.where(utc_date("published_at") <= day)
+    periods = schedule.dated_schedule(tables.tariffs, published)
     return schedule.changes_before_arrival(priced_orders(tables), periods, day)
 
 

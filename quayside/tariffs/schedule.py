@@ -69,20 +69,19 @@ def read_schedule(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{Versions(spark, folder).current_path()}/schedule")
 
 
-def _with_periods(orders: DataFrame, schedule: DataFrame, **days: Column) -> DataFrame:
-    """Add, under each keyword, the order's period in force on that day; null if there is none.
+def _with_periods(orders: DataFrame, schedule: DataFrame, **chosen: Column) -> DataFrame:
+    """Add, under each keyword, a period that is chosen from the order's ``periods``.
 
     Each order looks up the short list of its pair's periods by key, which avoids a range join.
     """
-
-    def in_force(day: Column) -> Column:
-        begun = F.filter("periods", lambda period: F.coalesce(period["valid_from"], day) <= day)
-        return F.array_max(begun)
-
     entry = F.struct("valid_from", F.col(RATE).alias("rate"), "revision_id")
     periods = schedule.groupBy(*RATE_KEY).agg(F.collect_list(entry).alias("periods"))
-    listed = lookup(orders, periods, RATE_KEY, "po_id")
-    return listed.withColumns({name: in_force(day) for name, day in days.items()}).drop("periods")
+    return lookup(orders, periods, RATE_KEY, "po_id").withColumns(chosen).drop("periods")
+
+
+def _in_force(day: Column) -> Column:
+    begun = F.filter("periods", lambda period: F.coalesce(period["valid_from"], day) <= day)
+    return F.array_max(begun)
 
 
 def reprice_at_delivery(priced_orders: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -96,26 +95,32 @@ def reprice_at_delivery(priced_orders: DataFrame, schedule: DataFrame) -> DataFr
         dated_landed_spend_usd=(base * (1 + dated_rate)).cast("double"),
         duty_change_usd=(base * (dated_rate - F.col(RATE))).cast("double"),
     )
-    orders = _with_periods(priced_orders.where(is_delivered()), schedule, period=day)
+    orders = _with_periods(priced_orders.where(is_delivered()), schedule, period=_in_force(day))
     return orders.select("po_id", "supplier_id", day, *repriced)
 
 
 def changes_before_arrival(priced_orders: DataFrame, schedule: DataFrame, as_of: date) -> DataFrame:
-    """The orders under way whose rate on the promised day is not the one in force ``as_of``.
+    """The orders under way whose rate on arrival is not the one in force ``as_of``.
 
     Duty is owed at the rate of the day of arrival, so it pays to 'expedite' an order ahead of a
-    rise, and to 'hold' one until a cut has taken effect on ``change_date``.
+    rise, and to 'hold' one until a cut has taken effect on ``change_date``. An order's ``timing``
+    is 'promised' if that day is still to come. One that is 'overdue' or 'undated' may arrive any
+    day, and is set against the next change.
     """
-    promised = F.col("promised_delivery_date")
-    under_way = priced_orders.where(is_on_order() & (promised > as_of))
-    orders = _with_periods(under_way, schedule, now=F.lit(as_of), arrival=promised)
-    current_rate, arrival_rate = F.coalesce("now.rate", RATE), F.coalesce("arrival.rate", RATE)
+    promised, today = F.col("promised_delivery_date"), F.lit(as_of)
+    timing = F.when(promised > today, "promised").when(promised.isNull(), "undated")
+    next_change = F.array_min(F.filter("periods", lambda period: period["valid_from"] > today))
+    arrival = F.when(promised > today, _in_force(promised)).otherwise(next_change)
+    under_way = priced_orders.where(is_on_order())
+    orders = _with_periods(under_way, schedule, now=_in_force(today), arrival=arrival)
+    current_rate, arrival_rate = F.coalesce("now.rate", RATE), F.col("arrival.rate")
     change = named(
         current_rate=current_rate,
         arrival_rate=arrival_rate,
         change_date=F.col("arrival.valid_from"),
         duty_change_usd=(F.col("base_spend_usd") * (arrival_rate - current_rate)).cast("double"),
         advice=F.when(arrival_rate > current_rate, "expedite").otherwise("hold"),
+        timing=timing.otherwise("overdue"),
     )
     reached = orders.select("po_id", "supplier_id", *RATE_KEY, promised, *change)
     return reached.where(F.col("arrival_rate") != F.col("current_rate"))

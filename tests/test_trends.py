@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from math import log, sqrt
 
 from quayside.delivery.queries import on_time_shifts
 from quayside.history.queries import risk_tier_backtest
@@ -13,9 +14,10 @@ ON_TIME_DAYS, LATE_DAYS = 10, 20
 SPRING = date(2025, 4, 1)
 
 
-def test_a_lasting_drop_is_dated_and_steady_lateness_is_not_reported(spark, tmp_path):
+def test_lasting_changes_are_dated_at_any_size_and_passing_ones_are_not(spark, tmp_path):
     is_late = {
         "SLIPPING": lambda month, n: month >= 9 and n < 6,
+        "RECOVERED": lambda month, n: month in (7, 8),
         "STEADY": lambda month, n: n < 3,
         "PERFECT": lambda month, n: False,
         None: lambda month, n: month >= 9,
@@ -30,8 +32,15 @@ def test_a_lasting_drop_is_dated_and_steady_lateness_is_not_reported(spark, tmp_
         )
         for row_seq, (name, month, n) in enumerate(cases)
     ]
+    for month in range(1, 13):
+        days = LATE_DAYS if month <= 6 else ON_TIME_DAYS
+        orders.append(order(-month, days, date(2025, month, 1), supplier_id="SMALL"))
     shifts = on_time_shifts(spark, write_tables(tmp_path, {"purchase_orders": orders}))
-    assert tuples(shifts) == [("SLIPPING", "2025-09", 80, 40, 1.0, 0.4, -7.745967)]
+    gain = 16 * log(0.4) + 24 * log(0.6) - 96 * log(0.8) - 24 * log(0.2)
+    assert tuples(shifts) == [
+        ("SLIPPING", "2025-09", 80, 40, 1.0, 0.4, -round(sqrt(2 * gain), 6)),
+        ("SMALL", "2025-07", 6, 6, 0.0, 1.0, round(sqrt(24 * log(2)), 6)),
+    ]
 
 
 def test_a_cheaper_supplier_shows_as_mix_and_its_tariff_as_duty(spark, tmp_path):
@@ -42,14 +51,20 @@ def test_a_cheaper_supplier_shows_as_mix_and_its_tariff_as_duty(spark, tmp_path)
             order(1, quantity=10),
             order(2, placed=SPRING, quantity=5, unit_cost_usd=Decimal(110)),
             order(3, placed=SPRING, quantity=7, unit_cost_usd=Decimal(80), supplier_id="FAR"),
-            order(4, placed=date(2025, 10, 1)),
+            order(4, placed=date(2026, 1, 1)),
+            order(5, hs_code="ONCE"),
         ],
     }
     bridge = landed_spend_bridge(spark, write_tables(tmp_path, tables))
-    assert tuples(bridge) == [("0010.10", "2025-Q2", 1_000, 200, 50, -140, 280, 1_390)]
+    assert tuples(bridge) == [
+        ("0010.10", "2025-Q2", 1_000, 200, 50, -140, 280, 1_390),
+        ("0010.10", "2025-Q3", 1_390, -1_390, 0, 0, 0, 0),
+        ("0010.10", "2026-Q1", 0, 100, 0, 0, 0, 100),
+        ("ONCE", "2025-Q2", 100, -100, 0, 0, 0, 0),
+    ]
 
 
-def test_the_backtest_follows_last_quarters_tiers(spark, tmp_path):
+def test_the_backtest_follows_the_tiers_known_at_last_quarters_end(spark, tmp_path):
     tables = {
         "supplier_master": [supplier(name) for name in ("S1", "LATE", "NEW")],
         "purchase_orders": [
@@ -58,6 +73,8 @@ def test_the_backtest_follows_last_quarters_tiers(spark, tmp_path):
             order(3, placed=SPRING),
             order(4, LATE_DAYS, SPRING, supplier_id="LATE", defect_flag="Y"),
             order(5, placed=SPRING, supplier_id="NEW"),
+            order(6, 90),
+            order(7, 90, supplier_id="NEW"),
         ],
     }
     assert tuples(risk_tier_backtest(spark, write_tables(tmp_path, tables))) == [
@@ -67,21 +84,27 @@ def test_the_backtest_follows_last_quarters_tiers(spark, tmp_path):
 
 
 def test_only_orders_that_arrive_after_a_change_are_reached_by_it(spark, tmp_path):
-    def revision(number, day, rate):
-        dates = {"effective_date": date(2025, 2, day), "published_at": utc(2025, 1, 1)}
+    def revision(number, day, rate, published=utc(2025, 2, 1, 23, 59)):
+        dates = {"effective_date": date(2025, 2, day), "published_at": published}
         return tariff(0, rate) | dates | {"revision_id": number}
 
     tables = {
         "supplier_master": [supplier("S1")],
         "tariff_reference": [tariff(1, "0.1")],
-        "tariff_revisions": [revision(1, 10, "0.3"), revision(2, 20, "0")],
+        "tariff_revisions": [
+            revision(1, 10, "0.3"),
+            revision(2, 20, "0"),
+            revision(3, 5, "0.9", published=utc(2025, 2, 2)),
+        ],
         "purchase_orders": [
             order(day, po_status="Open", promised_delivery_date=f"2025-02-{day:02d}")
-            for day in (9, 10, 25)
+            for day in (0, 1, 9, 10, 25)
         ],
     }
     reached = upcoming_duty_changes(spark, write_tables(tmp_path, tables), "2025-02-01")
-    assert tuples(reached, "po_id", "change_date", "duty_change_usd", "advice") == [
-        ("PO-10", date(2025, 2, 10), 20, "expedite"),
-        ("PO-25", date(2025, 2, 20), -10, "hold"),
+    assert tuples(reached, "po_id", "change_date", "duty_change_usd", "advice", "timing") == [
+        ("PO-0", date(2025, 2, 10), 20, "expedite", "undated"),
+        ("PO-1", date(2025, 2, 10), 20, "expedite", "overdue"),
+        ("PO-10", date(2025, 2, 10), 20, "expedite", "promised"),
+        ("PO-25", date(2025, 2, 20), -10, "hold", "promised"),
     ]
