@@ -6,16 +6,19 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.sizes import fits_broadcast
 
-EVEN_PARTS = 16
 MAX_COMMON_KEYS = 1_000
 PARTS_PER_TASK = 4
 
+# The sketch of a DataFrame's keys is taken once, however many joins it is passed to as ``like``.
+_sketched: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Column]] = WeakKeyDictionary()
+
 
 def lookup(
     facts: DataFrame,
@@ -33,12 +36,25 @@ def lookup(
 
     For a table that grows with the data, pass as ``like`` rows that are cheap to scan and have
     the keys in about the facts' proportions: only common keys are then split, each as finely as
-    its share needs. Without it, every key is split into ``EVEN_PARTS``.
+    its share needs. Without it, every key is split into ``even_parts``.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    parts = F.lit(EVEN_PARTS) if like is None else _parts_by_share(like.select(*on))
-    return salted_join(facts, table, on, spread_by, how, parts)
+    if like is None:
+        return salted_join(facts, table, on, spread_by, how, even_parts(facts))
+    known = _sketched.setdefault(like, {})
+    if tuple(on) not in known:
+        known[tuple(on)] = _parts_by_share(like.select(*on))
+    return salted_join(facts, table, on, spread_by, how, known[tuple(on)])
+
+
+def even_parts(rows: DataFrame) -> Column:
+    """As many parts as there are shuffle partitions, which suits a key that has all rows."""
+    return F.lit(_shuffle_partitions(rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted_join(
@@ -61,7 +77,7 @@ def _parts_by_share(keys: DataFrame) -> Column:
     sizes = F.lit(MAX_COMMON_KEYS), F.lit(4 * MAX_COMMON_KEYS)
     most_common = F.call_function("approx_top_k", fingerprint, *sizes)
     rows, common = keys.agg(F.count("*"), most_common).first()
-    all_parts = PARTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_parts = PARTS_PER_TASK * _shuffle_partitions(keys)
     split = {key: math.ceil(all_parts * n / rows) for key, n in common if all_parts * n > rows}
     if not split:
         return F.lit(1)

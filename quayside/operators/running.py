@@ -74,6 +74,33 @@ def running_sums(
     )
 
 
+def with_nearest(
+    blocked: DataFrame,
+    by: Sequence[str],
+    order: str,
+    value: Column,
+    name: str,
+    following: bool = False,
+) -> DataFrame:
+    """Add the ``value`` of the group's nearest earlier, or ``following``, row where it is not null.
+
+    ``blocked`` is from ``in_blocks`` along ``by`` and ``order``, which must leave no ties.
+    """
+    along, outermost = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+
+    def nearest(column: Column | str, group: Sequence[str], position: str) -> Column:
+        passed = Window.partitionBy(*group).orderBy(along(position))
+        return F.last(column, True).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+
+    block = [*by, BLOCK]
+    edge = outermost(value, F.when(value.isNotNull(), F.struct(order))).alias("_carried")
+    edges = blocked.groupBy(*block).agg(edge)
+    carried = edges.withColumn("_carried", nearest("_carried", by, BLOCK))
+    joined = join_null_safe(blocked, carried.where(F.col("_carried").isNotNull()), block, "left")
+    found = F.coalesce(nearest(value, block, order), "_carried")
+    return joined.withColumn(name, found).drop("_carried")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, along an order that has no ties."""
     return running_sums(rows, [], order, {name: F.lit(1)}).drop(f"{name}_total")

@@ -9,22 +9,21 @@ from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.functions.text import phrase
 from quayside.operators.joins import join_null_safe
+from quayside.operators.running import BLOCK, in_blocks
 from quayside.orders.pricing import price_orders
 from quayside.sources.csv_folder import number_arrivals
 from quayside.sources.schemas import ORDER_COLUMNS
 
-BLOCK_BITS = 16
-
 
 def number_occurrences(submissions: DataFrame) -> DataFrame:
     """Add ``occurrence_no``, ``is_first_occurrence`` and ``first_row_seq`` within each order.
 
     An id caught in a retry loop can fill much of an export, so rows are numbered within blocks
-    of 65,536 export positions, and only the blocks' counts are brought together per order.
+    of even size, and only the blocks' counts are brought together per order.
     """
-    key = ["po_id", "_block"]
-    rows = submissions.withColumn("_block", F.shiftright("row_seq", BLOCK_BITS))
-    by_block = Window.partitionBy("po_id").orderBy("_block")
+    key = ["po_id", BLOCK]
+    rows = in_blocks(submissions, ["po_id", "row_seq"])
+    by_block = Window.partitionBy("po_id").orderBy(BLOCK)
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     carried_over = named(_rows=F.sum("_rows").over(before), _first=F.min("_first").over(before))
     later_blocks = (
@@ -47,7 +46,7 @@ def number_occurrences(submissions: DataFrame) -> DataFrame:
             }
         )
         .withColumn("is_first_occurrence", (F.col("occurrence_no") == 1).cast("int"))
-        .drop("_block", "_rows", "_first")
+        .drop(BLOCK, "_rows", "_first")
     )
 
 

@@ -41,7 +41,7 @@ def estimate_missing_costs(priced_orders: DataFrame) -> DataFrame:
 
     unpriced = orders.where(pending)
     found = lookup(unpriced, last_prices, day, "po_id", like=unpriced)
-    found = lookup(found, medians, ["hs_code"], "po_id")
+    found = lookup(found, medians, ["hs_code"], "po_id", like=unpriced)
     estimate = F.coalesce(f"donor.{COST}", "median_cost")
     estimates = named(
         basis=F.when(F.col("donor").isNotNull(), "last_price")
