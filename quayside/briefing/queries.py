@@ -13,7 +13,6 @@ from quayside.operators.running import number_rows
 from quayside.quality.audit import audit_counts
 from quayside.scenarios.suppliers import portfolio_impact, price_scenarios
 from quayside.scoring.scorecard import rank_by_risk, scorecard_of
-from quayside.settings import Settings
 from quayside.sources.scratch import scratch_folder, stage
 from quayside.sources.tables import Tables
 
@@ -45,7 +44,8 @@ def briefing_document(spark: SparkSession, data_dir: str, tag: str = "preview")
     """
     tables = Tables(spark, data_dir)
     ranked = stage(rank_by_risk(scorecard_of(tables).drop(*NOT_SHOWN)))
-    impacts = portfolio_impact(price_scenarios(ranked, tables.scenarios))
-    alerts = alerts_since_last_run(ranked, tables.history, Settings().alerts)
+    domestic_country = tables.settings.domestic_country
+    impacts = portfolio_impact(price_scenarios(ranked, tables.scenarios, domestic_country))
+    alerts = alerts_since_last_run(ranked, tables.history, tables.settings.alerts)
     lines = briefing_lines(ranked, audit_counts(tables.submissions), impacts, alerts, tag)
     return number_rows(lines, READING_ORDER, "line_no").select("line_no", "text").orderBy("line_no")

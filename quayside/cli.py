@@ -23,6 +23,7 @@ from quayside.settings import Settings
 from quayside.sources import schemas
 from quayside.sources.csv_files import publish_csv, write_csv
 from quayside.sources.order_files import ingest_lines, read_lines
+from quayside.sources.retention import expired_versions
 from quayside.sources.scratch import scratch_scope
 from quayside.sources.tables import HISTORY, WAREHOUSE, Tables
 from quayside.sources.versions import Versions
@@ -67,7 +68,7 @@ def _run_job(job: Callable[..., scorecard_job.Run], args: Namespace) -> None:
 def _settings(args: Namespace) -> Settings:
     if not args.settings:
         return Settings()
-    return Settings.from_mapping(json.loads(Path(args.settings).read_text(encoding="utf-8")))
+    return Settings.from_json(Path(args.settings).read_text(encoding="utf-8"))
 
 
 def load(args: Namespace) -> None:
@@ -181,6 +182,12 @@ def current(args: Namespace) -> None:
     print(Versions(build_session(), args.folder).current_path())
 
 
+def expired(args: Namespace) -> None:
+    """List the versions of a published result that can be removed without harm."""
+    for version in expired_versions(build_session(), args.folder, args.keep):
+        print(version.path)
+
+
 def build_parser() -> ArgumentParser:
     """All subcommands; each takes its help from the docstring of the function behind it."""
     parser = ArgumentParser("quayside", description="Supplier risk and tariff analytics on Spark.")
@@ -229,7 +236,10 @@ def build_parser() -> ArgumentParser:
     drop.add_argument("number", type=int, help="the drop's number; merging it again does nothing")
     imported = add("import-history", import_history, source="JSON file or folder", output=output)
     imported.add_argument("--single-file", action="store_true", help="one JSON list of all runs")
-    add("current", current, folder="a result's folder, such as OUTPUT/dashboard_export")
+    folder = "a result's folder, such as OUTPUT/dashboard_export"
+    add("current", current, folder=folder)
+    old = add("expired", expired, folder=folder)
+    old.add_argument("--keep", type=int, default=1, help="how many versions must stay readable")
     return parser
 
 

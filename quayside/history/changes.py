@@ -107,7 +107,7 @@ def changes_between_runs(history: DataFrame) -> DataFrame:
 def explain_changes(changes: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
     """Split each change of score into points per measure, and name the ``main_cause``.
 
-    Snapshots keep no lead-time deviation, so volatility gets what the stored rates leave over,
+    Older snapshots have no lead-time deviation, so volatility gets what the rates leave over,
     rounding included. The main cause is the measure that pushed hardest in the direction that
     the score moved; an unchanged score has none.
     """

@@ -12,22 +12,31 @@ from quayside.history.changes import (
     changes_between_runs,
     changes_since_last_run,
     explain_changes,
+    winning_records,
+)
+from quayside.history.store import SnapshotHistory, record_snapshot
+from quayside.orders.pricing import price_orders, priced_orders
+from quayside.plans.order_updates import OrderBook
+from quayside.scoring.scorecard import (
+    SCORECARD_COLUMNS,
+    rank_by_risk,
+    score_suppliers,
+    scorecard_of,
 )
-from quayside.orders.pricing import priced_orders
-from quayside.scoring.scorecard import scorecard_of
 from quayside.settings import AlertLimits, RiskModel
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import Tables
+from quayside.sources.tables import Tables, follows_settings
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def snapshot_diff(spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()) -> DataFrame:
     """Today's scorecard against the last stored snapshot, supplier by supplier.
 
     One row per supplier that is in both. The last snapshot is the one with the highest run number,
     whatever its tag.
     """
     tables = Tables(spark, data_dir)
-    changes = changes_since_last_run(scorecard_of(tables), tables.history)
+    changes = changes_since_last_run(scorecard_of(tables, model), tables.history)
     return as_doubles(changes.select("supplier_id", "supplier_name", *CHANGE_COLUMNS))
 
 
@@ -53,6 +62,33 @@ def history_alerts(
     return as_doubles(raise_alerts(changes, limits).select(*ALERT_COLUMNS))
 
 
+@follows_settings
+def scorecard_archive(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    export_tag: str = "2026-07",
+    updated_tag: str = "2026-08",
+    model: RiskModel = RiskModel(),
+) -> DataFrame:
+    """Add two whole scorecards to the history, before and after the change feed, and read it back.
+
+    One row per run and supplier. Older runs have nulls in the columns that they did not record.
+    """
+    tables, book = Tables(spark, data_dir), OrderBook(spark, scratch_folder(spark))
+    history = SnapshotHistory(spark, folder or scratch_folder(spark))
+    if history.versions.latest() is None:
+        history.start_from(tables.history)
+    record_snapshot(tables, history, export_tag, model=model)
+
+    book.load_export(tables.submissions)
+    book.apply(tables.updates)
+    updated = price_orders(book.read(), tables.suppliers, tables.tariffs, like=tables.submissions)
+    history.append(rank_by_risk(score_suppliers(updated, tables.suppliers, model)), updated_tag)
+    records = winning_records(history.scorecards())
+    return as_doubles(records.select("run_no", "snapshot_tag", *SCORECARD_COLUMNS))
+
+
 def rag_tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each supplier stayed in each tier, to tell lasting problems from passing ones.
 
@@ -69,12 +105,14 @@ def rag_tier_outlook(spark: SparkSession, data_dir: str, horizon: int = 12) -> D
     return tiers.tier_outlook(Tables(spark, data_dir).history, horizon)
 
 
+@follows_settings
 def scorecard_backfill(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
     first_month: str = "2024-07",
     last_month: str = "2026-06",
+    model: RiskModel = RiskModel(),
 ) -> DataFrame:
     """Rebuild and store month-end scorecards, each on the deliveries made by then.
 
@@ -83,10 +121,11 @@ def scorecard_backfill(
     """
     tables, folder = Tables(spark, data_dir), folder or scratch_folder(spark)
     orders = priced_orders(tables)
-    periods.rebuild_month_ends(orders, tables.suppliers, folder, first_month, last_month)
+    periods.rebuild_month_ends(orders, tables.suppliers, folder, first_month, last_month, model)
     return periods.read_month_ends(spark, folder)
 
 
+@follows_settings
 def quarterly_sla_review(
     spark: SparkSession,
     data_dir: str,
@@ -101,21 +140,25 @@ def quarterly_sla_review(
     return quarters.quarterly_review(priced_orders(Tables(spark, data_dir)), model, limits)
 
 
+@follows_settings
 def risk_tier_backtest(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
     """Whether a quarter's tiers foretold the next quarter's punctuality and defects.
 
-    One row per quarter and tier of the quarter before. Run it with another ``model`` to test new
-    weights before adopting them.
+    One row per quarter and tier as it stood at the end of the quarter before. Run it with another
+    ``model`` to test new weights before adopting them.
     """
     return quarters.backtest_tiers(priced_orders(Tables(spark, data_dir)), model)
 
 
-def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def score_change_causes(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """Why each score moved between two runs: delivery, volatility, tariffs or defects.
 
     One row per run and supplier whose figures are complete in that run and the one before.
     """
     changes = changes_between_runs(Tables(spark, data_dir).history)
-    return as_doubles(explain_changes(changes.where("complete")))
+    return as_doubles(explain_changes(changes.where("complete"), model))

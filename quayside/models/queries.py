@@ -15,7 +15,8 @@ from quayside.models.segments import segment_suppliers
 from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
 from quayside.scoring.scorecard import scorecard_of
-from quayside.sources.tables import Tables
+from quayside.settings import RiskModel
+from quayside.sources.tables import Tables, follows_settings
 
 # Forecasts learn from what was known before this day and apply to orders placed from it on.
 CUTOFF = "2026-01-01"
@@ -73,18 +74,24 @@ def supplier_adjusted_lead_time(spark: SparkSession, data_dir: str) -> DataFrame
     return adjusted_lead_times(orders_of(Tables(spark, data_dir)))
 
 
-def score_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def score_confidence_intervals(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """How sure each risk score and Red tier is, given the number of orders behind it.
 
     One row per supplier with deliveries: a 90% interval and the chance of being Red, from
     resampling its orders. Suppliers with fewer than 20 get neither.
     """
-    return score_intervals(priced_orders(Tables(spark, data_dir)))
+    return score_intervals(priced_orders(Tables(spark, data_dir)), model)
 
 
-def supplier_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def supplier_segments(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """Five groups of suppliers with a like pattern of risk, which equal scores can hide.
 
     One row per supplier with at least five deliveries.
     """
-    return segment_suppliers(scorecard_of(Tables(spark, data_dir)))
+    return segment_suppliers(scorecard_of(Tables(spark, data_dir), model), model=model)

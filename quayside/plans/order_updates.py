@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named
-from quayside.operators.joins import lookup
 from quayside.operators.top_rows import first_per_key
 from quayside.orders.cleaning import STANDARD_COLUMNS, clean_orders, standardise
 from quayside.orders.pricing import price_orders
-from quayside.scoring.scorecard import score_suppliers
+from quayside.scoring.measures import TOTALS, reversed_totals, summed_totals, with_rounded_measures
+from quayside.scoring.risk import with_score
+from quayside.scoring.scorecard import (
+    SCORECARD_COLUMNS,
+    for_every_supplier,
+    median_lead_time,
+    totals_by_lead_time,
+)
 from quayside.settings import RiskModel
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import stage
@@ -49,7 +55,7 @@ class OrderBook:
         sequence, stored = F.struct(*SEQUENCE), F.col("stored")
         oldest = updates.agg(F.min("changed_at")).scalar()
         rivals = (
-            self.table.written_rows()
+            self.table.written_rows(near=updates)
             .where(F.col("changed_at") >= oldest)
             .groupBy("po_id")
             .agg(F.max(sequence).alias("stored"))
@@ -74,13 +80,12 @@ class OrderBook:
 
     def version(self) -> int:
         """A number that rises with every write to the book."""
-        return self.table.versions_in_use()[0].number
+        return self.table.versions.latest().number
 
-    def suppliers_touched_after(self, version: int) -> DataFrame:
-        """The suppliers that the orders changed since ``version`` named then or name now."""
-        changed = self.table.keys_written_after(version)
-        then, now = self.table.rows_for(changed, as_of=version), self.table.rows_for(changed)
-        return then.unionByName(now).select("supplier_id").distinct()
+    def changes_after(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The orders that changed since ``version``, as they were then and as they are now."""
+        changed = stage(self.table.keys_written_after(version))
+        return self.table.rows_for(changed, as_of=version), self.table.rows_for(changed)
 
 
 def _latest_images(images: DataFrame) -> DataFrame:
@@ -93,7 +98,11 @@ def _latest_images(images: DataFrame) -> DataFrame:
 
 
 class StoredScorecard:
-    """A stored scorecard that knows which version of an order book it reflects."""
+    """A stored scorecard that knows which version of an order book it reflects.
+
+    Each supplier's row keeps its totals per lead time, to which changed orders are added and from
+    which their old images are taken back. Its other orders are never read again.
+    """
 
     def __init__(
         self,
@@ -108,7 +117,8 @@ class StoredScorecard:
 
     def rebuild(self) -> None:
         """Score every supplier: needed at first, and after suppliers, tariffs or weights change."""
-        scorecard = self._score(self.book.read(), self.suppliers)
+        orders = self._by_lead_time(self.book.read(), self.book.table.written_rows())
+        scorecard = self._score(orders, self.suppliers)
         rows = scorecard.select("*", F.lit(False).alias("rescored"), *_as_prior())
         self.table.replace(rows, str(self.book.version()))
 
@@ -120,22 +130,31 @@ class StoredScorecard:
         reflected, current = int(self.table.last_label()), self.book.version()
         if reflected == current:
             return
-        touched = stage(self.book.suppliers_touched_after(reflected))
-        like = self.book.table.written_rows()
-        orders = lookup(self.book.read(), touched, ["supplier_id"], "po_id", "left_semi", like)
-        scorecard = self._score(orders, self.suppliers.join(touched, "supplier_id", "left_semi"))
-        before = self.table.rows_for(touched).select("supplier_id", *_as_prior())
-        rows = scorecard.withColumn("rescored", F.lit(True)).join(before, "supplier_id", "left")
-        self.table.upsert(rows, str(current))
+        then, now = (self._by_lead_time(rows, rows) for rows in self.book.changes_after(reflected))
+        changes = stage(then.withColumns(reversed_totals()).union(now))
+        before = stage(self.table.rows_for(changes))
+        totals = (
+            changes.join(before, "supplier_id", "left_semi")
+            .unionByName(before.select("supplier_id", F.inline("by_lead_time")))
+            .groupBy("supplier_id", "lead_time")
+            .agg(*summed_totals())
+        )
+        scorecard = self._score(totals, self.suppliers.join(before, "supplier_id", "left_semi"))
+        priors = before.select("supplier_id", F.lit(True).alias("rescored"), *_as_prior())
+        self.table.upsert(scorecard.join(priors, "supplier_id"), str(current))
 
     def read(self) -> DataFrame:
         """The scorecard as of the last ``rebuild`` or ``catch_up``."""
-        return self.table.read()
+        return self.table.read().drop("by_lead_time")
+
+    def _by_lead_time(self, orders: DataFrame, like: DataFrame) -> DataFrame:
+        return totals_by_lead_time(price_orders(orders, self.suppliers, self.tariffs, like=like))
 
-    def _score(self, orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-        like = self.book.table.written_rows()
-        priced = price_orders(orders, self.suppliers, self.tariffs, like=like)
-        return score_suppliers(priced, suppliers, self.model)
+    def _score(self, by_lead_time: DataFrame, suppliers: DataFrame) -> DataFrame:
+        kept = F.collect_list(F.struct("lead_time", *TOTALS)).alias("by_lead_time")
+        totals = by_lead_time.groupBy("supplier_id").agg(*summed_totals(), median_lead_time(), kept)
+        scored = with_score(for_every_supplier(totals, suppliers, ["by_lead_time"]), self.model)
+        return with_rounded_measures(scored).select(*SCORECARD_COLUMNS, "by_lead_time")
 
 
 def _as_prior() -> list[Column]:

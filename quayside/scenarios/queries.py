@@ -13,9 +13,10 @@ from quayside.scenarios.spend_at_risk import spend_at_risk
 from quayside.scoring.scorecard import scorecard_of, totals_of
 from quayside.settings import DOMESTIC_COUNTRY, RiskModel
 from quayside.sources.scratch import stage
-from quayside.sources.tables import Tables
+from quayside.sources.tables import Tables, follows_settings
 
 
+@follows_settings
 def scenario_results(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:
@@ -29,6 +30,7 @@ def scenario_results(
     return as_doubles(results)
 
 
+@follows_settings
 def scenario_matrix(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +49,7 @@ def scenario_matrix(
     return suppliers.wide_matrix(matrix, names) if names else as_doubles(matrix)
 
 
+@follows_settings
 def scenario_portfolio_impact(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:
@@ -59,6 +62,7 @@ def scenario_portfolio_impact(
     return as_doubles(suppliers.portfolio_impact(results))
 
 
+@follows_settings
 def scenario_selected(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +78,7 @@ def scenario_selected(
     return suppliers.one_scenario(totals, tables.scenarios, scenario_name, domestic_country)
 
 
+@follows_settings
 def scenario_tier_shifts(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +93,7 @@ def scenario_tier_shifts(
     return suppliers.tier_shifts(totals_of(tables), tables.scenarios, model, domestic_country)
 
 
+@follows_settings
 def scenario_measures(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:
@@ -99,6 +105,7 @@ def scenario_measures(
     return orders.blended_measures(priced_orders(tables), tables.scenarios, domestic_country)
 
 
+@follows_settings
 def scenario_order_level(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:
@@ -110,6 +117,7 @@ def scenario_order_level(
     return orders.reprice_books(priced_orders(tables), tables.scenarios, domestic_country)
 
 
+@follows_settings
 def tariff_spend_at_risk(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:

@@ -75,6 +75,11 @@ def summed_totals(names: Iterable[str] = TOTALS) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def reversed_totals(names: Iterable[str] = TOTALS) -> dict[str, Column]:
+    """Totals with the opposite sign, which take back what was added."""
+    return {name: -F.col(name) for name in names}
+
+
 def lead_time_stdev() -> Column:
     """The population standard deviation of a group's lead times, 0 without deliveries."""
     sums = map(F.col, ("delivered_pos", "lead_days", "lead_days_squared"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.numbers import as_doubles
+from quayside.functions.text import strip_title
 from quayside.orders.cleaning import orders_of
 from quayside.orders.pricing import orders_with_origin, priced_orders
 from quayside.quality.duplicates import duplicate_suppliers
@@ -14,9 +15,10 @@ from quayside.scoring import dashboard, kpis, scorecard
 from quayside.scoring.firms import score_firms
 from quayside.scoring.scorecard import scorecard_of, totals_of
 from quayside.settings import RiskModel
-from quayside.sources.tables import Tables
+from quayside.sources.tables import Tables, follows_settings
 
 
+@follows_settings
 def supplier_scorecard(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def supplier_scorecard(
     return rows.orderBy(*scorecard.BY_RISING_RISK)
 
 
+@follows_settings
 def scorecard_with_total(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
@@ -39,6 +42,7 @@ def scorecard_with_total(
     return scorecard.sheet_with_total(totals_of(Tables(spark, data_dir)), model)
 
 
+@follows_settings
 def risk_components(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
@@ -60,6 +64,7 @@ def scorecard_weight_sensitivity(
     return scorecard.score_under_profiles(totals_of(Tables(spark, data_dir)), profiles)
 
 
+@follows_settings
 def firm_scorecard(spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()) -> DataFrame:
     """Scores for whole firms, after merging the supplier records that are one firm.
 
@@ -114,6 +119,7 @@ def kpi_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.defect_report(orders_of(tables), tables.suppliers, tables.defects)
 
 
+@follows_settings
 def kpi_composite_priced(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
@@ -134,6 +140,7 @@ def portfolio_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.headline_figures(priced_orders(Tables(spark, data_dir)))
 
 
+@follows_settings
 def measures_any_grouping(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
@@ -153,11 +160,13 @@ def country_quality_customs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.quality_by_country(orders_with_origin(Tables(spark, data_dir)))
 
 
+@follows_settings
 def region_comparison(
     spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
 ) -> DataFrame:
     """Domestic, nearshore and offshore supply side by side on cost, delivery, quality and risk.
 
-    One row per region as the master spells it, scored as if it were a single supplier.
+    One row per region, however the master spells it, scored as if it were a single supplier.
     """
-    return dashboard.measures_by(priced_orders(Tables(spark, data_dir)), ["region"], model)
+    orders = priced_orders(Tables(spark, data_dir)).withColumn("region", strip_title("region"))
+    return dashboard.measures_by(orders, ["region"], model)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,32 +56,38 @@ PROFILES = {
 }
 
 
-def for_every_supplier(totals: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per supplier of the master, with zeros for those that have no totals."""
-    sums = [or_zero(name).alias(name) for name in totals.columns if name != "supplier_id"]
+def for_every_supplier(
+    totals: DataFrame, suppliers: DataFrame, details: Sequence[str] = ()
+) -> DataFrame:
+    """One row per supplier of the master. One without totals gets zeros, and null ``details``."""
+    sums = [or_zero(name).alias(name) for name in totals.drop("supplier_id", *details).columns]
     described = suppliers.select(*SUPPLIER_COLUMNS).join(totals, "supplier_id", "left")
-    return described.select(*SUPPLIER_COLUMNS, *sums)
+    return described.select(*SUPPLIER_COLUMNS, *sums, *details)
 
 
 def supplier_totals(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every supplier with the totals and median lead time of its priced orders.
-
-    The median keeps one counter per distinct number of days, so it too is summed up before the
-    shuffle and its memory does not grow with a supplier's orders.
-    """
-    median = F.median(F.when(is_delivered(), F.col("lead_time_days")))
-    totals = orders.groupBy("supplier_id").agg(
-        *order_totals(), median.alias("median_lead_time_days")
-    )
-    return for_every_supplier(totals, suppliers)
+    """Every supplier with the totals of its priced orders."""
+    return for_every_supplier(orders.groupBy("supplier_id").agg(*order_totals()), suppliers)
+
+
+def totals_by_lead_time(orders: DataFrame) -> DataFrame:
+    """The totals of priced orders per supplier and ``lead_time``, which is null until delivery."""
+    lead_time = F.when(is_delivered(), F.col("lead_time_days")).alias("lead_time")
+    return orders.groupBy("supplier_id", lead_time).agg(*order_totals())
+
+
+def median_lead_time() -> Column:
+    """The median from ``totals_by_lead_time``, so that the orders need only plain sums."""
+    return F.percentile("lead_time", 0.5, F.col("delivered_pos")).alias("median_lead_time_days")
 
 
 def score_suppliers(
     orders: DataFrame, suppliers: DataFrame, model: RiskModel = RiskModel()
 ) -> DataFrame:
     """The scorecard of priced orders: one row per supplier, its figures still exact decimals."""
-    scored = with_score(supplier_totals(orders, suppliers), model)
-    return with_rounded_measures(scored).select(*SCORECARD_COLUMNS)
+    per_supplier = totals_by_lead_time(orders).groupBy("supplier_id")
+    totals = for_every_supplier(per_supplier.agg(*summed_totals(), median_lead_time()), suppliers)
+    return with_rounded_measures(with_score(totals, model)).select(*SCORECARD_COLUMNS)
 
 
 def totals_of(tables: Tables) -> DataFrame:
@@ -89,9 +95,9 @@ def totals_of(tables: Tables) -> DataFrame:
     return supplier_totals(priced_orders(tables), tables.suppliers)
 
 
-def scorecard_of(tables: Tables, model: RiskModel = RiskModel()) -> DataFrame:
-    """``score_suppliers`` for a folder of tables."""
-    return score_suppliers(priced_orders(tables), tables.suppliers, model)
+def scorecard_of(tables: Tables, model: RiskModel | None = None) -> DataFrame:
+    """``score_suppliers`` for a folder of tables, by default with the model stored there."""
+    return score_suppliers(priced_orders(tables), tables.suppliers, model or tables.settings.risk)
 
 
 def rank_by_risk(scorecard: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def rank_by_risk(scorecard: DataFrame) -> DataFrame:
 
 def sheet_with_total(totals: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
     """Unrounded supplier measures, and a last row whose rates are recomputed from the sums."""
-    totals = stage(totals.drop("median_lead_time_days", "region", "primary_category"))
+    totals = stage(totals.drop("region", "primary_category"))
     suppliers = with_measures(with_score(totals, model)).select(
         F.lit(False).alias("is_total"),
         "supplier_id",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 WEIGHT_TOLERANCE = 1e-6
@@ -62,7 +63,7 @@ class Settings:
     The exposure alert is off by default: one change of tariff law would raise it for every
     supplier of a country at once. ``strict_dates`` makes a malformed order or promised date
     stop the job instead of becoming null. ``single_line_exports`` names the inputs in which no
-    field holds a line break, so that their files can be split among tasks.
+    field holds a line break, which saves a look at the quotes in their files.
     """
 
     risk: RiskModel = RiskModel()
@@ -79,3 +80,12 @@ class Settings:
             "alerts": AlertLimits(**{**vars(cls.alerts), **values.get("alerts", {})}),
         }
         return cls(**{**values, **nested})
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        """Build settings from the text of a JSON file."""
+        return cls.from_mapping(json.loads(text))
+
+    def to_json(self) -> str:
+        """The text from which ``from_json`` builds these settings again."""
+        return json.dumps(asdict(self), indent=2, default=sorted)

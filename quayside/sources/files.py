@@ -38,6 +38,17 @@ def list_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     }
 
 
+def list_paths(spark: SparkSession, path: str) -> list[str]:
+    """The keys of ``list_sizes``, in a few calls to the JVM however many there are."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    paths = sorted(filter(None, joined.split("\0")))
+    return [entry for entry in paths if not base_name(entry).startswith(HIDDEN)]
+
+
 def base_name(path: str) -> str:
     """The last part of a path or URL."""
     return path.rpartition("/")[2]
@@ -62,13 +73,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def create(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file; fail if it is already there."""
+def create(spark: SparkSession, path: str, content: bytes = b"", overwrite: bool = False) -> None:
+    """Create a small file; without ``overwrite``, fail if it is already there."""
     system, location = _resolve(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location, overwrite)) as stream:
         stream.write(content)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is none."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A new folder with a random name, which goes away when the application ends at the latest."""
 

@@ -2,32 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import takewhile
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import chain, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.joins import join_null_safe, union_all
+from quayside.operators.joins import join_null_safe
 from quayside.operators.sizes import fits_broadcast
 from quayside.operators.top_rows import first_per_key
+from quayside.sources import files
+from quayside.sources.tables import no_rows
 from quayside.sources.versions import Version, Versions
 
-FULL = "full."
-CHANGES = "changes."
-MAX_CHANGE_SETS = 32
+CONTENTS = "_CONTENTS.json"
+PART, VERSION = "table_part", "table_version"
+MAX_CHANGE_SETS = 8
+
+
+class Layer(NamedTuple):
+    """The rows that one version holds of one part, by their path below the table's folder."""
+
+    path: str
+    rows: int
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a version of the table consists of: the layers of each part, oldest first."""
+
+    schema: StructType
+    parts: list[list[Layer]]
+
+    @classmethod
+    def of(cls, spark: SparkSession, version: Version) -> Contents:
+        """The record that was stored with ``version``."""
+        text = files.read_text(spark, f"{version.path}/{CONTENTS}")
+        if text is None:
+            raise ValueError(f"{version.path} is not a version of a keyed table")
+        stored = json.loads(text)
+        parts = [[Layer(*layer) for layer in part] for part in stored["parts"]]
+        return cls(StructType.fromJson(stored["schema"]), parts)
+
+    def store(self, spark: SparkSession, path: str) -> None:
+        """Put the record into a version that is about to be published."""
+        text = json.dumps({"schema": self.schema.jsonValue(), "parts": self.parts})
+        files.create(spark, f"{path}/{CONTENTS}", text.encode())
 
 
 class KeyedTable:
-    """The last full copy of a table and the change sets published since.
+    """A table that is divided into parts by a hash of its key, each a pile of change sets.
 
-    An upsert writes its own rows and reads no others, so its cost follows the batch and not the
-    table. Readers lay the change sets over the full copy; after ``max_change_sets`` of them a new
-    full copy is written, which keeps reading cheap.
+    An upsert adds a layer to the parts that it touches, and a lookup reads only the parts of its
+    keys. When a part has more than ``max_change_sets`` layers, the newest are merged into one. An
+    older layer joins them only if it is no larger than they are together, so the work of merging
+    follows what was upserted and not the size of the table.
 
     Of several rows with one key, the one written last counts. Where the order of writing must not
     matter, pass a ``combine`` that reduces such rows to one per key, with the same columns.
+
+    ``part_by`` names other columns to divide by, which must be the same in all rows of a key. The
+    number of ``parts`` is fixed when the table is first written, by default at one per core.
     """
 
     def __init__(
@@ -37,13 +76,15 @@ class KeyedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
+        part_by: Sequence[str] = (),
+        parts: int | None = None,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
-        self.key = list(key)
+        self.key, self.part_by = list(key), list(part_by or key)
         self.combine = combine
         self.max_change_sets = max_change_sets
-        self._schema: StructType | None = None
+        self.parts = parts or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -52,88 +93,121 @@ class KeyedTable:
     def last_label(self) -> str | None:
         """The label of the last write, by which a replayed batch is recognised."""
         latest = self.versions.latest()
-        return latest.label.partition(".")[2] if latest else None
+        return latest.label if latest else None
 
     def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        with self.versions.publish(FULL + label) as path:
-            rows.write.parquet(path)
-        stored = self.spark.read.schema(rows.schema).parquet(path)
-        self._schema = stored.schema
-        return stored
+        return self._add(rows, label, self.versions.latest(), self._blank(rows))
 
     def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add ``rows``, which hold each key once, and return them as stored."""
-        if not self.exists():
-            return self.replace(rows, label)
-        with self.versions.publish(CHANGES + label) as path:
-            rows.to(self._stored_schema()).write.parquet(path)
-        in_use = self.versions_in_use()
-        if len(in_use) > self.max_change_sets:
-            self.replace(self.read(), label)
-        return self._scan(in_use[:1])
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was at version number ``as_of``."""
-        *change_sets, full_copy = in_use = self.versions_in_use(as_of)
-        if not change_sets:
-            return self._scan([full_copy])
-        changed_keys = self._scan(change_sets).select(*self.key)
-        if not fits_broadcast(changed_keys):
-            return self._one_per_key(in_use)
-        # Few keys have changed, so all other rows can pass without a shuffle.
-        untouched = join_null_safe(self._scan([full_copy]), changed_keys, self.key, "left_anti")
-        if self.combine is None:
-            return untouched.unionByName(self._one_per_key(change_sets))
-        return untouched.unionByName(self._one_per_key(in_use, changed_keys))
+        latest = self.versions.latest()
+        contents = Contents.of(self.spark, latest) if latest else self._blank(rows)
+        return self._add(rows, label, latest, contents)
 
-    def rows_for(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The stored rows with the keys found in ``batch``.
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was at version number ``as_of``.
 
-        The stored files are narrowed down to those keys first, which takes no shuffle of the
-        table as long as the keys are few enough to broadcast.
+        With ``near``, only the parts are read that rows with its values of ``part_by`` belong to.
+        A part without changes is merely scanned.
         """
-        return self._one_per_key(self.versions_in_use(as_of), batch.select(*self.key).distinct())
+        contents = self.contents(as_of)
+        parts = contents.parts if near is None else self._parts_of(near, contents)
+        settled = self._scan(contents, (part[0] for part in parts if len(part) == 1))
+        changed = [part for part in parts if len(part) > 1]
+        if not changed:
+            return settled.drop(VERSION)
+        oldest = self._scan(contents, (part[0] for part in changed))
+        later = self._scan(contents, chain(*(part[1:] for part in changed)))
+        if fits_broadcast(keys := later.select(*self.key)):
+            # Few keys have changed, so all other rows can pass without a shuffle.
+            settled = settled.union(join_null_safe(oldest, keys, self.key, "left_anti"))
+            oldest = join_null_safe(oldest, keys, self.key, "left_semi")
+            oldest = oldest.where(F.lit(self.combine is not None))
+        return settled.drop(VERSION).unionByName(self._one_per_key(oldest.union(later)))
 
-    def written_rows(self) -> DataFrame:
-        """A plain scan of the files in use, replaced rows included: cheap, and fit for counts."""
-        return self._scan(self.versions_in_use())
+    def rows_for(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The stored rows with the keys found in ``batch``, which should be cheap to read twice."""
+        contents = self.contents(as_of)
+        rows = self._scan(contents, chain(*self._parts_of(batch, contents)))
+        keys = batch.select(*self.key).distinct()
+        return self._one_per_key(join_null_safe(rows, keys, self.key, "left_semi"))
+
+    def written_rows(self, near: DataFrame | None = None) -> DataFrame:
+        """A plain scan of what ``read`` would read, replaced rows included."""
+        contents = self.contents()
+        parts = contents.parts if near is None else self._parts_of(near, contents)
+        return self._scan(contents, chain(*parts)).drop(VERSION)
 
     def keys_written_after(self, number: int) -> DataFrame:
-        """The distinct keys that were upserted after version ``number``; there must be some."""
+        """The distinct keys that were upserted after version ``number``; there must be a write."""
         later = takewhile(lambda version: version.number > number, self.versions.newest_first())
-        change_sets = [version for version in later if version.label.startswith(CHANGES)]
-        return self._scan(change_sets).select(*self.key).distinct()
+        reader = self.spark.read.schema(self.contents().schema).option("recursiveFileLookup", True)
+        written = reader.parquet(*[f"{version.path}/written" for version in later])
+        return written.select(*self.key).distinct()
 
-    def versions_in_use(self, as_of: int | None = None) -> list[Version]:
-        """The versions that a reader needs, newest first. Older ones may be left to expire."""
-        needed = []
+    def contents(self, as_of: int | None = None) -> Contents:
+        """The layers of the table now, or at version number ``as_of``."""
         for version in self.versions.newest_first():
             if as_of is None or version.number <= as_of:
-                needed.append(version)
-                if version.label.startswith(FULL):
-                    return needed
+                return Contents.of(self.spark, version)
         raise FileNotFoundError(f"no table has been published in {self.versions.folder}")
 
-    def _stored_schema(self) -> StructType:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self.versions.current_path()).schema
-        return self._schema
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        return self.spark.read.schema(self._stored_schema()).parquet(*paths)
-
-    def _one_per_key(self, versions: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
-        """The row that counts among these versions, for every key or only for the given ones."""
+    def _blank(self, rows: DataFrame) -> Contents:
+        return Contents(rows.schema.toNullable(), [[] for _ in range(self.parts)])
+
+    def _add(
+        self, rows: DataFrame, label: str, latest: Version | None, contents: Contents
+    ) -> DataFrame:
+        number = latest.number + 1 if latest else 1
+        with self.versions.publish_after(latest, label) as path:
+            name = files.base_name(path)
+            written = self._write(rows, contents, f"{name}/written", number)
+            crowded = [part for part in contents.parts if len(part) > self.max_change_sets]
+            if crowded:
+                merged = self._one_per_key(self._scan(contents, chain(*map(_take_newest, crowded))))
+                self._write(merged, contents, f"{name}/merged", number)
+            contents.store(self.spark, path)
+        return self._scan(contents, written).drop(VERSION)
+
+    def _write(self, rows: DataFrame, contents: Contents, name: str, number: int) -> list[Layer]:
+        """Write a new layer for each part that has ``rows``, and put it on top of that part."""
+        path = f"{self.versions.folder}/{name}"
+        placed = rows.to(contents.schema).withColumns(
+            {VERSION: F.lit(number), PART: self._part(contents)}
+        )
+        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        layers = []
+        sizes = self.spark.read.schema(placed.schema).parquet(path).groupBy(PART).count()
+        for part, size in sizes.collect():
+            layers.append(Layer(f"{name}/{PART}={part}", size))
+            contents.parts[part].append(layers[-1])
+        return layers
+
+    def _part(self, contents: Contents) -> Column:
+        values = [F.col(name).cast(contents.schema[name].dataType) for name in self.part_by]
+        return F.pmod(F.xxhash64(*values), F.lit(len(contents.parts))).cast("int")
+
+    def _parts_of(self, batch: DataFrame, contents: Contents) -> list[list[Layer]]:
+        touched = batch.select(self._part(contents)).distinct().collect()
+        return [contents.parts[part] for (part,) in touched]
+
+    def _scan(self, contents: Contents, layers: Iterable[Layer]) -> DataFrame:
+        schema = StructType(list(contents.schema)).add(VERSION, "integer")
+        paths = [f"{self.versions.folder}/{layer.path}" for layer in layers]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.combine is not None:
+            return self.combine(rows.drop(VERSION))
+        return first_per_key(rows, self.key, [F.desc(VERSION)]).drop(VERSION)
 
-        def scan(some: Sequence[Version]) -> DataFrame:
-            rows = self._scan(some)
-            return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
 
-        if self.combine is not None:
-            return self.combine(scan(versions))
-        numbered = union_all(
-            scan([version]).withColumn("_version", F.lit(version.number)) for version in versions
-        )
-        return first_per_key(numbered, self.key, [F.desc("_version")]).drop("_version")
+def _take_newest(part: list[Layer]) -> list[Layer]:
+    """Remove the layers that are to be merged: two, and each next that does not outweigh them."""
+    taken = [part.pop()]
+    while part and (part[-1].rows <= sum(layer.rows for layer in taken) or len(taken) == 1):
+        taken.append(part.pop())
+    return taken

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ DOUBLE = T.DoubleType()
 DAY = T.DateType()
 MOMENT = T.TimestampType()
 MONEY = T.DecimalType(12, 2)
+SPEND = T.DecimalType(38, 2)
 RATE = T.DecimalType(9, 4)
 SCORE = T.DecimalType(9, 1)
 
@@ -55,6 +56,11 @@ class TableSpec:
         if missing:
             raise MissingColumns(f"{self.name}: {origin} lacks the columns {', '.join(missing)}")
 
+    def check_stored(self, present: Iterable[str], origin: str) -> None:
+        """``check`` for Parquet, whose rows have no order and so must bring their ``row_seq``."""
+        position = [name for name in self.columns if name == "row_seq"]
+        replace(self, required=(*self.required, *position)).check(present, origin)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their types, absent optional ones as nulls, then any others."""
         self.check(rows.columns)
@@ -67,6 +73,10 @@ class TableSpec:
         return rows.select(*declared, *["`{}`".format(name.replace("`", "``")) for name in extra])
 
 
+def _all_required(name: str, columns: dict[str, T.DataType]) -> TableSpec:
+    return TableSpec(name, columns, tuple(columns))
+
+
 ORDER_COLUMNS = {
     "po_id": TEXT,
     "supplier_id": TEXT,
@@ -175,8 +185,23 @@ STORED_HISTORY = TableSpec(
     },
     HISTORY.required,
 )
-UPDATES = TableSpec("po_updates", {"update_id": LONG, **ORDER_COLUMNS, "changed_at": MOMENT})
-REVISIONS = TableSpec(
+# A snapshot holds the whole scorecard. These further columns are null in imported and older ones.
+SNAPSHOTS = TableSpec(
+    HISTORY.name,
+    STORED_HISTORY.columns
+    | dict.fromkeys(("country", "region", "primary_category"), TEXT)
+    | dict.fromkeys(("delivered_pos", "in_transit_pos", "on_time_pos", "defect_pos"), LONG)
+    | dict.fromkeys(("avg_lead_time_days", "median_lead_time_days"), DOUBLE)
+    | dict.fromkeys(("lead_time_stdev_days", "avg_customs_days"), DOUBLE)
+    | dict.fromkeys(("total_base_spend", "total_landed_spend", "tariff_dollars"), SPEND),
+    HISTORY.required,
+)
+UPDATES = TableSpec(
+    "po_updates",
+    {"update_id": LONG, **ORDER_COLUMNS, "changed_at": MOMENT},
+    required=("update_id", *PURCHASE_ORDERS.required, "changed_at"),
+)
+REVISIONS = _all_required(
     "tariff_revisions",
     {
         "revision_id": LONG,
@@ -187,7 +212,7 @@ REVISIONS = TableSpec(
         "published_at": MOMENT,
     },
 )
-ORDER_LINES = TableSpec("po_csv_lines", {"file_name": TEXT, "line_no": LONG, "line_text": TEXT})
+ORDER_LINES = _all_required("po_csv_lines", {"file_name": TEXT, "line_no": LONG, "line_text": TEXT})
 
 # The five inputs of the scorecard job, by the names they have as CSV exports and in SQL.
 INPUTS = {

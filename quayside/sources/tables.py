@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import inspect
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.settings import Settings
 from quayside.sources import files, schemas
 from quayside.sources.versions import Version, Versions
 
@@ -18,6 +20,7 @@ WAREHOUSE = "warehouse"
 HISTORY = "history"
 # The table that the scorecard job stores beside the five that it loads.
 CLEAN_ORDERS = "clean_orders"
+SETTINGS = "settings.json"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,9 +34,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_snapshots(spark: SparkSession, versions: Iterable[Version]) -> DataFrame:
+def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a new table into a folder of tables, and return it as stored."""
+    rows.write.parquet(table_path(folder, name))
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+
+
+def read_snapshots(
+    spark: SparkSession,
+    versions: Iterable[Version],
+    spec: schemas.TableSpec = schemas.STORED_HISTORY,
+) -> DataFrame:
     """The records in versions of a stored history. A damaged file fails, whatever the session."""
-    schema, paths = schemas.STORED_HISTORY.schema, [version.path for version in versions]
+    schema, paths = spec.schema, [version.path for version in versions]
     if not paths:
         return no_rows(spark, schema)
     strict = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
@@ -58,16 +71,26 @@ class Tables:
     def _path(self, name: str) -> str:
         return table_path(self._last_load.path if self._last_load else self.folder, name)
 
+    def _checked(self, spec: schemas.TableSpec) -> DataFrame:
+        stored = self.spark.read.parquet(self._path(spec.name))
+        spec.check_stored(stored.columns, origin=self._path(spec.name))
+        return stored
+
     def read(self, spec: schemas.TableSpec) -> DataFrame:
-        """A table in its declared schema."""
+        """A table in its declared schema; raises if it lacks a required column."""
+        self._checked(spec)
         return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
 
     def inputs(self) -> dict[str, DataFrame]:
-        """The five inputs of the scorecard job; raises if one lacks a required column."""
-        return {
-            name: spec.conform(self.spark.read.parquet(self._path(spec.name)))
-            for name, spec in schemas.INPUTS.items()
-        }
+        """The five inputs of the scorecard job, with any further columns that they have."""
+        return {name: spec.conform(self._checked(spec)) for name, spec in schemas.INPUTS.items()}
+
+    @cached_property
+    def settings(self) -> Settings:
+        """The settings that the last load was made with, or else the usual ones."""
+        load = self._last_load
+        stored = load and files.read_text(self.spark, f"{load.path}/{SETTINGS}")
+        return Settings.from_json(stored) if stored else Settings()
 
     @cached_property
     def stored_clean_orders(self) -> DataFrame | None:
@@ -123,3 +146,20 @@ class Tables:
     def order_lines(self) -> DataFrame:
         """Unparsed order files from branch sites: one row per line."""
         return self.read(schemas.ORDER_LINES)
+
+
+def follows_settings(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a report's ``model`` and ``domestic_country`` default to those stored in its folder.
+
+    A report on the output of a run then agrees with the run's own scorecard.
+    """
+    signature = inspect.signature(report)
+
+    @wraps(report)
+    def run(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+        settings = Tables(spark, data_dir).settings
+        stored = {"model": settings.risk, "domestic_country": settings.domestic_country}
+        taken = {name: value for name, value in stored.items() if name in signature.parameters}
+        return report(**taken | signature.bind(spark, data_dir, *arguments, **options).arguments)
+
+    return run

@@ -2,8 +2,11 @@
 
 Every write goes to a new numbered subfolder and becomes visible through an empty marker file,
 which needs no atomic rename and so also works on object stores. Replacing a result means
-publishing a newer version: nothing is overwritten or deleted, and a reader of the old version
+publishing a newer version: no data is overwritten or deleted, and a reader of the old version
 is never disturbed. A folder has one writer at a time.
+
+Other tools find a result by one fixed name: the file ``_CURRENT`` holds the name of the subfolder
+that was published last.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,7 +22,10 @@ from pyspark.sql import SparkSession
 from quayside.sources import files
 
 MARKER = "_PUBLISHED"
+POINTER = "_CURRENT"
 LABEL = r"[A-Za-z0-9_.-]+"
+# The label of a version that takes the place of all earlier ones.
+WHOLE_RESULT = "data"
 FOLDER_NAME = re.compile(rf"v(?P<number>\d+)-[0-9a-f]{{8}}-(?P<label>{LABEL})")
 
 
@@ -41,7 +47,7 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """The published versions. Foreign content is an error, never an empty result."""
-        found = [self._parse(path) for path in files.list_sizes(self.spark, self.folder)]
+        found = [self._parse(path) for path in files.list_paths(self.spark, self.folder)]
         for version in sorted(found, key=lambda version: -version.number):
             if files.exists(self.spark, f"{version.path}/{MARKER}"):
                 yield version
@@ -61,18 +67,24 @@ class Versions:
         """The latest version published under ``label``, if there is any."""
         return next((version for version in self.newest_first() if version.label == label), None)
 
-    @contextmanager
-    def publish(self, label: str = "data") -> Iterator[str]:
+    def publish(self, label: str = WHOLE_RESULT) -> AbstractContextManager[str]:
         """Give a path to write to, and publish it if the ``with`` block ends without an error."""
+        return self.publish_after(self.latest(), label)
+
+    @contextmanager
+    def publish_after(self, latest: Version | None, label: str) -> Iterator[str]:
+        """``publish`` for a writer that has just looked up the latest version."""
         if not re.fullmatch(LABEL, label):
             raise ValueError(f"{label!r} may only hold ASCII letters, digits, '_', '.' and '-'")
-        before = self.latest()
-        number = before.number + 1 if before else 1
+        pointer = f"{self.folder}/{POINTER}"
+        before = files.read_text(self.spark, pointer)
+        number = latest.number + 1 if latest else 1
         path = f"{self.folder}/v{number:08d}-{uuid.uuid4().hex[:8]}-{label}"
         yield path
-        if self.latest() != before:
+        if files.read_text(self.spark, pointer) != before:
             raise RuntimeError(f"another job published to {self.folder} meanwhile; run again")
         self.commit(path)
+        files.create(self.spark, pointer, files.base_name(path).encode(), overwrite=True)
 
     def commit(self, path: str) -> None:
         """The single step that makes a written version visible."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.orders.pricing import priced_orders
-from quayside.settings import DOMESTIC_COUNTRY
-from quayside.sources.tables import Tables
+from quayside.settings import DOMESTIC_COUNTRY, RiskModel
+from quayside.sources.tables import Tables, follows_settings
 from quayside.sourcing import offers, switching
 from quayside.sourcing.concentration import concentration
+from quayside.sourcing.frontier import value_frontier
 from quayside.sourcing.spend_bridge import spend_bridge
 
 
@@ -20,6 +21,15 @@ def quoted_vs_landed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.price_ranks(priced_orders(Tables(spark, data_dir)))
 
 
+def supplier_value_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the suppliers that no rival beats on price, delivery and quality at once.
+
+    One row per product and supplier. A beaten offer names the cheapest unbeaten one that is no
+    worse in anything, and what buying there would have saved.
+    """
+    return value_frontier(priced_orders(Tables(spark, data_dir)))
+
+
 def cost_per_good_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's suppliers ranked by the cost of a usable unit, after duty and defects.
 
@@ -29,6 +39,7 @@ def cost_per_good_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.good_unit_costs(priced_orders(tables), tables.defects)
 
 
+@follows_settings
 def breakeven_tariff_rate(
     spark: SparkSession, data_dir: str, domestic_country: str = DOMESTIC_COUNTRY
 ) -> DataFrame:
@@ -43,32 +54,41 @@ def breakeven_tariff_rate(
 def landed_spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's quarterly change in landed spend, split into volume, price, mix and duty.
 
-    One row per tariff code and order quarter that follows a quarter with purchases. It shows
-    whether a move to cheaper suppliers was eaten up by their duty.
+    One row per tariff code and order quarter after its first, if it was bought then or in the
+    quarter before. It shows whether a move to cheaper suppliers was eaten up by their duty.
     """
     return spend_bridge(priced_orders(Tables(spark, data_dir)))
 
 
-def sourcing_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def sourcing_concentration(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """How much each product depends on one supplier, one country or Red suppliers.
 
     One row per tariff code, with shares of landed spend; an index of 1 means a single source.
     """
-    return concentration(priced_orders(Tables(spark, data_dir)))
+    return concentration(priced_orders(Tables(spark, data_dir)), model)
 
 
-def alternate_supplier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def alternate_supplier_shortlist(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """Up to three Green suppliers from other countries for each product bought from a Red one.
 
     One row per Red offer and choice, cheapest first, or a single row with choice 0 if there is no
     alternative.
     """
-    return switching.shortlist(offers.rated_offers(priced_orders(Tables(spark, data_dir))))
+    return switching.shortlist(offers.rated_offers(priced_orders(Tables(spark, data_dir)), model))
 
 
-def volume_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+@follows_settings
+def volume_reallocation(
+    spark: SparkSession, data_dir: str, model: RiskModel = RiskModel()
+) -> DataFrame:
     """A plan that moves Red suppliers' volume to the cheapest Green ones with room for it.
 
     One row per product, giver and taker. Units that nobody can take have a row without a taker.
     """
-    return switching.reallocate(offers.rated_offers(priced_orders(Tables(spark, data_dir))))
+    return switching.reallocate(offers.rated_offers(priced_orders(Tables(spark, data_dir)), model))

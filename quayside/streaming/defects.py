@@ -24,6 +24,7 @@ class DefectMatches(StreamJob):
     """
 
     key = ("defect_id",)
+    part_by = ("po_id",)
 
     def start(self, submissions: DataFrame, defects: DataFrame) -> StreamingQuery:
         """Start or resume matching a stream of findings to a stream of raw order rows."""
@@ -43,8 +44,8 @@ class DefectMatches(StreamJob):
         orders = entries.where(F.col("order").isNotNull()).select("po_id", "order")
         findings = entries.dropna(subset="defect_id").select("defect_id", "po_id", "finding.*")
         if self.table.exists():
-            stored, like = self.read().select(*findings.columns), self.table.written_rows()
-            affected = lookup(stored, orders, ["po_id"], "defect_id", "left_semi", like)
+            nearby = self.table.written_rows(near=orders).select(*findings.columns)
+            affected = lookup(nearby, orders, ["po_id"], "defect_id", "left_semi", nearby)
             findings = stage(findings.unionByName(affected).distinct())
         matched = lookup(findings, orders, ["po_id"], "defect_id", like=findings)
         self.table.upsert(matched.select(*findings.columns, *_match_columns()), label)

@@ -59,12 +59,16 @@ class StreamJob:
     """
 
     key: Sequence[str]
+    # The columns by which batches look rows up, if they are not the key.
+    part_by: Sequence[str] = ()
     # How the table settles rows with one key; without it, the later batch wins.
     combine: Callable[[DataFrame], DataFrame] | None = None
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         self.spark, self.folder, self.interval = spark, folder, interval
-        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.combine)
+        self.table = KeyedTable(
+            spark, f"{folder}/table", self.key, self.combine, part_by=self.part_by
+        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store one batch, which ``label`` identifies; by default its rows are upserted."""

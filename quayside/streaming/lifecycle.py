@@ -77,14 +77,14 @@ class OrderLifecycles(StreamJob):
     """Keeps each order's latest status, its milestones and how often status and promise changed.
 
     A late update may belong between two earlier ones, so a narrow log of all updates is kept and
-    the orders that a batch names are summarised anew from it.
+    the orders that a batch names are summarised anew from the parts of it that hold them.
     """
 
     key = ("po_id",)
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self.log = KeyedTable(spark, f"{folder}/updates", ["po_id", "update_id"])
+        self.log = KeyedTable(spark, f"{folder}/updates", ["po_id", "update_id"], part_by=["po_id"])
 
     def start(self, updates: DataFrame) -> StreamingQuery:
         """Start or resume following a stream of raw order updates."""
@@ -93,6 +93,6 @@ class OrderLifecycles(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Log the updates, and summarise the orders that they name from all their updates."""
         arrived = self.log.upsert(batch.distinct(), label)
-        orders, like = arrived.select("po_id").distinct(), self.log.written_rows()
-        histories = lookup(self.log.read(), orders, ["po_id"], "update_id", "left_semi", like)
+        orders, nearby = arrived.select("po_id").distinct(), self.log.written_rows(near=arrived)
+        histories = lookup(nearby, orders, ["po_id"], "update_id", "left_semi", nearby).distinct()
         self.table.upsert(summarise_lifecycles(histories), label)

@@ -11,45 +11,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.records import named
 from quayside.operators.joins import union_all
-from quayside.scoring.measures import contributions, summed_totals
+from quayside.scoring.measures import contributions, reversed_totals, summed_totals
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import stage
 from quayside.streaming.job import StreamJob
 
 
-def new_first_submissions(submissions: DataFrame, payload: Sequence[Column | str]) -> DataFrame:
-    """For each batch of a stream, the orders whose lowest ``row_seq`` so far came in that batch.
+def with_order_standings(submissions: DataFrame, payload: Sequence[Column | str]) -> DataFrame:
+    """A stream in which each batch has its submissions, and the standing of the orders they name.
 
-    ``current`` holds that submission's ``row_seq`` and ``payload``. ``opening`` is null for an
-    order that is new in the batch; for one seen before it holds the submission that counted at
-    first. The state is two rows per order, and repeats are folded before the shuffle.
+    A submission is a ``row`` of its ``row_seq`` and ``payload``. A standing is the order's
+    ``lowest`` position and the submissions ``seen`` so far, which is all the state there is.
     """
-    # In a stream the current timestamp is that of the batch, and the same when it is repeated.
-    this_batch = F.current_timestamp()
-    rows = submissions.select("po_id", *named(batch=this_batch, row=F.struct("row_seq", *payload)))
-    orders = rows.groupBy("po_id").agg(
-        *named(lowest=F.min(F.struct("row", "batch")), earliest=F.min(F.struct("batch", "row")))
-    )
-    seen_before = F.col("earliest.batch") != F.col("lowest.batch")
-    return orders.where(F.col("lowest.batch") == this_batch).select(
-        "po_id",
-        *named(current=F.col("lowest.row"), opening=F.when(seen_before, F.col("earliest.row"))),
+    rows = submissions.select("po_id", F.struct("row_seq", *payload).alias("row"))
+    standing = named(lowest=F.min("row_seq"), seen=F.count("*"))
+    return union_all([rows, submissions.groupBy("po_id").agg(*standing)])
+
+
+def new_first_submissions(batch: DataFrame) -> DataFrame:
+    """The orders whose lowest ``row_seq`` so far came in this batch of ``with_order_standings``.
+
+    ``counted`` is that submission, and it ``displaces`` another if an earlier batch had the order.
+    """
+    orders = batch.groupBy("po_id").agg(
+        *named(
+            counted=F.min("row"),
+            lowest=F.min("lowest"),
+            displaces=F.max("seen") > F.count("row"),
+        )
     )
+    return orders.where(F.col("counted.row_seq") == F.col("lowest")).drop("lowest")
 
 
 class RunningTotals(StreamJob, ABC):
     """A job that keeps totals over first submissions, and takes back any that is displaced.
 
-    A batch costs in proportion to its own rows: earlier orders are looked up in the stream's
-    state and never read again. Only submissions that displaced another are stored besides, in
-    case they are displaced in turn.
+    A batch costs in proportion to its own rows. What each order counts with is stored, but it is
+    only read again for an order that the stream's state shows to be displaced.
     """
 
     totals: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
-        self.replacements = KeyedTable(spark, f"{folder}/replacements", ["po_id"])
+        self.counted = KeyedTable(spark, f"{folder}/counted", ["po_id"])
 
     @abstractmethod
     def assign(self, changes: DataFrame) -> DataFrame:
@@ -61,29 +66,22 @@ class RunningTotals(StreamJob, ABC):
 
     def _start_totals(self, orders: DataFrame, *groups: Column) -> StreamingQuery:
         payload = [*groups, *named(**contributions(self.totals))]
-        return self._start(new_first_submissions(orders, payload))
+        return self._start(with_order_standings(orders, payload))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Add the batch to the totals, unless its label shows that this was done before a stop.
 
-        Replacements are recorded last, because taking back needs those from before the batch.
+        Its submissions are recorded last, because taking back needs those from before the batch.
         """
-        orders = stage(batch, self.spark)
-        displacing = orders.where(F.col("opening").isNotNull())
+        orders = stage(new_first_submissions(batch), self.spark)
         if self.table.last_label() != label:
-            signed = orders.select("current.*").unionByName(self._withdrawn(displacing))
-            changes = self.assign(signed)
-            parts = [changes, self.table.rows_for(changes)] if self.table.exists() else [changes]
+            signed = orders.select("counted.*")
+            if self.counted.exists():
+                displaced = self.counted.rows_for(orders.where("displaces")).select("counted.*")
+                signed = signed.union(displaced.withColumns(reversed_totals(self.totals)))
+            parts = [self.assign(signed)]
+            if self.table.exists():
+                parts.append(self.table.rows_for(parts[0]))
             totals = union_all(parts).groupBy(*self.key).agg(*summed_totals(self.totals))
             self.table.upsert(self.finish(totals), label)
-        if not displacing.isEmpty():
-            counted = displacing.select("po_id", F.col("current").alias("counted"))
-            self.replacements.upsert(counted, label)
-
-    def _withdrawn(self, displacing: DataFrame) -> DataFrame:
-        """What these orders have contributed until now, with the sign reversed."""
-        counted = displacing.select("po_id", "opening")
-        if self.replacements.exists():
-            counted = counted.join(self.replacements.rows_for(counted), "po_id", "left")
-            counted = counted.withColumn("opening", F.coalesce("counted", "opening"))
-        return counted.select("opening.*").withColumns({name: -F.col(name) for name in self.totals})
+        self.counted.upsert(orders.drop("displaces"), label)

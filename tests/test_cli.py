@@ -44,7 +44,7 @@ def test_import_refresh_and_find_the_export(command, tmp_path):
         "refresh", data, output, "--tag", "2026-07", "--settings", tmp_path / "settings.json"
     )
     assert "2026-07; the history now holds 2" in printed and "Green -> Yellow" in printed
-    (export,) = (output / "dashboard_export").iterdir()
+    (export,) = (output / "dashboard_export").glob("v*")
     assert command("current", output / "dashboard_export").strip().endswith(str(export))
 
 

@@ -13,7 +13,7 @@ from quayside.sources import csv_folder
 from quayside.sources.csv_files import publish_csv, read_published_csv
 from quayside.sources.csv_folder import read_csv_folder
 from quayside.sources.order_files import ingest_lines, read_lines
-from quayside.sources.schemas import MissingColumns
+from quayside.sources.schemas import PURCHASE_ORDERS, MissingColumns
 from quayside.sources.tables import Tables
 from tests.support import tuples, write_csv_exports
 from tests.worked_example import EXAMPLE
@@ -21,6 +21,7 @@ from tests.worked_example import EXAMPLE
 REST = "Supplier_ID,Product_Category,HS_Code,PO_Date,Quantity,Unit_Cost_USD,Promised_Delivery_Date"
 HEADER = f"PO_ID,{REST},PO_Status,Defect_Flag"
 CELLS = "S1,N/A,0046.30,2025-01-01,1,2.50,2025-01-09"
+LONG_FIELD = '"' + "long\n" * 1_500 + '"'
 
 
 @pytest.fixture
@@ -90,6 +91,38 @@ def test_arrival_order_survives_splitting_large_files(spark, exports, monkeypatc
     assert found == [(n + 1, po_id, int(n < 1_500)) for n, po_id in enumerate(ids)]
 
 
+@pytest.mark.parametrize(
+    "ids, end, is_split",
+    [
+        (["plain", '"a, ""b"""'], "\r\n", True),
+        (["plain", '"two\nlines"', '"a\r\n\r\n""b"",\rc"', LONG_FIELD], "\r\n", True),
+        (['5" disk', '"two\nlines"'], "\n", False),
+    ],
+)
+def test_one_large_file_is_split_unless_quotes_stray(spark, exports, ids, end, is_split):
+    ids = [po_id for n in range(5) for po_id in (*ids, *map(str, range(50 * n, 50 * n + 50)))]
+    content = order_lines(*ids, end=end).replace(f"{end}7,", f"{end}{end}7,")
+    (exports / "purchase_orders.csv" / "1.csv").write_bytes(content.encode("utf-8-sig"))
+    whole = tuples(arrival_log(read_csv_folder(spark, str(exports))["purchase_orders"]))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        records = read_csv_folder(spark, str(exports))["purchase_orders"]
+        splits = records.select(F.shiftright("row_seq", csv_folder.RECORD_BITS)).distinct()
+        assert (splits.count() > 3) == is_split
+        assert tuples(arrival_log(records)) == whole
+    assert [row[0] for row in whole] == list(range(1, len(ids) + 1))
+
+
+def test_the_headers_of_many_files_are_read_by_executors(spark, exports, monkeypatch):
+    orders = exports / "purchase_orders.csv"
+    for number in range(20):
+        (orders / f"{number} +.csv").write_bytes(order_lines("A", end="\r\n").encode("utf-8-sig"))
+    (orders / "odd.csv").write_text(f'"Note",{HEADER}\n')
+    monkeypatch.delattr(csv_folder, "_header")
+    headers = csv_folder.inspect(spark, str(orders), PURCHASE_ORDERS).headers
+    usual = tuple(HEADER.lower().split(","))
+    assert list(headers.values()) == [usual] * 20 + [("note", *usual)]
+
+
 def test_a_line_break_that_was_ruled_out_fails(spark, exports):
     (exports / "purchase_orders.csv" / "1.csv").write_text(order_lines('"two\nlines"'))
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -119,6 +152,9 @@ def test_exporting_again_replaces_the_export(spark, awkward_dir, example_dir, tm
     bi_export(spark, awkward_dir, str(tmp_path))
     once = tuples(bi_export(spark, example_dir, str(tmp_path)))
     assert len(once) == 7 and tuples(bi_export(spark, example_dir, str(tmp_path))) == once
+    current = tmp_path / (tmp_path / "_CURRENT").read_text()
+    lines = [line for part in current.glob("*.csv") for line in part.read_text().splitlines()[1:]]
+    assert len(lines) == len(set(lines)) == 7
 
 
 def test_valid_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, tmp_path):

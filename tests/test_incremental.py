@@ -6,16 +6,22 @@ from pyspark.sql import functions as F
 
 from quayside.operators.batches import cut_into_ranges
 from quayside.orders.cleaning import CLEAN_COLUMNS
+from quayside.orders.pricing import price_orders
 from quayside.orders.queries import po_clean
 from quayside.plans import queries
 from quayside.plans.activity import ActivitySketches
 from quayside.plans.order_drops import DroppedOrders
 from quayside.plans.order_updates import OrderBook, StoredScorecard
+from quayside.scoring.scorecard import SCORECARD_COLUMNS, score_suppliers
 from quayside.sources.schemas import UPDATES
 from quayside.sources.tables import Tables
 from tests.support import frame, order, run_sql, stop_at_commit, tuples, utc
 
 
+def last_written(table):
+    return table.keys_written_after(table.versions.latest().number - 1).count()
+
+
 def test_drops_can_come_in_any_order_twice_or_empty(spark, awkward_dir, tmp_path):
     submissions = Tables(spark, awkward_dir).submissions
     drops = [*cut_into_ranges(submissions, "row_seq", 3), submissions.where(F.lit(False))]
@@ -40,7 +46,7 @@ def test_updates_can_come_in_any_order_or_twice(spark, awkward_dir, tmp_path):
     for number in (2, 0, 1, 2):
         book.apply(batches[number])
     assert tuples(book.read()) == tuples(queries.po_status_upsert(spark, awkward_dir, batches=1))
-    assert spark.read.parquet(book.table.versions.current_path()).isEmpty()
+    assert last_written(book.table) == 0
 
 
 def test_only_touched_suppliers_are_rescored_and_only_once(spark, example_dir, tmp_path):
@@ -52,7 +58,7 @@ def test_only_touched_suppliers_are_rescored_and_only_once(spark, example_dir, t
     for rows_written in (2, 0):
         book.apply(frame(spark, UPDATES, [moved]))
         scorecard.catch_up()
-        assert spark.read.parquet(scorecard.table.versions.current_path()).count() == rows_written
+        assert last_written(scorecard.table) == rows_written
         columns = ("supplier_id", "rescored", "prior_rag", "rag_status", "delivered_pos")
         assert tuples(scorecard.read(), *columns) == [
             ("FAR", False, "Red", "Red", 2),
@@ -62,6 +68,24 @@ def test_only_touched_suppliers_are_rescored_and_only_once(spark, example_dir, t
         ]
 
 
+def test_catching_up_reads_only_the_changed_order_s_part(spark, example_dir, tmp_path):
+    tables, book = Tables(spark, example_dir), OrderBook(spark, str(tmp_path / "orders"))
+    scorecard = StoredScorecard(book, tables.suppliers, tables.tariffs, str(tmp_path / "scores"))
+    book.load_export(tables.submissions)
+    scorecard.rebuild()
+    late = order(0, 40, po_id="PO-3", supplier_id="NEAR", update_id=1, changed_at=utc(2026, 7, 1))
+    book.apply(frame(spark, UPDATES, [late]))
+    priced = price_orders(book.read(), tables.suppliers, tables.tariffs)
+    expected = tuples(score_suppliers(priced, tables.suppliers))
+    # The other parts are ruined on purpose for this test, so that reading them would fail.
+    others = [part[0].path for part in book.table.contents().parts if len(part) == 1]
+    for path in others:
+        for file in (tmp_path / "orders" / path).glob("part-*"):
+            file.write_bytes(b"not Parquet at all")
+    scorecard.catch_up()
+    assert others and tuples(scorecard.read(), *SCORECARD_COLUMNS) == expected
+
+
 def test_a_stop_between_orders_and_scorecard_loses_no_change(spark, awkward_dir, tmp_path):
     scorecard_commit = 4
     with stop_at_commit(scorecard_commit):

@@ -5,14 +5,19 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from quayside import AlertLimits, Settings
+from quayside import AlertLimits, RiskModel, Settings
 from quayside.catalogue import reports
+from quayside.functions.numbers import as_doubles
 from quayside.history.store import SnapshotHistory, run_summaries
+from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, refresh_month, run_scorecard
 from quayside.plans.warehouse import Warehouse
-from quayside.sources.schemas import MissingColumns
+from quayside.scoring.scorecard import SCORECARD_COLUMNS
+from quayside.sources.retention import expired_versions
+from quayside.sources.schemas import HISTORY, MissingColumns
 from quayside.sources.tables import Tables
 from tests.support import (
+    frame,
     order,
     published_lines,
     stop_at_commit,
@@ -57,6 +62,45 @@ def test_a_first_run_publishes_everything_and_raises_no_alert(spark, data, outpu
     assert tuples(reopened.sql(question, region="Domestic")) == [(3,)]
 
 
+def test_reports_follow_the_run_s_settings_and_its_snapshot_is_whole(spark, data, output):
+    history = SnapshotHistory(spark, str(output / "history"))
+    history.start_from(frame(spark, HISTORY, [{"entry_no": 1, "run_no": 1, "supplier_id": "OLD"}]))
+    settings = Settings(risk=RiskModel(0.7, 0.1, 0.1, 0.1))
+    run = run_scorecard(spark, data, str(output), settings=settings)
+    scorecard = tuples(as_doubles(run.reports["scorecard"]))
+    assert tuples(reports()["supplier_scorecard"](spark, str(output))) == scorecard
+    assert tuples(reports()["supplier_scorecard"](spark, str(output), RiskModel())) != scorecard
+    assert tuples(reports()["snapshot_diff"](spark, str(output)), "risk_score_delta") == [(0,)] * 4
+
+    stored = as_doubles(history.scorecards())
+    assert tuples(stored.where("run_no = 2"), *SCORECARD_COLUMNS) == scorecard
+    assert tuples(stored.where("run_no = 1"), "supplier_id", "delivered_pos") == [("OLD", None)]
+
+
+def test_the_fixed_address_ignores_a_run_that_stopped(spark, data, output):
+    run_scorecard(spark, data, str(output), "finished")
+    announced = (output / "last_run.json").read_text()
+    snapshot_commit = 11
+    with stop_at_commit(snapshot_commit):
+        run_scorecard(spark, data, str(output), "stopped")
+    assert (output / "last_run.json").read_text() == announced
+    assert len(list(output.glob("scorecard/*/_PUBLISHED"))) == 2
+    assert expired_versions(spark, str(output)) == []
+    assert tuples(published_totals(spark, str(output)), "output_name", "row_count") == [
+        ("dashboard_export", 7),
+        ("scenario_results", 12),
+        ("scorecard", 4),
+    ]
+
+
+@pytest.mark.parametrize("column", ["po_status", "row_seq"])
+def test_a_report_names_the_column_that_a_parquet_table_lacks(spark, tmp_path, column):
+    folder, orders = write_tables(tmp_path, EXAMPLE), tmp_path / "purchase_orders.parquet"
+    pq.write_table(pq.read_table(orders).drop_columns(column), orders)
+    with pytest.raises(MissingColumns, match=f"purchase_orders: .* {column}"):
+        reports()["supplier_scorecard"](spark, folder)
+
+
 def test_reports_on_an_output_folder_start_from_its_clean_orders(
     spark, data, output, example_dir, capsys
 ):

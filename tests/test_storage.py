@@ -3,13 +3,16 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.together import run_together
 from quayside.session import session_options
+from quayside.sources import files
 from quayside.sources.keyed_table import KeyedTable
+from quayside.sources.retention import expired_versions
 from quayside.sources.scratch import scratch_folder, scratch_scope, shared_folder, stage
 from quayside.sources.versions import Versions
 from tests.support import LIKE_A_CLUSTER, Stopped, stop_at_commit, tuples
@@ -52,16 +55,16 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_change_sets=2)
+    table = KeyedTable(spark, tmp_path, ["key"], max_change_sets=2, parts=1)
     expected = {}
     for batch in ({"a": 1, None: 1}, {"b": 2}, {"a": 3, "b": 3}, {None: 4}, {}, {"c": 6}):
         table.upsert(pairs(spark, *batch.items()))
         expected |= batch
         assert dict(tuples(table.read())) == expected
         assert table.read().count() == len(expected)
-        assert len(table.versions_in_use()) <= 2
+        assert all(len(part) <= 2 for part in table.contents().parts)
     assert tuples(table.read(as_of=2)) == [(None, 1), ("a", 1), ("b", 2)]
-    assert tuples(table.keys_written_after(4)) == [(None,), ("c",)]
+    assert tuples(table.keys_written_after(3)) == [(None,), ("c",)]
     wanted = pairs(spark, (None, 0), ("a", 0), ("a", 1))
     assert tuples(table.rows_for(wanted)) == [(None, 4), ("a", 3)]
 
@@ -71,7 +74,7 @@ def test_a_combining_table_ignores_the_order_of_writing(spark, tmp_path, options
     def lowest(rows):
         return rows.groupBy("key").agg(F.min("value").alias("value"))
 
-    table = KeyedTable(spark, tmp_path, ["key"], lowest, max_change_sets=2)
+    table = KeyedTable(spark, tmp_path, ["key"], lowest, max_change_sets=2, parts=2)
     expected = {}
     with session_options(spark, options):
         for batch in ({"a": 2, None: 1}, {"a": 3, "b": 5}, {"b": 4, None: 7}, {"a": 1}, {"b": 6}):
@@ -84,11 +87,42 @@ def test_an_upsert_reads_no_stored_rows(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], lambda rows: rows.distinct())
     table.upsert(pairs(spark, ("a", 1)))
     # The stored files are ruined on purpose for this test, so that reading them would fail.
-    for part in tmp_path.glob("*/part-*"):
+    for part in tmp_path.rglob("part-*"):
         part.write_bytes(b"not Parquet at all")
     assert tuples(table.upsert(pairs(spark, ("a", 2)))) == [("a", 2)]
 
 
+def test_tiny_batches_read_and_merge_only_their_own_part(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], parts=8)
+    table.replace(spark.range(8_000).withColumn("value", F.lit(0)))
+    loaded = [part[0] for part in table.contents().parts]
+    one_key = spark.range(1, numPartitions=1)
+    with patch.object(files, "list_paths", wraps=files.list_paths) as listing:
+        for value in range(1, 34):
+            table.upsert(one_key.withColumn("value", F.lit(value)))
+    assert listing.call_count == 33
+
+    parts = table.contents().parts
+    assert [part[0] for part in parts] == loaded
+    (touched,) = [part for part in parts if len(part) > 1]
+    assert len(touched) <= 8 and {layer.rows for layer in touched[1:]} == {1}
+    found = table.rows_for(one_key)
+    assert tuples(found) == [(0, 33)] and len(found.inputFiles()) == len(touched)
+
+    expired = [version.path.removeprefix("file:") for version in expired_versions(spark, tmp_path)]
+    assert len(expired) == 34 - len(touched)
+    assert not [path for path in expired for file in table.read().inputFiles() if path in file]
+
+
+def test_only_versions_that_were_replaced_expire(spark, tmp_path):
+    for folder, label in (("result", "data"), ("log", "run")):
+        for _ in range(3):
+            with Versions(spark, tmp_path / folder).publish(label):
+                pass
+    assert [version.number for version in expired_versions(spark, tmp_path / "result", 2)] == [1]
+    assert expired_versions(spark, tmp_path / "log") == []
+
+
 def test_a_stopped_upsert_leaves_the_last_state(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(pairs(spark, ("a", 1)), "one")

@@ -1,8 +1,10 @@
 """Streams end with the batch answer, though rows come out of order and runs are killed."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from quayside.orders.cleaning import standardise
 from quayside.orders.pricing import SOURCE_DECIMALS
 from quayside.orders.queries import po_clean, po_enriched
 from quayside.scoring.queries import supplier_scorecard
+from quayside.sources import files
 from quayside.sources.schemas import DEFECTS, HISTORY, PURCHASE_ORDERS, SUPPLIERS, TARIFFS, UPDATES
 from quayside.sources.tables import Tables
 from quayside.streaming.defects import DefectMatches
@@ -125,6 +128,26 @@ def test_a_displaced_submission_is_taken_back_at_its_old_price(spark, tmp_path):
         assert duties == dict.fromkeys("ABC", 0) | {name: round(100 * float(rate))}
 
 
+@pytest.mark.parametrize("clock_step", [0, -60_000])
+def test_displacing_twice_does_not_depend_on_the_clock(spark, tmp_path, clock_step):
+    static = frame(spark, SUPPLIERS, map(supplier, "ABC")), frame(spark, TARIFFS, [])
+    feed = Feed(spark, tmp_path, LiveScorecard, [PURCHASE_ORDERS], *static)
+    offsets = tmp_path / "job" / "checkpoint" / "offsets"
+    for batch, name in enumerate("ABC"):
+        feed.land([order(30 - batch, po_id="PO-1", supplier_id=name)])
+        # A stopped batch is repeated with the time on record, which this test makes up.
+        job = feed.job()
+        job.apply = Mock(side_effect=Stopped("stopped on purpose"))
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            feed.run(job)
+        time = f'"batchTimestampMs":{10**12 + batch * clock_step}'
+        planned = re.sub(r'"batchTimestampMs":\d+', time, (offsets / str(batch)).read_text())
+        files.create(spark, offsets / str(batch), planned.encode(), overwrite=True)
+        feed.run()
+    counts = tuples(feed.job().read(), "supplier_id", "delivered_pos")
+    assert counts == [("A", 0), ("B", 0), ("C", 1)]
+
+
 def test_delivery_windows(spark, tmp_path, awkward, tables):
     feed = Feed(spark, tmp_path, DeliveryWindows, [PURCHASE_ORDERS], tables.suppliers)
     stored = feed.deliver_roughly(*thirds(awkward["purchase_orders"]))
