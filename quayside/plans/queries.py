@@ -11,9 +11,12 @@ from quayside.functions.numbers import as_doubles
 from quayside.operators.batches import cut_into_ranges
 from quayside.plans.activity import ActivitySketches
 from quayside.plans.order_updates import OrderBook, StoredScorecard
+from quayside.plans.order_versions import OrderVersions
+from quayside.plans.site_orders import consolidate
 from quayside.plans.warehouse import Warehouse, control_totals, reconcile_deliveries
+from quayside.settings import RiskModel
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import Tables
+from quayside.sources.tables import Tables, follows_settings
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -52,6 +55,50 @@ def po_status_upsert(
     return book.read()
 
 
+def po_version_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Store the clean orders, merge the change feed in batches and keep every version.
+
+    One row per order and period in which it did not change. Running it again changes nothing.
+    """
+    tables = Tables(spark, data_dir)
+    versions = OrderVersions(spark, folder or scratch_folder(spark))
+    if not versions.table.exists():
+        versions.load_export(tables.submissions)
+    for batch in cut_into_ranges(tables.updates, "update_id", batches):
+        versions.merge(batch)
+    return versions.read()
+
+
+@follows_settings
+def site_orders_consolidation(
+    spark: SparkSession, data_dir: str, folder: str | None = None, model: RiskModel = RiskModel()
+) -> DataFrame:
+    """Store the portal's and the branch sites' orders as one table, and score suppliers on all.
+
+    One row per supplier, with its orders by source and its verdict on the portal's orders alone.
+    """
+    stored = consolidate(Tables(spark, data_dir), folder or scratch_folder(spark), model)
+    report = stored.scorecard.select(
+        "supplier_id",
+        "portal_pos",
+        "site_pos",
+        "repeated_site_rows",
+        "delivered_pos",
+        "on_time_rate",
+        "lead_time_stdev_days",
+        "total_landed_spend",
+        "tariff_exposure_pct",
+        "defect_rate_pct",
+        "composite_risk_score",
+        "rag_status",
+        "portal_risk_score",
+        "portal_rag",
+    )
+    return as_doubles(report)
+
+
 def scorecard_incremental_update(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
