@@ -177,19 +177,21 @@ class Tokenizer:
 
     def _sure_borders(self, data: np.ndarray) -> np.ndarray:
         """Places where two bytes show that a piece starts, whatever stands around them."""
-        content, reserved = data.tobytes(), list(b"".join(self.special))
+        content = data.tobytes()
 
-        def matching(pattern: bytes, outside_special: bool = True) -> np.ndarray:
+        def matching(pattern: bytes, but: bytes = b"") -> np.ndarray:
             table = np.frombuffer(byte_classes(pattern), bool).copy()
-            table[reserved] &= not outside_special
+            table[list(but)] = False
             return np.frombuffer(content.translate(table.tobytes()), bool)
 
         is_cut = np.zeros(len(data) + 1, bool)
-        # A blank before a byte with which no white space begins in UTF-8.
-        is_cut[:-2] = (data[:-1] == ord(" ")) & matching(rb"[^\x00-\x20\xc2\xe1-\xe3]")[1:]
-        # An ASCII letter before any other ASCII character.
-        letters = matching(rb"[A-Za-z]", outside_special=False)
-        is_cut[1:-1] |= letters[:-1] & matching(rb"[^A-Za-z\x80-\xff]")[1:]
+        # A blank before a byte with which neither white space nor a special token begins.
+        openers = bytes(spelling[0] for spelling in self.special)
+        solid = matching(rb"[^\x00-\x20\xc2\xe1-\xe3]", but=openers)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & solid[1:]
+        # An ASCII letter before another ASCII character that is in no special token.
+        others = matching(rb"[^A-Za-z\x80-\xff]", but=b"".join(self.special))
+        is_cut[1:-1] |= matching(rb"[A-Za-z]")[:-1] & others[1:]
         return is_cut
 
     @cached_property
