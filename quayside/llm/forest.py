@@ -25,7 +25,7 @@ class HashPrefixForest:
         self.size = len(vectors)
         shape = trees, vectors.shape[1], HASH_BITS
         self.planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        strings = self._hash(vectors).T
+        strings = self._hash(vectors)
         order = np.argsort(strings, axis=1)
         self.strings = np.take_along_axis(strings, order, axis=1).ravel()
         self.rows = order.astype(np.int32).ravel()
@@ -39,37 +39,41 @@ class HashPrefixForest:
         """
         for start in range(0, len(queries), QUERIES_AT_ONCE):
             strings = self._hash(queries[start : start + QUERIES_AT_ONCE])
-            for starts, ends in zip(*self._ascend(strings, self._descend(strings), per_tree)):
+            for starts, ends in zip(*self._matching_ranges(strings, per_tree)):
                 found = np.zeros(self.size, bool)
                 found[self.rows[ranges(starts, ends - starts)]] = True
                 yield np.flatnonzero(found)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
+        """The strings of the vectors, a row per tree."""
         vectors = vectors.astype(np.float32)
-        strings = np.zeros((len(vectors), len(self.planes), 8), np.uint8)
+        strings = np.zeros((len(self.planes), len(vectors), 8), np.uint8)
         for tree, planes in enumerate(self.planes):
-            strings[:, tree, : HASH_BITS // 8] = np.packbits(vectors @ planes > 0, axis=1)
-        return strings.view("<i8")[:, :, 0] | np.arange(len(self.planes)) << HASH_BITS
+            bits = np.packbits((vectors @ planes > 0).ravel())
+            strings[tree, :, : HASH_BITS // 8] = bits.reshape(len(vectors), -1)
+        return strings.view("<i8")[:, :, 0] | np.arange(len(self.planes))[:, None] << HASH_BITS
 
-    def _descend(self, strings: np.ndarray) -> np.ndarray:
-        """The length of the longest prefix that each string shares with any in its tree."""
-        after = self.strings.searchsorted(strings)
-        beside = (self.strings.take(place, mode="clip") for place in (after - 1, after))
-        differing = np.minimum(*(strings ^ neighbour for neighbour in beside))
-        return np.maximum(HASH_BITS - np.frexp(differing)[1], 0)
-
-    def _ascend(
-        self, strings: np.ndarray, matched: np.ndarray, per_tree: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The start and end of the range that each query takes from each tree."""
-        starts, ends = np.zeros((2, *strings.shape), np.int64)
-        searching = np.ones(len(strings), bool)
-        for depth in range(matched.max(), -1, -1):
-            reached = searching[:, None] & (matched >= depth)
-            free = (1 << HASH_BITS - depth) - 1
-            starts[reached] = self.strings.searchsorted(strings[reached] & ~free)
-            ends[reached] = self.strings.searchsorted(strings[reached] | free, "right")
-            searching &= (ends - starts >= min(per_tree, self.size)).mean(axis=1) < 0.5
+    def _matching_ranges(self, strings: np.ndarray, per_tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the start and end of the range that it takes from each tree."""
+        starts = self.strings.searchsorted(strings)
+        ends = starts.copy()
+        widens_at = self._longest_match_beside(strings, starts, ends)
+        searching = np.ones(strings.shape[1], bool)
+        for depth in range(widens_at.max(), -1, -1):
+            widening = np.nonzero(searching & (widens_at >= depth))
+            own, free = strings[widening], (1 << HASH_BITS - depth) - 1
+            starts[widening] = low = self.strings.searchsorted(own & ~free)
+            ends[widening] = high = self.strings.searchsorted(own | free, "right")
+            widens_at[widening] = self._longest_match_beside(own, low, high)
+            searching &= (ends - starts >= min(per_tree, self.size)).mean(axis=0) < 0.5
             if not searching.any():
                 break
-        return starts, ends
+        return starts.T, ends.T
+
+    def _longest_match_beside(
+        self, strings: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The longest prefix that each string shares with any of its tree outside its range."""
+        beside = (self.strings.take(place, mode="clip") for place in (starts - 1, ends))
+        differing = np.minimum(*(strings ^ neighbour for neighbour in beside))
+        return np.maximum(HASH_BITS - np.frexp(differing)[1], 0)

@@ -32,7 +32,7 @@ class ForestSearch:
     """
 
     recall: float = 0.95
-    trees: int = 96
+    trees: int = 256
     probes: int = 100
     shard_rows: int = 16_384
     block_queries: int = 16_384
