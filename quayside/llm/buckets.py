@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.staging import settle
+from quayside.llm.staging import are_few, settle
 from quayside.llm.union_find import with_roots
 from quayside.operators.joins import lookup
 
@@ -100,6 +100,9 @@ def crossing_pairs(
 
 def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the further columns of ``nodes`` for both ends of each pair, as ``one`` and ``two``."""
+    if are_few(pairs):
+        paired = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        nodes = nodes.join(F.broadcast(paired), "node", "left_semi")
     details = nodes.select("node", F.struct(*nodes.drop("node").columns))
     known = lookup(pairs, details.toDF("node", "one"), ["node"], "other", "inner", like=pairs)
     return lookup(known, details.toDF("other", "two"), ["other"], "node", "inner", like=pairs)

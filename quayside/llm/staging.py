@@ -42,6 +42,11 @@ def settled(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether a count shows that a few numbers for each of ``rows`` are safe to broadcast."""
+    return allows_broadcast(rows) and rows.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup_narrow(
     facts: DataFrame,
     table: DataFrame,
@@ -56,7 +61,6 @@ def lookup_narrow(
     Otherwise common keys are salted. If the table was made by grouping cheaper ``entries``, pass
     those, and they are counted instead.
     """
-    counted = table if entries is None else entries
-    if allows_broadcast(table) and counted.count() <= MAX_BROADCAST_ROWS:
+    if are_few(table if entries is None else entries):
         return facts.join(F.broadcast(table), list(on), how)
     return lookup(facts, table, on, spread_by, how, like=facts)
