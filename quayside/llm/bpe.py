@@ -29,7 +29,7 @@ from quayside.llm.words import byte_classes
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut text into pieces, which merges never cross.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 340_000
 MEMO_KEY_BYTES = 40
 
 _find_pieces = regex.compile(PIECES).findall

@@ -5,6 +5,7 @@ The functions handed in return their result as a dict from column name to values
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,7 +23,7 @@ from quayside.sources.scratch import shared_folder
 ARCHIVE = "quayside-workers.zip"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working on a batch of text takes some twenty times its size in memory.
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -38,6 +39,7 @@ def map_partitions(
     types = arrow_schema(schema)
 
     def run(batches):
+        _release_memory()
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, types)
 
@@ -76,6 +78,13 @@ def computed(
     return F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()(*columns)
 
 
+def _release_memory() -> None:
+    """Give back what earlier tasks left in this worker, which Spark reuses across operators."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def prepare(spark: SparkSession) -> None:
     """Send the library to the executors, and bound the size of batches unless that is done."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
