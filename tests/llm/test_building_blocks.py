@@ -49,7 +49,7 @@ def test_a_bucket_pairs_members_with_its_hub_and_then_only_across_components(spa
 
     root_of = {node: 0 for node in range(20)} | {node: 20 for node in range(20, 25)}
     roots = spark.createDataFrame(list(root_of.items()), "node long, root long")
-    described = open_members(members, roots).withColumn("facts", F.struct("bucket"))
+    described = open_members(members, roots).withColumn("facts", F.struct(F.lit(1)))
     pairs = crossing_pairs(described, lambda one, two: one == two, tile_members=4)
     assert tuples(pairs, "other", "node") == [
         (low, high)
