@@ -151,7 +151,7 @@ def test_a_stopped_or_retried_run_is_recorded_once(spark, data, output, example_
     snapshot_commit = 11
     with stop_at_commit(snapshot_commit):
         run_scorecard(spark, data, str(output), "2026-07", run_id=RUN_ID)
-    assert len(list((output / "history").iterdir())) == 2 and history.extent().snapshots == 1
+    assert len(list((output / "history").glob("v*"))) == 2 and history.extent().snapshots == 1
 
     for _ in range(2):
         run = run_scorecard(spark, data, str(output), "2026-07", run_id=RUN_ID)
