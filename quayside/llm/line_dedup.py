@@ -132,7 +132,8 @@ def _repeated_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    """Whether a line is not blank, which its first character nearly always settles."""
+    return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
 def _last_start(encoded: Column, similarity: LineSimilarity) -> Column:
@@ -163,20 +164,20 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     to a row, so that only a row per line and task is shuffled.
     """
     bins = similarity.bands * similarity.rows
-    rank_bits = 63 - bins.bit_length()
+    rank_bits = 31 - bins.bit_length()
     empty = 1 << rank_bits
 
     def binned_hash(place: int) -> Column:
         start = F.least(F.col("start") + CHARACTER_BYTES * place, "last")
         shingle = _shingle(F.col("encoded"), start, similarity)
-        return F.shiftrightunsigned(shingle, 64 - rank_bits) * bins
+        return F.shiftrightunsigned(shingle, 64 - rank_bits).cast("int") * bins
 
     hashes = {f"hash_{place}": binned_hash(place) for place in range(SHINGLES_PER_ROW)}
 
     def lowest(number: int) -> Column:
         # Only the hashes of this bin fall below ``empty`` when its number is taken out of them.
-        ranks = ", ".join(f"{name} ^ {number * empty}L" for name in hashes)
-        return F.expr(f"nullif(min(least({empty}L, {ranks})), {empty}L) + {number * empty}L")
+        ranks = ", ".join(f"{name} ^ {number * empty}" for name in hashes)
+        return F.expr(f"nullif(min(least({empty}, {ranks})), {empty}) + {number * empty}")
 
     def entry(number: int) -> Column:
         # An empty bin borrows from the first filled one, in a random order of its own.
