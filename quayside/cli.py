@@ -148,6 +148,8 @@ def stream(args: Namespace) -> None:
     if static:
         so_far = arrived(spark, feeds[0], f"{args.inbox}/{feeds[0].name}")
         inputs += [*map(Tables(spark, args.tables).read, static), so_far]
+    if job_type is LiveScorecard:
+        inputs.append(Tables(spark, args.tables).settings.risk)
     job.start(*inputs).awaitTermination()
     _deliver(job.read(), args)
 

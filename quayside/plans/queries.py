@@ -99,8 +99,9 @@ def site_orders_consolidation(
     return as_doubles(report)
 
 
+@follows_settings
 def scorecard_incremental_update(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, model: RiskModel = RiskModel()
 ) -> DataFrame:
     """Store the scorecard, apply the change feed and rescore only the suppliers it touches.
 
@@ -108,7 +109,9 @@ def scorecard_incremental_update(
     """
     tables, folder = Tables(spark, data_dir), folder or scratch_folder(spark)
     book = OrderBook(spark, f"{folder}/orders")
-    scorecard = StoredScorecard(book, tables.suppliers, tables.tariffs, f"{folder}/scorecard")
+    scorecard = StoredScorecard(
+        book, tables.suppliers, tables.tariffs, f"{folder}/scorecard", model
+    )
     if not book.table.exists():
         book.load_export(tables.submissions)
     if not scorecard.table.exists():
