@@ -11,6 +11,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HIDDEN = ("_", ".")
+# File systems that show a file while it is being written. Object stores show it only when whole.
+SHOW_PARTIAL_FILES = ("file", "hdfs", "viewfs", "webhdfs", "abfs", "abfss")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -80,6 +82,23 @@ def create(spark: SparkSession, path: str, content: bytes = b"", overwrite: bool
         stream.write(content)
 
 
+def repoint(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a pointer file new content in one step. A writer that dies leaves the old content."""
+    system, location = _resolve(spark, path)
+    if system.getUri().getScheme() not in SHOW_PARTIAL_FILES:
+        create(spark, path, content, overwrite=True)
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    create(spark, draft.toString(), content)
+    # Only the local file system lets a plain rename take the place of an existing file.
+    if not system.rename(draft, location):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if there is none."""
     system, location = _resolve(spark, path)

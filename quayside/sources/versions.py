@@ -84,7 +84,7 @@ class Versions:
         if files.read_text(self.spark, pointer) != before:
             raise RuntimeError(f"another job published to {self.folder} meanwhile; run again")
         self.commit(path)
-        files.create(self.spark, pointer, files.base_name(path).encode(), overwrite=True)
+        files.repoint(self.spark, pointer, files.base_name(path).encode())
 
     def commit(self, path: str) -> None:
         """The single step that makes a written version visible."""

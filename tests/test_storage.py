@@ -33,6 +33,36 @@ def test_an_unfinished_version_stays_invisible(spark, tmp_path):
     assert versions.current_path().endswith(first)
 
 
+def test_a_writer_that_dies_within_a_pointer_leaves_the_old_one(spark, tmp_path):
+    pointer, create = tmp_path / "pointer", files.create
+    files.repoint(spark, str(pointer), b"first")
+
+    def write_half(spark, path, content, **options):
+        create(spark, path, content[:3], **options)
+        raise Stopped
+
+    with patch.object(files, "create", write_half), pytest.raises(Stopped):
+        files.repoint(spark, str(pointer), b"second")
+    assert pointer.read_text() == "first"
+    files.repoint(spark, str(pointer), b"third")
+    assert files.read_text(spark, str(pointer)) == "third"
+    assert list(map(files.base_name, files.list_paths(spark, str(tmp_path)))) == ["pointer"]
+
+
+def test_a_pointer_changes_where_a_plain_rename_is_refused(spark, tmp_path):
+    pointer, resolve = str(tmp_path / "pointer"), files._resolve
+    files.repoint(spark, pointer, b"first")
+
+    def refusing(spark, path):
+        system, location = resolve(spark, path)
+        passed_on = {name: getattr(system, name) for name in ("create", "getConf", "getUri")}
+        return SimpleNamespace(rename=lambda *paths: False, **passed_on), location
+
+    with patch.object(files, "_resolve", refusing):
+        files.repoint(spark, pointer, b"second")
+    assert files.read_text(spark, pointer) == "second"
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     versions = Versions(spark, tmp_path)
     with pytest.raises(RuntimeError, match="another job"), versions.publish("slow"):
