@@ -13,10 +13,12 @@ from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, refresh_month, run_scorecard
 from quayside.plans.warehouse import Warehouse
 from quayside.scoring.scorecard import SCORECARD_COLUMNS
+from quayside.session import session_options
 from quayside.sources.retention import expired_versions
 from quayside.sources.schemas import HISTORY, MissingColumns
 from quayside.sources.tables import Tables
 from tests.support import (
+    LIKE_A_CLUSTER,
     frame,
     order,
     published_lines,
@@ -77,6 +79,13 @@ def test_reports_follow_the_run_s_settings_and_its_snapshot_is_whole(spark, data
     assert tuples(stored.where("run_no = 1"), "supplier_id", "delivered_pos") == [("OLD", None)]
 
 
+def test_a_run_without_broadcasts_gives_the_same_outputs(spark, data, output):
+    expected = run_scorecard(spark, data, str(output), "2026-07").control_sheet()
+    with session_options(spark, LIKE_A_CLUSTER):
+        found = run_scorecard(spark, data, str(output), "2026-07").control_sheet()
+    assert tuples(found, *found.columns) == tuples(expected, *expected.columns)
+
+
 def test_the_fixed_address_ignores_a_run_that_stopped(spark, data, output):
     run_scorecard(spark, data, str(output), "finished")
     announced = (output / "last_run.json").read_text()
