@@ -24,7 +24,9 @@ from quayside.operators.joins import lookup
 
 # Lines are shingled as UTF-32, where a character is found without walking up to it.
 CHARACTER_BYTES = 4
-SHINGLES_PER_ROW = 16
+# A power of two, so that a shingle's place is or-ed into its row's start with no overflow check.
+# With more, the generated methods take so many arguments that they run slower.
+SHINGLES_PER_ROW = 8
 PARITY_WORDS = [f"parity_{number}" for number in range(16)]
 
 
@@ -168,7 +170,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     empty = 1 << rank_bits
 
     def binned_hash(place: int) -> Column:
-        start = F.least(F.col("start") + CHARACTER_BYTES * place, "last")
+        start = F.least(F.col("start").bitwiseOR(CHARACTER_BYTES * place), "last")
         shingle = _shingle(F.col("encoded"), start, similarity)
         return F.shiftrightunsigned(shingle, 64 - rank_bits).cast("int") * bins
 
@@ -181,8 +183,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def entry(number: int) -> Column:
         # An empty bin borrows from the first filled one, in a random order of its own.
-        placed = f"struct(hash(shiftright(found, {rank_bits}), {number}) AS place, found AS found)"
-        borrowed = f"array_min(transform(array_compact(minima), found -> {placed})).found"
+        placed = f"bigint(hash(found >> {rank_bits}, {number})) << 31 | found"
+        borrowed = f"int(array_min(transform(minima, found -> {placed})) & {2**31 - 1})"
         return F.expr(f"coalesce(minima[{number}], {borrowed})")
 
     encoded = lines.select("node", F.encode("line", "UTF-32").alias("encoded"))
