@@ -163,7 +163,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     This is one-permutation MinHash: a shingle's hash picks one of the signature's bins, and each
     bin keeps its lowest hash. Shingles are generated and folded inside one compiled loop, several
-    to a row, so that only a row per line and task is shuffled.
+    to a row, so that only a row per line and task is shuffled. A row updates only the bins that
+    its shingles fall into.
     """
     bins = similarity.bands * similarity.rows
     rank_bits = 31 - bins.bit_length()
@@ -175,11 +176,14 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.shiftrightunsigned(shingle, 64 - rank_bits).cast("int") * bins
 
     hashes = {f"hash_{place}": binned_hash(place) for place in range(SHINGLES_PER_ROW)}
+    # Shifts wrap around, so with more than 64 bins several share a bit.
+    touched = F.expr(" | ".join(f"(1L << ({name} >> {rank_bits}))" for name in hashes))
 
     def lowest(number: int) -> Column:
         # Only the hashes of this bin fall below ``empty`` when its number is taken out of them.
         ranks = ", ".join(f"{name} ^ {number * empty}" for name in hashes)
-        return F.expr(f"nullif(min(least({empty}, {ranks})), {empty}) + {number * empty}")
+        rank = f"min(least({empty}, {ranks})) FILTER (WHERE touched & (1L << {number}) != 0)"
+        return F.expr(f"nullif({rank}, {empty}) + {number * empty}")
 
     def entry(number: int) -> Column:
         # An empty bin borrows from the first filled one, in a random order of its own.
@@ -198,6 +202,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         encoded.withColumn("last", _last_start(F.col("encoded"), similarity))
         .withColumn("start", F.explode(starts))
         .withColumns(hashes)
+        .withColumn("touched", touched)
         .groupBy("node")
         .agg(copies, F.array(*map(lowest, range(bins))).alias("minima"))
         .select("node", "copies", F.array(*bands).alias("buckets"))
