@@ -10,6 +10,7 @@ million would be taken for another.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -27,6 +28,8 @@ CHARACTER_BYTES = 4
 # A power of two, so that a shingle's place is or-ed into its row's start with no overflow check.
 # With more, the generated methods take so many arguments that they run slower.
 SHINGLES_PER_ROW = 8
+# How many bins an empty one tries in compiled code, before a slower lambda ranks all the others.
+FIRST_LENDERS = 8
 PARITY_WORDS = [f"parity_{number}" for number in range(16)]
 
 
@@ -187,9 +190,11 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def entry(number: int) -> Column:
         # An empty bin borrows from the first filled one, in a random order of its own.
+        lenders = random.Random(number).sample(range(bins), min(FIRST_LENDERS, bins))
+        tried = ", ".join(f"minima[{lender}]" for lender in (number, *lenders))
         placed = f"bigint(hash(found >> {rank_bits}, {number})) << 31 | found"
         borrowed = f"int(array_min(transform(minima, found -> {placed})) & {2**31 - 1})"
-        return F.expr(f"coalesce(minima[{number}], {borrowed})")
+        return F.expr(f"coalesce({tried}, {borrowed})")
 
     encoded = lines.select("node", F.encode("line", "UTF-32").alias("encoded"))
     starts = F.sequence(F.lit(1), "last", F.lit(CHARACTER_BYTES * SHINGLES_PER_ROW))
