@@ -242,8 +242,9 @@ def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     Two sets differ in at least as many shingles as their bitmaps differ in bits.
     """
-    distinct = F.array_distinct(_shingles(F.col("line"), similarity))
-    flips = texts.select("node", F.explode_outer(distinct).alias("shingle")).selectExpr(
+    # The set is a column of its own, because a generator that holds a lambda is not compiled.
+    sets = texts.withColumn("set", F.array_distinct(_shingles(F.col("line"), similarity)))
+    flips = sets.select("node", F.explode_outer("set").alias("shingle")).selectExpr(
         "node",
         f"pmod(shingle >> 6, {len(PARITY_WORDS)}) AS word",
         "1L << int(shingle & 63) AS flip",
