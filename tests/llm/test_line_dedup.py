@@ -49,6 +49,20 @@ def test_odd_rows_and_a_tie_in_characters(spark):
     assert_columns_kept(kept, docs)
 
 
+def test_pairs_at_the_threshold_are_found_however_short(spark):
+    chance, sizes, pairs, rows = random.Random(0), (5, 20, 50, 400), 500, []
+    alphabet = [chr(0x4E00 + n) for n in range(2_000)]
+    for shingles in sizes:
+        lines = ["".join(chance.choices(alphabet, k=shingles + 9)) for _ in range(pairs)]
+        shortened = [line[shingles // 5 :] for line in lines]
+        rows.append((shingles, "\n".join(lines + shortened)))
+    kept = dict(tuples(dedup_lines(corpus(spark, rows)), "doc_id", "text"))
+    for shingles, text in rows:
+        left = kept[shingles].split("\n")
+        assert left[:pairs] == text.split("\n")[:pairs]
+        assert len(left) - pairs <= 0.02 * pairs
+
+
 def test_no_rows(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
 

@@ -2,10 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from quayside.llm.tokens import decode_documents
-from tests.llm.corpora import ODD_ROWS, corpus, in_order, prose
+from tests.llm.corpora import ODD_ROWS, assert_columns_kept, corpus, in_order, prose
 from tests.support import tuples
 
 QUESTION = prose("question", 14)
@@ -36,5 +37,30 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
     assert tuples(decoded, "doc_id", "text") == in_order(expected)
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [
+        ("quality_classifier", [(901, None), (902, ""), (903, " \t\n\n"), (None, None)]),
+        ("line_dedup", [(2, QUESTION)]),
+        ("ngram_jaccard_join", [(2, QUESTION), (904, prose("twice", 30))]),
+        ("benchmark_decontamination", [(1, QUESTION), (2, QUESTION)]),
+    ],
+)
+def test_a_filtering_stage_alone_takes_odd_rows(spark, tmp_path, stage, dropped):
+    rows = [(1, QUESTION), (2, QUESTION), *ODD_ROWS]
+    docs = corpus(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_inputs(spark, tmp_path, [], []))
+    assert_columns_kept(result, docs)
+    for row in dropped:
+        rows.remove(row)
+    assert tuples(result, "doc_id", "text") == in_order(rows)
+
+
+def test_the_encoding_stage_alone_takes_odd_rows(spark, tmp_path):
+    encoded = corpus_pipeline.encode_tokens(spark, corpus(spark, ODD_ROWS), str(tmp_path))
+    expected = in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
+    assert tuples(decode_documents(encoded), "doc_id", "text") == expected
+
+
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).collect() == []
