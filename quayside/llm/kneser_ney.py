@@ -1,10 +1,14 @@
 """A trigram model with interpolated modified Kneser-Ney smoothing, kept in shards on the cluster.
 
 After Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-No count is pruned. Counts are sharded by the last token of their context, so one shard has both
-the trigrams and the bigrams behind a probability and a single join scores a corpus. A frequent
-token's trigrams are dealt over several shards, each with a copy of that token's bigrams. Only the
-unigrams, one for each entry of the bounded vocabulary, are held in one place.
+No word or count is pruned, and an unseen word gets only its even share of what the unigrams give
+up. Counts are sharded by the last token of their context, so one shard has both the trigrams and
+the bigrams behind a probability. A frequent token's trigrams are dealt over several shards, each
+with a copy of that token's bigrams. A shard has the unigrams of the tokens in its bigrams.
+
+That is enough to score a text in a single join. A token's probability is its unigram probability
+times the lift that its context gives, and the lift depends on the unigram only if the bigram was
+seen. The unigram probability itself is taken at the next trigram, whose middle the token is.
 """
 
 from __future__ import annotations
@@ -15,30 +19,40 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import documents
-from quayside.llm.arrays import groups, pack, ranges, runs, tally, unpack
-from quayside.llm.exchange import BLOCK_ROWS, ROW_BITS, ask_shards
+from quayside.llm.arrays import groups, owners, pack, ranges, runs, tally, unpack
+from quayside.llm.exchange import ask_shards
 from quayside.llm.staging import settle
 from quayside.llm.trigrams import (
+    BOUNDARY,
+    FIRST,
+    LAST,
+    MIDDLE,
+    PLACE_BITS,
+    SHORT_IDS,
     STUTTER,
-    TOKEN_BITS,
-    TOKEN_MASK,
-    Vocabulary,
-    bigrams_of,
-    first_of,
-    middle_of,
+    Codebook,
+    pack_grams,
+    sort_keys,
+    tally_grams,
+    unpack_grams,
 )
 from quayside.llm.workers import map_batches, map_groups
+from quayside.operators.joins import union_all
 from quayside.sources.scratch import scratch_folder, scratch_scope
 
-VOCABULARY_WORDS = 8_000
 # The trusted text whose counts one shard holds, and the text whose trigrams one task looks up.
 SHARD_TEXT_BYTES = 8 << 20
 LANE_TEXT_BYTES = 64 << 20
+# A large corpus is scored in parts, so that only one part's requests lie on disk at a time.
+SCORING_PARTS = 3
+# Tokens are dealt to shards by the low bits of their ids.
+SLOT_MASK = (1 << 15) - 1
 # The text that is sampled for each task to balance the load, which has no bearing on results.
 SAMPLE_TEXT_BYTES = 128 << 10
 SAMPLE_STRIDE = 7
@@ -47,12 +61,14 @@ MAX_SAMPLE_TRIGRAMS = 2_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Surprise is summed in whole units, so that the order of summing does not matter.
 UNITS_PER_NAT = 1 << 20
-COUNTS = "shard int, order int, payload binary, spectrum array<long>"
+# Besides the tokens that were learnt, there may follow an unseen one or a stutter.
+UNLEARNT_TOKENS = 2
+COUNTS = "shard int, order int, payload binary, summary array<long>"
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """For each token, the range of shards that holds the contexts ending in it."""
+    """For each slot of tokens, the range of shards that holds the contexts ending in them."""
 
     shards: int
     first: np.ndarray
@@ -60,44 +76,73 @@ class _Layout:
 
     @classmethod
     def balancing(cls, sample: np.ndarray, shards: int) -> _Layout:
-        load = np.bincount(middle_of(sample), minlength=TOKEN_MASK + 1)
-        load = load * shards / (len(sample) + 1)
+        load = np.bincount(sample[MIDDLE] & SLOT_MASK, minlength=SLOT_MASK + 1)
+        load = load * shards / (load.sum() + 1)
         first = (np.cumsum(load) - load).astype(np.int64)
         return cls(shards, first, np.clip(np.rint(load).astype(np.int64), 1, shards - first))
 
+    def range_of(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.first[tokens & SLOT_MASK], self.width[tokens & SLOT_MASK]
+
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        middle = middle_of(trigrams)
-        return self.first[middle] + first_of(trigrams) % self.width[middle]
+        first, width = self.range_of(trigrams[MIDDLE])
+        return first + trigrams[FIRST] % width
 
 
 @dataclass(frozen=True)
 class _Order:
-    """What one shard knows of the n-grams of one length."""
+    """What one shard knows of its bigrams or trigrams, by its own numbers for their tokens.
+
+    Whatever it has not seen has the number -1, and so finds the last entry of the values.
+    """
 
-    grams: np.ndarray
+    grams: pd.Index
     kept: np.ndarray
-    contexts: np.ndarray
+    contexts: pd.Index
     passed_on: np.ndarray
 
     @classmethod
     def of(cls, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> _Order:
-        edges = runs(grams >> TOKEN_BITS)
+        contexts = _contexts(grams)
+        edges = runs(contexts)
+        context = owners(edges)
         taken = discounts[np.minimum(counts, 3) - 1]
         totals = np.add.reduceat(counts, edges[:-1])
-        kept = (counts - taken) / np.repeat(totals, np.diff(edges))
-        passed_on = np.add.reduceat(taken, edges[:-1]) / totals
-        return cls(grams, kept, grams[edges[:-1]] >> TOKEN_BITS, passed_on)
+        kept = np.append((counts - taken) / totals[context], 0.0)
+        passed_on = np.append(np.add.reduceat(taken, edges[:-1]) / totals, 1.0)
+        keys = context << PLACE_BITS | grams[-1]
+        return cls(pd.Index(keys), kept, pd.Index(contexts[edges[:-1]]), passed_on)
 
     def probability(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        weight = _look_up(self.contexts, self.passed_on, grams >> TOKEN_BITS, 1.0)
-        return _look_up(self.grams, self.kept, grams, 0.0) + weight * shorter
+        context = self.contexts.get_indexer(_contexts(grams))
+        gram = self.grams.get_indexer(context << PLACE_BITS | grams[-1])
+        return self.kept[gram] + self.passed_on[context] * shorter
+
+
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    return grams[MIDDLE] << PLACE_BITS | grams[FIRST] if len(grams) == 3 else grams[MIDDLE]
+
+
+@dataclass(frozen=True)
+class _Smoothing:
+    """What all shards share: discounts, the sum of unigram counts and an unseen token's share."""
+
+    discounts: dict[int, np.ndarray]
+    total: int
+    floor: float
 
+    @classmethod
+    def of(cls, counts: DataFrame) -> _Smoothing:
+        sums = [F.sum(F.col("summary")[place]) for place in range(6)]
+        summaries = dict.fromkeys((1, 2, 3), [0] * 6)
+        summaries.update(counts.groupBy("order").agg(F.array(*sums)).collect())
+        discounts = {order: estimate_discounts(own[:4]) for order, own in summaries.items()}
+        once, twice, _, _, tokens, total = summaries[1]
+        freed = discounts[1] @ (once, twice, tokens - once - twice) / total if total else 1.0
+        return cls(discounts, total, freed / (tokens + UNLEARNT_TOKENS))
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float):
-    if not len(keys):
-        return default
-    place = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, values[place], default)
+    def kept_by_unigrams(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self.discounts[1][np.minimum(counts, 3) - 1]) / self.total
 
 
 def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
@@ -114,11 +159,10 @@ def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
 class KneserNey:
     """A trained model. Its counts lie in the shared folder until the scratch scope ends."""
 
-    vocabulary: Vocabulary
+    codebook: Codebook
     layout: _Layout
     counts: DataFrame
-    discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
+    smoothing: _Smoothing
 
     def perplexities(self, docs: DataFrame, lane_text_bytes: int = LANE_TEXT_BYTES) -> DataFrame:
         """For each row its ``tag``, a column of any type, with ``n_tokens`` and ``perplexity``.
@@ -128,148 +172,193 @@ class KneserNey:
         rows = docs.select("tag", documents.valid_text())
         total = documents.total_bytes(docs)
         tasks = max(self.layout.shards, math.ceil(total / lane_text_bytes))
-        sample = _sample(rows, self.vocabulary, total, tasks)
+        sample = _sample(rows, self.codebook, total, tasks)
         load = np.bincount(self.layout.shard_of(sample), minlength=self.layout.shards) + 1
-        lanes = np.maximum(np.ceil(load / load.sum() * total / lane_text_bytes), 1).astype(int)
-        return ask_shards(
-            rows,
-            partial(_ask, vocabulary=self.vocabulary, layout=self.layout),
-            partial(_answer, discounts=self.discounts, unigrams=self.unigrams),
-            _conclude,
-            f"tag {rows.schema['tag'].dataType.simpleString()}, n_tokens long, perplexity double",
-            lanes,
-            self.counts,
-        )
+        parts = min(SCORING_PARTS, total // lane_text_bytes + 1)
+        lanes = np.maximum(np.ceil(load / load.sum() * total / parts / lane_text_bytes), 1)
+        tag_type = rows.schema["tag"].dataType.simpleString()
+
+        def score(part: int) -> DataFrame:
+            return ask_shards(
+                rows.where(F.pmod(F.xxhash64("tag"), F.lit(parts)) == part),
+                partial(_ask, codebook=self.codebook, layout=self.layout),
+                partial(_answer, smoothing=self.smoothing),
+                _conclude,
+                f"tag {tag_type}, n_tokens long, perplexity double",
+                lanes.astype(int),
+                self.counts,
+            )
+
+        return union_all([settle(score(part)) for part in range(parts)])
 
 
 def train(
-    trusted: DataFrame, words: int = VOCABULARY_WORDS, shard_text_bytes: int = SHARD_TEXT_BYTES
+    trusted: DataFrame, short_ids: int = SHORT_IDS, shard_text_bytes: int = SHARD_TEXT_BYTES
 ) -> KneserNey:
-    """Count all trigrams in the ``text`` of ``trusted``, taking copies of a text once."""
-    trigram_folder, bigram_folder = (scratch_folder(trusted.sparkSession) for _ in range(2))
+    """Count all trigrams in the ``text`` of ``trusted``, taking copies of a text once.
+
+    Neither the number of ``short_ids`` nor the size of a shard has any bearing on results.
+    """
+    folders = {order: scratch_folder(trusted.sparkSession) for order in (1, 2, 3)}
     with scratch_scope():
         texts = settle(trusted.select(documents.valid_text()).distinct())
-        vocabulary, total = Vocabulary.of(texts, words), documents.total_bytes(texts)
+        codebook, total = Codebook.of(texts, short_ids), documents.total_bytes(texts)
         shards = max(1, math.ceil(total / shard_text_bytes))
-        layout = _Layout.balancing(_sample(texts, vocabulary, total, shards), shards)
-        count = partial(_count_block, vocabulary=vocabulary, layout=layout)
-        parts = map_batches(texts, count, "shard int, payload binary")
-        merged = map_groups(parts, ["shard"], partial(_merge_trigrams, layout), COUNTS)
-        merged = settle(merged, trigram_folder)
-    trigrams, parts = (merged.where(F.col("order") == order) for order in (3, 2))
-    schema = f"{COUNTS}, continued array<long>"
-    bigrams = map_groups(parts, ["shard"], partial(_merge_bigrams, layout), schema)
-    bigrams = settle(bigrams, bigram_folder)
-    counts = trigrams.unionByName(bigrams.drop("continued"))
-
-    sums = [F.sum(F.col("spectrum")[place]) for place in range(4)]
-    spectra = dict(counts.groupBy("order").agg(F.array(*sums)).collect())
-    discounts = {order: estimate_discounts(spectra.get(order, [0])) for order in (2, 3)}
-    unigrams = _unigram_probabilities(bigrams, vocabulary.size)
-    return KneserNey(vocabulary, layout, counts.select("shard", "payload"), discounts, unigrams)
-
-
-def _sample(texts: DataFrame, vocabulary: Vocabulary, total_bytes: int, tasks: int) -> np.ndarray:
-    """A bounded number of trigrams, from which to judge how to divide work among ``tasks``."""
+        layout = _Layout.balancing(_sample(texts, codebook, total, shards), shards)
+        count = partial(_count_block, codebook=codebook, layout=layout)
+        parts, tables = map_batches(texts, count, "shard int, payload binary"), []
+        for order, merge in ((3, _merge_trigrams), (2, _merge_bigrams), (1, _merge_unigrams)):
+            merged = map_groups(parts, ["shard"], partial(merge, layout), COUNTS)
+            merged = settle(merged, folders[order])
+            tables.append(merged.where(F.col("order") == order))
+            parts = merged.where(F.col("order") < order)
+    counts = union_all(tables)
+    return KneserNey(codebook, layout, counts.select("shard", "payload"), _Smoothing.of(counts))
+
+
+def _sample(texts: DataFrame, codebook: Codebook, total_bytes: int, tasks: int) -> np.ndarray:
+    """A bounded number of contexts, from which to judge how to divide work among ``tasks``."""
     if tasks == 1:
-        return np.empty(0, np.int64)
+        return np.empty((2, 0), np.int64)
 
     def thin_out(batch: pa.RecordBatch) -> dict:
-        return {"key": vocabulary.trigrams(batch["text"])[0][::SAMPLE_STRIDE]}
+        trigrams = codebook.trigrams(batch["text"])[0][:, ::SAMPLE_STRIDE]
+        return {"middle": trigrams[MIDDLE], "first": trigrams[FIRST]}
 
     wanted = min(tasks * SAMPLE_TEXT_BYTES, MAX_SAMPLE_TRIGRAMS * SAMPLE_STRIDE)
     chosen = texts.select("text").sample(fraction=min(1.0, wanted / (total_bytes + 1)), seed=0)
-    keys = map_batches(chosen, thin_out, "key long").limit(MAX_SAMPLE_TRIGRAMS)
-    return keys.toArrow()["key"].to_numpy()
+    contexts = map_batches(chosen, thin_out, "middle long, first long").limit(MAX_SAMPLE_TRIGRAMS)
+    return np.stack([column.to_numpy() for column in contexts.toArrow().columns])
 
 
-def _count_block(batch: pa.RecordBatch, vocabulary: Vocabulary, layout: _Layout) -> dict:
-    trigrams, _ = vocabulary.trigrams(batch["text"])
-    trigrams, counts = tally(trigrams[trigrams & TOKEN_MASK != STUTTER])
+def _count_block(batch: pa.RecordBatch, codebook: Codebook, layout: _Layout) -> dict:
+    trigrams, _ = codebook.trigrams(batch["text"])
+    trigrams, counts = tally_grams(trigrams.compress(trigrams[LAST] != STUTTER, axis=1))
     parts = dict(_by_shard(layout.shard_of(trigrams), trigrams, counts))
     return {"shard": list(parts), "payload": list(parts.values())}
 
 
-def _by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def _by_shard(
+    shards: np.ndarray, grams: np.ndarray, *columns: np.ndarray
+) -> Iterator[tuple[int, bytes]]:
     for shard, own in groups(shards):
-        yield shard, pack(*(column[own] for column in columns))
+        yield shard, pack_grams(grams.take(own, axis=1), *(column[own] for column in columns))
 
 
-def _merge(parts: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    grams, counts = np.concatenate([unpack(part.as_py()) for part in parts["payload"]], axis=1)
-    return parts["shard"][0].as_py(), *tally(grams, counts)
+def _joined(parts: pa.Table) -> list[np.ndarray]:
+    unpacked = [unpack_grams(part.as_py()) for part in parts["payload"]]
+    return [np.concatenate(column, axis=-1) for column in zip(*unpacked)]
 
 
-def _spectrum(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+def _summary(counts: np.ndarray) -> np.ndarray:
+    """How many n-grams were counted once, twice, 3 and 4 times and at all, and the counts' sum."""
+    return np.r_[np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(counts), counts.sum()]
 
 
-def _merge_trigrams(layout: _Layout, parts: pa.Table) -> dict:
-    """A shard's trigram counts, and for each bigram's shards how many tokens precede it here."""
-    shard, trigrams, counts = _merge(parts)
-    bigrams, preceded = tally(bigrams_of(trigrams))
-    first, width = layout.first[bigrams >> TOKEN_BITS], layout.width[bigrams >> TOKEN_BITS]
-    copies = dict(_by_shard(ranges(first, width), bigrams.repeat(width), preceded.repeat(width)))
+def _stored_and_sent(
+    shard: int, grams: np.ndarray, counts: np.ndarray, summary: np.ndarray, sent: dict[int, bytes]
+) -> dict:
     return {
-        "shard": [shard, *copies],
-        "order": [3] + [2] * len(copies),
-        "payload": [bytes([3]) + pack(trigrams, counts), *copies.values()],
-        "spectrum": [_spectrum(counts)] + [None] * len(copies),
+        "shard": [shard, *sent],
+        "order": [len(grams)] + [len(grams) - 1] * len(sent),
+        "payload": [pack_grams(grams, counts), *sent.values()],
+        "summary": [summary] + [None] * len(sent),
     }
 
 
+def _merge_trigrams(layout: _Layout, parts: pa.Table) -> dict:
+    """A shard's trigram counts, and for each bigram's shards how many tokens precede it here."""
+    trigrams, counts = tally_grams(*_joined(parts))
+    bigrams, preceded = tally_grams(trigrams[[MIDDLE, LAST]])
+    first, width = layout.range_of(bigrams[MIDDLE])
+    copies = _by_shard(ranges(first, width), bigrams.repeat(width, axis=1), preceded.repeat(width))
+    shard = parts["shard"][0].as_py()
+    return _stored_and_sent(shard, trigrams, counts, _summary(counts), dict(copies))
+
+
 def _merge_bigrams(layout: _Layout, parts: pa.Table) -> dict:
-    """A shard's bigram counts. Statistics take a bigram with copies from its first shard only."""
-    shard, bigrams, counts = _merge(parts)
-    own = layout.first[bigrams >> TOKEN_BITS] == shard
+    """A shard's bigram counts, and for each token in them how many tokens precede it here.
+
+    Statistics take a bigram with copies from its first shard only.
+    """
+    shard = parts["shard"][0].as_py()
+    bigrams, counts = tally_grams(*_joined(parts))
+    own = layout.range_of(bigrams[MIDDLE])[0] == shard
+    tokens, preceded = tally(bigrams.ravel(), np.r_[np.zeros_like(own), own])
+    sent = _by_shard(tokens % layout.shards, tokens[None], preceded, np.full(len(tokens), shard))
+    return _stored_and_sent(shard, bigrams, counts, _summary(counts[own]), dict(sent))
+
+
+def _merge_unigrams(layout: _Layout, parts: pa.Table) -> dict:
+    """How many different tokens each of some tokens follows, for the shards that mentioned it."""
+    (tokens,), preceded, senders = _joined(parts)
+    order = np.argsort(tokens)
+    tokens, senders = tokens[order], senders[order]
+    _, counts = tally(tokens, preceded[order])
+    replies = dict(_by_shard(senders, tokens[None], counts[owners(runs(tokens))]))
     return {
-        "shard": [shard],
-        "order": [2],
-        "payload": [bytes([2]) + pack(bigrams, counts)],
-        "spectrum": [_spectrum(counts[own])],
-        "continued": [np.bincount(bigrams[own] & TOKEN_MASK)],
+        "shard": list(replies),
+        "order": [1] * len(replies),
+        "payload": list(replies.values()),
+        "summary": [_summary(counts[counts > 0])] + [None] * (len(replies) - 1),
     }
 
 
-def _unigram_probabilities(bigrams: DataFrame, size: int) -> np.ndarray:
-    """From how many different tokens each token follows, interpolated with an even spread."""
-    entries = bigrams.select(F.posexplode("continued").alias("token", "count"))
-    totals = entries.where(F.col("count") > 0).groupBy("token").sum("count")
-    tokens, counts = np.array(sorted(totals.collect()), np.int64).reshape(-1, 2).T
-    order = _Order.of(tokens, counts, estimate_discounts(_spectrum(counts)))
-    return order.probability(np.arange(size), np.full(size, 1 / size))
+def _ask(batch: pa.RecordBatch, codebook: Codebook, layout: _Layout) -> tuple[dict, tuple]:
+    trigrams, rows = codebook.trigrams(batch["text"])
+    notes = batch["tag"], np.bincount(rows, minlength=len(batch))
+    order = np.argsort(sort_keys(trigrams))
+    trigrams = trigrams.take(order, axis=1)
+    return dict(_by_shard(layout.shard_of(trigrams), trigrams, rows[order])), notes
+
 
+def _numbered(grams: np.ndarray, tokens: pd.Index) -> np.ndarray:
+    return tokens.get_indexer(grams.ravel()).reshape(grams.shape)
 
-def _ask(batch: pa.RecordBatch, vocabulary: Vocabulary, layout: _Layout) -> tuple[dict, tuple]:
-    trigrams, rows = vocabulary.trigrams(batch["text"])
-    notes = batch["tag"], np.bincount(rows, minlength=len(batch))
-    pairs, counts = tally(trigrams << ROW_BITS | rows)
-    trigrams, rows = pairs >> ROW_BITS, pairs & BLOCK_ROWS - 1
-    return dict(_by_shard(layout.shard_of(trigrams), trigrams, rows, counts)), notes
+
+def _load(
+    stored: list[bytes], smoothing: _Smoothing
+) -> tuple[pd.Index, np.ndarray, dict[int, _Order]]:
+    """A shard's tokens, their unigram probabilities and an unseen one's, and its longer n-grams."""
+    tables = [unpack_grams(part) for part in stored]
+    ids = np.concatenate([[BOUNDARY], *(pd.unique(grams.ravel()) for grams, _ in tables)])
+    tokens = pd.Index(pd.unique(ids))
+    unigrams, orders = np.full(len(tokens) + 1, smoothing.floor), {}
+    while tables:
+        grams, counts = tables.pop()
+        grams = _numbered(grams, tokens)
+        if len(grams) == 1:
+            unigrams[grams[0, counts > 0]] += smoothing.kept_by_unigrams(counts[counts > 0])
+        else:
+            orders[len(grams)] = _Order.of(grams, counts, smoothing.discounts[len(grams)])
+    return tokens, unigrams, orders
 
 
 def _answer(
-    shard: int, stored: list[bytes], requests: list[bytes], discounts: dict, unigrams: np.ndarray
+    shard: int, stored: list[bytes], requests: list[bytes], smoothing: _Smoothing
 ) -> list[bytes]:
-    """For each request, the summed surprise of each of its rows."""
-    orders = {part[0]: _Order.of(*unpack(part[1:]), discounts[part[0]]) for part in stored}
+    """For each request, what this shard adds to the surprise of each row and what it takes off."""
+    tokens, unigrams, orders = _load(stored, smoothing)
     answers = []
     for request in requests:
-        trigrams, rows, counts = unpack(request)
-        probability = unigrams[trigrams & TOKEN_MASK]
-        for order, grams in ((2, bigrams_of(trigrams)), (3, trigrams)):
+        trigrams, rows = unpack_grams(request)
+        trigrams = _numbered(trigrams, tokens)
+        probability = alone = unigrams[trigrams[LAST]]
+        for order, grams in ((2, trigrams[[MIDDLE, LAST]]), (3, trigrams)):
             if order in orders:
                 probability = orders[order].probability(grams, probability)
-        surprise = np.bincount(rows, counts * np.rint(-np.log(probability) * UNITS_PER_NAT))
-        answers.append(pack(np.flatnonzero(surprise), surprise[surprise != 0].astype(np.int64)))
+        factor = probability / alone * unigrams[trigrams[MIDDLE]]
+        surprise = np.bincount(rows, np.rint(-np.log(factor) * UNITS_PER_NAT)).astype(np.int64)
+        units = surprise[surprise != 0]
+        answers.append(pack(np.flatnonzero(surprise), np.maximum(units, 0), np.maximum(-units, 0)))
     return answers
 
 
 def _conclude(notes: tuple, answers: list[bytes]) -> dict:
     tags, predicted = notes
     surprise = np.zeros(len(tags), np.int64)
-    for rows, units in map(unpack, answers):
-        surprise[rows] += units
+    for rows, added, taken_off in map(unpack, answers):
+        surprise[rows] += added - taken_off
     perplexity = np.exp(surprise / UNITS_PER_NAT / np.maximum(predicted, 1))
     return {
         "tag": tags,

@@ -39,10 +39,7 @@ class Cutoffs:
 
 
 def rate_quality(
-    docs: DataFrame,
-    trusted_ids: DataFrame,
-    cutoffs: Cutoffs = Cutoffs(),
-    words: int = kneser_ney.VOCABULARY_WORDS,
+    docs: DataFrame, trusted_ids: DataFrame, cutoffs: Cutoffs = Cutoffs()
 ) -> DataFrame:
     """For each row: doc_id, lang, n_tokens, perplexity, percentile, cutoff and whether to ``keep``.
 
@@ -55,18 +52,15 @@ def rate_quality(
     held-out trusted text there is no cutoff and all with tokens are. Repeated rows each get a row
     and each count, a null id is never trusted, other columns are ignored, and no rows give no rows.
     """
-    rated = _rate(docs, trusted_ids, cutoffs, words)
+    rated = _rate(docs, trusted_ids, cutoffs)
     return rated.select("doc.doc_id", *rated.drop("doc").columns)
 
 
 def keep_fluent(
-    docs: DataFrame,
-    trusted_ids: DataFrame,
-    cutoffs: Cutoffs = Cutoffs(),
-    words: int = kneser_ney.VOCABULARY_WORDS,
+    docs: DataFrame, trusted_ids: DataFrame, cutoffs: Cutoffs = Cutoffs()
 ) -> DataFrame:
     """The rows that ``rate_quality`` keeps, with all their columns, whatever their names."""
-    rejected = _rate(docs, trusted_ids, cutoffs, words).where(~F.col("keep")).select("doc")
+    rejected = _rate(docs, trusted_ids, cutoffs).where(~F.col("keep")).select("doc")
     rows = docs.select(documents.identity(_language()), documents.whole_row())
     kept = lookup_narrow(rows, rejected.distinct(), ["doc"], "doc", "left_anti", entries=rejected)
     return kept.select("row.*")
@@ -81,12 +75,12 @@ def _is_held_out() -> Column:
 
 
 @settled
-def _rate(docs: DataFrame, trusted_ids: DataFrame, cutoffs: Cutoffs, words: int) -> DataFrame:
+def _rate(docs: DataFrame, trusted_ids: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     ids = trusted_ids.select(documents.doc_id()).dropna().distinct()
     ids = settle(ids.withColumn("trusted", F.lit(True)))
     learnable = docs.where(~_is_held_out()).select(documents.doc_id(), documents.text())
     trusted = lookup_narrow(learnable, ids, ["doc_id"], "text", "left_semi")
-    model = kneser_ney.train(trusted, words)
+    model = kneser_ney.train(trusted)
 
     # In a struct, a null language joins like any other.
     language = F.struct(_language()).alias("language")

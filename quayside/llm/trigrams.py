@@ -1,109 +1,143 @@
 """Texts as trigrams of token ids, for the language model.
 
-Tokens are words and runs of punctuation, in their own case. The most frequent ones have their own
-id, and every other token is known by its shape and length, so that shouting or strings of symbols
-do not hide among ordinary rare words. A token that stands for the third time in a row or later is
-``STUTTER``, which is never learnt: a model of word order would rate a common word highly however
-often it is repeated.
+Tokens are words and runs of punctuation, in their own case. Every token has an id of its own,
+however many there are: its 63-bit hash, or for a frequent one a small number that packs better.
+A token that stands for the third time in a row or later is ``STUTTER``, which is never learnt: a
+model of word order would rate a common word highly however often it is repeated.
+
+N-grams are the columns of a matrix. The rows of trigrams are the middle, the first and the last
+token, so sorted trigrams keep a context together, and also all contexts that end alike.
 """
 
 from __future__ import annotations
 
+import struct
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import owners
+from quayside.llm.arrays import owners, pack, row_sums, runs, unpack
 from quayside.llm.staging import settle
 from quayside.llm.words import WORDS_AND_MARKS, split_words
 from quayside.llm.workers import map_batches
 
-TOKEN_BITS = 15
-TOKEN_MASK = (1 << TOKEN_BITS) - 1
-END, STUTTER, FIRST_SHAPE = range(3)
-# Texts begin with this, which is a context only and lies outside every vocabulary.
-START = TOKEN_MASK
-SHAPE_TESTS = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_digit", "utf8_is_alnum")
-SHAPE_LENGTHS = 12
-FIRST_WORD = FIRST_SHAPE + (len(SHAPE_TESTS) + 1) * SHAPE_LENGTHS
-MAX_WORDS = START - FIRST_WORD
-MAX_WORD_BYTES = 64
+MIDDLE, FIRST, LAST = range(3)
+# A boundary is the start of a text in a context, and its end as the token that is predicted.
+BOUNDARY, STUTTER, FIRST_WORD = range(3)
+FIRST_HASH = 1 << 18
+SHORT_IDS = FIRST_HASH - FIRST_WORD
+# Enough to number the tokens or the contexts of one block or shard.
+PLACE_BITS = 31
+_HEADER = struct.Struct("<BQ")
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The tokens that have their own id, most frequent first."""
+class Codebook:
+    """The rising ``hashes`` of frequent tokens and their short ``ids``, which only save space."""
 
-    words: pa.Array
+    hashes: np.ndarray
+    ids: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, words: int) -> Vocabulary:
-        """The ``words`` most frequent tokens of all ``texts``, among those seen more than once."""
-        if not 0 <= words <= MAX_WORDS:
-            raise ValueError(f"a vocabulary holds up to {MAX_WORDS} words")
+    def of(cls, texts: DataFrame, short_ids: int) -> Codebook:
+        """Number the ``short_ids`` most frequent tokens of ``texts``, if seen more than once."""
+        if not 0 <= short_ids <= SHORT_IDS:
+            raise ValueError(f"there are up to {SHORT_IDS} short ids")
 
         def count(batch: pa.RecordBatch) -> dict:
             split = split_words(batch["text"], WORDS_AND_MARKS, lower=False)
-            return {"word": split.vocabulary, "count": np.bincount(split.ids)}
-
-        counts = map_batches(texts, count, "word binary, count long")
-        counts = counts.where(F.length("word") <= MAX_WORD_BYTES)
-        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-        frequent = totals.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(words)
-        order = [("count", "descending"), ("word", "ascending")]
-        chosen = settle(frequent).toArrow().sort_by(order)
-        return cls(chosen["word"].combine_chunks().cast(pa.large_binary()))
+            return {"hash": _hashes(split.vocabulary), "count": np.bincount(split.ids)}
 
-    @property
-    def size(self) -> int:
-        """The number of ids that can follow a context."""
-        return FIRST_WORD + len(self.words)
+        counts = map_batches(texts, count, "hash long, count long")
+        totals = counts.groupBy("hash").agg(F.sum("count").alias("count"))
+        frequent = totals.where(F.col("count") > 1).orderBy(F.desc("count"), "hash")
+        order = [("count", "descending"), ("hash", "ascending")]
+        hashes = settle(frequent.limit(short_ids)).toArrow().sort_by(order)["hash"].to_numpy()
+        ranks = np.argsort(hashes).astype(np.int32)
+        return cls(hashes[ranks], FIRST_WORD + ranks)
 
     def token_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all tokens, and the number of the text that each is from."""
         split = split_words(texts, WORDS_AND_MARKS, lower=False)
-        spellings = split.vocabulary.cast(pa.large_string())
-        passed = [np.asarray(pc.call_function(test, [spellings])) for test in SHAPE_TESTS]
-        shape = np.select(passed, range(len(passed)), len(passed))
-        length = np.minimum(pc.utf8_length(spellings).to_numpy(), SHAPE_LENGTHS)
-        word = pc.index_in(split.vocabulary, self.words).fill_null(-1).to_numpy()
-        rare = FIRST_SHAPE + shape * SHAPE_LENGTHS + length - 1
-        ids, text_of = np.where(word < 0, rare, FIRST_WORD + word)[split.ids], owners(split.offsets)
+        ids = _hashes(split.vocabulary)
+        if len(self.hashes):
+            place = np.minimum(self.hashes.searchsorted(ids), len(self.hashes) - 1)
+            ids = np.where(self.hashes[place] == ids, self.ids[place], ids)
+        ids, text_of = ids[split.ids], owners(split.offsets)
         repeats = (split.ids[1:] == split.ids[:-1]) & (text_of[1:] == text_of[:-1])
         ids[2:][repeats[1:] & repeats[:-1]] = STUTTER
         return ids, text_of
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A key for every token and for the end of every text with tokens, and each key's text.
-
-        From the top bits down, a key holds the middle, the first and the last token. Sorted keys
-        thus keep a context together, and also all contexts that end alike.
-        """
+        """A trigram for every token and for the end of every text with tokens, and its text."""
         ids, text_of = self.token_ids(texts)
         ends = np.flatnonzero(np.diff(text_of, append=-1)) + 1
-        last, text_of = np.insert(ids, ends, END), np.insert(text_of, ends, text_of[ends - 1])
+        last, text_of = np.insert(ids, ends, BOUNDARY), np.insert(text_of, ends, text_of[ends - 1])
         middle = np.roll(last, 1)
-        begins = middle == END
-        middle[begins] = START
-        first = np.roll(middle, 1)
-        first[begins] = START
-        return (middle << TOKEN_BITS | first) << TOKEN_BITS | last, text_of
-
-
-def middle_of(trigrams: np.ndarray) -> np.ndarray:
-    """The token just before the one that is predicted."""
-    return trigrams >> 2 * TOKEN_BITS
-
-
-def first_of(trigrams: np.ndarray) -> np.ndarray:
-    """The token two places before the one that is predicted."""
-    return trigrams >> TOKEN_BITS & TOKEN_MASK
-
-
-def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    """The keys without their first token."""
-    return middle_of(trigrams) << TOKEN_BITS | trigrams & TOKEN_MASK
+        first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
+        return np.stack([middle, first, last]), text_of
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64)
+    return np.maximum(hashes.view(np.int64) & np.iinfo(np.int64).max, FIRST_HASH)
+
+
+def _shorten(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with their hashes numbered in rising order, and those hashes."""
+    hashed, short = grams >= FIRST_HASH, grams.copy()
+    hashes, places = np.unique(grams[hashed], return_inverse=True)
+    short[hashed] = FIRST_HASH + places
+    return short, hashes
+
+
+def sort_keys(grams: np.ndarray) -> np.ndarray:
+    """A number for each n-gram that compares with the others as the n-gram does."""
+    keys, *rest = _shorten(grams)[0]
+    for tokens in rest:
+        if keys.max(initial=0) >> PLACE_BITS:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys << PLACE_BITS | tokens
+    return keys
+
+
+def tally_grams(
+    grams: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in rising order, with the number or the summed weights of each."""
+    keys = sort_keys(grams)
+    order = np.argsort(keys)
+    edges = runs(keys[order])
+    counts = np.diff(edges) if weights is None else row_sums(weights[order], edges)
+    return grams.take(order[edges[:-1]], axis=1), counts
+
+
+def pack_grams(grams: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress rising n-grams and further columns of non-negative whole numbers for a shuffle.
+
+    Each hash is stored once. An id is stored as a difference where the ids above it stay the same.
+    """
+    short, hashes = _shorten(grams)
+    steps = np.diff(short, prepend=0)
+    anew = np.logical_or.accumulate(steps[:-1] != 0)
+    packed = pack(short[0], *np.where(anew, short[1:], steps[1:]), *columns)
+    return _HEADER.pack(len(grams), len(hashes)) + hashes.astype("<i8").tobytes() + packed
+
+
+def unpack_grams(packed: bytes) -> tuple[np.ndarray, ...]:
+    """The arguments of ``pack_grams``."""
+    length, count = _HEADER.unpack_from(packed)
+    hashes = np.frombuffer(packed, "<i8", count, _HEADER.size)
+    grams, columns = np.split(unpack(packed[_HEADER.size + hashes.nbytes :]), [length])
+    anew = np.zeros(grams.shape[1], bool)
+    for above, steps in zip(grams, grams[1:]):
+        anew |= np.diff(above, prepend=0) != 0
+        sums = np.cumsum(steps)
+        steps[:] = sums - np.maximum.accumulate((sums - steps) * anew)
+    hashed = grams >= FIRST_HASH
+    grams[hashed] = hashes[grams[hashed] - FIRST_HASH]
+    return grams, *columns

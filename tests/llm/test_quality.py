@@ -2,26 +2,28 @@
 
 import math
 import random
+import re
+import string
 from collections import Counter, defaultdict
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.llm import kneser_ney, queries
 from quayside.llm.quality import keep_fluent, rate_quality
-from quayside.llm.trigrams import END, START, STUTTER
 from quayside.session import session_options
 from tests.llm.corpora import LEXICON, ODD_ROWS, assert_columns_kept, corpus, in_order, prose
 from tests.support import LIKE_A_CLUSTER, dicts, tuples
 
+START, END, STUTTER, UNSEEN = "<start>", "<end>", "<stutter>", "<unseen>"
+
 
 class Textbook:
     """Interpolated modified Kneser-Ney, one n-gram at a time."""
 
-    def __init__(self, vocabulary, texts):
-        self.vocabulary = vocabulary
+    def __init__(self, texts):
         counts = Counter(g for text in set(texts) for g in self.grams(text) if g[2] != STUTTER)
+        self.vocabulary = {gram[2] for gram in counts} | {STUTTER, UNSEEN}
         self.following, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
             for gram, count in counts.items():
@@ -36,12 +38,14 @@ class Textbook:
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, text):
-        ids = [START, START, *self.vocabulary.token_ids(pa.array([text]))[0].tolist(), END]
-        return list(zip(ids, ids[1:], ids[2:]))
+        words = re.findall(r"\w+|[^\w\s]+", text)
+        marked = [STUTTER if words[:n][-2:] == [w, w] else w for n, w in enumerate(words)]
+        tokens = [START, START, *marked, END]
+        return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, gram):
         if not gram:
-            return 1 / self.vocabulary.size
+            return 1 / len(self.vocabulary)
         seen, discounts = self.following[gram[:-1]], self.discounts[len(gram)]
         if not seen:
             return self.probability(gram[1:])
@@ -59,14 +63,23 @@ def skewed_prose(seed):
     return " ".join(random.Random(seed).choices(LEXICON, weights, k=40)) + "."
 
 
-@pytest.mark.parametrize("shard_bytes, lane_bytes", [(10**6, 10**6), (1_000, 150)])
-def test_perplexities_equal_the_textbook_however_sharded(spark, shard_bytes, lane_bytes):
-    trusted = [skewed_prose(n) for n in (0, 0, *range(90))]
+def random_letters(seed, words=40):
+    # Junk made up for the tests, whose words have the case and the lengths of ordinary ones.
+    chance = random.Random(seed)
+    lengths = chance.choices(range(5, 10), k=words)
+    return " ".join("".join(chance.choices(string.ascii_lowercase, k=n)) for n in lengths)
+
+
+@pytest.mark.parametrize(
+    "short_ids, shard_bytes, lane_bytes", [(120, 10**6, 10**6), (120, 1_000, 150), (0, 1_000, 150)]
+)
+def test_perplexities_equal_the_textbook_however_sharded(spark, short_ids, shard_bytes, lane_bytes):
+    trusted = [*(skewed_prose(n) for n in (0, 0, *range(90))), "bara ho ho ho ho ban"]
     scored = [*map(skewed_prose, range(80, 110)), "WOW!! 12 ?", "ban ban ban ban bara", "ban"]
-    model = kneser_ney.train(corpus(spark, list(enumerate(trusted))), 120, shard_bytes)
-    textbook = Textbook(model.vocabulary, trusted)
+    model = kneser_ney.train(corpus(spark, list(enumerate(trusted))), short_ids, shard_bytes)
+    textbook = Textbook(trusted)
     context = textbook.grams(trusted[0])[5][:2]
-    following = (textbook.probability((*context, n)) for n in range(model.vocabulary.size))
+    following = (textbook.probability((*context, token)) for token in textbook.vocabulary)
     assert sum(following) == pytest.approx(1)
 
     docs = corpus(spark, list(enumerate(scored))).withColumn("tag", F.col("doc_id"))
@@ -74,6 +87,14 @@ def test_perplexities_equal_the_textbook_however_sharded(spark, shard_bytes, lan
     assert found == pytest.approx([textbook.perplexity(text) for text in scored], rel=1e-5)
 
 
+def test_random_letters_are_rejected(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    junk = corpus(spark, [(-n, random_letters(n), "en") for n in range(1, 21)])
+    docs = docs.union(junk.select(*docs.columns))
+    rated = rate_quality(docs, queries.trusted_ids(spark, sample_dir))
+    assert tuples(rated.where("doc_id < 0"), "keep") == [(False,)] * 20
+
+
 def test_unseen_labels_are_told_apart(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, t) for t in ("documents", "labels"))
     rated = rate_quality(docs, queries.trusted_ids(spark, sample_dir).where("doc_id % 3 > 0"))
