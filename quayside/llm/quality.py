@@ -1,9 +1,9 @@
 """Telling fluent documents from junk by their perplexity under a model of trusted text.
 
-Languages differ in perplexity, so each has its own cutoff, made of two quantiles. A document is
-rejected only if it lies in the worst part of all documents of its language, and is also clearly
-worse than nearly all trusted documents of that language which the model has not seen. A clean
-corpus thus loses next to nothing, where a quantile of the corpus alone would cut a fixed share.
+Languages differ in perplexity, so each has its own cutoff. A document is rejected if it is clearly
+worse than nearly all trusted documents of its language which the model has not seen. The other
+documents have no say in that, so a clean corpus loses next to nothing and junk goes however much
+of it there is.
 """
 
 from __future__ import annotations
@@ -25,14 +25,11 @@ HELD_OUT_ONE_IN = 5
 
 @dataclass(frozen=True)
 class Cutoffs:
-    """A language's cutoff is the higher of two perplexities.
+    """A language's cutoff is ``margin`` times the ``trusted_quantile`` of its held-out documents.
 
-    One is the ``corpus_quantile`` of all its documents. The other is ``margin`` times the
-    ``trusted_quantile`` of its held-out trusted documents. With fewer than ``min_held_out`` of
-    those, the held-out documents of all languages may raise it further.
+    With fewer than ``min_held_out`` of those, the held-out documents of all languages may raise it.
     """
 
-    corpus_quantile: float = 0.5
     trusted_quantile: float = 0.95
     margin: float = 2.0
     min_held_out: int = 20
@@ -123,9 +120,8 @@ def _judge_steps(histogram: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         quantile("held_out_share", cutoffs.trusted_quantile),
         F.when(too_few, F.lit(pooled.first()[0]).cast("long")),
     )
-    allowed = usual + round(math.log(cutoffs.margin) * STEPS_PER_NAT)
-    last_kept = F.greatest(allowed, quantile("percentile", cutoffs.corpus_quantile))
+    last_kept = usual + round(math.log(cutoffs.margin) * STEPS_PER_NAT)
     shares = {"percentile": share("all"), "held_out_share": share("held_out")}
     return histogram.withColumns(shares).select(
-        "language", "step", "percentile", F.when(usual.isNotNull(), last_kept).alias("last_kept")
+        "language", "step", "percentile", last_kept.alias("last_kept")
     )

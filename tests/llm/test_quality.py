@@ -116,6 +116,17 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_are_defined(spark):
     assert_columns_kept(kept, docs)
 
 
+@pytest.mark.parametrize("different_texts", [1, 160])
+def test_junk_goes_even_if_it_is_most_of_a_language(spark, different_texts):
+    good = [(n, skewed_prose(n), "en" if n < 200 else "de") for n in range(300)]
+    # Made-up shouting, in a third of all rows.
+    junk = [(300 + n, prose(n % different_texts, 40).upper(), "de") for n in range(160)]
+    junk += [(500 + n, f"{random_letters(n)} {skewed_prose(n)}", "de") for n in range(20)]
+    trusted = spark.range(len(good)).toDF("doc_id")
+    rated = rate_quality(corpus(spark, good + junk), trusted)
+    assert tuples(rated.where("keep"), "doc_id") == [row[:1] for row in good]
+
+
 def test_without_trusted_text_only_documents_without_tokens_go(spark):
     nobody = spark.createDataFrame([], "doc_id long")
     rated = dicts(rate_quality(corpus(spark, ODD_ROWS), nobody))
