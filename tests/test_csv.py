@@ -1,6 +1,7 @@
 """Reading and writing CSV exports. The odd and damaged texts are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from quayside.orders.queries import bi_export
 from quayside.quality.rules import validate_orders
 from quayside.session import session_options
 from quayside.sources import csv_folder
-from quayside.sources.csv_files import publish_csv, read_published_csv
+from quayside.sources.csv_files import publish_csv, read_csv, read_published_csv
 from quayside.sources.csv_folder import read_csv_folder
 from quayside.sources.order_files import ingest_lines, read_lines
-from quayside.sources.schemas import PURCHASE_ORDERS, MissingColumns
+from quayside.sources.schemas import PURCHASE_ORDERS, TEXT, MissingColumns, struct_of
 from quayside.sources.tables import Tables
 from tests.support import tuples, write_csv_exports
 from tests.worked_example import EXAMPLE
@@ -92,14 +93,15 @@ def test_arrival_order_survives_splitting_large_files(spark, exports, monkeypatc
 
 
 @pytest.mark.parametrize(
-    "ids, end, is_split",
+    "ids, end",
     [
-        (["plain", '"a, ""b"""'], "\r\n", True),
-        (["plain", '"two\nlines"', '"a\r\n\r\n""b"",\rc"', LONG_FIELD], "\r\n", True),
-        (['5" disk', '"two\nlines"'], "\n", False),
+        (["plain", '"a, ""b"""'], "\r\n"),
+        (["plain", '"two\nlines"', '"a\r\n\r\n""b"",\rc"', LONG_FIELD], "\r\n"),
+        (['5" disk', '"two\nlines"'], "\n"),
+        (['5" disk'], "\n"),
     ],
 )
-def test_one_large_file_is_split_unless_quotes_stray(spark, exports, ids, end, is_split):
+def test_one_large_file_is_split_whatever_its_quotes(spark, exports, ids, end):
     ids = [po_id for n in range(5) for po_id in (*ids, *map(str, range(50 * n, 50 * n + 50)))]
     content = order_lines(*ids, end=end).replace(f"{end}7,", f"{end}{end}7,")
     (exports / "purchase_orders.csv" / "1.csv").write_bytes(content.encode("utf-8-sig"))
@@ -107,11 +109,27 @@ def test_one_large_file_is_split_unless_quotes_stray(spark, exports, ids, end, i
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         records = read_csv_folder(spark, str(exports))["purchase_orders"]
         splits = records.select(F.shiftright("row_seq", csv_folder.RECORD_BITS)).distinct()
-        assert (splits.count() > 3) == is_split
+        assert splits.count() > 3
         assert tuples(arrival_log(records)) == whole
     assert [row[0] for row in whole] == list(range(1, len(ids) + 1))
 
 
+def test_stray_quotes_in_splits_are_read_as_in_a_whole_file(spark, tmp_path):
+    fields = ["plain", '5" disk', 'ends"', 'a""b', '"5" disk"', '"a"b', '"a,""b"""', '"two\nlines"']
+    fields += ['"\n"', '"a,\n,""\n\nb,"', '"two\n5" disks']
+    lines = [f"{a},{CELLS},Open,N,{b},{c}\n" for a, b, c in product(fields, repeat=3)]
+    path, header = tmp_path / "orders.csv", f"{HEADER},Note,Remark".lower()
+    path.write_text(f"{header}\n{''.join(lines)}")
+    columns = ["po_id", "note", "remark"]
+    whole = read_csv(spark, str(path), struct_of(dict.fromkeys(header.split(","), TEXT)))
+    export = csv_folder.inspect(spark, str(path), PURCHASE_ORDERS)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = tuples(csv_folder.read_export(spark, export), "row_seq", *columns)
+    assert [row[1:] for row in found] == [tuple(row) for row in whole.select(columns).collect()]
+    assert len(found) == len(lines)
+    assert len({row[0] >> csv_folder.RECORD_BITS for row in found}) > 10
+
+
 def test_the_headers_of_many_files_are_read_by_executors(spark, exports, monkeypatch):
     orders = exports / "purchase_orders.csv"
     for number in range(20):
