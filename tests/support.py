@@ -33,6 +33,11 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
+# Makes tiny tables count as large, where only what is bounded in size is broadcast.
+LIKE_LARGE_INPUT = {
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "1",
+}
 
 
 def utc(*parts):
@@ -122,6 +127,22 @@ def tuples(rows, *columns):
     return sorted(_tuples(table), key=_nulls_first)
 
 
+def shuffled_rows(rows):
+    """Compute ``rows``, and count the rows that all shuffles of that query wrote."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        deeper = sum(below(children.apply(place)) for place in range(children.size()))
+        return deeper + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(text, folder):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
