@@ -4,10 +4,11 @@ import csv
 import gzip
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.plans.run_checks import published_totals
-from quayside.plans.scorecard_job import run_scorecard
+from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
 from quayside.sources.tables import Tables
 from tests.support import LIKE_LARGE_INPUT, order, supplier, tuples, write_csv_exports, write_tables
@@ -40,3 +41,9 @@ def test_a_large_run_publishes_gzip_files_that_other_tools_read(large, tmp_path)
         texts = [gzip.decompress(part.read_bytes()).decode() for part in parts]
         rows = [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
         assert len(rows) == counted[name] == expected
+
+
+def test_loaded_tables_are_stored_compactly(spark, tmp_path):
+    load_exports(spark, write_csv_exports(tmp_path / "data", EXAMPLE), str(tmp_path / "output"))
+    parts = [pq.read_metadata(part) for part in tmp_path.rglob("part-*.parquet")]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
