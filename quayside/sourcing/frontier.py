@@ -1,8 +1,9 @@
 """The offers that no rival beats on price, punctuality, volatility and quality at once.
 
-Offers are packed into small blocks, within which most are already beaten. The survivors are tried
-against each other's blocks, which leaves the frontier, and all offers against the frontier's. No
-product has to fit into one task, and neither does its frontier.
+Offers with equal terms count as one rival. Rivals are packed into small blocks, within which most
+are already beaten, and the survivors into larger ones for as long as that thins them out. What is
+left is tried against each other's blocks, which leaves the frontier, and all offers against the
+frontier's. No product has to fit into one task, and neither does its frontier.
 """
 
 from __future__ import annotations
@@ -18,20 +19,19 @@ from quayside.sourcing.offers import offer_terms, with_supplier_risk
 
 SUPPLIER_MEASURES = ("on_time_rate", "lead_time_stdev_days", "defect_rate_pct")
 BLOCK_OFFERS = 128
+# How much longer the blocks of a pass are than those of the one before, and of the first at most.
+BLOCK_GROWTH, MAX_BLOCK_GROWTH = 4, 16
 
 
 def value_frontier(priced_orders: DataFrame, block_offers: int = BLOCK_OFFERS) -> DataFrame:
     """Every offer, whether it is ``on_frontier``, or else the cheapest there that beats it."""
     rated = with_supplier_risk(priced_orders, offer_terms(), figures=SUPPLIER_MEASURES)
-    # Price and supplier come first, so that the least of several offers is the one to propose.
     offer = F.struct("landed_price", "supplier_id", "units", *SUPPLIER_MEASURES).alias("offer")
     offers = stage(rated.dropna(subset="units").select("hs_code", offer))
 
-    unbeaten = F.filter("rivals", lambda one: ~F.exists("rivals", lambda two: _beats(two, one)))
-    blocks = _in_blocks(offers, block_offers)
-    survivors = stage(blocks.select("hs_code", F.explode(unbeaten).alias("offer")))
-    better = F.col("better")
-    frontier = stage(_with_better(survivors, survivors, block_offers).where(better.isNull()))
+    better, longest = F.col("better"), block_offers * MAX_BLOCK_GROWTH
+    survivors = _thinned_out(_distinct_terms(offers), block_offers, longest)
+    frontier = stage(_with_better(survivors, survivors, longest).where(better.isNull()))
 
     excess = F.col("offer.landed_price") - better["landed_price"]
     verdict = named(
@@ -40,10 +40,35 @@ def value_frontier(priced_orders: DataFrame, block_offers: int = BLOCK_OFFERS) -
         saving_usd=F.col("offer.units") * excess,
     )
     shown = ("hs_code", "supplier_id", "units", "landed_price", *SUPPLIER_MEASURES)
-    compared = _with_better(offers, frontier, block_offers).select("*", "offer.*")
+    compared = _with_better(offers, frontier, longest).select("*", "offer.*")
     return as_doubles(compared.select(*shown, *verdict))
 
 
+def _distinct_terms(offers: DataFrame) -> DataFrame:
+    """Of a product's offers that are equal on all four, the one that would be proposed."""
+    terms = offers.select("hs_code", "offer.*")
+    first = terms.groupBy("hs_code", "landed_price", *SUPPLIER_MEASURES).agg(
+        F.min("supplier_id").alias("supplier_id")
+    )
+    # Price and supplier come first, so that the least of several offers is the one to propose.
+    offer = F.struct("landed_price", "supplier_id", *SUPPLIER_MEASURES).alias("offer")
+    return stage(first.select("hs_code", offer))
+
+
+def _thinned_out(offers: DataFrame, block_offers: int, longest: int) -> DataFrame:
+    """Drop offers that are beaten within a block, until few are left or a pass keeps over half."""
+    unbeaten = F.filter("rivals", lambda one: ~F.exists("rivals", lambda two: _beats(two, one)))
+    before = None
+    while True:
+        blocks = _in_blocks(offers, block_offers)
+        offers = stage(blocks.select("hs_code", F.explode(unbeaten).alias("offer")))
+        most = offers.groupBy("hs_code").count().agg(F.max("count")).first()[0] or 0
+        stalled = block_offers == longest and before is not None and 2 * most > before
+        before, block_offers = most, min(block_offers * BLOCK_GROWTH, longest)
+        if stalled or most <= block_offers:
+            return offers
+
+
 def _beats(rival: Column, offer: Column) -> Column:
     lower_wins = ("landed_price", "lead_time_stdev_days", "defect_rate_pct")
     no_worse = rival["on_time_rate"] >= offer["on_time_rate"]
@@ -66,4 +91,6 @@ def _with_better(offers: DataFrame, rivals: DataFrame, block_offers: int) -> Dat
     """Add ``better``, the least of the product's ``rivals`` that beat the offer, if any does."""
     met = lookup(offers, _in_blocks(rivals, block_offers), ["hs_code"], "offer", "inner", offers)
     least = F.array_min(F.filter("rivals", lambda rival: _beats(rival, F.col("offer"))))
-    return met.groupBy("hs_code", "offer").agg(F.min(least).alias("better"))
+    # Grouping sorts its rows, so each has to be rid of its list of rivals by then.
+    verdicts = met.select("hs_code", "offer", least.alias("better"))
+    return verdicts.groupBy("hs_code", "offer").agg(F.min("better").alias("better"))

@@ -3,14 +3,18 @@
 import csv
 import gzip
 import json
+from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.orders.pricing import priced_orders
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
 from quayside.sources.tables import Tables
+from quayside.sourcing import frontier
 from tests.support import LIKE_LARGE_INPUT, order, supplier, tuples, write_csv_exports, write_tables
 from tests.worked_example import EXAMPLE
 
@@ -47,3 +51,21 @@ def test_loaded_tables_are_stored_compactly(spark, tmp_path):
     load_exports(spark, write_csv_exports(tmp_path / "data", EXAMPLE), str(tmp_path / "output"))
     parts = [pq.read_metadata(part) for part in tmp_path.rglob("part-*.parquet")]
     assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
+def test_offers_with_equal_terms_are_one_rival(spark, tmp_path):
+    names = [f"S{number:02d}" for number in range(60)]
+    prices = [100] * 20 + list(range(101, 141))
+    rows = [
+        order(number, supplier_id=name, unit_cost_usd=Decimal(price))
+        for number, (name, price) in enumerate(zip(names, prices))
+    ]
+    tables = {"purchase_orders": rows, "supplier_master": map(supplier, names)}
+    orders = priced_orders(Tables(spark, write_tables(tmp_path, tables)))
+    with patch.object(frontier, "_with_better", wraps=frontier._with_better) as compare:
+        found = frontier.value_frontier(orders, block_offers=2)
+    assert tuples(found, "supplier_id", "better_supplier_id", "saving_usd") == [
+        (name, "S00", price - 100) if price > 100 else (name, None, None)
+        for name, price in zip(names, prices)
+    ]
+    assert compare.call_args.args[1].count() == 1
