@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import standard_date
 from quayside.functions.numbers import or_zero
 from quayside.functions.text import phrase, strip, strip_title, strip_upper
+from quayside.operators.sieve import reduce_repeats, worth_sifting
 from quayside.operators.sizes import fills_cluster
 from quayside.operators.top_rows import first_per_key
 from quayside.sources.schemas import (
@@ -100,9 +101,13 @@ def first_submissions(submissions: DataFrame) -> DataFrame:
 def clean_orders(submissions: DataFrame, strict_dates: bool = False) -> DataFrame:
     """One standardised row per order. With ``strict_dates`` a bad order or promised date fails.
 
-    A large export is cleaned before the shuffle, which then carries numbers in place of date
-    text. A small one is read by only a few tasks, so it is cleaned afterwards, on all cores.
+    Of a large export only the ids and the repeated orders are shuffled. Without broadcasts it is
+    cleaned before a shuffle of all rows, which then carries numbers in place of date text. A small
+    one is read by only a few tasks, so it is cleaned afterwards, on all cores. So is one with
+    ``strict_dates``, where the shuffle keeps the check away from discarded submissions.
     """
+    if worth_sifting(submissions) and not strict_dates:
+        return standardise(reduce_repeats(submissions, ["po_id"], first_submissions))
     if fills_cluster(submissions) and not strict_dates:
         return first_submissions(standardise(submissions))
     firsts = first_submissions(submissions)

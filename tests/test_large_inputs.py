@@ -8,14 +8,18 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.operators import sieve
+from quayside.orders.cleaning import clean_orders
 from quayside.orders.pricing import priced_orders
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
+from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
 from quayside.sourcing import frontier
-from tests.support import LIKE_LARGE_INPUT, order, supplier, tuples, write_csv_exports, write_tables
+from tests.support import LIKE_LARGE_INPUT, order, shuffled_rows, supplier, tuples, write_csv_exports, write_tables
 from tests.worked_example import EXAMPLE
 
 ORDERS, FEW = 200, 10
@@ -69,3 +73,20 @@ def test_offers_with_equal_terms_are_one_rival(spark, tmp_path):
         for name, price in zip(names, prices)
     ]
     assert compare.call_args.args[1].count() == 1
+
+
+def test_cleaning_shuffles_only_repeated_orders_whole(export):
+    orders = clean_orders(export.submissions)
+    assert tuples(orders, "row_seq") == [(number,) for number in range(1, ORDERS + 1)]
+    assert shuffled_rows(orders) < FEW
+    assert tuples(clean_orders(export.submissions, strict_dates=True)) == tuples(orders)
+
+
+@pytest.mark.parametrize("words", [1, sieve.FILTER_WORDS])
+def test_a_sieve_loses_no_row_however_full_it_is(large, words):
+    number = F.col("id")
+    rows = stage(large.range(500).withColumn("key", F.when(number > 2, number % 400)))
+    with patch.object(sieve, "FILTER_WORDS", words):
+        single, candidates = map(tuples, sieve.split_repeats(rows, ["key"]))
+    assert sorted(single + candidates) == tuples(rows)
+    assert not {key for _, key in single} & {None, *range(3, 100)}
