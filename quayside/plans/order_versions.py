@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named
 from quayside.operators.joins import lookup
 from quayside.operators.running import BLOCK, in_blocks, running_sums, with_nearest
+from quayside.operators.sieve import narrow_to
 from quayside.operators.top_rows import first_per_key
 from quayside.orders.cleaning import clean_orders, standardise
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.schemas import ORDER_COLUMNS
+from quayside.sources.scratch import stage
 
 CONTENT = [name for name in ORDER_COLUMNS if name != "po_id"]
 KEY = ("po_id", "valid_from")
 IMAGE = (*KEY, "update_id", *CONTENT)
 COLUMNS = ("po_id", "version_no", "valid_from", "valid_to", "update_id", *CONTENT)
+# An order with more images than this is shared among tasks.
+MAX_WINDOW_IMAGES = 1_000
 
 
 class OrderVersions:
@@ -44,7 +48,8 @@ class OrderVersions:
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch, in any order and any number of times. Only its orders are written anew."""
         arrived = standardise(updates).withColumnRenamed("changed_at", "valid_from").select(*IMAGE)
-        nearby, orders = self.table.written_rows(near=updates), updates.select("po_id").distinct()
+        orders = updates.select("po_id").distinct()
+        nearby = narrow_to(self.table.written_rows(near=updates), orders)
         stored = lookup(nearby, orders, ["po_id"], "update_id", "left_semi", nearby)
         images = first_per_key(arrived.union(stored.select(*IMAGE)), KEY, [F.desc("update_id")])
         self.table.upsert(_with_periods(images), "updates")
@@ -62,6 +67,34 @@ class OrderVersions:
 
 def _with_periods(images: DataFrame) -> DataFrame:
     """Number and close the versions among all images of some orders, however many one has."""
+    images = stage(images)
+    counts = images.groupBy("po_id").count()
+    busy = stage(counts.where(F.col("count") > MAX_WINDOW_IMAGES).select("po_id"))
+    if busy.isEmpty():
+        return _periods_by_order(images)
+    few, many = (
+        lookup(images, busy, ["po_id"], "update_id", how) for how in ("left_anti", "left_semi")
+    )
+    return _periods_by_order(few).union(_periods_by_block(many))
+
+
+def _periods_by_order(images: DataFrame) -> DataFrame:
+    """The periods in a single shuffle, which brings all images of an order to one task."""
+    content, is_version = F.struct(*CONTENT), F.col("is_version")
+    order = Window.partitionBy("po_id")
+    rising = order.orderBy("valid_from")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = order.orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
+    marked = images.withColumn("is_version", ~content.eqNullSafe(F.lag(content).over(rising)))
+    periods = {
+        "version_no": F.when(is_version, F.sum(is_version.cast("int")).over(so_far)).cast("int"),
+        "valid_to": F.last(F.when(is_version, F.col("valid_from")), True).over(later),
+    }
+    return marked.withColumns(periods).select(*COLUMNS)
+
+
+def _periods_by_block(images: DataFrame) -> DataFrame:
+    """The periods of orders that are too long for one task, at the price of several shuffles."""
     content, is_version = F.struct(*CONTENT), F.col("is_version")
     compared = with_nearest(in_blocks(images, KEY), ["po_id"], "valid_from", content, "before")
     marked = compared.withColumn("is_version", ~content.eqNullSafe(F.col("before"))).drop("before")

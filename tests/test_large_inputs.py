@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.catalogue import reports
 from quayside.operators import sieve
 from quayside.orders.cleaning import clean_orders
 from quayside.orders.pricing import priced_orders
+from quayside.plans import order_versions
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
@@ -90,3 +92,12 @@ def test_a_sieve_loses_no_row_however_full_it_is(large, words):
         single, candidates = map(tuples, sieve.split_repeats(rows, ["key"]))
     assert sorted(single + candidates) == tuples(rows)
     assert not {key for _, key in single} & {None, *range(3, 100)}
+
+
+def test_only_orders_with_many_images_are_cut_into_blocks(large, awkward_dir):
+    with patch.object(order_versions, "in_blocks", wraps=order_versions.in_blocks) as cut:
+        whole = tuples(reports()["po_version_history"](large, awkward_dir))
+        assert not cut.called
+        with patch.object(order_versions, "MAX_WINDOW_IMAGES", 2):
+            assert tuples(reports()["po_version_history"](large, awkward_dir, batches=1)) == whole
+        assert cut.called
