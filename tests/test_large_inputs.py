@@ -18,6 +18,7 @@ from quayside.plans import order_versions
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
+from quayside.settings import Settings
 from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
 from quayside.sourcing import frontier
@@ -59,6 +60,14 @@ def test_loaded_tables_are_stored_compactly(spark, tmp_path):
     assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
 
 
+def test_a_run_can_be_told_to_keep_its_outputs_plain(large, tmp_path):
+    data, output = write_csv_exports(tmp_path / "data", EXAMPLE), tmp_path / "output"
+    settings = Settings(compress_outputs=False)
+    run = run_scorecard(large, data, str(output), settings=settings)
+    assert run.dashboard_export.count() == 7 and not list(output.rglob("*.gz"))
+    assert Tables(large, str(output)).settings.compress_outputs is False
+
+
 def test_offers_with_equal_terms_are_one_rival(spark, tmp_path):
     names = [f"S{number:02d}" for number in range(60)]
     prices = [100] * 20 + list(range(101, 141))
