@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.functions.text import phrase
-from quayside.operators.joins import join_null_safe
+from quayside.operators.joins import join_null_safe, union_all
 from quayside.operators.running import BLOCK, in_blocks
+from quayside.operators.sieve import split_repeats
 from quayside.orders.pricing import price_orders
 from quayside.sources.csv_folder import number_arrivals
 from quayside.sources.schemas import ORDER_COLUMNS
@@ -73,6 +74,8 @@ def occurrence_ledger(
 
 def arrival_log(records: DataFrame) -> DataFrame:
     """Order records from ``read_csv_folder``, numbered from 1 and marked if they came first."""
-    return number_occurrences(number_arrivals(records)).select(
+    single, candidates = split_repeats(number_arrivals(records), ["po_id"])
+    marked = [single.withColumn("is_first_occurrence", F.lit(1)), number_occurrences(candidates)]
+    return union_all(marked).select(
         F.col("row_seq").alias("arrival_no"), "is_first_occurrence", *ORDER_COLUMNS
     )

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from quayside.catalogue import reports
 from quayside.operators import sieve
 from quayside.orders.cleaning import clean_orders
+from quayside.orders.ledger import arrival_log
 from quayside.orders.pricing import priced_orders
 from quayside.plans import order_versions
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
 from quayside.settings import Settings
+from quayside.sources import csv_folder
+from quayside.sources.schemas import SCENARIOS
 from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
 from quayside.sourcing import frontier
@@ -110,3 +113,20 @@ def test_only_orders_with_many_images_are_cut_into_blocks(large, awkward_dir):
         with patch.object(order_versions, "MAX_WINDOW_IMAGES", 2):
             assert tuples(reports()["po_version_history"](large, awkward_dir, batches=1)) == whole
         assert cut.called
+
+
+def test_large_files_are_not_scanned_for_their_headers(spark, tmp_path):
+    header = tuple(SCENARIOS.columns)
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text(",".join(header) + "\nA,Additive,0.1,B" * 20_000)
+    with patch.object(csv_folder, "_scanned_headers", side_effect=AssertionError):
+        found = csv_folder.inspect(spark, str(tmp_path), SCENARIOS)
+    assert list(found.headers.values()) == [header] * 20
+
+
+def test_the_arrival_log_shuffles_only_repeated_orders(export):
+    log = arrival_log(export.submissions)
+    expected = [(number, int(number <= ORDERS)) for number in range(1, ORDERS + 2)]
+    assert tuples(log, "arrival_no", "is_first_occurrence") == expected
+    with session_options(export.spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert shuffled_rows(arrival_log(export.submissions)) < FEW
