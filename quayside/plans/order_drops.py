@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.records import named, record
+from quayside.operators.sieve import split_repeats
 from quayside.orders.cleaning import CLEAN_COLUMNS, standardise
 from quayside.sources.keyed_table import KeyedTable
 
@@ -25,7 +26,10 @@ class DroppedOrders:
         image = F.struct(*[name for name in CLEAN_COLUMNS if name != "po_id"])
         tally = record(drop_no=drop_no, submissions=F.count("*"))
         summary = named(image=F.min_by(image, "row_seq"), tallies=F.array(tally))
-        orders = standardise(submissions).groupBy("po_id").agg(*summary)
+        once = record(drop_no=drop_no, submissions=F.lit(1).cast("long"))
+        single, candidates = map(standardise, split_repeats(submissions, ["po_id"]))
+        orders = single.select("po_id", *named(image=image, tallies=F.array(once)))
+        orders = orders.union(candidates.groupBy("po_id").agg(*summary))
         self.table.upsert(orders, f"drop-{drop_no}")
 
     def read(self) -> DataFrame:

@@ -16,6 +16,7 @@ from quayside.orders.cleaning import clean_orders
 from quayside.orders.ledger import arrival_log
 from quayside.orders.pricing import priced_orders
 from quayside.plans import order_versions
+from quayside.plans.order_drops import DroppedOrders
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
@@ -130,3 +131,13 @@ def test_the_arrival_log_shuffles_only_repeated_orders(export):
     assert tuples(log, "arrival_no", "is_first_occurrence") == expected
     with session_options(export.spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert shuffled_rows(arrival_log(export.submissions)) < FEW
+
+
+def test_a_drop_groups_only_its_repeated_orders(export, tmp_path):
+    orders = DroppedOrders(export.spark, str(tmp_path / "orders"))
+    with patch.object(orders.table, "upsert", wraps=orders.table.upsert) as upsert:
+        for _ in range(2):
+            orders.merge(export.submissions, 1)
+    assert shuffled_rows(upsert.call_args.args[0]) < FEW
+    expected = [(number, 1 + (number == 1)) for number in range(1, ORDERS + 1)]
+    assert tuples(orders.read(), "row_seq", "submissions") == expected
