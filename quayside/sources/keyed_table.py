@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.joins import join_null_safe
+from quayside.operators.sieve import narrow_to
 from quayside.operators.sizes import fits_broadcast
 from quayside.operators.top_rows import first_per_key
 from quayside.sources import files
@@ -131,7 +132,7 @@ class KeyedTable:
         contents = self.contents(as_of)
         rows = self._scan(contents, chain(*self._parts_of(batch, contents)))
         keys = batch.select(*self.key).distinct()
-        return self._one_per_key(join_null_safe(rows, keys, self.key, "left_semi"))
+        return self._one_per_key(join_null_safe(narrow_to(rows, keys), keys, self.key, "left_semi"))
 
     def written_rows(self, near: DataFrame | None = None) -> DataFrame:
         """A plain scan of what ``read`` would read, replaced rows included."""

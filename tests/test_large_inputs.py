@@ -22,6 +22,7 @@ from quayside.plans.scorecard_job import load_exports, run_scorecard
 from quayside.session import session_options
 from quayside.settings import Settings
 from quayside.sources import csv_folder
+from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.schemas import SCENARIOS
 from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
@@ -141,3 +142,10 @@ def test_a_drop_groups_only_its_repeated_orders(export, tmp_path):
     assert shuffled_rows(upsert.call_args.args[0]) < FEW
     expected = [(number, 1 + (number == 1)) for number in range(1, ORDERS + 1)]
     assert tuples(orders.read(), "row_seq", "submissions") == expected
+
+
+def test_a_lookup_does_not_shuffle_the_stored_table(export, tmp_path):
+    table = KeyedTable(export.spark, str(tmp_path / "table"), ["row_seq"], parts=1)
+    table.replace(export.submissions)
+    found = table.rows_for(export.submissions.where("row_seq = 7"))
+    assert tuples(found, "po_id") == [("PO-7",)] and shuffled_rows(found) < FEW
