@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import standard_date, utc_date
 from quayside.functions.numbers import ratio
 from quayside.functions.records import named
+from quayside.operators.sieve import reduce_repeats
 from quayside.orders.cleaning import first_submissions, is_delivered, standardise
 from quayside.orders.pricing import ENRICHED_COLUMNS, price_orders, with_origin
 from quayside.quality.audit import has_inconsistent_incoterm
@@ -20,6 +21,7 @@ from quayside.scoring.measures import TOTALS, quotient, summed_totals, with_roun
 from quayside.scoring.risk import with_score
 from quayside.scoring.scorecard import for_every_supplier
 from quayside.settings import RiskModel
+from quayside.sources.scratch import stage
 from quayside.streaming.job import StreamJob
 from quayside.streaming.running_totals import RunningTotals
 
@@ -49,8 +51,9 @@ class EnrichedOrders(StreamJob):
         return self._start(priced.select(*ENRICHED_COLUMNS))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Store the batch's first submission of each order."""
-        self.table.upsert(first_submissions(batch), label)
+        """Store the batch's first submission of each order, shuffling only those that repeat."""
+        rows = stage(batch, self.spark)
+        self.table.upsert(reduce_repeats(rows, self.key, first_submissions), label)
 
 
 class LiveScorecard(RunningTotals):

@@ -23,10 +23,12 @@ from quayside.session import session_options
 from quayside.settings import Settings
 from quayside.sources import csv_folder
 from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.schemas import SCENARIOS
+from quayside.sources.schemas import PURCHASE_ORDERS, SCENARIOS
 from quayside.sources.scratch import stage
 from quayside.sources.tables import Tables
 from quayside.sourcing import frontier
+from quayside.streaming.job import arriving
+from quayside.streaming.orders import EnrichedOrders
 from tests.support import LIKE_LARGE_INPUT, order, shuffled_rows, supplier, tuples, write_csv_exports, write_tables
 from tests.worked_example import EXAMPLE
 
@@ -149,3 +151,18 @@ def test_a_lookup_does_not_shuffle_the_stored_table(export, tmp_path):
     table.replace(export.submissions)
     found = table.rows_for(export.submissions.where("row_seq = 7"))
     assert tuples(found, "po_id") == [("PO-7",)] and shuffled_rows(found) < FEW
+
+
+def test_a_streamed_batch_shuffles_only_its_repeated_orders(export, tmp_path):
+    job, shuffled = EnrichedOrders(export.spark, str(tmp_path / "job")), []
+
+    def upsert(rows, label, store=job.table.upsert):
+        shuffled.append(shuffled_rows(rows))
+        store(rows, label)
+
+    export.submissions.write.parquet(inbox := str(tmp_path / "inbox"))
+    stream = arriving(export.spark, PURCHASE_ORDERS, inbox)
+    with patch.object(job.table, "upsert", upsert):
+        job.start(stream, export.suppliers, export.tariffs).awaitTermination()
+    assert tuples(job.read(), "row_seq") == [(number,) for number in range(1, ORDERS + 1)]
+    assert max(shuffled) < FEW
