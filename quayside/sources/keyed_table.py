@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.joins import join_null_safe
 from quayside.operators.sieve import narrow_to
-from quayside.operators.sizes import fits_broadcast
+from quayside.operators.sizes import fits_broadcast, reads_much
 from quayside.operators.top_rows import first_per_key
 from quayside.sources import files
+from quayside.sources.parquet_files import MAX_OPEN_FILES, write_partitioned
 from quayside.sources.tables import no_rows
 from quayside.sources.versions import Version, Versions
 
@@ -177,7 +178,10 @@ class KeyedTable:
         placed = rows.to(contents.schema).withColumns(
             {VERSION: F.lit(number), PART: self._part(contents)}
         )
-        placed.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        # Gathering a part's rows only serves to avoid small files, which large tasks don't write.
+        if len(contents.parts) >= MAX_OPEN_FILES or not reads_much(rows):
+            placed = placed.hint("rebalance", PART)
+        write_partitioned(placed, PART, path)
         layers = []
         sizes = self.spark.read.schema(placed.schema).parquet(path).groupBy(PART).count()
         for part, size in sizes.collect():

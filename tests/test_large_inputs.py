@@ -166,3 +166,11 @@ def test_a_streamed_batch_shuffles_only_its_repeated_orders(export, tmp_path):
         job.start(stream, export.suppliers, export.tariffs).awaitTermination()
     assert tuples(job.read(), "row_seq") == [(number,) for number in range(1, ORDERS + 1)]
     assert max(shuffled) < FEW
+
+
+def test_a_large_batch_is_stored_by_the_tasks_that_hold_it(export, tmp_path):
+    table = KeyedTable(export.spark, str(tmp_path / "table"), ["row_seq"], parts=1)
+    odd, even = (export.submissions.where(F.col("row_seq") % 2 == rest) for rest in (1, 0))
+    stored = table.replace(odd.union(even))
+    assert len(list((tmp_path / "table").rglob("part-*"))) == 2
+    assert tuples(stored) == tuples(export.submissions)
