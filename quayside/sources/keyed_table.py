@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.joins import join_null_safe
-from quayside.operators.sieve import narrow_to
+from quayside.operators.sieve import narrow_to, reduce_repeats, worth_sifting
 from quayside.operators.sizes import fits_broadcast, reads_much
 from quayside.operators.top_rows import first_per_key
 from quayside.sources import files
@@ -111,7 +111,7 @@ class KeyedTable:
         """The table now, or as it was at version number ``as_of``.
 
         With ``near``, only the parts are read that rows with its values of ``part_by`` belong to.
-        A part without changes is merely scanned.
+        A part without changes is merely scanned, and so are most unchanged rows of a large table.
         """
         contents = self.contents(as_of)
         parts = contents.parts if near is None else self._parts_of(near, contents)
@@ -121,6 +121,10 @@ class KeyedTable:
             return settled.drop(VERSION)
         oldest = self._scan(contents, (part[0] for part in changed))
         later = self._scan(contents, chain(*(part[1:] for part in changed)))
+        layers = oldest.union(later)
+        if worth_sifting(layers) and not fits_broadcast(later):
+            current = reduce_repeats(layers, self.key, self._one_per_key)
+            return settled.drop(VERSION).unionByName(current)
         if fits_broadcast(keys := later.select(*self.key)):
             # Few keys have changed, so all other rows can pass without a shuffle.
             settled = settled.union(join_null_safe(oldest, keys, self.key, "left_anti"))

@@ -29,7 +29,16 @@ from quayside.sources.tables import Tables
 from quayside.sourcing import frontier
 from quayside.streaming.job import arriving
 from quayside.streaming.orders import EnrichedOrders
-from tests.support import LIKE_LARGE_INPUT, order, shuffled_rows, supplier, tuples, write_csv_exports, write_tables
+from tests.support import (
+    LIKE_LARGE_INPUT,
+    frame,
+    order,
+    shuffled_rows,
+    supplier,
+    tuples,
+    write_csv_exports,
+    write_tables,
+)
 from tests.worked_example import EXAMPLE
 
 ORDERS, FEW = 200, 10
@@ -174,3 +183,12 @@ def test_a_large_batch_is_stored_by_the_tasks_that_hold_it(export, tmp_path):
     stored = table.replace(odd.union(even))
     assert len(list((tmp_path / "table").rglob("part-*"))) == 2
     assert tuples(stored) == tuples(export.submissions)
+
+
+def test_reading_a_changed_table_shuffles_only_the_changed_rows(export, tmp_path):
+    table = KeyedTable(export.spark, str(tmp_path / "table"), ["row_seq"], parts=1)
+    table.replace(export.submissions)
+    table.upsert(frame(export.spark, PURCHASE_ORDERS, [order(7, quantity=2)]))
+    expected = [(number, 1 + (number == 7)) for number in range(1, ORDERS + 2)]
+    assert tuples(table.read(), "row_seq", "quantity") == expected
+    assert shuffled_rows(table.read()) < FEW
