@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.sources.parquet_files import write_partitioned
 from quayside.sources.versions import Versions
 
 
@@ -23,7 +24,7 @@ def publish_sorted(rows: DataFrame, sound: Column, folder: str) -> Sorted:
     spark = rows.sparkSession
     routed = rows.withColumn("table", F.when(sound, "accepted").otherwise("quarantined"))
     with Versions(spark, folder).publish() as path:
-        routed.write.partitionBy("table").parquet(path)
+        write_partitioned(routed, "table", path)
     stored = spark.read.schema(routed.schema).parquet(path)
     return Sorted(
         accepted=stored.where(F.col("table") == "accepted").drop("table"),

@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.catalogue import reports
@@ -19,6 +20,7 @@ from quayside.plans import order_versions
 from quayside.plans.order_drops import DroppedOrders
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
+from quayside.quality.rules import validate_orders
 from quayside.session import session_options
 from quayside.settings import Settings
 from quayside.sources import csv_folder
@@ -192,3 +194,16 @@ def test_reading_a_changed_table_shuffles_only_the_changed_rows(export, tmp_path
     expected = [(number, 1 + (number == 7)) for number in range(1, ORDERS + 2)]
     assert tuples(table.read(), "row_seq", "quantity") == expected
     assert shuffled_rows(table.read()) < FEW
+
+
+def test_valid_and_quarantined_rows_are_written_side_by_side(export, tmp_path):
+    setting, allowed = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    def parquet(writer, path, write=DataFrameWriter.parquet, **options):
+        allowed.append(int(export.spark.conf.get(setting)))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", parquet):
+        stored = validate_orders(export.submissions, str(tmp_path / "checked"))
+    assert (stored.accepted.count(), stored.quarantined.count()) == (ORDERS, 1)
+    assert min(allowed) > 2 and export.spark.conf.get(setting) == "0"
