@@ -20,6 +20,7 @@ from quayside.plans import order_versions
 from quayside.plans.order_drops import DroppedOrders
 from quayside.plans.run_checks import published_totals
 from quayside.plans.scorecard_job import load_exports, run_scorecard
+from quayside.quality.audit import repeated_orders
 from quayside.quality.rules import validate_orders
 from quayside.session import session_options
 from quayside.settings import Settings
@@ -207,3 +208,11 @@ def test_valid_and_quarantined_rows_are_written_side_by_side(export, tmp_path):
         stored = validate_orders(export.submissions, str(tmp_path / "checked"))
     assert (stored.accepted.count(), stored.quarantined.count()) == (ORDERS, 1)
     assert min(allowed) > 2 and export.spark.conf.get(setting) == "0"
+
+
+def test_only_repeated_orders_are_compared(export):
+    repeated = repeated_orders(export.submissions)
+    assert tuples(repeated) == [("PO-1", 2, 1, ORDERS + 1, 2, "po_date", False)]
+    assert shuffled_rows(repeated) < FEW
+    with patch.object(sieve, "_place", return_value=(F.lit(0), F.lit(1))):
+        assert tuples(repeated_orders(export.submissions)) == tuples(repeated)
