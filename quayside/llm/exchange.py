@@ -41,6 +41,7 @@ def ask_shards(
     ``ask(block)`` gives a request for each shard that it needs, and notes on the block.
     ``answer(shard, stored payloads, requests)`` gives an answer for each request.
     ``conclude(notes, answers)`` gives the block's result, with the columns of ``schema``.
+    The last two get their payloads as views of bytes, not as copies.
 
     ``stored`` has the columns ``shard`` and ``payload``. ``lanes`` says for each shard among how
     many tasks its requests are dealt; each of them gets a copy of what the shard stores.
@@ -88,9 +89,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BLOCK_ROWS)
 
 
-def _of_kind(messages: pa.Table, kind: int) -> tuple[list[int], list[bytes]]:
-    chosen = messages.filter(messages["kind"].to_numpy() == kind)
-    return chosen["block"].to_pylist(), chosen["payload"].to_pylist()
+def _of_kind(messages: pa.Table, kind: int) -> tuple[list[int], list[memoryview]]:
+    """The blocks and payloads of some messages. The payloads stay where they are in the table."""
+    chosen = np.flatnonzero(messages["kind"].to_numpy() == kind).tolist()
+    blocks, payloads = messages["block"], messages["payload"]
+    views = [memoryview(payloads[row].as_buffer()).cast("B") for row in chosen]
+    return [blocks[row].as_py() for row in chosen], views
 
 
 def _copy_per_lane(stored: DataFrame, lanes: np.ndarray) -> DataFrame:

@@ -93,34 +93,52 @@ class _Layout:
 class _Order:
     """What one shard knows of its bigrams or trigrams, by its own numbers for their tokens.
 
-    Whatever it has not seen has the number -1, and so finds the last entry of the values.
+    Whatever it has not seen has the number -1, and so finds the last entry of the values. The
+    numbers rise with the ids, so ``grams`` and ``contexts`` are sorted and need no hash table.
     """
 
-    grams: pd.Index
+    grams: np.ndarray
     kept: np.ndarray
-    contexts: pd.Index
+    contexts: np.ndarray
     passed_on: np.ndarray
 
     @classmethod
     def of(cls, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> _Order:
         contexts = _contexts(grams)
         edges = runs(contexts)
-        context = owners(edges)
-        taken = discounts[np.minimum(counts, 3) - 1]
-        totals = np.add.reduceat(counts, edges[:-1])
-        kept = np.append((counts - taken) / totals[context], 0.0)
-        passed_on = np.append(np.add.reduceat(taken, edges[:-1]) / totals, 1.0)
-        keys = context << PLACE_BITS | grams[-1]
-        return cls(pd.Index(keys), kept, pd.Index(contexts[edges[:-1]]), passed_on)
+        contexts = contexts[edges[:-1]]
+        kept, passed_on = _shares(counts, edges, discounts)
+        return cls(owners(edges) << PLACE_BITS | grams[-1], kept, contexts, passed_on)
 
     def probability(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        context = self.contexts.get_indexer(_contexts(grams))
-        gram = self.grams.get_indexer(context << PLACE_BITS | grams[-1])
+        context = _find(self.contexts, _contexts(grams))
+        gram = _find(self.grams, context << PLACE_BITS | grams[-1])
         return self.kept[gram] + self.passed_on[context] * shorter
 
 
+def _shares(
+    counts: np.ndarray, edges: np.ndarray, discounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What each n-gram keeps and each context passes on, with a last entry for unseen ones."""
+    taken = discounts[np.minimum(counts, 3) - 1]
+    totals = np.add.reduceat(counts, edges[:-1], dtype=np.int64)
+    passed_on = np.append(np.add.reduceat(taken, edges[:-1]) / totals, 1.0)
+    kept = np.subtract(counts, taken, out=taken)
+    kept /= totals.repeat(np.diff(edges))
+    return np.append(kept, 0.0), passed_on
+
+
+def _find(rising: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's place in ``rising``, which is not empty, or -1. A run is searched for once."""
+    edges = runs(keys)
+    keys = keys[edges[:-1]]
+    places = np.minimum(rising.searchsorted(keys), len(rising) - 1)
+    return np.where(rising[places] == keys, places, -1).repeat(np.diff(edges))
+
+
 def _contexts(grams: np.ndarray) -> np.ndarray:
-    return grams[MIDDLE] << PLACE_BITS | grams[FIRST] if len(grams) == 3 else grams[MIDDLE]
+    middle = grams[MIDDLE].astype(np.int64, copy=False)
+    return middle << PLACE_BITS | grams[FIRST] if len(grams) == 3 else middle
 
 
 @dataclass(frozen=True)
@@ -316,17 +334,24 @@ def _numbered(grams: np.ndarray, tokens: pd.Index) -> np.ndarray:
     return tokens.get_indexer(grams.ravel()).reshape(grams.shape)
 
 
+def _unpack_narrow(part: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in stored n-grams, the n-grams as places among those, and their counts."""
+    grams, counts = unpack_grams(part)
+    places, ids = pd.factorize(grams.ravel(), size_hint=len(counts) // 4 + 1)
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return ids, places.astype(np.int32).reshape(grams.shape), counts
+
+
 def _load(
     stored: list[bytes], smoothing: _Smoothing
 ) -> tuple[pd.Index, np.ndarray, dict[int, _Order]]:
     """A shard's tokens, their unigram probabilities and an unseen one's, and its longer n-grams."""
-    tables = [unpack_grams(part) for part in stored]
-    ids = np.concatenate([[BOUNDARY], *(pd.unique(grams.ravel()) for grams, _ in tables)])
-    tokens = pd.Index(pd.unique(ids))
+    tables = [_unpack_narrow(part) for part in stored]
+    tokens = pd.Index(tally(np.concatenate([[BOUNDARY], *(ids for ids, _, _ in tables)]))[0])
     unigrams, orders = np.full(len(tokens) + 1, smoothing.floor), {}
     while tables:
-        grams, counts = tables.pop()
-        grams = _numbered(grams, tokens)
+        ids, grams, counts = tables.pop()
+        grams = tokens.get_indexer(ids).astype(np.int32)[grams]
         if len(grams) == 1:
             unigrams[grams[0, counts > 0]] += smoothing.kept_by_unigrams(counts[counts > 0])
         else:

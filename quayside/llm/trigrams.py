@@ -83,7 +83,8 @@ class Codebook:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64)
+    spelled = words.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
     return np.maximum(hashes.view(np.int64) & np.iinfo(np.int64).max, FIRST_HASH)
 
 
@@ -97,11 +98,12 @@ def _shorten(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sort_keys(grams: np.ndarray) -> np.ndarray:
     """A number for each n-gram that compares with the others as the n-gram does."""
-    keys, *rest = _shorten(grams)[0]
+    (keys, *rest), hashes = _shorten(grams)
+    bits = (FIRST_HASH + len(hashes)).bit_length()
     for tokens in rest:
-        if keys.max(initial=0) >> PLACE_BITS:
+        if keys.max(initial=0) >> (63 - bits):
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys << PLACE_BITS | tokens
+        keys = keys << bits | tokens
     return keys
 
 

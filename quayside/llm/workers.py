@@ -24,6 +24,8 @@ ARCHIVE = "quayside-workers.zip"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working on a batch of text takes some twenty times its size in memory.
 BATCH_BYTES = "2m"
+# Around a group of this size or more, freed memory is handed back to the system.
+LARGE_GROUP_BYTES = 4 << 20
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -42,6 +44,7 @@ def map_partitions(
         _release_memory()
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, types)
+        _release_freed()
 
     return rows.mapInArrow(run, schema)
 
@@ -59,9 +62,16 @@ def map_groups(
     """Apply ``function`` to each whole group. The caller sees to it that groups are bounded."""
     prepare(rows.sparkSession)
     types = arrow_schema(schema)
-    return rows.groupBy(*by).applyInArrow(
-        lambda group: pa.Table.from_pydict(function(group), types), schema
-    )
+
+    def run(group):
+        if large := group.nbytes >= LARGE_GROUP_BYTES:
+            _release_freed()
+        result = pa.Table.from_pydict(function(group), types)
+        if large:
+            _release_freed()
+        return result
+
+    return rows.groupBy(*by).applyInArrow(run, schema)
 
 
 def computed(
@@ -81,6 +91,10 @@ def computed(
 def _release_memory() -> None:
     """Give back what earlier tasks left in this worker, which Spark reuses across operators."""
     gc.collect()
+    _release_freed()
+
+
+def _release_freed() -> None:
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
