@@ -31,6 +31,8 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEMO_ENTRIES = 340_000
 MEMO_KEY_BYTES = 40
+# A prime, so that pairs of tokens spread evenly over the slots that remember them.
+PAIR_SLOTS = 524_287
 
 _find_pieces = regex.compile(PIECES).findall
 
@@ -48,7 +50,7 @@ class _Memo(dict):
     When it is full the newest entries go, since the frequent keys were among the first to come.
     """
 
-    def __init__(self, function: Callable, worth_keeping: Callable = lambda key: True) -> None:
+    def __init__(self, function: Callable, worth_keeping: Callable) -> None:
         super().__init__()
         self.function, self.worth_keeping = function, worth_keeping
 
@@ -68,8 +70,10 @@ class Backtracker:
     def __init__(self, spellings: list[bytes], merges: list[tuple[int, int, int]]) -> None:
         self.count = len(spellings)
         self.lengths = [len(spelling) for spelling in spellings]
-        self.rank_of_pair = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        self.compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, self.count)))
+        pairs = (left * self.count + right for left, right, _ in merges)
+        self.rank_of_pair = {pair: rank for rank, pair in enumerate(pairs)}
+        # A slot holds the last pair that fell into it, and as the lowest bit if it is compatible.
+        self.verdicts = array("q", [-1]) * PAIR_SLOTS
 
         # Only tokens that the merges build from their own bytes can ever be emitted.
         self.made = {token: (-1, token, token) for token, n in enumerate(self.lengths) if n == 1}
@@ -91,13 +95,13 @@ class Backtracker:
         # Positions count from the end. Read backwards, a match ends where its token starts, and
         # of the matches that end together the longest comes first.
         longest = dict(reversed(list(self.automaton.iter(piece.decode("latin-1")[::-1]))))
-        lengths, shorter, compatible = self.lengths, self.shorter, self.compatible
-        tokens, given_up, count = [], set(), self.count
+        lengths, shorter, compatible = self.lengths, self.shorter, self._compatible
+        tokens, given_up = [], set()
         position = len(piece) - 1
         token = longest[position]
         while True:
             following = position - lengths[token]
-            if following not in given_up and (not tokens or compatible[tokens[-1] * count + token]):
+            if following not in given_up and (not tokens or compatible(tokens[-1], token)):
                 tokens.append(token)
                 if following < 0:
                     return tokens
@@ -109,13 +113,20 @@ class Backtracker:
                 position += lengths[token]
             token = shorter[token]
 
+    def _compatible(self, left: int, right: int) -> int:
+        pair = left * self.count + right
+        verdict = self.verdicts[pair % PAIR_SLOTS]
+        if verdict >> 1 != pair:
+            verdict = self.verdicts[pair % PAIR_SLOTS] = pair << 1 | self._stay_apart(left, right)
+        return verdict & 1
+
     def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether no merge of a rank below ``until`` would cross the border of two tokens.
 
         Their merges are undone from the latest on, looking at the two parts that touch each time.
         Of equal merges the leftmost is made first.
         """
-        while self.rank_of_pair.get((left, right), until) >= until:
+        while self.rank_of_pair.get(left * self.count + right, until) >= until:
             left_rank, _, left_end = self.made[left]
             right_rank, right_start, _ = self.made[right]
             if left_rank > right_rank:
@@ -146,7 +157,8 @@ class Tokenizer:
         self.table = pa.array(ordered, pa.large_binary())
         self.id_type = np.dtype("H" if len(ordered) <= 1 << 16 else "I")
         pairs = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
-        self.merges = [(names[left], names[right], names[left + right]) for left, right in pairs]
+        merges = [(names[left], names[right], names[left + right]) for left, right in pairs]
+        self.merges = np.array(merges, self.id_type)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Null is empty, and a special token's text becomes its id.
@@ -196,7 +208,7 @@ class Tokenizer:
 
     @cached_property
     def _backtracker(self) -> Backtracker:
-        return Backtracker(self.table.to_pylist(), self.merges)
+        return Backtracker(self.table.to_pylist(), self.merges.tolist())
 
     @cached_property
     def _known(self) -> _Memo:

@@ -274,12 +274,12 @@ def _summary(counts: np.ndarray) -> np.ndarray:
 
 
 def _stored_and_sent(
-    shard: int, grams: np.ndarray, counts: np.ndarray, summary: np.ndarray, sent: dict[int, bytes]
+    shard: int, order: int, stored: bytes, summary: np.ndarray, sent: dict[int, bytes]
 ) -> dict:
     return {
         "shard": [shard, *sent],
-        "order": [len(grams)] + [len(grams) - 1] * len(sent),
-        "payload": [pack_grams(grams, counts), *sent.values()],
+        "order": [order] + [order - 1] * len(sent),
+        "payload": [stored, *sent.values()],
         "summary": [summary] + [None] * len(sent),
     }
 
@@ -287,11 +287,14 @@ def _stored_and_sent(
 def _merge_trigrams(layout: _Layout, parts: pa.Table) -> dict:
     """A shard's trigram counts, and for each bigram's shards how many tokens precede it here."""
     trigrams, counts = tally_grams(*_joined(parts))
-    bigrams, preceded = tally_grams(trigrams[[MIDDLE, LAST]])
+    stored, summary = pack_grams(trigrams, counts), _summary(counts)
+    bigrams = trigrams[[MIDDLE, LAST]]
+    del trigrams, counts
+    bigrams, preceded = tally_grams(bigrams)
     first, width = layout.range_of(bigrams[MIDDLE])
-    copies = _by_shard(ranges(first, width), bigrams.repeat(width, axis=1), preceded.repeat(width))
-    shard = parts["shard"][0].as_py()
-    return _stored_and_sent(shard, trigrams, counts, _summary(counts), dict(copies))
+    bigrams, preceded = bigrams.repeat(width, axis=1), preceded.repeat(width)
+    copies = _by_shard(ranges(first, width), bigrams, preceded)
+    return _stored_and_sent(parts["shard"][0].as_py(), 3, stored, summary, dict(copies))
 
 
 def _merge_bigrams(layout: _Layout, parts: pa.Table) -> dict:
@@ -304,7 +307,8 @@ def _merge_bigrams(layout: _Layout, parts: pa.Table) -> dict:
     own = layout.range_of(bigrams[MIDDLE])[0] == shard
     tokens, preceded = tally(bigrams.ravel(), np.r_[np.zeros_like(own), own])
     sent = _by_shard(tokens % layout.shards, tokens[None], preceded, np.full(len(tokens), shard))
-    return _stored_and_sent(shard, bigrams, counts, _summary(counts[own]), dict(sent))
+    stored = pack_grams(bigrams, counts)
+    return _stored_and_sent(shard, 2, stored, _summary(counts[own]), dict(sent))
 
 
 def _merge_unigrams(layout: _Layout, parts: pa.Table) -> dict:

@@ -7,15 +7,21 @@ Its vocabulary is broadcast, and its size does not depend on the corpus.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe, documents
-from quayside.llm.workers import computed, map_batches
+from quayside.llm.arrays import offsets_of, runs
+from quayside.llm.workers import computed, map_partitions
+
+# Encoding and decoding take some twenty times a text's size, on top of the tokenizer's tables.
+SLICE_BYTES = 256 << 10
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
@@ -72,4 +78,14 @@ def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
         }
 
     schema = "doc_id long, token_ids array<int>, decoded string, ids_sha256 string"
-    return map_batches(docs.select(documents.doc_id(), documents.valid_text()), run, schema)
+    texts = docs.select(documents.doc_id(), documents.valid_text())
+    return map_partitions(texts, lambda batches: map(run, _slices(batches)), schema)
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same whole rows, in batches with under ``SLICE_BYTES`` of text before their last row."""
+    for batch in batches:
+        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        edges = runs(starts // SLICE_BYTES).tolist()
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)

@@ -90,7 +90,7 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 def _shorten(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with their hashes numbered in rising order, and those hashes."""
-    hashed, short = grams >= FIRST_HASH, grams.copy()
+    hashed, short = grams >= FIRST_HASH, grams.astype(np.int32)
     hashes, places = np.unique(grams[hashed], return_inverse=True)
     short[hashed] = FIRST_HASH + places
     return short, hashes
@@ -99,7 +99,7 @@ def _shorten(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def sort_keys(grams: np.ndarray) -> np.ndarray:
     """A number for each n-gram that compares with the others as the n-gram does."""
     (keys, *rest), hashes = _shorten(grams)
-    bits = (FIRST_HASH + len(hashes)).bit_length()
+    keys, bits = keys.astype(np.int64), (FIRST_HASH + len(hashes)).bit_length()
     for tokens in rest:
         if keys.max(initial=0) >> (63 - bits):
             keys = np.unique(keys, return_inverse=True)[1]
@@ -114,8 +114,11 @@ def tally_grams(
     keys = sort_keys(grams)
     order = np.argsort(keys)
     edges = runs(keys[order])
+    del keys
     counts = np.diff(edges) if weights is None else row_sums(weights[order], edges)
-    return grams.take(order[edges[:-1]], axis=1), counts
+    order = order[edges[:-1]]
+    del edges
+    return grams.take(order, axis=1), counts
 
 
 def pack_grams(grams: np.ndarray, *columns: np.ndarray) -> bytes:
@@ -124,7 +127,7 @@ def pack_grams(grams: np.ndarray, *columns: np.ndarray) -> bytes:
     Each hash is stored once. An id is stored as a difference where the ids above it stay the same.
     """
     short, hashes = _shorten(grams)
-    steps = np.diff(short, prepend=0)
+    steps = np.diff(short, prepend=np.int32(0))
     anew = np.logical_or.accumulate(steps[:-1] != 0)
     packed = pack(short[0], *np.where(anew, short[1:], steps[1:]), *columns)
     return _HEADER.pack(len(grams), len(hashes)) + hashes.astype("<i8").tobytes() + packed

@@ -1,4 +1,4 @@
-"""The language model's tasks sort and copy no more than they have to."""
+"""The language model's and the tokenizer's tasks sort, copy and keep no more than they have to."""
 
 import tracemalloc
 from unittest.mock import patch
@@ -6,7 +6,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm import exchange, kneser_ney, trigrams
+from quayside.llm import exchange, kneser_ney, tokens, trigrams, workers
 
 
 def test_trigrams_get_their_sort_keys_without_being_sorted():
@@ -37,3 +37,31 @@ def test_payloads_are_handed_on_without_a_copy():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert found == ([7, 9], payloads[::2]) and peak < 500_000
+
+
+def test_a_shard_is_counted_in_little_memory():
+    blocks = np.random.default_rng(0).integers(0, 500, (10, 3, 30_000))
+    payloads = [trigrams.pack_grams(*trigrams.tally_grams(block)) for block in blocks]
+    parts = pa.table({"shard": [0] * len(payloads), "payload": payloads})
+    layout = kneser_ney._Layout.balancing(blocks[0], 1)
+    tracemalloc.start()
+    merged = kneser_ney._merge_trigrams(layout, parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert trigrams.unpack_grams(merged["payload"][0])[1].sum() == 300_000
+    assert peak < 100 * 300_000
+
+
+def test_texts_are_encoded_in_small_slices_of_whole_rows():
+    half = "x" * (tokens.SLICE_BYTES // 2)
+    texts = [half, None, half, half * 5, "", half]
+    batch = pa.record_batch({"text": texts})
+    slices = [part["text"].to_pylist() for part in tokens._slices([batch, batch.slice(0, 0)])]
+    assert slices == [texts[:3], texts[3:4], texts[4:]]
+
+
+def test_arrow_and_numpy_share_their_freed_memory_in_workers(spark):
+    def allocator(_):
+        return {"name": [pa.default_memory_pool().backend_name]}
+
+    assert workers.map_batches(spark.range(1), allocator, "name string").first().name == "system"
