@@ -12,10 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.catalogue import reports
-from quayside.operators import sieve
+from quayside.operators import joins, sieve
 from quayside.orders.cleaning import clean_orders
 from quayside.orders.ledger import arrival_log
-from quayside.orders.pricing import priced_orders
+from quayside.orders.pricing import priced_orders, whole_with_origin, with_origin
 from quayside.plans import order_versions
 from quayside.plans.order_drops import DroppedOrders
 from quayside.plans.run_checks import published_totals
@@ -216,3 +216,19 @@ def test_only_repeated_orders_are_compared(export):
     assert shuffled_rows(repeated) < FEW
     with patch.object(sieve, "_place", return_value=(F.lit(0), F.lit(1))):
         assert tuples(repeated_orders(export.submissions)) == tuples(repeated)
+
+
+@pytest.mark.parametrize(("room", "rare_orders"), [(0, 102), (1, 52), (4, 2), (5, 0)])
+def test_only_orders_of_rare_suppliers_are_shuffled_for_their_origin(
+    large, tmp_path, room, rare_orders
+):
+    names = ["S1"] * 50 + [None] * 30 + ["unknown"] * 20 + ["S2", "S3"]
+    rows = [order(number, supplier_id=name) for number, name in enumerate(names)]
+    master = [supplier("S1"), supplier("S2", country=None), supplier(None), supplier("S4")]
+    folder = write_tables(tmp_path, {"purchase_orders": rows, "supplier_master": master})
+    tables = Tables(large, folder)
+    orders = stage(clean_orders(tables.submissions))
+    with patch.object(joins, "MAX_BUSY_KEYS", room):
+        found = whole_with_origin(orders, tables.suppliers, tables.submissions)
+    assert rare_orders <= shuffled_rows(found) <= rare_orders + len(master)
+    assert tuples(found) == tuples(with_origin(orders, tables.suppliers), *found.columns)
