@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.operators.joins import union_all
+from quayside.operators.sieve import split_by_keys, worth_sifting
 from quayside.scoring.measures import contributions, reversed_totals, summed_totals
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import stage
@@ -18,29 +20,40 @@ from quayside.streaming.job import StreamJob
 
 
 def with_order_standings(submissions: DataFrame, payload: Sequence[Column | str]) -> DataFrame:
-    """A stream in which each batch has its submissions, and the standing of the orders they name.
+    """A stream in which each batch has its submissions, and the standing of the orders they repeat.
 
     A submission is a ``row`` of its ``row_seq`` and ``payload``. A standing is the order's
-    ``lowest`` position and the submissions ``seen`` so far, which is all the state there is.
+    ``lowest`` position and the submissions ``seen`` so far, which is all the state there is. That
+    of an order with a single submission is kept but not sent on.
     """
     rows = submissions.select("po_id", F.struct("row_seq", *payload).alias("row"))
     standing = named(lowest=F.min("row_seq"), seen=F.count("*"))
-    return union_all([rows, submissions.groupBy("po_id").agg(*standing)])
+    return union_all([rows, submissions.groupBy("po_id").agg(*standing).where(F.col("seen") > 1)])
 
 
 def new_first_submissions(batch: DataFrame) -> DataFrame:
     """The orders whose lowest ``row_seq`` so far came in this batch of ``with_order_standings``.
 
     ``counted`` is that submission, and it ``displaces`` another if an earlier batch had the order.
+    Of a large batch, which should be stored, only the orders with a standing are shuffled.
     """
+    if not worth_sifting(batch):
+        return stage(_settle_orders(batch))
+    single, repeated = split_by_keys(batch, batch.dropna(subset="seen").select("po_id"))
+    firsts = single.select("po_id", *named(counted=F.col("row"), displaces=False))
+    return firsts.unionByName(stage(_settle_orders(repeated)))
+
+
+def _settle_orders(batch: DataFrame) -> DataFrame:
     orders = batch.groupBy("po_id").agg(
         *named(
             counted=F.min("row"),
             lowest=F.min("lowest"),
-            displaces=F.max("seen") > F.count("row"),
+            displaces=or_zero(F.max("seen")) > F.count("row"),
         )
     )
-    return orders.where(F.col("counted.row_seq") == F.col("lowest")).drop("lowest")
+    position = F.col("counted.row_seq")
+    return orders.where(position == F.coalesce("lowest", position)).drop("lowest")
 
 
 class RunningTotals(StreamJob, ABC):
@@ -73,15 +86,18 @@ class RunningTotals(StreamJob, ABC):
 
         Its submissions are recorded last, because taking back needs those from before the batch.
         """
-        orders = stage(new_first_submissions(batch), self.spark)
+        orders = new_first_submissions(stage(batch, self.spark))
         if self.table.last_label() != label:
             signed = orders.select("counted.*")
             if self.counted.exists():
                 displaced = self.counted.rows_for(orders.where("displaces")).select("counted.*")
                 signed = signed.union(displaced.withColumns(reversed_totals(self.totals)))
-            parts = [self.assign(signed)]
+            totals = self._summed(self.assign(signed))
             if self.table.exists():
-                parts.append(self.table.rows_for(parts[0]))
-            totals = union_all(parts).groupBy(*self.key).agg(*summed_totals(self.totals))
+                changes = stage(totals)
+                totals = self._summed(union_all([changes, self.table.rows_for(changes)]))
             self.table.upsert(self.finish(totals), label)
         self.counted.upsert(orders.drop("displaces"), label)
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*summed_totals(self.totals))

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,15 +16,18 @@ from quayside.orders.cleaning import standardise
 from quayside.orders.pricing import SOURCE_DECIMALS
 from quayside.orders.queries import po_clean, po_enriched
 from quayside.scoring.queries import supplier_scorecard
+from quayside.session import session_options
 from quayside.sources import files
 from quayside.sources.schemas import DEFECTS, HISTORY, PURCHASE_ORDERS, SUPPLIERS, TARIFFS, UPDATES
 from quayside.sources.tables import Tables
+from quayside.streaming import running_totals
 from quayside.streaming.defects import DefectMatches
 from quayside.streaming.job import arriving
 from quayside.streaming.lifecycle import OrderLifecycles
 from quayside.streaming.orders import DeliveryWindows, EnrichedOrders, IntakeAudit, LiveScorecard
 from quayside.streaming.snapshots import Watchlist
 from tests.support import (
+    LIKE_LARGE_INPUT,
     Stopped,
     arrow_table,
     dicts,
@@ -114,6 +117,28 @@ def test_live_scorecard(spark, tmp_path, awkward, tables):
     assert len(shared) == 16 and tuples(stored, *shared) == tuples(expected, *shared)
 
 
+def test_a_large_batch_groups_only_the_orders_that_were_submitted_again(spark, tmp_path):
+    static = frame(spark, SUPPLIERS, map(supplier, "AB")), frame(spark, TARIFFS, [])
+    feed = Feed(spark, tmp_path, LiveScorecard, [PURCHASE_ORDERS], *static)
+    first = [order(number, supplier_id="A") for number in range(100, 200)]
+    first.append(order(200, po_id="PO-100", supplier_id="B"))
+    places = {1: "PO-101", 2: "PO-2", 300: "PO-102"}
+    second = [order(place, po_id=po_id, supplier_id="B") for place, po_id in places.items()]
+    grouped, settle = [], running_totals._settle_orders
+
+    def note_and_settle(rows):
+        grouped.append({po_id for (po_id,) in tuples(rows, "po_id")})
+        return settle(rows)
+
+    with session_options(spark, LIKE_LARGE_INPUT):
+        with patch.object(running_totals, "_settle_orders", note_and_settle):
+            for drop in (first, second):
+                feed.land(drop)
+                feed.run()
+    assert grouped == [{"PO-100"}, {"PO-101", "PO-102"}]
+    assert tuples(feed.job().read(), "supplier_id", "delivered_pos") == [("A", 99), ("B", 2)]
+
+
 def test_a_displaced_submission_is_taken_back_at_its_old_price(spark, tmp_path):
     suppliers = frame(spark, SUPPLIERS, map(supplier, "ABC"))
     feed = Feed(spark, tmp_path, LiveScorecard, [PURCHASE_ORDERS])
