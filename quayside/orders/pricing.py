@@ -36,9 +36,13 @@ def with_origin(
 
 def whole_with_origin(orders: DataFrame, suppliers: DataFrame, submissions: DataFrame) -> DataFrame:
     """``with_origin`` for clean orders that go on with all their columns, shuffling few of them."""
-    orders = orders.select(*CLEAN_COLUMNS)
-    found = lookup_wide(orders, _origins(suppliers), ["supplier_id"], "po_id", submissions)
-    return _mark_known(found).select(*CLEAN_COLUMNS, *ORIGIN_COLUMNS)
+    found = scanned_with_origin(orders.select(*CLEAN_COLUMNS), suppliers, submissions)
+    return found.select(*CLEAN_COLUMNS, *ORIGIN_COLUMNS)
+
+
+def scanned_with_origin(orders: DataFrame, suppliers: DataFrame, like: DataFrame) -> DataFrame:
+    """``with_origin`` for orders that cost less to scan twice than to shuffle."""
+    return _mark_known(lookup_wide(orders, _origins(suppliers), ["supplier_id"], "po_id", like))
 
 
 def _origins(suppliers: DataFrame) -> DataFrame:
@@ -61,10 +65,11 @@ def price_orders(
     ``listed_rate`` is null where the tariff sheet gives no rate; ``base_effective_rate``, which
     the amounts use, is 0 there.
     """
-    return _with_duty(with_origin(orders, suppliers, spread_by, like), tariffs, spread_by)
+    return with_duty(with_origin(orders, suppliers, spread_by, like), tariffs, spread_by)
 
 
-def _with_duty(orders: DataFrame, tariffs: DataFrame, spread_by: str = "po_id") -> DataFrame:
+def with_duty(orders: DataFrame, tariffs: DataFrame, spread_by: str = "po_id") -> DataFrame:
+    """``price_orders`` for orders that already have their origin."""
     rates = rate_rows(tariffs).select(*RATE_KEY, F.col("base_effective_rate").alias("listed_rate"))
     rated = lookup(orders, rates, RATE_KEY, spread_by)
     rate, cost = or_zero("listed_rate"), F.col("unit_cost_usd")
@@ -82,7 +87,7 @@ def _with_duty(orders: DataFrame, tariffs: DataFrame, spread_by: str = "po_id")
 
 def priced_orders(tables: Tables) -> DataFrame:
     """The clean, priced orders of a folder of tables, from which most reports start."""
-    return _with_duty(orders_with_origin(tables), tables.tariffs)
+    return with_duty(orders_with_origin(tables), tables.tariffs)
 
 
 def orders_with_origin(tables: Tables) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from itertools import chain, takewhile
 from typing import NamedTuple
@@ -99,13 +100,19 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._add(rows, label, self.versions.latest(), self._blank(rows))
+        with self._adding(rows, label, self.versions.latest(), self._blank(rows)) as stored:
+            return stored
 
     def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add ``rows``, which hold each key once, and return them as stored."""
+        with self.upserting(rows, label) as stored:
+            return stored
+
+    def upserting(self, rows: DataFrame, label: str = "rows") -> AbstractContextManager[DataFrame]:
+        """Give ``rows`` as stored, and add them if the ``with`` block ends without an error."""
         latest = self.versions.latest()
         contents = Contents.of(self.spark, latest) if latest else self._blank(rows)
-        return self._add(rows, label, latest, contents)
+        return self._adding(rows, label, latest, contents)
 
     def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was at version number ``as_of``.
@@ -162,9 +169,10 @@ class KeyedTable:
     def _blank(self, rows: DataFrame) -> Contents:
         return Contents(rows.schema.toNullable(), [[] for _ in range(self.parts)])
 
-    def _add(
+    @contextmanager
+    def _adding(
         self, rows: DataFrame, label: str, latest: Version | None, contents: Contents
-    ) -> DataFrame:
+    ) -> Iterator[DataFrame]:
         number = latest.number + 1 if latest else 1
         with self.versions.publish_after(latest, label) as path:
             name = files.base_name(path)
@@ -174,7 +182,7 @@ class KeyedTable:
                 merged = self._one_per_key(self._scan(contents, chain(*map(_take_newest, crowded))))
                 self._write(merged, contents, f"{name}/merged", number)
             contents.store(self.spark, path)
-        return self._scan(contents, written).drop(VERSION)
+            yield self._scan(contents, written).drop(VERSION)
 
     def _write(self, rows: DataFrame, contents: Contents, name: str, number: int) -> list[Layer]:
         """Write a new layer for each part that has ``rows``, and put it on top of that part."""

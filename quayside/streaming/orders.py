@@ -15,7 +15,7 @@ from quayside.functions.numbers import ratio
 from quayside.functions.records import named
 from quayside.operators.sieve import reduce_repeats
 from quayside.orders.cleaning import first_submissions, is_delivered, standardise
-from quayside.orders.pricing import ENRICHED_COLUMNS, price_orders, with_origin
+from quayside.orders.pricing import ENRICHED_COLUMNS, price_orders, with_duty, with_origin
 from quayside.quality.audit import has_inconsistent_incoterm
 from quayside.scoring.measures import TOTALS, quotient, summed_totals, with_rounded_measures
 from quayside.scoring.risk import with_score
@@ -59,7 +59,7 @@ class EnrichedOrders(StreamJob):
 class LiveScorecard(RunningTotals):
     """Keeps every supplier's totals, measures, score and tier. It has no median lead time."""
 
-    key = ("supplier_id",)
+    key = groups = ("supplier_id",)
     totals = TOTALS
 
     def start(
@@ -71,10 +71,14 @@ class LiveScorecard(RunningTotals):
         model: RiskModel = RiskModel(),
     ) -> StreamingQuery:
         """Start or resume scoring from a stream of raw order rows."""
-        self.suppliers, self.model = suppliers, model
-        priced = price_orders(standardise(submissions), suppliers, tariffs, "row_seq", like)
+        self.tariffs, self.model = tariffs, model
+        terms = ("hs_code", "quantity", "unit_cost_usd")
+        return self._start_totals(submissions, suppliers, like, *terms)
+
+    def describe(self, orders: DataFrame) -> DataFrame:
+        """Price the orders, and keep their supplier only if it is in the master."""
         supplier = F.when(F.col("known_supplier"), F.col("supplier_id"))
-        return self._start_totals(priced, supplier.alias("supplier_id"))
+        return with_duty(orders, self.tariffs).withColumn("supplier_id", supplier)
 
     def assign(self, changes: DataFrame) -> DataFrame:
         """An order counts for its supplier, if that is in the master."""
@@ -91,15 +95,19 @@ class DeliveryWindows(RunningTotals):
     """Keeps punctuality, defects and customs time per origin over four weeks from each Monday."""
 
     key = ("country", "window_start")
+    groups = ("country", "week")
     totals = ("delivered_pos", "on_time_pos", "defect_pos", "customs_pos", "customs_days")
 
     def start(
         self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None = None
     ) -> StreamingQuery:
         """Start or resume summing deliveries from a stream of raw order rows."""
-        orders = with_origin(standardise(submissions), suppliers, "row_seq", like)
+        return self._start_totals(submissions, suppliers, like, "actual_delivery_date")
+
+    def describe(self, orders: DataFrame) -> DataFrame:
+        """Add the Monday of the week in which an order was delivered."""
         monday = F.when(is_delivered(), F.trunc("actual_delivery_date", "week"))
-        return self._start_totals(orders, F.col("country"), monday.alias("week"))
+        return orders.withColumn("week", monday)
 
     def assign(self, changes: DataFrame) -> DataFrame:
         """Sum the deliveries per week, and count each week for the windows that hold it."""

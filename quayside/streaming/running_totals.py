@@ -13,11 +13,23 @@ from quayside.functions.numbers import or_zero
 from quayside.functions.records import named
 from quayside.operators.joins import union_all
 from quayside.operators.sieve import split_by_keys, worth_sifting
+from quayside.orders.cleaning import standardise
+from quayside.orders.pricing import scanned_with_origin, with_origin
 from quayside.scoring.measures import contributions, reversed_totals, summed_totals
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.scratch import stage
 from quayside.streaming.job import StreamJob
 
+# The columns of a clean order from which all totals but those of money follow.
+DELIVERY_COLUMNS = (
+    "supplier_id",
+    "po_status",
+    "on_time_flag",
+    "defect_flag",
+    "lead_time_days",
+    "customs_clearance_days",
+)
+
 
 def with_order_standings(submissions: DataFrame, payload: Sequence[Column | str]) -> DataFrame:
     """A stream in which each batch has its submissions, and the standing of the orders they repeat.
@@ -64,11 +76,17 @@ class RunningTotals(StreamJob, ABC):
     """
 
     totals: Sequence[str]
+    # The columns that are stored with an order's contribution, for ``assign`` to work from.
+    groups: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
         super().__init__(spark, folder, interval)
         self.counted = KeyedTable(spark, f"{folder}/counted", ["po_id"])
 
+    @abstractmethod
+    def describe(self, orders: DataFrame) -> DataFrame:
+        """Add the ``groups``, and what else the totals need, to orders that have their origin."""
+
     @abstractmethod
     def assign(self, changes: DataFrame) -> DataFrame:
         """Give each signed contribution the key of every row of the table that it counts for."""
@@ -77,27 +95,51 @@ class RunningTotals(StreamJob, ABC):
     def finish(self, totals: DataFrame) -> DataFrame:
         """Add the figures that follow from a row's totals."""
 
-    def _start_totals(self, orders: DataFrame, *groups: Column) -> StreamingQuery:
-        payload = [*groups, *named(**contributions(self.totals))]
-        return self._start(with_order_standings(orders, payload))
+    def _start_totals(
+        self, submissions: DataFrame, suppliers: DataFrame, like: DataFrame | None, *columns: str
+    ) -> StreamingQuery:
+        """Start the stream, which carries the ``DELIVERY_COLUMNS`` and ``columns`` of each order.
+
+        Suppliers are looked up in the stored batch. A join within the stream would run for the
+        standings too, and would shuffle every order, as its plan cannot follow the batch's keys.
+        """
+        self.suppliers, self.like = suppliers, like
+        payload = [*DELIVERY_COLUMNS, *columns]
+        return self._start(with_order_standings(standardise(submissions), payload))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Add the batch to the totals, unless its label shows that this was done before a stop.
 
-        Its submissions are recorded last, because taking back needs those from before the batch.
+        Its submissions are published last, because taking back needs those from before the batch.
         """
-        orders = new_first_submissions(stage(batch, self.spark))
-        if self.table.last_label() != label:
-            signed = orders.select("counted.*")
-            if self.counted.exists():
-                displaced = self.counted.rows_for(orders.where("displaces")).select("counted.*")
-                signed = signed.union(displaced.withColumns(reversed_totals(self.totals)))
-            totals = self._summed(self.assign(signed))
-            if self.table.exists():
-                changes = stage(totals)
-                totals = self._summed(union_all([changes, self.table.rows_for(changes)]))
-            self.table.upsert(self.finish(totals), label)
-        self.counted.upsert(orders.drop("displaces"), label)
+        batch = stage(batch, self.spark)
+        orders = new_first_submissions(batch)
+        with self.counted.upserting(self._contributions(orders, batch), label) as counted:
+            if self.table.last_label() != label:
+                totals = self._new_totals(counted, orders.where("displaces"))
+                self.table.upsert(self.finish(totals), label)
+
+    def _contributions(self, firsts: DataFrame, batch: DataFrame) -> DataFrame:
+        """Each of the batch's first submissions, with what it is ``counted`` for."""
+        orders = firsts.select("po_id", "counted.*")
+        if worth_sifting(batch):
+            orders = scanned_with_origin(orders, self.suppliers, batch.select("row.*"))
+        else:
+            orders = with_origin(orders, self.suppliers, like=self.like)
+        counted = F.struct("row_seq", *self.groups, *named(**contributions(self.totals)))
+        return self.describe(orders).select("po_id", counted.alias("counted"))
+
+    def _new_totals(self, counted: DataFrame, displacing: DataFrame) -> DataFrame:
+        """The totals that change when ``counted`` is added and what it displaces is taken back."""
+        signed = counted.select("counted.*")
+        if self.counted.exists():
+            displaced = self.counted.rows_for(displacing).select("counted.*")
+            signed = signed.union(displaced.withColumns(reversed_totals(self.totals)))
+        totals = self._summed(self.assign(signed))
+        if not self.table.exists():
+            return totals
+        changes = stage(totals)
+        return self._summed(union_all([changes, self.table.rows_for(changes)]))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*summed_totals(self.totals))
